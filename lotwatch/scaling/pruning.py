@@ -1,0 +1,27 @@
+"""Working with the days that a table covers, a set that the calendar bounds."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def days_of(rows: DataFrame, day: str) -> Column:
+    """The distinct values of a date column, as a scalar subquery that gives an array."""
+    return rows.select(F.collect_set(day)).scalar()
+
+
+def on_days_of(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
+    """The stored rows whose ``day`` occurs in ``batch``.
+
+    Spark finds the days before it scans ``stored``, and skips the other days' folders where
+    that table is partitioned by day.
+    """
+    return stored.where(F.array_contains(days_of(batch, day), F.col(day)))
+
+
+def list_days(rows: DataFrame, day: str) -> list[date]:
+    """The distinct values of a date column, oldest first."""
+    return sorted(rows.select(F.collect_set(day)).first()[0])
