@@ -38,13 +38,14 @@ DETAIL_SELECTORS = {
 _CARD_ID = "data-listing-id"
 _CARD_ATTRIBUTES = {"image_url": "src", "href": "href"}
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Only tags are captured. Every branch may run to the end of a cut-off page, so none backtracks.
+_VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
+# Only whole tags are captured. What is cut off takes the rest of the page, so no search restarts.
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
+    r"""<(?: !(?=--).*?(?:-->|\Z)
            | script[\s/>].*?(?:</script(?=[\s/>])[^>]*+>?|\Z)
            | style[\s/>].*?(?:</style(?=[\s/>])[^>]*+>?|\Z)
-           | (/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+>?)
+           | (/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)>
+           | /?[a-z].*
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -77,26 +78,29 @@ class Finder:
     """Finds the elements that match any of some named selectors, in document order."""
 
     def __init__(self, selectors: Mapping[str, str]):
-        self._roles = {tuple(selector.split()): role for role, selector in selectors.items()}
+        self._roles = {
+            tuple(tuple(step.split(".")) for step in selector.split()): role
+            for role, selector in selectors.items()
+        }
         self._paths = {path[: n + 1] for path in self._roles for n in range(len(path))}
         self._steps = {step for path in self._roles for step in path}
         # Pages come from templates, so most tags and nestings have been seen before.
         self._read_tag = lru_cache(4096)(self._read_tag)
         self._enter = lru_cache(4096)(self._enter)
 
-    def _read_tag(self, tag: str) -> tuple[str, bool, dict[str, str], frozenset[str]]:
+    def _read_tag(self, tag: str) -> tuple[str, bool, dict[str, str], frozenset]:
         """A tag's name, whether it can have content, its attributes and the steps it matches."""
         head = _TAG_NAME.match(tag)
         name = head[1].lower()
         attributes, bare = {}, ""
         for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag, head.end()):
             attributes[key.lower()] = _decode(double_quoted or single_quoted or bare)
-        self_closed = tag.endswith("/>") and not (bare and tag.endswith(bare + ">"))
-        steps = {name, *(f"{name}.{token}" for token in attributes.get("class", "").split())}
+        self_closed = tag.endswith("/") and not bare.endswith("/")
+        steps = {(name,), *((name, token) for token in attributes.get("class", "").split())}
         opens = not self_closed and name not in _VOID_TAGS
         return name, opens, attributes, frozenset(steps & self._steps)
 
-    def _enter(self, begun: frozenset, steps: frozenset[str]) -> tuple[frozenset, list[str]]:
+    def _enter(self, begun: frozenset, steps: frozenset) -> tuple[frozenset, list[str]]:
         """The selector beginnings that hold inside an element, and the roles it completes."""
         reached = self._paths.intersection((*path, step) for path in begun for step in steps)
         return begun | reached, sorted(self._roles[path] for path in reached & self._roles.keys())
@@ -107,7 +111,7 @@ class Finder:
         begun, parent = frozenset([()]), 0
         for position in range(1, len(pieces), 2):
             tag = pieces[position]
-            if tag is None or tag[-1] != ">":
+            if tag is None:
                 continue
             name, opens, attributes, steps = self._read_tag(tag)
             if tag[0] == "/":

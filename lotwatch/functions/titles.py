@@ -7,6 +7,7 @@ rule that applies wins. Order therefore matters: an Escape "ST-Line Select" is a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -44,7 +45,8 @@ class Labels(NamedTuple):
 def _literal(text: str | None) -> str:
     if text is None:
         return "CAST(NULL AS STRING)"
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # Octal escapes also keep the parser from reading ${...} as one of its variables.
+    return "'" + re.sub(r"[\\'$]", lambda special: f"\\{ord(special[0]):03o}", text) + "'"
 
 
 def _contains(column: str, text: str) -> str:

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 
 from lotwatch.models.features import HELD_OUT, fit, label_terms, with_title_terms
 from lotwatch.operators.cleaning import PEER_GROUP, classify_titles, days_on_market
-from lotwatch.operators.dealers import MAX_PLAUSIBLE_PRICE, MIN_PLAUSIBLE_PRICE, is_plausible
+from lotwatch.operators.dealers import (
+    DEALER_KEY,
+    MAX_PLAUSIBLE_PRICE,
+    MIN_PLAUSIBLE_PRICE,
+    is_plausible,
+)
 from lotwatch.operators.reports import summarise
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.workspace import measure
+from lotwatch.scaling.workspace import checkpoint
 
 # A dealer's own price level gets half its weight at this many vehicles.
 _DEALER_PRIOR_VEHICLES = 2
@@ -43,12 +48,12 @@ def msrp_model(listings: DataFrame) -> DataFrame:
     def described(titled: DataFrame) -> DataFrame:
         return with_title_terms(classify_titles(titled)).withColumnRenamed("title_terms", "terms")
 
-    training = measure(described(titles).select("terms", "label", "weight"))
-    if not training.row_count:
+    training = checkpoint(described(titles).select("terms", "label", "weight"))
+    if training.isEmpty():
         return rows.selectExpr("vin", "msrp", "role", "double(NULL) AS predicted_msrp")
-    scored = fit(_ridge(weightCol="weight"), training.rows).transform(described(rows))
+    scored = fit(_ridge(weightCol="weight"), training).transform(described(rows))
     # A title that names many models at once must not add up to more than any vehicle costs.
-    lowest, highest = training.rows.agg(F.min("label"), F.max("label")).first()
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     predicted = f"exp(least(greatest(prediction, {lowest}D), {highest}D)) AS predicted_msrp"
     return scored.selectExpr("vin", "msrp", "role", predicted)
 
@@ -66,7 +71,7 @@ def fair_price_model(listings: DataFrame) -> DataFrame:
         "vin",
         "price",
         F.expr(f"{HELD_OUT} AS held_out"),
-        F.expr(r"lower(regexp_replace(dealer, '[\\s\\xa0]', '')) AS seller"),
+        F.expr(f"{DEALER_KEY} AS seller"),
         F.when(F.expr(has_sticker), label_terms(["model"], ["year", "matched"]))
         .otherwise(F.col("title_terms"))
         .alias("terms"),
@@ -76,12 +81,12 @@ def fair_price_model(listings: DataFrame) -> DataFrame:
         F.expr("ln(1D + greatest(mileage, 0)) AS wear"),
         F.expr("ln(price) AS label"),
     )
-    training = measure(rows.where("NOT held_out").drop("vin"))
-    if not training.row_count:
+    training = checkpoint(rows.where("NOT held_out").drop("vin"))
+    if training.isEmpty():
         return rows.selectExpr("vin", "price", "held_out", "double(NULL) AS predicted_price")
-    model = fit(_ridge(), training.rows, ["has_sticker", "sticker", "age", "wear"])
+    model = fit(_ridge(), training, ["has_sticker", "sticker", "age", "wear"])
     levels = summarise(
-        model.transform(training.rows),
+        model.transform(training),
         ["seller"],
         level=f"sum(label - prediction) / (count(*) + {_DEALER_PRIOR_VEHICLES})",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.dealers import dealer_profiles
-from lotwatch.scaling.workspace import measure
+from lotwatch.scaling.workspace import checkpoint
 
 PROFILE = ["median_price", "median_discount_rate", "median_days"]
 
@@ -19,13 +19,13 @@ def dealer_segments(cleaned: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
     The three are scaled to equal variance first, or dollars would outweigh everything else.
     """
-    profiles = measure(dealer_profiles(cleaned))
-    if not profiles.row_count:
-        return profiles.rows.withColumn("segment", F.lit(0))
+    profiles = checkpoint(dealer_profiles(cleaned))
+    if len(profiles.select(PROFILE).distinct().take(2)) < 2:
+        return profiles.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=PROFILE, outputCol="profile"),
         StandardScaler(inputCol="profile", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment"),
     ]
-    clustered = Pipeline(stages=stages).fit(profiles.rows).transform(profiles.rows)
+    clustered = Pipeline(stages=stages).fit(profiles).transform(profiles)
     return clustered.select("dealer", *PROFILE, "segment")

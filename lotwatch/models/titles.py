@@ -11,7 +11,7 @@ from lotwatch.functions.text import fold_case
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.models.features import HELD_OUT, fit, words
 from lotwatch.operators.cleaning import classify_make_model
-from lotwatch.scaling.workspace import measure
+from lotwatch.scaling.workspace import checkpoint
 
 # The runs of three characters of every word, which survive most typing slips. The empty term
 # gives a text without words something to be scored by.
@@ -54,16 +54,16 @@ def title_model_suggestions(listings: DataFrame, rules: TitleRules = DEFAULT_RUL
         .groupBy("label", "text")
         .agg(F.expr("double(count(*)) AS weight"))
     )
-    training = measure(_with_terms(lessons))
+    training = checkpoint(_with_terms(lessons))
     known = ["vin", "role", "rule_model"]
-    if not training.row_count:
+    if training.isEmpty():
         return rows.selectExpr(
             *known, "string(NULL) AS suggested_model", "double(NULL) AS confidence"
         )
 
-    classifier = fit(NaiveBayes(weightCol="weight"), training.rows, vocabulary=2**15)
+    classifier = fit(NaiveBayes(weightCol="weight"), training, vocabulary=2**15)
     # The classifier numbers the labels that it was shown, in rising order and without gaps.
-    shown = training.rows.agg(F.sort_array(F.collect_set("label"))).first()[0]
+    shown = training.agg(F.sort_array(F.collect_set("label"))).first()[0]
     judged = rows.withColumn("text", F.expr("if(role = 'held_out', masked, whole)"))
     familiar = F.size(F.unwrap_udt("features")["values"]) / F.size("terms")
     probability = F.array_max(vector_to_array(F.col("probability")))

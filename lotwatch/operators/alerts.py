@@ -11,7 +11,7 @@ from lotwatch.operators.cleaning import PEER_GROUP
 from lotwatch.operators.history import price_drops
 from lotwatch.operators.reports import summarise
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.workspace import Measured, measure
+from lotwatch.scaling.sizes import Measured, measure
 
 DEAL_FACTOR = 1.1
 

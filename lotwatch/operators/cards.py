@@ -18,6 +18,8 @@ from lotwatch.sources.tables import AD_FIELDS, DATE, INT, LONG, STRING, Table
 FEED_ORDER = ("seq",)
 PAGE_ORDER = ("page_seq", "position")
 
+AD_DAY = ["listing_id", "obs_date"]
+
 LISTING_RECORDS = Table(
     "listing_records",
     dict(obs_date=DATE, page_seq=LONG, position=INT, route=STRING, **AD_FIELDS),
@@ -47,11 +49,10 @@ def distance_and_shipping(
 
 def dedupe_local_first(cards: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """One whole card per ad and day: a local one if there is any, and the earliest of those."""
-    ad_day = ["listing_id", "obs_date"]
-    values = F.struct(*(name for name in cards.columns if name not in ad_day))
+    values = F.struct(*(name for name in cards.columns if name not in AD_DAY))
     preference = F.struct(F.expr("search_scope IS DISTINCT FROM 'local'"), *order)
-    chosen = cards.groupBy(ad_day).agg(F.min_by(values, preference).alias("card"))
-    return chosen.select(*ad_day, "card.*").selectExpr(*cards.columns)
+    chosen = cards.groupBy(AD_DAY).agg(F.min_by(values, preference).alias("card"))
+    return chosen.select(*AD_DAY, "card.*").selectExpr(*cards.columns)
 
 
 def known_ads(listings: DataFrame) -> DataFrame:

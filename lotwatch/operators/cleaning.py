@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.text import fold_case
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.workspace import Measured
+from lotwatch.scaling.sizes import Measured
 from lotwatch.sources.tables import CLEANED_LISTINGS
 
 # Listings that agree in these labels are peers. A listing that lacks one has no peers.

@@ -19,6 +19,9 @@ from lotwatch.scaling.workspace import checkpoint
 MIN_PLAUSIBLE_PRICE = 5_000
 MAX_PLAUSIBLE_PRICE = 150_000
 
+# A dealer's name regardless of case and spacing, for estimates that should pool its spellings.
+DEALER_KEY = r"lower(regexp_replace(dealer, '[\\s\\xa0]', ''))"
+
 
 def is_plausible(column: str) -> str:
     return f"{column} BETWEEN {MIN_PLAUSIBLE_PRICE} AND {MAX_PLAUSIBLE_PRICE}"

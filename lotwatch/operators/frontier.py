@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.text import form_encode
 from lotwatch.operators.cards import known_ads, unknown_cards
 from lotwatch.operators.pages import first_fetches, page_listing_ids
-from lotwatch.scaling.pruning import days_of
+from lotwatch.scaling.days import days_of
 
 SEARCH = ["make", "model", "zip", "search_scope"]
 

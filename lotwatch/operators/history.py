@@ -11,8 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lotwatch.operators.merge import HAS_VIN
-from lotwatch.scaling.pruning import on_days_of
+from lotwatch.scaling.days import on_days_of
 from lotwatch.sources.tables import PRICE_HISTORY
 
 VIN_DAY = ["vin", "date"]
@@ -44,8 +43,8 @@ def compact_price_history(history: DataFrame) -> DataFrame:
 
 
 def observed_prices(observations: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
-    """The first known price of each vin and day, as history rows whose id is their arrival."""
-    priced = observations.where(f"{HAS_VIN} AND price IS NOT NULL")
+    """The first price per vin and day of valid observations, as history rows: id is the seq."""
+    priced = observations.where("price IS NOT NULL")
     arrival = order[0] if len(order) == 1 else F.struct(*order)
     first = priced.groupBy("vin", F.col("obs_date").alias("date")).agg(
         F.min(order[0]).alias("id"), F.min_by("price", arrival).alias("price")

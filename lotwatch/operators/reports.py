@@ -169,10 +169,11 @@ READER_FORMATS = {
 def format_report(report: DataFrame, formats: Mapping[str, str] | None = None) -> DataFrame:
     """Turn columns into text, each as ``dollars``, ``percent`` or ``ratio``.
 
-    By default, the report's columns that ``READER_FORMATS`` knows are formatted.
+    By default, the report's numeric columns that ``READER_FORMATS`` knows are formatted.
     """
     if formats is None:
-        formats = {name: READER_FORMATS[name] for name in report.columns if name in READER_FORMATS}
+        numeric = (name for name, kind in report.dtypes if kind != "string")
+        formats = {name: READER_FORMATS[name] for name in numeric if name in READER_FORMATS}
     if unknown := set(formats.values()) - set(FORMATS):
         raise ValueError(f"unknown formats {sorted(unknown)}; choose from {sorted(FORMATS)}")
     return report.withColumns({name: FORMATS[kind](F.col(name)) for name, kind in formats.items()})

@@ -10,10 +10,10 @@ from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import pages, verification
 from lotwatch.operators.cards import PAGE_ORDER, listing_records
-from lotwatch.operators.history import unlogged_prices
 from lotwatch.operators.merge import upsert_listings
-from lotwatch.plans.market_store import current_cleaned, open_store
-from lotwatch.scaling.pruning import list_days
+from lotwatch.plans.market_store import current_cleaned, log_prices, open_store
+from lotwatch.scaling.concurrency import run_together
+from lotwatch.scaling.days import rows_per_day
 from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY
@@ -48,11 +48,14 @@ def _commit_day(
         checks = checkpoint(verification.verification_outcomes(unseen, details, day))
 
         saved = upsert_listings(listings, records, PAGE_ORDER)
-        draft.replace(LISTINGS, verification.apply_verifications(saved, checks))
         # No vin is both seen and verified, so the two kinds of price never compete.
         verified = verification.verified_prices(checks).withColumnRenamed("seq", "page_seq")
         prices = records.unionByName(verified, allowMissingColumns=True)
-        draft.append(PRICE_HISTORY, unlogged_prices(draft.read(PRICE_HISTORY), prices, PAGE_ORDER))
+        run_together(
+            store.spark,
+            lambda: draft.replace(LISTINGS, verification.apply_verifications(saved, checks)),
+            lambda: log_prices(draft, prices, PAGE_ORDER),
+        )
         draft.notes[_FINISHED_DAYS] = sorted([*finished, str(day)])
     return True
 
@@ -89,7 +92,7 @@ def crawl_backfill(
     spark = result_pages.sparkSession
     store = open_store(spark, store_dir)
     applied = []
-    for day in list_days(result_pages, "obs_date"):
+    for day in rows_per_day(result_pages, "obs_date"):
         if _commit_day(store, day, result_pages, detail_pages, site_root, shipping_rate):
             applied.append(day)
     current_cleaned(spark, store_dir, rules)
@@ -107,10 +110,11 @@ def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) ->
         stale = verification.stale_listings(listings, day)
         details = _details_of(detail_pages, day)
         checks = checkpoint(verification.verification_outcomes(stale, details, day))
-        draft.upsert(
-            LISTINGS, verification.judged_listings(listings, verification.verdicts(checks))
+        judged = verification.judged_listings(listings, verification.verdicts(checks))
+        run_together(
+            draft.spark,
+            lambda: draft.upsert(LISTINGS, judged),
+            lambda: log_prices(draft, verification.verified_prices(checks)),
         )
-        prices = verification.verified_prices(checks)
-        draft.append(PRICE_HISTORY, unlogged_prices(draft.read(PRICE_HISTORY), prices))
     logged = draft.last_written(PRICE_HISTORY).selectExpr("vin", "price AS logged_price")
     return checks.select("vin", "outcome").join(logged, "vin", "left")

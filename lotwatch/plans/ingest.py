@@ -1,7 +1,8 @@
 """From crawled pages to listing records, kept by day for a later save.
 
-The output tables remember which days they hold. A day is written once, from a crawl that is
-complete for that day, so a rerun adds no rows and a longer input adds only its new days.
+An output table remembers how many input rows it has seen of each day. A run reads only the days
+that have grown since, and adds only rows whose key is not stored, so a rerun adds nothing and
+pages that arrive late are not lost.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators import fetches, pages
-from lotwatch.operators.cards import LISTING_RECORDS, listing_records
-from lotwatch.scaling.pruning import list_days
+from lotwatch.operators.cards import AD_DAY, LISTING_RECORDS, listing_records
+from lotwatch.scaling.days import rows_per_day
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DATE, LONG, STRING, Table
 
@@ -24,28 +25,36 @@ ACCEPTED_PAGES = Table(
 )
 
 
-def _write_new_days(
-    output_dir: str, table: Table, crawl: DataFrame, rows_of: Callable[[Column], DataFrame]
+def _write_grown_days(
+    output_dir: str,
+    table: Table,
+    key: list[str],
+    crawl: DataFrame,
+    rows_of: Callable[[Column], DataFrame],
 ) -> DataFrame:
-    """Append ``rows_of(is_new_day)`` for the days of ``crawl`` that the table does not hold."""
+    """Append the missing ones of ``rows_of(is_due)``, for the days of ``crawl`` that have grown."""
     with Store(crawl.sparkSession, output_dir).commit() as draft:
-        note = f"days of {table.name}"
-        written = draft.notes.get(note, [])
-        days = [day for day in list_days(crawl, "obs_date") if str(day) not in written]
-        if days:
-            draft.append(table, rows_of(F.col("obs_date").isin(days)))
-            draft.notes[note] = sorted(written + [str(day) for day in days])
+        note = f"input rows of {table.name}"
+        seen = draft.notes.get(note, {})
+        sizes = rows_per_day(crawl, "obs_date")
+        due = {day: size for day, size in sizes.items() if size != seen.get(str(day))}
+        if due:
+            is_due = F.col("obs_date").isin(list(due))
+            rows = rows_of(is_due)
+            if any(str(day) in seen for day in due):
+                rows = rows.join(draft.read(table).where(is_due), key, "left_anti")
+            draft.append(table, rows)
+            draft.notes[note] = seen | {str(day): size for day, size in due.items()}
     return draft.read(table)
 
 
 def store_accepted_pages(output_dir: str, fetch_log: DataFrame) -> DataFrame:
     """Keep the one usable page of each url and day, body included. Returns the whole table."""
-    return _write_new_days(
-        output_dir,
-        ACCEPTED_PAGES,
-        fetch_log,
-        lambda is_new_day: fetches.accepted_pages(fetch_log.where(is_new_day)),
-    )
+
+    def accepted(is_due: Column) -> DataFrame:
+        return fetches.accepted_pages(fetch_log.where(is_due))
+
+    return _write_grown_days(output_dir, ACCEPTED_PAGES, pages.FETCH, fetch_log, accepted)
 
 
 def ingest_pages(
@@ -57,12 +66,13 @@ def ingest_pages(
 ) -> DataFrame:
     """Store the listing records of search and detail pages. Returns the whole table."""
 
-    def records(is_new_day: Column) -> DataFrame:
-        cards = pages.card_attributes(result_pages.where(is_new_day), site_root)
-        details = pages.first_fetches(pages.detail_specs(detail_pages.where(is_new_day)))
+    def records(is_due: Column) -> DataFrame:
+        cards = pages.card_attributes(result_pages.where(is_due), site_root)
+        details = pages.first_fetches(pages.detail_specs(detail_pages.where(is_due)))
         return listing_records(cards, details, listings)
 
-    return _write_new_days(output_dir, LISTING_RECORDS, result_pages, records)
+    crawl = result_pages.select("obs_date").union(detail_pages.select("obs_date"))
+    return _write_grown_days(output_dir, LISTING_RECORDS, AD_DAY, crawl, records)
 
 
 def ingest_fetch_log(
@@ -70,9 +80,9 @@ def ingest_fetch_log(
 ) -> DataFrame:
     """Like ``ingest_pages``, straight from the log of attempts with its retries and failures."""
 
-    def records(is_new_day: Column) -> DataFrame:
-        attempts = fetch_log.where(is_new_day)
+    def records(is_due: Column) -> DataFrame:
+        attempts = fetch_log.where(is_due)
         cards = fetches.fetched_cards(attempts, site_root)
         return listing_records(cards, fetches.fetched_details(attempts, site_root), listings)
 
-    return _write_new_days(output_dir, LISTING_RECORDS, fetch_log, records)
+    return _write_grown_days(output_dir, LISTING_RECORDS, AD_DAY, fetch_log, records)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import cleaning, history, merge, quality, verification
+from lotwatch.scaling.concurrency import run_together
 from lotwatch.sources.store import Draft, Store
-from lotwatch.sources.tables import CLEANED_LISTINGS, LISTINGS, PRICE_HISTORY, table_path
+from lotwatch.sources.tables import CLEANED_LISTINGS, LISTINGS, PRICE_HISTORY, Table, table_path
 
 BASE_TABLES = (LISTINGS, PRICE_HISTORY)
 
@@ -44,8 +45,11 @@ def load_store(store_dir: str, listings: DataFrame, price_history: DataFrame) ->
     with store.commit() as draft:
         if not all(draft.read(table).isEmpty() for table in BASE_TABLES):
             raise ValueError(f"the store {store_dir} already holds data")
-        draft.replace(LISTINGS, listings)
-        draft.replace(PRICE_HISTORY, price_history)
+        run_together(
+            store.spark,
+            lambda: draft.replace(LISTINGS, listings),
+            lambda: draft.replace(PRICE_HISTORY, price_history),
+        )
     return store
 
 
@@ -53,8 +57,9 @@ def _merge_listings(draft: Draft, records: DataFrame) -> None:
     draft.replace(LISTINGS, merge.upsert_listings(draft.read(LISTINGS), records))
 
 
-def _log_prices(draft: Draft, records: DataFrame) -> None:
-    draft.append(PRICE_HISTORY, history.unlogged_prices(draft.read(PRICE_HISTORY), records))
+def log_prices(draft: Draft, records: DataFrame, order: Sequence[str] = ("seq",)) -> None:
+    """Add the records' first prices of days that are not logged yet to a draft's history."""
+    draft.append(PRICE_HISTORY, history.unlogged_prices(draft.read(PRICE_HISTORY), records, order))
 
 
 def save_listings(store_dir: str, observations: DataFrame) -> DataFrame:
@@ -67,7 +72,7 @@ def save_listings(store_dir: str, observations: DataFrame) -> DataFrame:
 def save_prices(store_dir: str, observations: DataFrame) -> DataFrame:
     """Append the days that the stored history lacks, and return the rows that were appended."""
     with open_store(observations.sparkSession, store_dir).commit() as draft:
-        _log_prices(draft, merge.valid_observations(observations))
+        log_prices(draft, merge.valid_observations(observations))
     return draft.last_written(PRICE_HISTORY)
 
 
@@ -75,8 +80,9 @@ def save_observations(store_dir: str, observations: DataFrame) -> None:
     """Do ``save_listings`` and ``save_prices`` in a single commit."""
     records = merge.valid_observations(observations)
     with open_store(observations.sparkSession, store_dir).commit() as draft:
-        _merge_listings(draft, records)
-        _log_prices(draft, records)
+        run_together(
+            draft.spark, lambda: _merge_listings(draft, records), lambda: log_prices(draft, records)
+        )
 
 
 def save_verifications(store_dir: str, verifications: DataFrame) -> DataFrame:
@@ -117,6 +123,19 @@ def compact_history(spark: SparkSession, store_dir: str) -> DataFrame:
     return compacted
 
 
+def merge_segments(spark: SparkSession, store_dir: str) -> list[str]:
+    """Rewrite each table of any store that lies in several segments; return their names.
+
+    A stream adds a segment with every batch, so its store wants this from time to time.
+    """
+    with Store(spark, store_dir).commit() as draft:
+        stored = [draft.table(name) for name in draft.tables]
+        scattered = [table for table in stored if len(draft.segments(table)) > 1]
+        for table in scattered:
+            draft.replace(table, draft.read(table))
+    return [table.name for table in scattered]
+
+
 def repair_seen_dates(spark: SparkSession, store_dir: str) -> DataFrame:
     """Fill missing first and last sight dates in the store, and return the repaired listings."""
     with open_store(spark, store_dir).commit() as draft:

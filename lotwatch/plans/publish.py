@@ -3,29 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators import alerts, reports, trends
 from lotwatch.operators.selection import Selection, opening_selection
 from lotwatch.plans.market_store import current_cleaned
-from lotwatch.sources.store import Store
+from lotwatch.scaling.concurrency import run_together
+from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import PRICE_HISTORY, Table
 
-# Reports end in small stages that leave most of a cluster idle, so several run at once.
-_CONCURRENT_REPORTS = 7
-
 
 def market_reports(
-    cleaned: DataFrame, history: DataFrame, selection: Selection, as_of: date
+    cleaned: DataFrame,
+    history: DataFrame,
+    selection: Selection,
+    as_of: date,
+    only_true_values: bool = False,
 ) -> dict[str, Callable[[], DataFrame]]:
     """The seven reports over one selection of the market, each built when it is called."""
     selected = selection.apply(cleaned)
     return {
-        "deal_alerts": lambda: alerts.deal_alerts(selected, history, as_of, market=cleaned),
+        "deal_alerts": lambda: alerts.deal_alerts(
+            selected, history, as_of, market=cleaned, only_true=only_true_values
+        ),
         "sold_yesterday": lambda: reports.sold_yesterday(selected, as_of),
         "added_today": lambda: reports.added_today(selected, as_of),
         "model_year_summary": lambda: reports.model_year_summary(selected),
@@ -35,12 +38,20 @@ def market_reports(
     }
 
 
+def _write(draft: Draft, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    report = build()
+    table = Table.like(name, report.schema)
+    draft.replace(table, report)
+    return draft.read(table)
+
+
 def publish_market_reports(
     spark: SparkSession,
     store_dir: str,
     output_dir: str,
     as_of: date,
     selections: Mapping[str, Selection] | None = None,
+    only_true_values: bool = False,
 ) -> dict[tuple[str, str], DataFrame]:
     """Write every report for every named selection, and return them by selection and report.
 
@@ -53,21 +64,15 @@ def publish_market_reports(
     if selections is None:
         selections = {"whole": Selection(), "default": opening_selection(cleaned)}
 
-    with Store(spark, output_dir).commit() as draft, ThreadPoolExecutor(_CONCURRENT_REPORTS) as pool:
-
-        def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-            report = build()
-            table = Table.like(name, report.schema)
-            draft.replace(table, report)
-            return draft.read(table)
-
-        pending = {
-            (chosen, report): pool.submit(
-                inheritable_thread_target(spark)(write), f"{chosen}/{report}", build
-            )
-            for chosen, selection in selections.items()
-            for report, build in market_reports(cleaned, history, selection, as_of).items()
-        }
-        written = {name: report.result() for name, report in pending.items()}
+    builders = {
+        (chosen, report): build
+        for chosen, selection in selections.items()
+        for report, build in market_reports(
+            cleaned, history, selection, as_of, only_true_values
+        ).items()
+    }
+    with Store(spark, output_dir).commit() as draft:
+        writes = (partial(_write, draft, "/".join(name), build) for name, build in builders.items())
+        written = run_together(spark, *writes)
         draft.notes.update({f"{chosen} as of": str(as_of) for chosen in selections})
-    return written
+    return dict(zip(builders, written))

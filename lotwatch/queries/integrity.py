@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.operators import identity, quality, sketches
+from lotwatch.operators import history, identity, linkage, quality, sketches
 from lotwatch.queries import inputs
 from lotwatch.queries.defaults import REPORT_DAY
 from lotwatch.sources.tables import OBSERVATIONS, VERIFICATIONS, read_table
@@ -37,6 +37,18 @@ def vehicle_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.vehicle_identity_groups(*_stored_and_observed(spark, data_dir))
 
 
+def link_vinless_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ad without a real vin, and the vehicle of another ad that it most likely shows."""
+    return linkage.link_vinless_ads(*_stored_and_observed(spark, data_dir))
+
+
+def recovered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily prices that linking vinless ads wins back for their real vehicles."""
+    observations = read_table(spark, data_dir, OBSERVATIONS)
+    relinked = linkage.relinked_observations(observations, link_vinless_ads(spark, data_dir))
+    return history.observed_prices(relinked).drop("id")
+
+
 def approx_vehicles_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vehicles seen per day, per trailing week and so far."""
     return sketches.approx_vehicles_seen(read_table(spark, data_dir, OBSERVATIONS))

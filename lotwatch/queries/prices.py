@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.operators import history, sketches, trends
+from lotwatch.operators import history, merge, sketches, trends
 from lotwatch.queries import inputs
 from lotwatch.sources.tables import OBSERVATIONS, VERIFICATIONS, read_table
 
@@ -31,7 +31,8 @@ def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_asking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last price asked before each confirmed withdrawal, unsaved observations included."""
     stored = inputs.history(spark, data_dir)
-    pending = history.unlogged_prices(stored, read_table(spark, data_dir, OBSERVATIONS))
+    records = merge.valid_observations(read_table(spark, data_dir, OBSERVATIONS))
+    pending = history.unlogged_prices(stored, records)
     checks = read_table(spark, data_dir, VERIFICATIONS)
     return history.last_asking_prices(checks, stored.unionByName(pending))
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.scaling.joins import salted_join
-from lotwatch.scaling.workspace import checkpoint, measure, rows_per_task
+from lotwatch.scaling.sizes import rows_per_task
+from lotwatch.scaling.workspace import checkpoint, written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,20 +22,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     more edges are left than one task may be given.
     """
     task_size = rows_per_task(edges.sparkSession)
-    remaining, merges = measure(_simple(edges)), []
-    while remaining.row_count > task_size:
-        leaders = checkpoint(_leaders(remaining.rows, seed=len(merges)))
-        contracted = remaining.rows
-        for end, other in (("a", "b"), ("b", "a")):
-            led = salted_join(contracted, leaders.toDF(end, f"{end}_led"), [end], "inner", [other])
-            contracted = led if end == "a" else led.selectExpr("a_led AS a", "b_led AS b")
-        remaining = measure(_simple(contracted))
+    remaining, merges = checkpoint(_simple(edges)), []
+    while remaining.count() > task_size:
+        leaders = checkpoint(_leaders(remaining, seed=len(merges)))
+        one_end = salted_join(remaining, leaders.toDF("a", "new_a"), ["a"], "inner", ["b"])
+        both_ends = salted_join(one_end, leaders.toDF("b", "new_b"), ["b"], "inner", ["a"])
+        remaining = written_table(_simple(both_ends.selectExpr("new_a AS a", "new_b AS b")))
         merges.append(leaders)
 
-    labels = _label_remainder(remaining.rows)
+    labels = _label_remainder(remaining)
     for leaders in reversed(merges):
         led = salted_join(leaders, labels.toDF("leader", "label"), ["leader"], "left", ["node"])
-        labels = checkpoint(led.selectExpr("node", "coalesce(label, leader) AS component"))
+        labels = written_table(led.selectExpr("node", "coalesce(label, leader) AS component"))
     return labels
 
 

@@ -22,6 +22,6 @@ def on_days_of(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
     return stored.where(F.array_contains(days_of(batch, day), F.col(day)))
 
 
-def list_days(rows: DataFrame, day: str) -> list[date]:
-    """The distinct values of a date column, oldest first."""
-    return sorted(rows.select(F.collect_set(day)).first()[0])
+def rows_per_day(rows: DataFrame, day: str) -> dict[date, int]:
+    """The number of rows for each value of a date column, oldest first."""
+    return dict(sorted(rows.groupBy(day).count().collect()))

@@ -1,30 +1,15 @@
-"""Shared scratch space and the size limits that steer the choice of plan."""
+"""Scratch space that all executors share and that outlives any of them."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-BROADCAST_BYTES = "spark.lotwatch.broadcastBytes"
-ROWS_PER_TASK = "spark.lotwatch.rowsPerTask"
-
-
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The measured size up to which a lookup table is sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
-
-
-def rows_per_task(spark: SparkSession) -> int:
-    """The number of rows of one key that a single task may be given."""
-    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,28 +39,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-class Measured(NamedTuple):
-    """Checkpointed rows with their number and their approximate size in memory."""
+def written_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, whose true size the planner can see.
 
-    rows: DataFrame
-    row_count: int
-    size_bytes: int
-
-    @property
-    def fits_broadcast(self) -> bool:
-        return self.size_bytes <= broadcast_bytes(self.rows.sparkSession)
-
-
-def measure(rows: DataFrame) -> Measured:
-    """Checkpoint ``rows`` and take their size in the same pass."""
-    fields = rows.schema.fields
-    widths = [f"{16 * len(fields)}L"] + [
-        f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
-        for field in fields
-        if not isinstance(field.dataType, (NumericType, BooleanType, DateType))
-    ]
-    size = Observation()
-    totals = F.expr("count(*) AS row_count"), F.expr(f"sum({' + '.join(widths)}) AS size_bytes")
-    saved = checkpoint(rows.observe(size, *totals))
-    taken = size.get
-    return Measured(saved, taken["row_count"], taken["size_bytes"] or 0)
+    A checkpoint inherits the size estimate of its plan. In a loop of joins these estimates
+    multiply until the planner chokes on the numbers.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

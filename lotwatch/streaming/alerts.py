@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwatch.operators import alerts, cleaning, history
 from lotwatch.operators.merge import valid_observations
 from lotwatch.scaling.joins import salted_join
-from lotwatch.scaling.workspace import measure
+from lotwatch.scaling.sizes import measure
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DATE, DOUBLE, LONG, STRING, Table
 from lotwatch.streaming.sink import Batch, commit_batches

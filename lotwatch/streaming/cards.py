@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.operators.cards import card_prices, distance_and_shipping, route_cards
 from lotwatch.operators.pages import card_attributes
-from lotwatch.scaling.pruning import on_days_of
+from lotwatch.scaling.days import on_days_of
 from lotwatch.sources import files
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DATE, DOUBLE, INT, LONG, STRING, Table

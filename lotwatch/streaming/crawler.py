@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.operators.fetches import agent_latest_outcome
 from lotwatch.operators.jobs import JOB_QUEUE, job_counts, job_progress
+from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.workspace import measure
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import BOOLEAN, DATE, DOUBLE, JOB_EVENTS, LONG, STRING, Table
 from lotwatch.streaming.sink import Batch, commit_batches
@@ -81,15 +81,17 @@ def stream_job_progress(
     def apply(batch: Batch) -> None:
         draft = batch.draft
         events = arrived = batch.rows.withColumn("logged", F.lit(draft.version).cast("bigint"))
-        begun = measure(batch.stored_for(JOB_PROGRESS, arrived).select(*JOB_QUEUE, "first_logged"))
-        if begun.row_count:
-            oldest = begun.rows.select(F.min("first_logged")).scalar()
+        begun = batch.stored_for(JOB_PROGRESS, arrived).select(*JOB_QUEUE, "first_logged")
+        if draft.has(JOB_LOG):
+            oldest = begun.select(F.min("first_logged")).scalar()
             recent = draft.read(JOB_LOG).where(F.col("logged") >= oldest)
-            earlier = lookup(recent, begun, JOB_QUEUE, "left_semi", ["seq"])
-            events = earlier.unionByName(arrived)
-        progress = job_progress(events).join(begun.rows, JOB_QUEUE, "left")
-        draft.upsert(JOB_PROGRESS, progress.fillna({"first_logged": draft.version}))
-        draft.append(JOB_LOG, arrived)
+            events = lookup(recent, begun, JOB_QUEUE, "left_semi", ["seq"]).unionByName(arrived)
+        progress = job_progress(events).join(begun, JOB_QUEUE, "left")
+        run_together(
+            draft.spark,
+            lambda: draft.upsert(JOB_PROGRESS, progress.fillna({"first_logged": draft.version})),
+            lambda: draft.append(JOB_LOG, arrived),
+        )
 
     store = Store(job_events.sparkSession, store_dir)
     return commit_batches(JOB_EVENTS.conform(job_events), store, JOB_PROGRESS.name, apply, every)

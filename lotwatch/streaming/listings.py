@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.operators import history, merge, verification
 from lotwatch.plans.market_store import BASE_TABLES, open_store
+from lotwatch.scaling.concurrency import run_together
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, Table
 from lotwatch.streaming.sink import Batch, commit_batches
 
@@ -38,13 +39,19 @@ def stream_upsert(
     records = merge.valid_observations(observations)
     sightings = Table.like("sightings", merge.sightings(records).schema, key=["vin"])
 
-    def apply(batch: Batch) -> None:
+    def merge_listings(batch: Batch) -> None:
         draft = batch.draft
         both = batch.stored_for(sightings, batch.rows).unionByName(merge.sightings(batch.rows))
         draft.upsert(sightings, merge.combine_sightings(both))
         seen = draft.last_written(sightings)
         draft.upsert(LISTINGS, merge.sighted_listings(batch.baseline.read(LISTINGS), seen))
-        draft.append(PRICE_HISTORY, _prices_to_log(batch))
+
+    def apply(batch: Batch) -> None:
+        run_together(
+            batch.draft.spark,
+            lambda: merge_listings(batch),
+            lambda: batch.draft.append(PRICE_HISTORY, _prices_to_log(batch)),
+        )
 
     store = open_store(observations.sparkSession, store_dir)
     return commit_batches(records, store, "observations", apply, every, "append", BASE_TABLES)

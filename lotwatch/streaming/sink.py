@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources import files
 from lotwatch.sources.store import Draft, Snapshot, Store
 from lotwatch.sources.tables import Table
@@ -56,24 +57,22 @@ def commit_batches(
     note = f"stream {name}"
 
     def commit(rows: DataFrame, number: int) -> None:
+        # Spark keeps this id in the checkpoint; with a new one, batch numbers start over.
+        query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with store.commit() as draft:
-            last = draft.notes.get(note, {"batch": -1, "version": 0, "baseline": 0})
-            if number < last["batch"]:
-                raise RuntimeError(f"the checkpoint of {name} is behind the store {store.root}")
+            last = draft.notes.get(note, dict(query=query, batch=-1, version=0, baseline=0))
+            if query != last["query"] or number < last["batch"]:
+                raise RuntimeError(f"the checkpoint of {name} does not belong to {store.root}")
             if number == last["batch"]:
                 return
             disturbed = any(draft.changed_at(table) > last["version"] for table in baseline_tables)
             baseline = draft.version - 1 if disturbed else last["baseline"]
             apply(Batch(rows, draft, store.snapshot(baseline)))
-            draft.notes[note] = {"batch": number, "version": draft.version, "baseline": baseline}
+            draft.notes[note] = dict(last, batch=number, version=draft.version, baseline=baseline)
 
     def commit_aggregates(rows: DataFrame, number: int) -> None:
         # Computing the rows is what advances Spark's state, so it happens once, and always.
-        rows.persist().count()
-        try:
-            commit(rows, number)
-        finally:
-            rows.unpersist()
+        commit(checkpoint(rows), number)
 
     writer = resumable(stream, files.join(store.root, "_streams", name), every)
     sink = commit if output_mode == "append" else commit_aggregates

@@ -3,15 +3,39 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+class Result(NamedTuple):
+    """A collected DataFrame."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Result:
+        return cls(rows.dtypes, rows.collect())
+
+    @property
+    def columns(self) -> list[str]:
+        return [name for name, _ in self.dtypes]
+
+
+def sql_of(query: Callable) -> str | None:
+    """The statement of the same name in the SQL module beside the query's, if there is one."""
+    module = f"{query.__module__}_sql"
+    return vars(import_module(module)).get(query.__name__.upper()) if find_spec(module) else None
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -42,11 +66,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(actual: Result, sql: str, data_dir: str) -> None:
     """Check column names, column types and rows against a DuckDB statement."""
     with connect(data_dir) as connection:
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
         expected = connection.execute(sql).fetchall()
     columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
     assert actual.dtypes == columns, f"{actual.dtypes} != {columns}"
-    assert_rows(actual, expected)
+    assert_rows(actual.rows, expected)
