@@ -54,6 +54,7 @@ OPTIONS = {
     "--valid": dict(required=True, help="folder in which the valid list is published"),
     "--market": dict(help="store with the listings or history to judge by; default: --store"),
     "--every": dict(help="keep running, with a batch every so often, such as '5 minutes'"),
+    "--keep": dict(type=int, default=2, help="number of newest versions to keep readable"),
     "--to": dict(help="new folder to write all rows to, instead of printing the first ones"),
     "--format": dict(choices=["parquet", "csv", "json"], default="parquet", help="for --to"),
     "--readable": dict(action="store_true", help="show money as dollars and rates as percents"),
@@ -77,7 +78,8 @@ def command(*options: str) -> Callable[[Handler], Handler]:
 
 
 def _pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_pages(spark, data_dir, kind) for kind in (tables.RESULT_PAGES, tables.DETAIL_PAGES)]
+    kinds = tables.RESULT_PAGES, tables.DETAIL_PAGES
+    return [read_pages(spark, data_dir, kind) for kind in kinds]
 
 
 def _stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -156,6 +158,13 @@ def merge_segments(spark: SparkSession, args: Namespace) -> None:
     print("Tables rewritten:", ", ".join(market_store.merge_segments(spark, args.store)) or "none")
 
 
+@command("--store", "--keep")
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only old versions or stopped jobs used. Removes nothing."""
+    for folder in Store(spark, args.store).unused_folders(args.keep):
+        print(folder)
+
+
 @command("--store")
 def repair_dates(spark: SparkSession, args: Namespace) -> None:
     """Fill in missing first and last sight dates."""

@@ -49,9 +49,10 @@ _MARKUP = re.compile(
            | [!?/][^>]*+>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_TAG_NAME = re.compile(r"/?([^\s/>]+)", re.ASCII)
+_TAG_NAME = re.compile(r"/?[^\s/>]+", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_OUTSIDE = frozenset([()])
 
 
 def _decode(text: str) -> str:
@@ -59,7 +60,7 @@ def _decode(text: str) -> str:
     return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
-@dataclass
+@dataclass(slots=True)
 class Match:
     """An element that a selector picked. Positions index the page's run of texts and tags."""
 
@@ -71,7 +72,23 @@ class Match:
     end: int
 
     def text(self) -> str:
-        return "".join(map(_decode, self.pieces[self.start + 1 : self.end : 2])).strip(WHITE_SPACE)
+        texts = self.pieces[self.start + 1 : self.end : 2]
+        text = "".join(texts)
+        return ("".join(map(_decode, texts)) if "&" in text else text).strip(WHITE_SPACE)
+
+    def attribute(self, name: str) -> str | None:
+        value = self.attributes.get(name)
+        return value and _decode(value)
+
+
+def _read_tag(tag: str) -> tuple[str, dict[str, str], str | None]:
+    """A start tag's name, its raw attributes, and its end tag if it can have content."""
+    head = _TAG_NAME.match(tag)
+    name, attributes, bare = head[0].lower(), {"class": ""}, ""
+    for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag, head.end()):
+        attributes[key.lower()] = double_quoted or single_quoted or bare
+    is_empty = name in _VOID_TAGS or (tag[-1] == "/" and not bare.endswith("/"))
+    return name, attributes, None if is_empty else f"/{name}"
 
 
 class Finder:
@@ -83,55 +100,44 @@ class Finder:
             for role, selector in selectors.items()
         }
         self._paths = {path[: n + 1] for path in self._roles for n in range(len(path))}
-        self._steps = {step for path in self._roles for step in path}
         # Pages come from templates, so most tags and nestings have been seen before.
-        self._read_tag = lru_cache(4096)(self._read_tag)
+        self._read_tag = lru_cache(4096)(_read_tag)
         self._enter = lru_cache(4096)(self._enter)
 
-    def _read_tag(self, tag: str) -> tuple[str, bool, dict[str, str], frozenset]:
-        """A tag's name, whether it can have content, its attributes and the steps it matches."""
-        head = _TAG_NAME.match(tag)
-        name = head[1].lower()
-        attributes, bare = {}, ""
-        for key, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(tag, head.end()):
-            attributes[key.lower()] = _decode(double_quoted or single_quoted or bare)
-        self_closed = tag.endswith("/") and not bare.endswith("/")
-        steps = {(name,), *((name, token) for token in attributes.get("class", "").split())}
-        opens = not self_closed and name not in _VOID_TAGS
-        return name, opens, attributes, frozenset(steps & self._steps)
-
-    def _enter(self, begun: frozenset, steps: frozenset) -> tuple[frozenset, list[str]]:
+    def _enter(self, begun: frozenset, name: str, classes: str) -> tuple[frozenset, list[str]]:
         """The selector beginnings that hold inside an element, and the roles it completes."""
+        steps = [(name,), *((name, token) for token in _decode(classes).split())]
         reached = self._paths.intersection((*path, step) for path in begun for step in steps)
         return begun | reached, sorted(self._roles[path] for path in reached & self._roles.keys())
 
     def find(self, html: str) -> list[Match]:
-        pieces = _MARKUP.split(html)
-        found, open_elements, depth = [], [], defaultdict(int)
-        begun, parent = frozenset([()]), 0
-        for position in range(1, len(pieces), 2):
+        pieces, read_tag, enter = _MARKUP.split(html), self._read_tag, self._enter
+        found, open_elements, awaited = [], [], defaultdict(int)
+        begun, parent, page_end = _OUTSIDE, 0, len(pieces)
+        for position in range(1, page_end, 2):
             tag = pieces[position]
             if tag is None:
                 continue
-            name, opens, attributes, steps = self._read_tag(tag)
             if tag[0] == "/":
+                end_tag = tag if tag in awaited else _TAG_NAME.match(tag)[0].lower()
                 ended = None
-                while depth[name] and ended != name:
+                while ended != end_tag and awaited[end_tag]:
                     ended, begun, parent, matches = open_elements.pop()
-                    depth[ended] -= 1
+                    awaited[ended] -= 1
                     for match in matches:
                         match.end = position
                 continue
-            inner, matches = begun, ()
-            if steps:
-                inner, roles = self._enter(begun, steps)
-                end = len(pieces) if opens else position
+            name, attributes, end_tag = read_tag(tag)
+            inside, roles = enter(begun, name, attributes["class"])
+            matches = ()
+            if roles:
+                end = page_end if end_tag else position
                 matches = [Match(role, attributes, pieces, parent, position, end) for role in roles]
                 found += matches
-            if opens:
-                open_elements.append((name, begun, parent, matches))
-                depth[name] += 1
-                begun, parent = inner, position
+            if end_tag:
+                open_elements.append((end_tag, begun, parent, matches))
+                awaited[end_tag] += 1
+                begun, parent = inside, position
         return found
 
 
@@ -142,12 +148,12 @@ def read_cards(matches: list[Match]) -> list[dict[str, str | None]]:
         while around and around[-1][0] < match.start:
             around.pop()
         if match.role == "card":
-            if listing_id := match.attributes.get(_CARD_ID):
+            if listing_id := match.attribute(_CARD_ID):
                 cards.append({"listing_id": listing_id})
                 around.append((match.end, cards[-1]))
         elif around and match.role not in (card := around[-1][1]):
             attribute = _CARD_ATTRIBUTES.get(match.role)
-            card[match.role] = match.attributes.get(attribute) if attribute else match.text()
+            card[match.role] = match.attribute(attribute) if attribute else match.text()
     return cards
 
 

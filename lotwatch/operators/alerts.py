@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.cleaning import PEER_GROUP
-from lotwatch.operators.history import price_drops
 from lotwatch.operators.reports import summarise
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.sizes import Measured, measure
@@ -92,7 +91,7 @@ def flag_true_values(alerts: DataFrame, only_true: bool = False) -> DataFrame:
 
 def deal_alerts(
     selected: DataFrame,
-    history: DataFrame,
+    drops: DataFrame,
     as_of: date,
     market: DataFrame | None = None,
     factor: float = DEAL_FACTOR,
@@ -100,11 +99,12 @@ def deal_alerts(
 ) -> DataFrame:
     """The alert report: new or just-reduced vehicles that beat their peers in ``selected``.
 
-    Given the whole ``market``, a reduced vehicle from outside the selection alerts too if it
-    beats its peers inside: a far-away bargain is worth knowing about when shopping locally.
+    ``drops`` are the ``price_drops`` of the history. Given the whole ``market``, a reduced vehicle
+    from outside the selection alerts too if it beats its peers inside: a far-away bargain is
+    worth knowing about when shopping locally.
     """
     peers = measure(peer_discounts(selected))
     new = new_listing_alerts(selected, peers, as_of, factor).selectExpr(*ALERT_COLUMNS, "msrp")
     candidates = selected if market is None else market
-    reduced = price_drop_alerts(candidates, peers, price_drops(history), factor)
+    reduced = price_drop_alerts(candidates, peers, drops, factor)
     return flag_true_values(combine_alerts(new, reduced), only_true).drop("msrp")

@@ -82,6 +82,7 @@ def detail_fetch_plan(cards: DataFrame, listings: DataFrame, site_root: str) ->
     new = unknown_cards(links, listings, ["href"]).select(
         "obs_date", F.concat(F.lit(site_root), "href").alias("url"), F.lit(True).alias("is_new")
     )
+    # However many cards an ad has, its set of days is bounded by the calendar.
     days_shown = (
         cards.groupBy("listing_id")
         .agg(F.expr("collect_set(obs_date) AS shown"))

@@ -57,15 +57,30 @@ def history_on_days_of(history: DataFrame, observations: DataFrame) -> DataFrame
     return on_days_of(history, observations.selectExpr("obs_date AS date"), "date")
 
 
-def unlogged_prices(
-    history: DataFrame, observations: DataFrame, order: Sequence[str] = ("seq",)
-) -> DataFrame:
-    """The rows to append to the history: observed prices of days that it does not hold yet."""
-    logged = history_on_days_of(history, observations).select(VIN_DAY).distinct()
-    new = observed_prices(observations, order).join(logged, VIN_DAY, "left_anti")
+def without_logged_days(prices: DataFrame, history: DataFrame) -> DataFrame:
+    """The daily prices whose vin and date the history does not hold."""
+    new = prices.join(history.select(VIN_DAY).distinct(), VIN_DAY, "left_anti")
     return new.selectExpr(*PRICE_HISTORY.columns)
 
 
+def unlogged_prices(history: DataFrame, observations: DataFrame) -> DataFrame:
+    """The rows to append to the history for valid observations. A stored day never changes."""
+    same_days = history_on_days_of(history, observations)
+    return without_logged_days(observed_prices(observations), same_days)
+
+
+def append_price_history(history: DataFrame, observations: DataFrame) -> DataFrame:
+    """The daily prices as they would be with valid observations logged; ``added`` marks the new."""
+    arrived = observations.where("price IS NOT NULL")
+    both = history.selectExpr("id", "vin", "date", "price", "false AS added").union(
+        arrived.selectExpr("seq", "vin", "obs_date", "price", "true")
+    )
+    return both.groupBy(VIN_DAY).agg(
+        F.expr("coalesce(min_by(price, id) FILTER (WHERE NOT added), min_by(price, id)) AS price"),
+        F.expr("bool_and(added) AS added"),
+    )
+
+
 def latest_prices(history: DataFrame) -> DataFrame:
     """Each vin's newest date and that day's price."""
     newest = history.groupBy("vin").agg(F.expr(f"{_NEWEST} AS newest"))
@@ -147,8 +162,8 @@ def price_periods(history: DataFrame) -> DataFrame:
     )
 
 
-def last_asking_prices(verifications: DataFrame, history: DataFrame) -> DataFrame:
-    """Per vehicle confirmed withdrawn, its first and last price up to then.
+def last_asking_prices(verifications: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per vehicle confirmed withdrawn, the first and last of its ``daily`` prices up to then.
 
     The last asking price is the closest that a crawler gets to a selling price.
     """
@@ -159,7 +174,7 @@ def last_asking_prices(verifications: DataFrame, history: DataFrame) -> DataFram
     )
     on_sale = "FILTER (WHERE date <= unlisted_on)"
     courses = (
-        withdrawn.join(daily_prices(history), "vin", "left")
+        withdrawn.join(daily, "vin", "left")
         .groupBy("vin", "unlisted_on")
         .agg(
             F.expr(f"max(date) {on_sale} AS last_price_date"),

@@ -82,7 +82,7 @@ def job_progress(job_events: DataFrame) -> DataFrame:
         "*", "CAST(micros AS DOUBLE) / 1e6 / greatest(completed, 1) AS avg_time"
     ).selectExpr("*", "(created - completed) * avg_time + 0D AS eta")
     # Whole numbers throughout: in floating point an exact 6 seconds can come out as 5.999.
-    whole_seconds = F.expr("(micros * (created - completed)) DIV (greatest(completed, 1) * 1000000)")
+    whole_seconds = F.expr("micros * (created - completed) DIV (greatest(completed, 1) * 1000000)")
     label = F.when(F.col("eta") > 0, minutes_and_seconds(whole_seconds)).otherwise("--")
     return timed.withColumn("eta_label", label).drop("micros")
 

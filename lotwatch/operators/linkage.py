@@ -12,10 +12,10 @@ drops out by itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.operators.cleaning import PEER_GROUP, classify_titles
+from lotwatch.operators.cleaning import classify_titles
 from lotwatch.operators.dealers import DEALER_KEY, is_plausible
 from lotwatch.operators.reports import summarise
 from lotwatch.scaling.joins import lookup
@@ -31,17 +31,25 @@ EVIDENCE = (
     ("trim", "msrp"),
     ("trim", "dealer"),
 )
-_AMOUNTS = ("msrp", "price")
+
+# For each kind, what the ads share that could match by chance: everything but the amounts.
+_CROWDS = {kind: tuple(name for name in kind if name not in ("msrp", "price")) for kind in EVIDENCE}
 
 # No real vehicle is advertised more often than this, or has a vin shorter than this.
 MAX_ADS_PER_VEHICLE = 10
 MIN_VIN_LENGTH = 11
 
 
+def _number(*values: str) -> str:
+    """A 64-bit stand-in for some values, null if any is. Numbers shuffle and group much faster."""
+    missing = " OR ".join(f"{value} IS NULL" for value in values)
+    return f"if({missing}, NULL, xxhash64({', '.join(values)}))"
+
+
 def summarise_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per listing id and vin shown, with its days, description and outer prices.
 
-    ``vin`` is the vin shown if that is a real one, else null.
+    ``vin`` is the vin shown if that is a real one, else null, and ``ad`` numbers the row.
     """
     columns = ["listing_id", "coalesce(vin, '') AS shown_vin", "title", "msrp", "dealer", "price"]
     stored = listings.selectExpr(*columns, "first_seen", "last_seen")
@@ -64,67 +72,77 @@ def summarise_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
     is_real = f"""uses IS NULL AND length(shown_vin) >= {MIN_VIN_LENGTH}
         AND replace(shown_vin, left(shown_vin, 1)) <> ''"""
     marked = lookup(ads, overused, ["shown_vin"], spread_by=["listing_id"])
-    return marked.withColumn("vin", F.expr(f"if({is_real}, shown_vin, NULL)")).drop("uses")
+    return marked.selectExpr(
+        *ads.columns,
+        f"if({is_real}, shown_vin, NULL) AS vin",
+        f"{_number('listing_id', 'shown_vin')} AS ad",
+    )
 
 
-def _starts_and_ends(ads: DataFrame) -> DataFrame:
-    """Each ad's start and end, once for every kind of evidence that it has the fields for."""
-    labelled = checkpoint(
-        classify_titles(ads).selectExpr(
-            "struct(vin, listing_id, shown_vin) AS ad",
-            "concat(year, '/', model, '/', trim) AS trim",
-            f"{DEALER_KEY} AS dealer",
-            *("year", "msrp", "first_day", "first_price", "last_day", "last_price"),
-        )
+def _traits(ads: DataFrame) -> DataFrame:
+    return classify_titles(ads).selectExpr(
+        "ad",
+        f"{_number('upper(vin)')} AS vehicle",
+        f"{_number('year', 'model', 'trim')} AS trim",
+        f"{_number(DEALER_KEY)} AS dealer",
+        *("year", "msrp", "first_day", "first_price", "last_day", "last_price"),
     )
-    # The crowd is the ads that agree in all but the amounts: the pool for chance matches.
-    crowds = {fields: tuple(f for f in fields if f not in _AMOUNTS) for fields in EVIDENCE}
-    sized = labelled
-    for keys in dict.fromkeys(crowds.values()):
-        sizes = summarise(labelled, keys, **{"_".join(("same", *keys)): "count(*)"})
-        sized = lookup(sized, sizes, keys, "left", ["ad"])
+
+
+def _crowd_sizes(traits: DataFrame) -> DataFrame:
+    """The size of every crowd, in steps of a factor of four."""
+    crowds = ", ".join(_number(*shared) for shared in dict.fromkeys(_CROWDS.values()))
+    members = traits.selectExpr(f"explode(array({crowds})) AS crowd")
+    return summarise(members, ["crowd"], crowd_size="int(log(4, count(*)))")
+
+
+def _starts_and_ends(traits: DataFrame) -> DataFrame:
+    """Each ad's start and end, once for every kind of evidence that it has the fields for."""
     signatures = ", ".join(
-        f"""'{"+".join(fields)}',
-            if({" OR ".join(f"{field} IS NULL" for field in fields)},
-               NULL, xxhash64({", ".join(fields)})),
-            int(log(4, same_{"_".join(keys)}))"""
-        for fields, keys in crowds.items()
+        f"'{'+'.join(kind)}', {_number(*kind)}, {_number(*shared)}"
+        for kind, shared in _CROWDS.items()
     )
     # An ad seen on a single day counts as ending the day after, or it would succeed itself.
     ends = "true, first_day, first_price, false, greatest(last_day, first_day + 1), last_price"
     return (
-        sized.selectExpr("*", f"stack(2, {ends}) AS (is_start, day, price)")
+        traits.selectExpr("*", f"stack(2, {ends}) AS (is_start, day, price)")
         .selectExpr(
-            "ad",
-            "is_start",
-            "unix_date(day) AS day",
+            *("ad", "vehicle", "is_start", "unix_date(day) AS day"),
             f"stack({len(EVIDENCE)}, {signatures}) AS (evidence, signature, crowd)",
         )
         .dropna(subset=["day", "signature"])
     )
 
 
-def _propose(ads: DataFrame, max_gap_days: int) -> DataFrame:
-    """For each ad, the only ``other`` that ended just before it or started just after it."""
+def _propose(traits: DataFrame, max_gap_days: int) -> DataFrame:
+    """For each ad, the only ``other`` that ended just before or started just after it."""
     block = ["evidence", "signature", "crowd"]
+    sides = {"start": "FILTER (WHERE is_start)", "end": "FILTER (WHERE NOT is_start)"}
+    tallies = {"count": "count(*)", "ad": "max(ad)", "vehicle": "max(vehicle)"}
     days = summarise(
-        _starts_and_ends(ads),
+        _starts_and_ends(traits),
         [*block, "day"],
-        starts="count_if(is_start)",
-        starter="max(ad) FILTER (WHERE is_start)",
-        ends="count_if(NOT is_start)",
-        ender="max(ad) FILTER (WHERE NOT is_start)",
+        **{f"{s}_{t}": f"{tallies[t]} {sides[s]}" for s in sides for t in tallies},
     )
     calendar = Window.partitionBy(block).orderBy("day")
-    before, after = calendar.rangeBetween(-max_gap_days, 0), calendar.rangeBetween(0, max_gap_days)
+
+    def sole(side: str, first_day: int, last_day: int) -> Column:
+        span = calendar.rangeBetween(first_day, last_day)
+        ad = F.struct(*(F.max(f"{side}_{t}").over(span).alias(t) for t in ("ad", "vehicle")))
+        return F.when(F.sum(f"{side}_count").over(span) == 1, ad)
+
     neighboured = days.withColumns(
         {
-            "forerunner": F.when(F.sum("ends").over(before) == 1, F.max("ender").over(before)),
-            "successor": F.when(F.sum("starts").over(after) == 1, F.max("starter").over(after)),
+            "start_partner": sole("end", -max_gap_days, 0),
+            "end_partner": sole("start", 0, max_gap_days),
         }
     )
-    pairs = "if(starts = 1, starter, NULL), forerunner, if(ends = 1, ender, NULL), successor"
-    return neighboured.selectExpr("evidence", "crowd", f"stack(2, {pairs}) AS (ad, other)").dropna()
+    pairs = ", ".join(f"{side}_{name}" for side in sides for name in (*tallies, "partner"))
+    return (
+        neighboured.selectExpr(*block, f"stack(2, {pairs}) AS (ads, ad, vehicle, other)")
+        .where("ads = 1 AND other.vehicle IS NOT NULL")
+        .drop("signature", "ads")
+    )
 
 
 def link_vinless_ads(
@@ -139,29 +157,29 @@ def link_vinless_ads(
     are null, like ``evidence`` and ``confidence``, where no link is trustworthy enough.
     """
     ads = summarise_ads(listings, observations)
-    proposals = checkpoint(_propose(ads, max_gap_days).where("other.vin IS NOT NULL"))
+    traits = checkpoint(_traits(ads))
+    found = checkpoint(_propose(traits, max_gap_days))
+    proposals = lookup(found, _crowd_sizes(traits), ["crowd"], "inner", ["ad"])
     track_record = summarise(
-        proposals.where("ad.vin IS NOT NULL"),
-        ["evidence", "crowd"],
+        proposals,
+        ["evidence", "crowd_size"],
         # One miss is assumed, so that a few lucky hits do not pass for certainty.
-        confidence="count_if(upper(ad.vin) = upper(other.vin)) / (count(*) + 1)",
-    )
-    open_cases = proposals.where("ad.vin IS NULL")
-    trusted = lookup(open_cases, track_record, ["evidence", "crowd"], "inner", ["ad"])
-    best = (
-        trusted.where(F.col("confidence") >= min_confidence)
-        .groupBy("ad.listing_id", "ad.shown_vin")
-        .agg(F.expr("max(struct(confidence, evidence, other)) AS link"))
+        confidence="count_if(vehicle = other.vehicle) / (count(vehicle) + 1)",
     )
+    open_cases = proposals.where("vehicle IS NULL")
+    rated = lookup(open_cases, track_record, ["evidence", "crowd_size"], "inner", ["ad"])
+    best = summarise(
+        rated.where(F.col("confidence") >= min_confidence),
+        ["ad"],
+        link="max(struct(confidence, evidence, other.ad AS other))",
+    ).select("ad", "link.*")
+    others = ads.select("ad", "vin", "listing_id").toDF("other", "linked_vin", "linked_listing_id")
     return (
         ads.where("vin IS NULL")
-        .join(best, ["listing_id", "shown_vin"], "left")
-        .selectExpr(
+        .join(best.join(others, "other"), "ad", "left")
+        .select(
             *("listing_id", "shown_vin", "title", "first_day", "last_day", "last_price"),
-            "link.other.vin AS linked_vin",
-            "link.other.listing_id AS linked_listing_id",
-            "link.evidence",
-            "link.confidence",
+            *("linked_vin", "linked_listing_id", "evidence", "confidence"),
         )
     )
 

@@ -161,7 +161,7 @@ def price_drop_backtest(
     vehicles = (
         flag_removed(cleaned)
         .dropna(subset=[*PEER_GROUP, "implied_msrp"])
-        .selectExpr("vin", *PEER_GROUP, "implied_msrp", "if(is_removed, last_seen, NULL) AS left_on")
+        .select("vin", *PEER_GROUP, "implied_msrp", "is_removed", "last_seen")
     )
     peer_day = ["date", *PEER_GROUP]
     offers = checkpoint(
@@ -172,7 +172,7 @@ def price_drop_backtest(
             *peer_day,
             "implied_msrp - price AS discount",
             "price < previous_price AS is_drop",
-            f"datediff(left_on, date) <= {gone_within_days:d} AS is_gone",
+            f"is_removed AND datediff(last_seen, date) <= {gone_within_days:d} AS is_gone",
         )
     )
     peers = summarise(offers, peer_day, avg_discount="avg(discount)")

@@ -44,9 +44,9 @@ def verification_outcomes(stale: DataFrame, details: DataFrame, day: date) -> Da
     )
 
 
-def verified_prices(verifications: DataFrame) -> DataFrame:
-    """The checks that found a price, in the shape that the price history takes in."""
-    return verifications.where(_SHOWS_PRICE).select("seq", "obs_date", "vin", "price")
+def verified_prices(outcomes: DataFrame) -> DataFrame:
+    """The ``verification_outcomes`` that found a price, as rows of the price history."""
+    return outcomes.where(_SHOWS_PRICE).selectExpr("seq AS id", "vin", "obs_date AS date", "price")
 
 
 def verdicts(verifications: DataFrame) -> DataFrame:

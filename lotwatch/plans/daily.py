@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
-from lotwatch.operators import pages, verification
+from lotwatch.operators import history, pages, verification
 from lotwatch.operators.cards import PAGE_ORDER, listing_records
 from lotwatch.operators.merge import upsert_listings
-from lotwatch.plans.market_store import current_cleaned, log_prices, open_store
+from lotwatch.plans.market_store import current_cleaned, open_store
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import rows_per_day
 from lotwatch.scaling.workspace import checkpoint
-from lotwatch.sources.store import Store
+from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY
 
 _FINISHED_DAYS = "finished crawl days"
@@ -25,6 +25,11 @@ def _details_of(detail_pages: DataFrame, day: date) -> DataFrame:
     return pages.first_fetches(pages.detail_specs(detail_pages.where(f"obs_date = DATE '{day}'")))
 
 
+def _log_prices(draft: Draft, day: date, prices: DataFrame) -> None:
+    logged = draft.read(PRICE_HISTORY).where(f"date = DATE '{day}'")
+    draft.append(PRICE_HISTORY, history.without_logged_days(prices, logged))
+
+
 def _commit_day(
     store: Store,
     day: date,
@@ -33,7 +38,10 @@ def _commit_day(
     site_root: str,
     shipping_rate: float,
 ) -> bool:
-    """Commit a day's listings, its prices and the note that it is finished, all or nothing."""
+    """Commit a day's listings, its prices and the note that it is finished, all or nothing.
+
+    A day whose pages yield nothing stays open, as its crawl may not have been delivered yet.
+    """
     with store.commit() as draft:
         finished = draft.notes.get(_FINISHED_DAYS, [])
         if str(day) in finished:
@@ -43,18 +51,20 @@ def _commit_day(
         details = checkpoint(_details_of(detail_pages, day))
         cards = pages.card_attributes(result_pages.where(f"obs_date = DATE '{day}'"), site_root)
         records = checkpoint(listing_records(cards, details, listings, shipping_rate))
+        if records.isEmpty() and details.isEmpty():
+            return False
         seen = records.select("vin").distinct()
         unseen = verification.stale_listings(listings, day).join(seen, "vin", "left_anti")
         checks = checkpoint(verification.verification_outcomes(unseen, details, day))
 
         saved = upsert_listings(listings, records, PAGE_ORDER)
         # No vin is both seen and verified, so the two kinds of price never compete.
-        verified = verification.verified_prices(checks).withColumnRenamed("seq", "page_seq")
-        prices = records.unionByName(verified, allowMissingColumns=True)
+        shown = history.observed_prices(records, PAGE_ORDER)
+        prices = shown.unionByName(verification.verified_prices(checks))
         run_together(
             store.spark,
             lambda: draft.replace(LISTINGS, verification.apply_verifications(saved, checks)),
-            lambda: log_prices(draft, prices, PAGE_ORDER),
+            lambda: _log_prices(draft, day, prices),
         )
         draft.notes[_FINISHED_DAYS] = sorted([*finished, str(day)])
     return True
@@ -114,7 +124,7 @@ def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) ->
         run_together(
             draft.spark,
             lambda: draft.upsert(LISTINGS, judged),
-            lambda: log_prices(draft, verification.verified_prices(checks)),
+            lambda: _log_prices(draft, day, verification.verified_prices(checks)),
         )
     logged = draft.last_written(PRICE_HISTORY).selectExpr("vin", "price AS logged_price")
     return checks.select("vin", "outcome").join(logged, "vin", "left")

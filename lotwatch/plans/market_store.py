@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import cleaning, history, merge, quality, verification
 from lotwatch.scaling.concurrency import run_together
+from lotwatch.scaling.days import gathered_by_day
 from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import CLEANED_LISTINGS, LISTINGS, PRICE_HISTORY, Table, table_path
 
@@ -48,7 +49,7 @@ def load_store(store_dir: str, listings: DataFrame, price_history: DataFrame) ->
         run_together(
             store.spark,
             lambda: draft.replace(LISTINGS, listings),
-            lambda: draft.replace(PRICE_HISTORY, price_history),
+            lambda: draft.replace(PRICE_HISTORY, gathered_by_day(price_history, "date")),
         )
     return store
 
@@ -57,9 +58,9 @@ def _merge_listings(draft: Draft, records: DataFrame) -> None:
     draft.replace(LISTINGS, merge.upsert_listings(draft.read(LISTINGS), records))
 
 
-def log_prices(draft: Draft, records: DataFrame, order: Sequence[str] = ("seq",)) -> None:
-    """Add the records' first prices of days that are not logged yet to a draft's history."""
-    draft.append(PRICE_HISTORY, history.unlogged_prices(draft.read(PRICE_HISTORY), records, order))
+def _log_prices(draft: Draft, records: DataFrame) -> None:
+    new = history.unlogged_prices(draft.read(PRICE_HISTORY), records)
+    draft.append(PRICE_HISTORY, gathered_by_day(new, "date"))
 
 
 def save_listings(store_dir: str, observations: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def save_listings(store_dir: str, observations: DataFrame) -> DataFrame:
 def save_prices(store_dir: str, observations: DataFrame) -> DataFrame:
     """Append the days that the stored history lacks, and return the rows that were appended."""
     with open_store(observations.sparkSession, store_dir).commit() as draft:
-        log_prices(draft, merge.valid_observations(observations))
+        _log_prices(draft, merge.valid_observations(observations))
     return draft.last_written(PRICE_HISTORY)
 
 
@@ -81,7 +82,9 @@ def save_observations(store_dir: str, observations: DataFrame) -> None:
     records = merge.valid_observations(observations)
     with open_store(observations.sparkSession, store_dir).commit() as draft:
         run_together(
-            draft.spark, lambda: _merge_listings(draft, records), lambda: log_prices(draft, records)
+            draft.spark,
+            lambda: _merge_listings(draft, records),
+            lambda: _log_prices(draft, records),
         )
 
 
@@ -119,7 +122,7 @@ def compact_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """
     with open_store(spark, store_dir).commit() as draft:
         compacted = history.compact_price_history(draft.read(PRICE_HISTORY))
-        draft.replace(PRICE_HISTORY, compacted)
+        draft.replace(PRICE_HISTORY, gathered_by_day(compacted, "date"))
     return compacted
 
 
@@ -132,7 +135,7 @@ def merge_segments(spark: SparkSession, store_dir: str) -> list[str]:
         stored = [draft.table(name) for name in draft.tables]
         scattered = [table for table in stored if len(draft.segments(table)) > 1]
         for table in scattered:
-            draft.replace(table, draft.read(table))
+            draft.replace(table, draft.read(table).hint("rebalance", *table.partition_by))
     return [table.name for table in scattered]
 
 

@@ -9,33 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators import alerts, reports, trends
+from lotwatch.operators.history import price_drops
 from lotwatch.operators.selection import Selection, opening_selection
 from lotwatch.plans.market_store import current_cleaned
 from lotwatch.scaling.concurrency import run_together
+from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources.store import Draft, Store
-from lotwatch.sources.tables import PRICE_HISTORY, Table
-
-
-def market_reports(
-    cleaned: DataFrame,
-    history: DataFrame,
-    selection: Selection,
-    as_of: date,
-    only_true_values: bool = False,
-) -> dict[str, Callable[[], DataFrame]]:
-    """The seven reports over one selection of the market, each built when it is called."""
-    selected = selection.apply(cleaned)
-    return {
-        "deal_alerts": lambda: alerts.deal_alerts(
-            selected, history, as_of, market=cleaned, only_true=only_true_values
-        ),
-        "sold_yesterday": lambda: reports.sold_yesterday(selected, as_of),
-        "added_today": lambda: reports.added_today(selected, as_of),
-        "model_year_summary": lambda: reports.model_year_summary(selected),
-        "market_summary": lambda: reports.market_summary(selected),
-        "removal_ratios": lambda: reports.removal_ratios(selected, as_of),
-        "price_trend": lambda: trends.price_trend(history, selected),
-    }
+from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, Table
 
 
 def _write(draft: Draft, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -59,17 +39,30 @@ def publish_market_reports(
     reader sees first. The reports become the tables ``<selection>/<report>`` of a store at
     ``output_dir`` and replace their predecessors together, so no reader sees a mixed set.
     """
-    cleaned = current_cleaned(spark, store_dir)
-    history = Store(spark, store_dir).read(PRICE_HISTORY)
+    market = Store(spark, store_dir).snapshot()
+    if not market.has(LISTINGS):
+        raise ValueError(f"{store_dir} holds no listings to report on")
+    history = market.read(PRICE_HISTORY)
+    cleaned, drops = run_together(
+        spark, lambda: current_cleaned(spark, store_dir), lambda: checkpoint(price_drops(history))
+    )
     if selections is None:
         selections = {"whole": Selection(), "default": opening_selection(cleaned)}
-
+    recipes = {
+        "deal_alerts": partial(
+            alerts.deal_alerts, drops=drops, as_of=as_of, market=cleaned, only_true=only_true_values
+        ),
+        "sold_yesterday": partial(reports.sold_yesterday, as_of=as_of),
+        "added_today": partial(reports.added_today, as_of=as_of),
+        "model_year_summary": reports.model_year_summary,
+        "market_summary": reports.market_summary,
+        "removal_ratios": partial(reports.removal_ratios, as_of=as_of),
+        "price_trend": partial(trends.price_trend, history),
+    }
     builders = {
-        (chosen, report): build
+        (chosen, report): partial(recipe, selection.apply(cleaned))
         for chosen, selection in selections.items()
-        for report, build in market_reports(
-            cleaned, history, selection, as_of, only_true_values
-        ).items()
+        for report, recipe in recipes.items()
     }
     with Store(spark, output_dir).commit() as draft:
         writes = (partial(_write, draft, "/".join(name), build) for name, build in builders.items())

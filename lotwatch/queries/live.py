@@ -17,6 +17,7 @@ from lotwatch.sources.tables import (
     PRICE_HISTORY,
     RESULT_PAGES,
     VERIFICATIONS,
+    stream_pages,
     stream_table,
 )
 from lotwatch.streaming import alerts, cards, crawler, listings
@@ -41,7 +42,7 @@ def stream_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed cards of the search pages, parsed as these arrive."""
     folder = scratch_folder(spark, "cards")
-    cards.stream_page_cards(stream_table(spark, data_dir, RESULT_PAGES), folder).awaitTermination()
+    cards.stream_page_cards(stream_pages(spark, data_dir, RESULT_PAGES), folder).awaitTermination()
     return cards.read_typed_cards(spark, folder)
 
 

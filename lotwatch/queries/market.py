@@ -121,15 +121,19 @@ def peer_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.peer_discounts(inputs.cleaned(spark, data_dir))
 
 
+def _drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.price_drops(inputs.history(spark, data_dir))
+
+
 def deal_alerts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """New or just-reduced vehicles whose discount clearly beats that of their peers."""
-    return alerts.deal_alerts(inputs.cleaned(spark, data_dir), inputs.history(spark, data_dir), day)
+    return alerts.deal_alerts(inputs.cleaned(spark, data_dir), _drops(spark, data_dir), day)
 
 
 def flag_true_values(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The deal alerts that rest on a real price and a real MSRP."""
     cleaned = inputs.cleaned(spark, data_dir)
-    return alerts.deal_alerts(cleaned, inputs.history(spark, data_dir), day, only_true=True)
+    return alerts.deal_alerts(cleaned, _drops(spark, data_dir), day, only_true=True)
 
 
 def new_listing_alerts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -145,7 +149,7 @@ def price_drop_alerts(spark: SparkSession, data_dir: str, scope: str = "local")
     found = alerts.price_drop_alerts(
         alerts.flag_true_values(cleaned, only_true=True),
         alerts.peer_discounts(selection.filter_market(cleaned, scope=scope)),
-        history.price_drops(inputs.history(spark, data_dir)),
+        _drops(spark, data_dir),
     )
     return found.select(
         "vin", *PEER_GROUP, "search_scope", "price", "drop_amount", "discount", "avg_discount"

@@ -30,11 +30,9 @@ def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_asking_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last price asked before each confirmed withdrawal, unsaved observations included."""
-    stored = inputs.history(spark, data_dir)
     records = merge.valid_observations(read_table(spark, data_dir, OBSERVATIONS))
-    pending = history.unlogged_prices(stored, records)
-    checks = read_table(spark, data_dir, VERIFICATIONS)
-    return history.last_asking_prices(checks, stored.unionByName(pending))
+    daily = history.append_price_history(inputs.history(spark, data_dir), records)
+    return history.last_asking_prices(read_table(spark, data_dir, VERIFICATIONS), daily)
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

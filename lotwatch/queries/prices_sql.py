@@ -120,8 +120,9 @@ TIME_ON_MARKET_CURVE = f"""
             count(*) OVER (PARTITION BY model ORDER BY last_seen - first_seen DESC) AS at_risk
         FROM ({CLASSIFIED}) WHERE matched AND first_seen <= last_seen
     ), exits AS (
-        SELECT model, days_listed, at_risk, count(*) AS removed FROM vehicles WHERE gone GROUP BY ALL
+        SELECT model, days_listed, at_risk, count(*) AS removed
+        FROM vehicles WHERE gone GROUP BY ALL
     )
-    SELECT *,
-        product(1 - removed / at_risk) OVER (PARTITION BY model ORDER BY days_listed) AS share_unsold
+    SELECT *, product(1 - removed / at_risk) OVER (PARTITION BY model ORDER BY days_listed)
+        AS share_unsold
     FROM exits"""

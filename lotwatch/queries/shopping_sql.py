@@ -39,7 +39,8 @@ PRICE_OUTLIERS = f"""
     SELECT *, median(abs(price - median_price)) OVER ({_PEERS}) AS spread,
         if(price < median_price, 'low', 'high') AS side
     FROM centred
-    QUALIFY count(*) OVER ({_PEERS}) >= 5 AND spread > 0 AND abs(price - median_price) > 5 * spread"""
+    QUALIFY count(*) OVER ({_PEERS}) >= 5 AND spread > 0
+        AND abs(price - median_price) > 5 * spread"""
 
 COMPARABLE_LISTINGS = f"""
     WITH offers AS (SELECT * FROM ({_ON_SALE}) WHERE msrp > 0)

@@ -47,7 +47,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     reopened = market_store.open_store(spark, folder)
     profiles = (
-        quality.column_profile(reopened.read(table)).selectExpr(f"'{table.name}' AS table_name", "*")
+        quality.column_profile(reopened.read(table)).selectExpr(f"'{table.name}' table_name", "*")
         for table in market_store.BASE_TABLES
     )
     return reduce(DataFrame.unionByName, profiles)

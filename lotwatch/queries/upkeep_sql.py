@@ -51,7 +51,8 @@ APPEND_PRICE_HISTORY = EXTENDED_HISTORY
 
 APPLY_VERIFICATIONS = """
     WITH listed AS (SELECT * FROM verifications WHERE outcome = 'listed'), priced AS (
-        SELECT DISTINCT ON (vin) * FROM listed WHERE price <> 0 ORDER BY vin, obs_date DESC, seq DESC
+        SELECT DISTINCT ON (vin) * FROM listed WHERE price <> 0
+        ORDER BY vin, obs_date DESC, seq DESC
     )
     SELECT l.* REPLACE (
         CASE WHEN p.obs_date >= coalesce(l.last_seen, p.obs_date) THEN p.price ELSE l.price END
@@ -104,4 +105,5 @@ _CONTROL_TOTALS = " UNION ALL ".join(
     )
 )
 
-PUBLISH_MARKET_REPORTS = f"WITH cleaned AS ({CLEANED}), facets AS ({FACET_VALUES}) {_CONTROL_TOTALS}"
+PUBLISH_MARKET_REPORTS = f"""
+    WITH cleaned AS ({CLEANED}), facets AS ({FACET_VALUES}) {_CONTROL_TOTALS}"""

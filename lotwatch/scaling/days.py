@@ -25,3 +25,11 @@ def on_days_of(stored: DataFrame, batch: DataFrame, day: str) -> DataFrame:
 def rows_per_day(rows: DataFrame, day: str) -> dict[date, int]:
     """The number of rows for each value of a date column, oldest first."""
     return dict(sorted(rows.groupBy(day).count().collect()))
+
+
+def gathered_by_day(rows: DataFrame, day: str) -> DataFrame:
+    """Arrange rows of many days for writing, so that not every task writes a file for every day.
+
+    Unlike a repartition, this lets Spark split a large day over as many tasks as its size needs.
+    """
+    return rows.hint("rebalance", day)

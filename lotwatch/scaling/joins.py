@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.scaling.sizes import Measured, is_broadcast_by_spark, measure, rows_per_task
+from lotwatch.scaling.sizes import Measured, estimate_fits_broadcast, measure, rows_per_task
 
 # Bounds the broadcast list of hot keys. A key that misses the list is joined unsalted, with the
 # same result, and holds less than a ten-thousandth of the rows.
@@ -30,16 +30,16 @@ def salted_join(
     The rows of a hot key are dealt out to as many tasks as their number calls for, by a hash of
     the ``spread_by`` columns, and only that key's entries in ``table`` are repeated. The salt
     depends on the data alone, so a retried task deals the same way. ``rows`` is read twice, the
-    first time only for its keys. ``how`` is inner, left, left_semi or left_anti. A table that
-    Spark broadcasts anyway needs none of this.
+    first time only for its keys. ``how`` is inner, left, left_semi or left_anti. A table under
+    the session's broadcast limit needs none of this.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if is_broadcast_by_spark(table):
-        return rows.join(table, list(on), how)
+    if estimate_fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     share = rows_per_task(rows.sparkSession)
     key_hash = F.xxhash64(*on)
-    hot_keys = (
+    hot_keys = checkpoint(
         rows.groupBy(key_hash.alias("_key_hash"))
         .count()
         .where(f"count > {share}")
@@ -47,6 +47,8 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
         .selectExpr("_key_hash", f"ceil(count / {share}) AS _salts")
     )
+    if hot_keys.isEmpty():
+        return rows.join(table, list(on), how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         keyed = side.withColumn("_key_hash", key_hash)

@@ -22,8 +22,8 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_broadcast_by_spark(table: DataFrame) -> bool:
-    """Whether the planner's own estimate is small enough for it to broadcast the table."""
+def estimate_fits_broadcast(table: DataFrame) -> bool:
+    """Spark's own check: the size that it derives from the input files, against the limit."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimate <= _broadcast_limit(table.sparkSession)
 
@@ -42,7 +42,7 @@ def measure(rows: DataFrame) -> Measured:
     broadcast, the bytes are counted.
     """
     saved = checkpoint(rows)
-    if is_broadcast_by_spark(saved):
+    if estimate_fits_broadcast(saved):
         return Measured(saved, True)
     fields = saved.schema.fields
     widths = [f"{8 * (len(fields) + 1)}L"] + [

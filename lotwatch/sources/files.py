@@ -33,12 +33,21 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last path, in name order, that matches a glob pattern inside ``folder``."""
+def _glob(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     system, located = _locate(spark, join(literal_folder, pattern))
-    matches = system.globStatus(located)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return system.globStatus(located) or []
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, in name order, that match a glob pattern inside ``folder``."""
+    return [found.getPath().toString() for found in _glob(spark, folder, pattern)]
+
+
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last of ``matches``, without fetching the others from the JVM."""
+    found = _glob(spark, folder, pattern)
+    return found[len(found) - 1].getPath().toString() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -31,6 +31,9 @@ from lotwatch.sources.tables import STRING, Table
 # A keyed table is rewritten whole once this many segments of updates lie on top of it.
 MAX_UPDATE_SEGMENTS = 32
 
+# The note in which a job names, under its own name, an old version that it will read again.
+PINS = "pinned versions"
+
 
 class Snapshot:
     """The tables and notes of a store as of one commit. Version 0 is the empty store."""
@@ -133,9 +136,6 @@ class Draft(Snapshot):
         # Names sort in order of writing; the random tail keeps a retry clear of leftovers.
         name = f"segment={self.version:010d}-{len(self.segments(table)):06d}-{uuid.uuid4().hex[:8]}"
         rows = table.conform(rows.selectExpr(*table.columns))
-        if table.partition_by:
-            # Few files per folder, while a large folder is still shared by many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(files.join(self.root, table.name, name))
         return name
 
@@ -161,6 +161,24 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_folders(self, versions_kept: int = 2) -> list[str]:
+        """The segments that an operator may remove, because no recent version lists them.
+
+        Versions that a stream still builds on are kept, as are the writes of an open draft.
+        """
+        newest = self.snapshot()
+        recent = range(max(1, newest.version - versions_kept + 1), newest.version)
+        kept = [newest, *map(self.snapshot, {*recent, *newest.notes.get(PINS, {}).values()})]
+        unused = []
+        for name in newest.tables:
+            table = newest.table(name)
+            listed = {segment for version in kept for segment in version.segments(table)}
+            for path in files.matches(self.spark, files.join(self.root, name), "segment=*"):
+                segment = path.rpartition("/")[2]
+                if segment not in listed and segment < f"segment={newest.version + 1:010d}":
+                    unused.append(path)
+        return unused
+
     @contextmanager
     def commit(self) -> Iterator[Draft]:
         """Yield a draft, and publish what was written to it unless the block raises."""

@@ -196,12 +196,23 @@ def stream_table(
     return reader.parquet(path).selectExpr(*table.columns)
 
 
-def read_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table of HTML pages for parsing.
+def _spread_for_parsing(pages: DataFrame, splits: int) -> DataFrame:
+    """Deal pages out to all cores if their scan has too few splits to occupy these.
 
-    Pages compress so well that a few splits can hold minutes of parsing. A scan with too few
-    splits to occupy the cores is spread over them; a large one is never shuffled.
+    Pages compress so well that a few splits can hold minutes of parsing. A large scan is never
+    shuffled.
     """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores, "seq") if 2 * splits <= cores else pages
+
+
+def read_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like ``read_table``, for HTML pages that are about to be parsed."""
     pages = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores, "seq") if 2 * pages.rdd.getNumPartitions() <= cores else pages
+    return _spread_for_parsing(pages, pages.rdd.getNumPartitions())
+
+
+def stream_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like ``stream_table``, for HTML pages that are about to be parsed."""
+    splits = read_table(spark, data_dir, table).rdd.getNumPartitions()
+    return _spread_for_parsing(stream_table(spark, data_dir, table), splits)

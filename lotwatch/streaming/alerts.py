@@ -64,7 +64,8 @@ def stream_price_drops(
     with store.commit() as draft:
         if not draft.has(RECENT_PRICES):
             settled = dict.fromkeys(["id_latest", "id_prev"], F.lit(_STORED_ID))
-            draft.replace(RECENT_PRICES, history.last_two_prices(price_history).withColumns(settled))
+            newest = history.last_two_prices(price_history)
+            draft.replace(RECENT_PRICES, newest.withColumns(settled))
 
     def apply(batch: Batch) -> None:
         kept = batch.stored_for(RECENT_PRICES, batch.rows).selectExpr(

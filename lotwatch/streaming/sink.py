@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources import files
-from lotwatch.sources.store import Draft, Snapshot, Store
+from lotwatch.sources.store import PINS, Draft, Snapshot, Store
 from lotwatch.sources.tables import Table
 
 
@@ -60,15 +60,16 @@ def commit_batches(
         # Spark keeps this id in the checkpoint; with a new one, batch numbers start over.
         query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with store.commit() as draft:
-            last = draft.notes.get(note, dict(query=query, batch=-1, version=0, baseline=0))
+            last = draft.notes.get(note, dict(query=query, batch=-1, version=0))
             if query != last["query"] or number < last["batch"]:
                 raise RuntimeError(f"the checkpoint of {name} does not belong to {store.root}")
             if number == last["batch"]:
                 return
-            disturbed = any(draft.changed_at(table) > last["version"] for table in baseline_tables)
-            baseline = draft.version - 1 if disturbed else last["baseline"]
-            apply(Batch(rows, draft, store.snapshot(baseline)))
-            draft.notes[note] = dict(last, batch=number, version=draft.version, baseline=baseline)
+            baselines = draft.notes.setdefault(PINS, {})
+            if any(draft.changed_at(table) > last["version"] for table in baseline_tables):
+                baselines[name] = draft.version - 1
+            apply(Batch(rows, draft, store.snapshot(baselines.get(name, 0))))
+            draft.notes[note] = dict(query=query, batch=number, version=draft.version)
 
     def commit_aggregates(rows: DataFrame, number: int) -> None:
         # Computing the rows is what advances Spark's state, so it happens once, and always.

@@ -92,8 +92,8 @@ def started(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str)
 
     On tables this small a query is mostly planning, which keeps just one core busy.
     """
-    calls = (getattr(i, "callspec", None) for i in request.session.items if i.module is request.module)
-    queries = dict.fromkeys(call.params["query"] for call in calls if call and "query" in call.params)
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = dict.fromkeys(t.callspec.params["query"] for t in tests if "result" in t.fixturenames)
     pool = ThreadPoolExecutor(6)
     yield {query: pool.submit(lambda q: Result.of(q(spark, data_dir)), query) for query in queries}
     pool.shutdown(cancel_futures=True)

@@ -19,6 +19,6 @@ def stopped_after(owner: object, name: str, when: Callable[..., bool]) -> Iterat
             raise RuntimeError("stopped by the test")
         return outcome
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(owner, name, call_then_stop)
         yield

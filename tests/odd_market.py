@@ -216,9 +216,8 @@ class _Generator(random.Random):
 
     def check(self) -> dict:
         outcome = self.choice(["listed"] * 4 + ["unlisted", "fetch_failed", "Listed"])
-        return dict(
-            vin=self.pick(VINS), obs_date=self.day(2, 12), outcome=outcome, price=self.choice(PRICES)
-        )
+        price = self.choice(PRICES)
+        return dict(vin=self.pick(VINS), obs_date=self.day(2, 12), outcome=outcome, price=price)
 
 
 def generate(seed: int) -> dict[str, list[dict]]:

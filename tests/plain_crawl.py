@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from datetime import date, timedelta
 from html.parser import HTMLParser
@@ -83,7 +84,9 @@ def number(text: str | None, pattern: str = "[+-]?[0-9]+") -> int | None:
 
 
 def dollars(text: str | None, marker: str) -> int | None:
-    return number(re.sub("[$,]", "", text.replace(marker, "")).strip()) if marker in (text or "") else None
+    if marker not in (text or ""):
+        return None
+    return number(re.sub("[$,]", "", text.replace(marker, "")).strip())
 
 
 def cards(result_pages: list[dict]) -> list[dict]:
@@ -92,7 +95,8 @@ def cards(result_pages: list[dict]) -> list[dict]:
         elements = tree(page["html"]).select("div.vehicle-card")
         with_id = [card for card in elements if card.attributes.get("data-listing-id")]
         for position, card in enumerate(with_id, 1):
-            href, location = card.first("a.image-gallery-link", "href"), card.first("div.miles-from")
+            href = card.first("a.image-gallery-link", "href")
+            location = card.first("div.miles-from")
             figure = (location or "").rpartition("(")[2].partition("mi.")[0]
             distance = number(figure.strip().replace(",", ""), "[0-9]+")
             row = dict(
@@ -111,7 +115,8 @@ def cards(result_pages: list[dict]) -> list[dict]:
                 distance=distance,
                 shipping_cost=distance * 0.75 if distance else None,
             )
-            row |= dict(price=dollars(row["price_text"], "$"), msrp=dollars(row["msrp_text"], "MSRP"))
+            row["price"] = dollars(row["price_text"], "$")
+            row["msrp"] = dollars(row["msrp_text"], "MSRP")
             found.append(row)
     return found
 
@@ -157,7 +162,8 @@ def accepted(fetch_log: list[dict]) -> tuple[list[dict], list[dict]]:
         attempt
         for attempt in fetch_log
         if attempt["html"] is not None
-        if attempt["method"] == "selenium" or (attempt["status_code"] == 200 and attempt["html"].strip())
+        if attempt["method"] == "selenium"
+        or (attempt["status_code"] == 200 and attempt["html"].strip())
     ]
     searches, details = [], []
     for page in first_pages(usable).values():
@@ -170,7 +176,8 @@ def accepted(fetch_log: list[dict]) -> tuple[list[dict], list[dict]]:
 def full_record(card: dict, pages: dict[tuple, dict]) -> dict | None:
     if page := pages.get((card["url"], card["obs_date"])):
         specs = detail(page)
-        return card | {k: specs[k] for k in ("vin", "price", "mileage", "days_on_market", "date_added")}
+        taken = ("vin", "price", "mileage", "days_on_market", "date_added")
+        return card | {name: specs[name] for name in taken}
     return None
 
 
@@ -183,7 +190,8 @@ def records(result_pages: list[dict], detail_pages: list[dict], listings: list[d
     for card in chosen.values():
         if card["listing_id"] in known:
             kept = ("obs_date", "page_seq", "position", "listing_id", "price", "search_scope")
-            made.append({k: card[k] for k in kept} | dict(route="known", vin=known[card["listing_id"]]))
+            price_only = {name: card[name] for name in kept}
+            made.append(price_only | dict(route="known", vin=known[card["listing_id"]]))
         elif record := full_record(card, pages):
             made.append(record | dict(route="new"))
     return sorted((r for r in made if r["vin"]), key=lambda r: (r["page_seq"], r["position"]))
@@ -235,10 +243,9 @@ class Market:
         self.verify(day, detail_pages)
 
     def with_history_totals(self) -> list[dict]:
-        logged = {}
-        for (vin, _), price in sorted(self.prices.items()):
-            logged.setdefault(vin, []).append(price)
+        days = Counter(vin for vin, _ in self.prices)
+        newest = {vin: price for (vin, _), price in sorted(self.prices.items())}
         return [
-            dict(row, history_days=len(logged.get(vin, [])), last_logged_price=logged.get(vin, [None])[-1])
+            dict(row, history_days=days[vin], last_logged_price=newest.get(vin))
             for vin, row in self.listings.items()
         ]

@@ -33,12 +33,14 @@ def test_from_existing_tables_to_an_exported_report(run, tmp_path):
 
 
 def test_a_query_takes_the_day_that_it_is_given(run):
-    assert "| 365|" in run("query vehicle_recency --data {data} --as-of 2026-06-07").replace(" " * 11, "")
+    assert " 365|" in run("query vehicle_recency --data {data} --as-of 2026-06-07")
 
 
 def test_a_mistyped_store_is_not_taken_for_an_empty_market(run):
     with pytest.raises(KeyError, match="no table listings"):
         run("ingest-pages --store {tmp}/typo --data {data} --output {tmp}/out")
+    with pytest.raises(ValueError, match="no listings"):
+        run("publish-reports --store {tmp}/typo --day 2025-06-07 --output {tmp}/out")
 
 
 @pytest.mark.parametrize("name", sorted(cli.COMMANDS.keys() - {"stream", "show", "query"}))

@@ -64,9 +64,9 @@ CASES = {
         "double",
         {1234.5: "$1,234", 1235.4999999999: "$1,236", -1234.6: "$-1,235", -0.3: "$-0", -1e-9: "$0"},
     ),
-    "percent": (formats.percent, "double", {0.025: "2%", 0.035: "4%", -0.031: "-3%", 12.0: "1200%"}),
+    "percent": (formats.percent, "double", {0.025: "2%", 0.035: "4%", -0.03: "-3%", 12.0: "1200%"}),
     "ratio": (formats.ratio, "double", {0.125: "0.12", 1234.0: "1234.00"}),
-    "duration": (formats.minutes_and_seconds, "bigint", {125: "2m 5s", 0: "0m 0s", 7200: "120m 0s"}),
+    "time": (formats.minutes_and_seconds, "bigint", {125: "2m 5s", 0: "0m 0s", 7200: "120m 0s"}),
 }
 
 

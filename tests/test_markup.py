@@ -102,7 +102,8 @@ def test_hostile_pages_take_linear_time(piece):
 
 
 PIECES = [
-    *('<div class="a">', "<DIV class='b a'>", "<div class=b>", "<div>", "</div>", "<div class='a'/>"),
+    *('<div class="a">', "<DIV class='b a'>", "<div class=b>", "<div class='a'/>"),
+    *("<div>", "</div>", "</DIV >"),
     *("<strong>", "</strong>", "<p>", "</p>", "<br>", "<img src=x>", "<!-- <div class='a'> -->"),
     *("<script><strong></script>", "text", " ", "&amp;", "&nbsp;"),
 ]

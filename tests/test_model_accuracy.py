@@ -21,7 +21,8 @@ def scored(result):
 
 
 def error_against_peer_mean(scored, data_dir, target, trains, held_out):
-    labels = connect(data_dir).execute(f"SELECT vin, year, model, trim FROM ({inputs_sql.CLASSIFIED})")
+    sql = f"SELECT vin, year, model, trim FROM ({inputs_sql.CLASSIFIED})"
+    labels = connect(data_dir).execute(sql)
     rows = scored.merge(pd.DataFrame(labels.fetchall(), columns=["vin", *PEERS]), how="left")
     means = rows[trains].groupby(PEERS)[target].mean().rename("baseline")
     test = rows[held_out].join(means, on=PEERS).fillna({"baseline": rows[trains][target].mean()})
@@ -33,7 +34,8 @@ def error_against_peer_mean(scored, data_dir, target, trains, held_out):
 @pytest.mark.parametrize("query", [predictions.fair_price_model])
 def test_fair_prices(scored, data_dir):
     assert np.isfinite(scored.predicted_price).all()
-    assert error_against_peer_mean(scored, data_dir, "price", ~scored.held_out, scored.held_out) < 0.7
+    trains, held_out = ~scored.held_out, scored.held_out
+    assert error_against_peer_mean(scored, data_dir, "price", trains, held_out) < 0.7
 
 
 @pytest.mark.parametrize("query", [predictions.msrp_model])

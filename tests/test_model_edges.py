@@ -33,7 +33,8 @@ def test_held_out_prices_change_no_prediction(spark, odd_dir, model, answer):
 
 
 def test_held_out_withdrawals_change_no_probability(spark, odd_dir):
-    *stored, checks = (read_table(spark, odd_dir, t) for t in (LISTINGS, PRICE_HISTORY, VERIFICATIONS))
+    stored = [read_table(spark, odd_dir, table) for table in (LISTINGS, PRICE_HISTORY)]
+    checks = read_table(spark, odd_dir, VERIFICATIONS)
     fewer = checks.where(f"NOT {HELD_OUT}")
     assert_same_finite_estimates(spark, sales.sale_likelihood, [*stored, checks], [*stored, fewer])
 
@@ -41,7 +42,8 @@ def test_held_out_withdrawals_change_no_probability(spark, odd_dir):
 @pytest.mark.parametrize("vin, learns", [("trains 7", True), ("held out 0", False)])
 def test_a_single_listing(spark, vin, learns):
     row = dict(vin=vin, title="2025 Kia LX", price=20_000, msrp=20_000, status="active")
-    one, nothing = frame(spark, LISTINGS, row), [PRICE_HISTORY.empty(spark), VERIFICATIONS.empty(spark)]
+    one = frame(spark, LISTINGS, row)
+    nothing = PRICE_HISTORY.empty(spark), VERIFICATIONS.empty(spark)
     found = run_together(
         spark,
         lambda: prices.fair_price_model(one).first().predicted_price,
@@ -56,7 +58,8 @@ def test_misspelt_titles_get_a_suggestion_and_strangers_little_confidence(spark)
     known = ["Toyota RAV4 XLE", "Subaru Forester Sport", "Ford Escape Active"]
     unknown = ["Toyta RAV4", "TOYTA rav4", "Suburu Forrester", "Norvane Élan", "?!"]
     rows = (dict(vin=title + ".", title=title) for title in known + unknown)
-    found = {r.vin[:-1]: r[3:] for r in titles.title_model_suggestions(frame(spark, LISTINGS, *rows)).collect()}
+    suggestions = titles.title_model_suggestions(frame(spark, LISTINGS, *rows))
+    found = {row.vin[:-1]: (row.suggested_model, row.confidence) for row in suggestions.collect()}
     assert found["Toyta RAV4"] == found["TOYTA rav4"]
     assert (found["Toyta RAV4"][0], found["Suburu Forrester"][0]) == ("Rav4", "Forester")
     assert found["Norvane Élan"][1] < 0.2 < 0.5 < found["Toyta RAV4"][1]

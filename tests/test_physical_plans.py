@@ -39,7 +39,8 @@ def test_a_filter_on_labels_does_not_repeat_the_title_rules(spark, sample_dir, p
 def test_filters_reach_the_scan(spark, sample_dir, plan):
     assert "EqualTo(search_scope,local)" in plan(market.filter_market(spark, sample_dir))
     assert "EqualTo(first_seen,2025-06-07)" in plan(market.added_today(spark, sample_dir))
-    assert "EqualTo(obs_date,2025-06-08)" in plan(extraction.verification_outcomes(spark, sample_dir))
+    checks = extraction.verification_outcomes(spark, sample_dir)
+    assert "EqualTo(obs_date,2025-06-08)" in plan(checks)
 
 
 def test_shortlists_are_cut_before_the_shuffle(spark, sample_dir, plan):

@@ -54,8 +54,10 @@ def test_a_backfill_resumes_at_the_day_on_which_it_stopped(spark, store, small_d
     assert_rows(store.read(CLEANED_LISTINGS), clean_listings(store.read(LISTINGS)))
 
 
-def test_a_first_day_that_stopped_before_cleaning_is_completed(spark, tmp_path, small_dir):
+def test_a_day_run_too_early_and_then_stopped_is_completed(spark, tmp_path, small_dir):
     pages = [read_table(spark, small_dir, table) for table in (RESULT_PAGES, DETAIL_PAGES)]
+    undelivered = RESULT_PAGES.empty(spark), DETAIL_PAGES.empty(spark)
+    assert daily.daily_run(str(tmp_path), june(8), *undelivered, SITE_ROOT).isEmpty()
     with stopped_after(Draft, "replace", lambda _, table, rows: table is CLEANED_LISTINGS):
         daily.daily_run(str(tmp_path), june(8), *pages, SITE_ROOT)
     cleaned = daily.daily_run(str(tmp_path), june(8), *pages, SITE_ROOT)

@@ -39,7 +39,9 @@ def test_listings_keep_the_last_price_of_a_day_and_history_the_first(spark):
 
 
 def test_a_stored_listing_changes_only_price_and_dates(spark):
-    stored = dict(listing_id="old", price=1, first_seen=june(3), last_seen=june(5), status="inactive")
+    stored = dict(
+        listing_id="old", price=1, first_seen=june(3), last_seen=june(5), status="inactive"
+    )
     listings = frame(
         spark,
         LISTINGS,
@@ -119,9 +121,10 @@ def test_which_listings_alert(spark):
             offer("alone and marked up", -1_000, title="2025 Kia SX", **today),
         )
     )
-    cuts = numbered(spark, PRICE_HISTORY, *logged("reduced", 2, 1), *logged("new and reduced", 2, 1))
+    prices = logged("reduced", 2, 1) + logged("new and reduced", 2, 1)
+    cuts = numbered(spark, PRICE_HISTORY, *prices)
     assert_rows(
-        alerts.deal_alerts(market, cuts, june(7)).select("vin", "alert_type"),
+        alerts.deal_alerts(market, history.price_drops(cuts), june(7)).select("vin", "alert_type"),
         [
             ("new and reduced", "new listing"),
             ("reduced", "price drop"),
@@ -143,7 +146,7 @@ def test_a_drop_from_afar_alerts_against_the_local_peers(spark):
     )
     local = selection.filter_market(market, scope="local")
     cuts = numbered(spark, PRICE_HISTORY, *logged("reduced", 2, 1))
-    found = alerts.deal_alerts(local, cuts, june(7), market=market)
+    found = alerts.deal_alerts(local, history.price_drops(cuts), june(7), market=market)
     assert_rows(found.select("vin", "avg_discount", "alert_type"), [("reduced", 1e3, "price drop")])
 
 
