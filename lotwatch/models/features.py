@@ -20,12 +20,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(fold_case(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def label_terms(*labels: Sequence[str]) -> Column:
+def label_terms(*labels: Sequence[str], prefix: str = "") -> Column:
     """One term for each combination of label columns, such as ``model/trim=Rav4/XLE``."""
     terms = []
     for columns in labels:
         values = ", ".join(f"coalesce(CAST({name} AS STRING), '?')" for name in columns)
-        terms.append(f"concat('{'/'.join(columns)}=', concat_ws('/', {values}))")
+        terms.append(f"concat('{prefix}{'/'.join(columns)}=', concat_ws('/', {values}))")
     return F.expr(f"array({', '.join(terms)})")
 
 

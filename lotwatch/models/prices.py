@@ -25,6 +25,9 @@ from lotwatch.scaling.workspace import checkpoint
 # A dealer's own price level gets half its weight at this many vehicles.
 _DEALER_PRIOR_VEHICLES = 2
 
+# Centres the MSRP feature, so that its 0 for an unknown MSRP is not an extreme value.
+_TYPICAL_MSRP = 35_000
+
 
 def _ridge(**columns: str) -> LinearRegression:
     return LinearRegression(solver="normal", regParam=1e-4, **columns)
@@ -67,16 +70,16 @@ def fair_price_model(listings: DataFrame) -> DataFrame:
     """
     offers = classify_titles(days_on_market(listings.where(is_plausible("price"))))
     has_sticker = is_plausible("msrp")
+    # Beside an MSRP, labels explain only the discount, so they get coefficients of their own.
+    discount_terms = label_terms(["model"], ["year"], prefix="discount by ")
     rows = with_title_terms(offers.dropna(subset=PEER_GROUP)).select(
         "vin",
         "price",
         F.expr(f"{HELD_OUT} AS held_out"),
         F.expr(f"{DEALER_KEY} AS seller"),
-        F.when(F.expr(has_sticker), label_terms(["model"], ["year", "matched"]))
-        .otherwise(F.col("title_terms"))
-        .alias("terms"),
+        F.when(F.expr(has_sticker), discount_terms).otherwise(F.col("title_terms")).alias("terms"),
         F.expr(f"if({has_sticker}, 1D, 0D) AS has_sticker"),
-        F.expr(f"if({has_sticker}, ln(msrp / 35000), 0D) AS sticker"),
+        F.expr(f"if({has_sticker}, ln(msrp / {_TYPICAL_MSRP}), 0D) AS sticker"),
         F.expr("ln(1D + greatest(calculated_days_on_market, 0)) AS age"),
         F.expr("ln(1D + greatest(mileage, 0)) AS wear"),
         F.expr("ln(price) AS label"),

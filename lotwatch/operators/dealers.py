@@ -13,6 +13,7 @@ from lotwatch.operators.history import daily_prices, price_steps
 from lotwatch.operators.reports import summarise
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.ordering import exact_medians
+from lotwatch.scaling.sizes import Measured, measure
 from lotwatch.scaling.workspace import checkpoint
 
 # Asking prices outside this range are teasers or typing slips.
@@ -88,19 +89,22 @@ def dealer_price_effects(classified: DataFrame, iterations: int = 10) -> DataFra
         )
     )
 
-    def refit(weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return summarise(weighted, keys, effect="sum(paid) / sum(listings * effect)")
-
-    weighted = cells.withColumn("effect", F.lit(1.0))
-    for iteration in range(iterations):
-        if iteration:
-            factors = refit(weighted, ["dealer"])
-            weighted = lookup(cells, factors, ["dealer"], "inner", PEER_GROUP)
-        levels = refit(weighted, PEER_GROUP)
-        weighted = lookup(cells, levels, PEER_GROUP, "inner", ["dealer"])
-    return summarise(
-        weighted,
-        ["dealer"],
-        vehicles="sum(listings)",
-        price_factor="sum(paid) / sum(listings * effect)",
-    )
+    effect = "sum(paid) / sum(listings * effect)"
+    fits_broadcast: dict[Sequence[str], bool] = {}
+
+    def refit(weighted: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:
+        """The cells with the effects of ``keys`` that best explain them, given the others'."""
+        effects = summarise(weighted, keys, effect=effect)
+        # Every iteration has the same keys, so one size check holds for all.
+        if keys in fits_broadcast:
+            sized = Measured(checkpoint(effects), fits_broadcast[keys])
+        else:
+            sized = measure(effects)
+            fits_broadcast[keys] = sized.fits_broadcast
+        return lookup(cells, sized, keys, "inner", others)
+
+    dealer, group = ("dealer",), tuple(PEER_GROUP)
+    with_levels = refit(cells.withColumn("effect", F.lit(1.0)), group, dealer)
+    for _ in range(iterations - 1):
+        with_levels = refit(refit(with_levels, dealer, group), group, dealer)
+    return summarise(with_levels, dealer, vehicles="sum(listings)", price_factor=effect)

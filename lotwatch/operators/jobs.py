@@ -17,45 +17,50 @@ def pair_events(job_events: DataFrame) -> DataFrame:
     No queue is replayed. Count +1 for a start and -1 for a completion: a completion finds nobody
     waiting exactly when it takes this balance to a new low below zero. Leaving those aside, the
     n-th completion belongs to the n-th start. Running sums and minima carry over from block to
-    block, so one huge run is shared by many tasks.
+    block, so one huge run is shared by many tasks. Events of other kinds leave a row without
+    either seq, which keeps their run in the progress report.
     """
-    steps = job_events.where("kind IN ('start', 'complete')").selectExpr(
-        *JOB_QUEUE, "unix_micros(ts) AS micros", "seq", "if(kind = 'start', 1, -1) AS step"
+    steps = job_events.selectExpr(
+        *JOB_QUEUE,
+        "unix_micros(ts) AS micros",
+        "seq",
+        "CASE kind WHEN 'start' THEN 1 WHEN 'complete' THEN -1 ELSE 0 END AS step",
     )
     blocks = Blocks(JOB_QUEUE, ["micros", "seq"])
     balance = F.sum("step").over(blocks.so_far)
     opening = F.coalesce(F.sum("net").over(blocks.earlier), F.lit(0))
     before_this = blocks.inside.rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.count_if(F.expr("step = 1"))
     scanned = blocks.scan(
         steps,
         local={
-            "place": F.row_number().over(blocks.inside),
+            "local_starts": starts.over(blocks.so_far),
             "local_balance": balance,
             "local_low": F.min(balance).over(before_this),
         },
-        summary={"size": F.count("*"), "net": F.sum("step"), "dip": F.min("local_balance")},
+        summary={"started": starts, "net": F.sum("step"), "dip": F.min("local_balance")},
         carried={
-            "events_before": F.sum("size").over(blocks.earlier),
+            "starts_before": F.sum("started").over(blocks.earlier),
             "opening": opening,
             "low_before": F.min(opening + F.col("dip")).over(blocks.earlier),
         },
     )
     running = scanned.selectExpr(
         "*",
-        "coalesce(events_before, 0) + place AS events",
+        "coalesce(starts_before, 0) + local_starts AS starts",
         "coalesce(opening, 0) + local_balance AS balance",
         "least(0, low_before, coalesce(opening, 0) + local_low) AS low",
     )
     # Each new low is reached once, so it is a ticket that no other event holds.
     ticket = F.expr(
-        """CASE WHEN step = 1 THEN (events + balance) DIV 2
+        """CASE WHEN step = 1 THEN starts
                 WHEN balance < low THEN balance
-                ELSE (events - balance) DIV 2 + low END AS ticket"""
+                WHEN step = -1 THEN starts - balance + low END AS ticket"""
     )
     paired = running.groupBy(*JOB_QUEUE, ticket).agg(
         F.expr("max(seq) FILTER (WHERE step = -1) AS complete_seq"),
         F.expr("max(seq) FILTER (WHERE step = 1) AS start_seq"),
-        F.expr("if(count(*) = 2, -sum(step * micros), NULL) AS micros"),
+        F.expr("if(sum(abs(step)) = 2, -sum(step * micros), NULL) AS micros"),
     )
     return paired.drop("ticket")
 
@@ -74,11 +79,10 @@ def job_progress(job_events: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(start_seq) AS created"),
             F.expr("count(complete_seq) AS completed"),
-            F.expr("sum(CAST(micros AS DECIMAL(28, 0))) AS micros"),
+            F.expr("sum(CAST(coalesce(micros, 0) AS DECIMAL(28, 0))) AS micros"),
         )
     )
-    queues = job_events.select(JOB_QUEUE).distinct().join(totals, JOB_QUEUE, "left").fillna(0)
-    timed = queues.selectExpr(
+    timed = totals.selectExpr(
         "*", "CAST(micros AS DOUBLE) / 1e6 / greatest(completed, 1) AS avg_time"
     ).selectExpr("*", "(created - completed) * avg_time + 0D AS eta")
     # Whole numbers throughout: in floating point an exact 6 seconds can come out as 5.999.

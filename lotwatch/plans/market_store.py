@@ -24,8 +24,7 @@ def open_store(spark: SparkSession, store_dir: str) -> Store:
     store = Store(spark, store_dir)
     with store.commit() as draft:
         for table in BASE_TABLES:
-            if not draft.has(table):
-                draft.replace(table, table.empty(spark))
+            draft.create(table)
     return store
 
 

@@ -15,6 +15,7 @@ writes to a store at a time.
 from __future__ import annotations
 
 import copy
+import itertools
 import json
 import uuid
 from collections.abc import Iterator
@@ -35,6 +36,12 @@ MAX_UPDATE_SEGMENTS = 32
 PINS = "pinned versions"
 
 
+def _newest_per_key(table: Table, rows: DataFrame) -> DataFrame:
+    values = F.struct(*(name for name in table.columns if name not in table.key))
+    newest = rows.groupBy(*table.key).agg(F.max_by(values, F.expr("nvl(segment, '')")).alias("row"))
+    return newest.select(*table.key, "row.*")
+
+
 class Snapshot:
     """The tables and notes of a store as of one commit. Version 0 is the empty store."""
 
@@ -66,15 +73,21 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; an absent table is empty."""
-        segments = self.segments(table)
-        if not table.key or len(segments) < 2:
+        segments, key = self.segments(table), list(table.key)
+        if not key or len(segments) < 2:
             return self._scan(table, segments).drop("segment")
-        key = list(table.key)
-        values = [name for name in table.columns if name not in key]
         updates = self._scan(table, segments[1:])
-        newest = updates.groupBy(key).agg(F.max_by(F.struct(*values), "segment").alias("row"))
         untouched = self._scan(table, segments[:1]).join(updates.select(key), key, "left_anti")
-        return table.conform(untouched).unionByName(newest.select(*key, "row.*"))
+        return table.conform(untouched).unionByName(_newest_per_key(table, updates))
+
+    def read_keys(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The rows of a keyed table for the keys in ``wanted``, which must not repeat.
+
+        With few enough keys to broadcast, the table is filtered in its scan and never shuffled.
+        """
+        segments, key = self.segments(table), list(table.key)
+        found = self._scan(table, segments).join(wanted.select(key), key, "left_semi")
+        return table.conform(_newest_per_key(table, found) if len(segments) > 1 else found)
 
     def appended_since(self, earlier: Snapshot, table: Table) -> DataFrame:
         """The rows of the segments that an earlier version did not have."""
@@ -95,7 +108,20 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version of a store while it is being written. It reads its own writes."""
+    """The next version of a store while it is being written. It reads its own writes.
+
+    Several threads may write to a draft at once, each to a different table.
+    """
+
+    def __init__(self, base: Snapshot):
+        tables, notes = copy.deepcopy((base.tables, base.notes))
+        super().__init__(base.spark, base.root, base.version + 1, tables, notes)
+        self._write_numbers = itertools.count()
+
+    def create(self, table: Table) -> None:
+        """Declare the table, without rows, unless it exists."""
+        if not self.has(table):
+            self._list(table, [])
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self._list(table, [self._write(table, rows)])
@@ -112,8 +138,8 @@ class Draft(Snapshot):
         self.append(table, rows)
 
     def attach(self, table: Table, path: str) -> None:
-        """Start an absent table from Parquet data that stays where it is and must not change."""
-        if self.has(table):
+        """Start a new table from Parquet data that stays where it is and must not change."""
+        if self.segments(table):
             raise ValueError(f"table {table.name} already exists in {self.root}")
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
@@ -134,7 +160,7 @@ class Draft(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         # Names sort in order of writing; the random tail keeps a retry clear of leftovers.
-        name = f"segment={self.version:010d}-{len(self.segments(table)):06d}-{uuid.uuid4().hex[:8]}"
+        name = f"segment={self.version:010d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:8]}"
         rows = table.conform(rows.selectExpr(*table.columns))
         rows.write.partitionBy(*table.partition_by).parquet(files.join(self.root, table.name, name))
         return name
@@ -183,10 +209,9 @@ class Store:
     def commit(self) -> Iterator[Draft]:
         """Yield a draft, and publish what was written to it unless the block raises."""
         before = self.snapshot()
-        tables, notes = copy.deepcopy((before.tables, before.notes))
-        draft = Draft(self.spark, self.root, before.version + 1, tables, notes)
+        draft = Draft(before)
         yield draft
-        if (tables, notes) != (before.tables, before.notes):
-            record = {"version": draft.version, "tables": tables, "notes": notes}
+        if (draft.tables, draft.notes) != (before.tables, before.notes):
+            record = {"version": draft.version, "tables": draft.tables, "notes": draft.notes}
             name = f"{draft.version:010d}.json"
             files.publish_text(self.spark, self._commits, name, json.dumps(record, indent=1))

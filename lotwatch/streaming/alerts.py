@@ -68,7 +68,7 @@ def stream_price_drops(
             draft.replace(RECENT_PRICES, newest.withColumns(settled))
 
     def apply(batch: Batch) -> None:
-        kept = batch.stored_for(RECENT_PRICES, batch.rows).selectExpr(
+        kept = batch.touched(RECENT_PRICES).selectExpr(
             "vin",
             "stack(2, id_latest, date_latest, price_latest, id_prev, date_prev, price_prev)"
             " AS (id, date, price)",
@@ -104,8 +104,9 @@ def stream_deal_alerts(
     stored = listings.selectExpr("vin", "struct(title, msrp) AS stored")
 
     def apply(batch: Batch) -> None:
+        concerned = stored.join(batch.rows.select("vin").distinct(), "vin", "left_semi")
         offers = (
-            salted_join(batch.rows, stored, ["vin"], "left", ["seq"])
+            salted_join(batch.rows, concerned, ["vin"], "left", ["seq"])
             .withColumn("vehicle", F.expr("coalesce(stored, struct(title, msrp))"))
             .select("vin", "obs_date", "seq", "price", "vehicle.*")
         )
@@ -113,7 +114,7 @@ def stream_deal_alerts(
         found = LIVE_DEALS.conform(alerts.deals(cleaning.discounts(valued), peers, factor, "seq"))
         alert = F.struct(*LIVE_DEALS.columns[1:])
         earliest = found.groupBy("vin").agg(F.min(alert).alias("alert"))
-        announced = batch.draft.read(LIVE_DEALS).select("vin", alert.alias("announced"))
+        announced = batch.touched(LIVE_DEALS).select("vin", alert.alias("announced"))
         news = earliest.join(announced, "vin", "left").where(
             "announced IS NULL OR (alert.obs_date, alert.seq) < (announced.obs_date, announced.seq)"
         )

@@ -82,7 +82,9 @@ def stream_route_cards(
 
     def apply(batch: Batch) -> None:
         unrouted = _not_yet_in(ROUTED_CARDS, batch, identity)
-        batch.draft.append(ROUTED_CARDS, route_cards(unrouted, listings))
+        ads = batch.rows.select("listing_id").distinct()
+        concerned = listings.join(ads, "listing_id", "left_semi")
+        batch.draft.append(ROUTED_CARDS, route_cards(unrouted, concerned))
 
     store = Store(cards.sparkSession, store_dir)
     return commit_batches(cards.select(identity), store, ROUTED_CARDS.name, apply, every)

@@ -81,7 +81,7 @@ def stream_job_progress(
     def apply(batch: Batch) -> None:
         draft = batch.draft
         events = arrived = batch.rows.withColumn("logged", F.lit(draft.version).cast("bigint"))
-        begun = batch.stored_for(JOB_PROGRESS, arrived).select(*JOB_QUEUE, "first_logged")
+        begun = batch.touched(JOB_PROGRESS).select(*JOB_QUEUE, "first_logged")
         if draft.has(JOB_LOG):
             oldest = begun.select(F.min("first_logged")).scalar()
             recent = draft.read(JOB_LOG).where(F.col("logged") >= oldest)

@@ -35,16 +35,21 @@ def _prices_to_log(batch: Batch) -> DataFrame:
 def stream_upsert(
     observations: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Commit arriving observations to the listings and the price history together."""
+    """Commit arriving observations to the listings and the price history together.
+
+    The store also keeps each vin's oldest and newest record, as ``sightings``. With these, a
+    record that arrives out of order can still take its rightful place.
+    """
     records = merge.valid_observations(observations)
     sightings = Table.like("sightings", merge.sightings(records).schema, key=["vin"])
 
     def merge_listings(batch: Batch) -> None:
         draft = batch.draft
-        both = batch.stored_for(sightings, batch.rows).unionByName(merge.sightings(batch.rows))
+        both = batch.touched(sightings).unionByName(merge.sightings(batch.rows))
         draft.upsert(sightings, merge.combine_sightings(both))
         seen = draft.last_written(sightings)
-        draft.upsert(LISTINGS, merge.sighted_listings(batch.baseline.read(LISTINGS), seen))
+        stored = batch.baseline.read_keys(LISTINGS, seen)
+        draft.upsert(LISTINGS, merge.sighted_listings(stored, seen))
 
     def apply(batch: Batch) -> None:
         run_together(
@@ -63,8 +68,8 @@ def stream_verifications(
     """Apply arriving verification results. Spark keeps one running verdict per vin."""
 
     def apply(batch: Batch) -> None:
-        judged = verification.judged_listings(batch.baseline.read(LISTINGS), batch.rows)
-        batch.draft.upsert(LISTINGS, judged)
+        stored = batch.baseline.read_keys(LISTINGS, batch.rows)
+        batch.draft.upsert(LISTINGS, verification.judged_listings(stored, batch.rows))
 
     store = open_store(verifications.sparkSession, store_dir)
     verdicts = verification.verdicts(verifications)

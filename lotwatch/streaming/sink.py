@@ -27,10 +27,9 @@ class Batch:
     draft: Draft
     baseline: Snapshot
 
-    def stored_for(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows of a keyed table for the keys that occur in ``keys``."""
-        key = list(table.key)
-        return self.draft.read(table).join(keys.select(key).distinct(), key, "left_semi")
+    def touched(self, table: Table) -> DataFrame:
+        """The current rows of a keyed table whose keys occur in the batch."""
+        return self.draft.read_keys(table, self.rows.select(*table.key).distinct())
 
 
 def resumable(stream: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:

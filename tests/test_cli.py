@@ -43,7 +43,19 @@ def test_a_mistyped_store_is_not_taken_for_an_empty_market(run):
         run("publish-reports --store {tmp}/typo --day 2025-06-07 --output {tmp}/out")
 
 
-@pytest.mark.parametrize("name", sorted(cli.COMMANDS.keys() - {"stream", "show", "query"}))
+def test_replaced_tables_are_listed_as_unused_but_stay(run, tmp_path):
+    run("refresh-cleaned --store {tmp}")
+    (first,) = tmp_path.glob("cleaned_listings/*")
+    run("refresh-cleaned --store {tmp}")
+    assert run("unused-folders --store {tmp}") == ""
+    assert run("unused-folders --store {tmp} --keep 1").split() == [f"file:{first}"]
+    assert first.exists()
+
+
+RUN_IN_FULL_ABOVE = {"stream", "show", "query", "unused-folders"}
+
+
+@pytest.mark.parametrize("name", sorted(cli.COMMANDS.keys() - RUN_IN_FULL_ABOVE))
 def test_each_command_calls_its_job_in_a_way_that_it_accepts(
     spark, small_dir, tmp_path, run, monkeypatch, name
 ):
