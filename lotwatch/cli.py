@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
+from lotwatch.operators.cards import LISTING_RECORDS
 from lotwatch.operators.reports import format_report
 from lotwatch.operators.selection import Selection
 from lotwatch.plans import agents, daily, ingest, market_store, publish
@@ -40,6 +41,7 @@ OPTIONS = {
     "--data": dict(required=True, help="folder with the crawler's tables as <name>.parquet"),
     "--store": dict(required=True, help="folder of the store"),
     "--output": dict(required=True, help="folder of the store that receives the results"),
+    "--records": dict(required=True, help="the --output folder of an ingest command"),
     "--day": dict(required=True, type=date.fromisoformat, help="crawl day, as YYYY-MM-DD"),
     "--as-of": dict(type=date.fromisoformat, help="the day, for queries that depend on one"),
     "--site-root": dict(default=SITE_ROOT, help="scheme and host of the marketplace"),
@@ -134,6 +136,13 @@ def save_observations(spark: SparkSession, args: Namespace) -> None:
     market_store.save_observations(args.store, read_table(spark, args.data, tables.OBSERVATIONS))
 
 
+@command("--store", "--records", "--day")
+def save_records(spark: SparkSession, args: Namespace) -> None:
+    """Merge one day of ingested listing records into the listings and the price history."""
+    records = _stored(spark, args.records, LISTING_RECORDS.name)
+    market_store.save_records(args.store, records.where(f"obs_date = DATE '{args.day}'"))
+
+
 @command("--store", "--data")
 def save_verifications(spark: SparkSession, args: Namespace) -> None:
     """Apply a backlog of verification results to the listings."""
@@ -177,19 +186,20 @@ def accept_pages(spark: SparkSession, args: Namespace) -> None:
     ingest.store_accepted_pages(args.output, read_table(spark, args.data, tables.FETCH_LOG))
 
 
-@command("--store", "--data", "--output", "--site-root")
+@command("--store", "--data", "--output", "--site-root", "--shipping-rate")
 def ingest_pages(spark: SparkSession, args: Namespace) -> None:
     """Turn search and detail pages into listing records, without saving these."""
     known = _stored(spark, args.store, tables.LISTINGS.name)
-    ingest.ingest_pages(args.output, *_pages(spark, args.data), known, args.site_root)
+    pages = _pages(spark, args.data)
+    ingest.ingest_pages(args.output, *pages, known, args.site_root, args.shipping_rate)
 
 
-@command("--store", "--data", "--output", "--site-root")
+@command("--store", "--data", "--output", "--site-root", "--shipping-rate")
 def ingest_fetch_log(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw fetch log into listing records, without saving these."""
     known = _stored(spark, args.store, tables.LISTINGS.name)
     log = read_pages(spark, args.data, tables.FETCH_LOG)
-    ingest.ingest_fetch_log(args.output, log, known, args.site_root)
+    ingest.ingest_fetch_log(args.output, log, known, args.site_root, args.shipping_rate)
 
 
 @command("--store", "--output", "--day", "--models", "--scope", "--years", "--true-values")
@@ -209,6 +219,13 @@ def refresh_agents(spark: SparkSession, args: Namespace) -> None:
     print("Valid labels:", valid.count())
 
 
+@command("--data", "--valid")
+def learn_agents(spark: SparkSession, args: Namespace) -> None:
+    """Update the valid client labels from the outcomes in the fetch log."""
+    if not agents.learn_valid_agents(read_table(spark, args.data, tables.FETCH_LOG), args.valid):
+        print("No label would be left, so the list stays as it is.")
+
+
 @command("stream", "--store", "--data", "--market", "--every")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Take in what is new in a feed, resuming where the last run stopped."""

@@ -40,13 +40,13 @@ def fold_case(text: Column | str) -> Column:
     return F.lower(text)
 
 
-def whole_number(text: Column, signed: bool = True) -> Column:
+def whole_number(text: Column | str, signed: bool = True) -> Column:
     """Read ASCII digits that fit 64 bits; anything else is null.
 
     The pattern comes first because a cast alone also accepts padding and control characters.
     """
     pattern = r"\A[+-]?[0-9]+\z" if signed else r"\A[0-9]+\z"
-    return F.when(F.rlike(text, F.lit(pattern)), text).try_cast("bigint")
+    return F.regexp_extract(text, pattern, 0).try_cast("bigint")
 
 
 def form_encode(text: Column | str) -> Column:

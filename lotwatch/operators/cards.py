@@ -102,18 +102,21 @@ def assemble_new_listings(
     return distance_and_shipping(typed, rate).selectExpr(*PAGE_ORDER, "obs_date", *AD_FIELDS)
 
 
+def daily_ads(cards: DataFrame, listings: DataFrame) -> DataFrame:
+    """The chosen page card of each ad and day, with the ``vin`` if the ad is stored.
+
+    An ad has just one row per day by the time of the join, so that has no hot key. The result is
+    checkpointed, or known and new ads would each parse the pages again.
+    """
+    chosen = dedupe_local_first(cards, PAGE_ORDER)
+    return checkpoint(chosen.join(known_ads(listings), "listing_id", "left"))
+
+
 def listing_records(
-    cards: DataFrame,
-    details: DataFrame,
-    listings: DataFrame,
-    rate: float = fields.SHIPPING_DOLLARS_PER_MILE,
+    ads: DataFrame, details: DataFrame, rate: float = fields.SHIPPING_DOLLARS_PER_MILE
 ) -> DataFrame:
-    """One record per ad and day of the page cards, for every ad whose vehicle can be told."""
-    chosen = dedupe_local_first(cards, PAGE_ORDER)
-    # An ad now has one row per day, so this join has no hot key. Both routes read its result,
-    # and the checkpoint keeps them from parsing the pages again.
-    routed = checkpoint(chosen.join(known_ads(listings), "listing_id", "left"))
-    known = routed.where("vin IS NOT NULL").select(
+    """One record for each of the ``daily_ads`` whose vehicle can be told."""
+    known = ads.where("vin IS NOT NULL").select(
         "obs_date",
         *PAGE_ORDER,
         F.lit("known").alias("route"),
@@ -122,6 +125,6 @@ def listing_records(
         fields.asking_price(F.col("price_text")).alias("price"),
         "search_scope",
     )
-    new = assemble_new_listings(routed.where("vin IS NULL").drop("vin"), details, rate)
+    new = assemble_new_listings(ads.where("vin IS NULL").drop("vin"), details, rate)
     both = known.unionByName(new.withColumn("route", F.lit("new")), allowMissingColumns=True)
     return LISTING_RECORDS.conform(both.where(HAS_VIN))

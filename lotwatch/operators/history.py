@@ -52,21 +52,18 @@ def observed_prices(observations: DataFrame, order: Sequence[str] = ("seq",)) ->
     return first.selectExpr(*PRICE_HISTORY.columns)
 
 
-def history_on_days_of(history: DataFrame, observations: DataFrame) -> DataFrame:
-    """The part of the history that lies on the observations' days."""
-    return on_days_of(history, observations.selectExpr("obs_date AS date"), "date")
-
-
 def without_logged_days(prices: DataFrame, history: DataFrame) -> DataFrame:
     """The daily prices whose vin and date the history does not hold."""
     new = prices.join(history.select(VIN_DAY).distinct(), VIN_DAY, "left_anti")
     return new.selectExpr(*PRICE_HISTORY.columns)
 
 
-def unlogged_prices(history: DataFrame, observations: DataFrame) -> DataFrame:
+def unlogged_prices(
+    history: DataFrame, observations: DataFrame, order: Sequence[str] = ("seq",)
+) -> DataFrame:
     """The rows to append to the history for valid observations. A stored day never changes."""
-    same_days = history_on_days_of(history, observations)
-    return without_logged_days(observed_prices(observations), same_days)
+    same_days = on_days_of(history, observations.selectExpr("obs_date AS date"), "date")
+    return without_logged_days(observed_prices(observations, order), same_days)
 
 
 def append_price_history(history: DataFrame, observations: DataFrame) -> DataFrame:
@@ -100,18 +97,14 @@ def with_history_totals(listings: DataFrame, history: DataFrame) -> DataFrame:
 def last_two_prices(history: DataFrame) -> DataFrame:
     """Per vin, the id, date and price of its newest day (``_latest``) and the one before."""
     newest_first = Window.partitionBy("vin").orderBy(F.desc("date"))
-    ranked = daily_prices(history).withColumn("age", F.row_number().over(newest_first))
-    return (
-        ranked.where("age <= 2")
-        .groupBy("vin")
-        .agg(
-            *(
-                F.expr(f"max({name}) FILTER (WHERE age = {age}) AS {name}_{suffix}")
-                for age, suffix in ((1, "latest"), (2, "prev"))
-                for name in ("id", "date", "price")
-            )
-        )
+    values = ("id", "date", "price")
+    paired = daily_prices(history).select(
+        "vin",
+        *(F.col(name).alias(f"{name}_latest") for name in values),
+        *(F.lead(name).over(newest_first).alias(f"{name}_prev") for name in values),
+        F.row_number().over(newest_first).alias("age"),
     )
+    return paired.where("age = 1").drop("age")
 
 
 def drops_among(last_two: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A relisted vehicle leaves a handover behind: one ad ends, and soon afterwards a like one starts.
 Ads are never compared in pairs. The starts and ends of ads are counted per signature and day,
-and a link is proposed only where a signature points to exactly one other ad.
+and a link is proposed only where a signature points to exactly one other ad. Ads that run side
+by side are linked only if no third ad shares their trim, dealer and MSRP.
 
 The same proposals are made for ads whose vin is known, where they can be checked. The share
 that turns out right, per kind of evidence and per size of the crowd of similar ads, is the
@@ -114,7 +115,7 @@ def _starts_and_ends(traits: DataFrame) -> DataFrame:
     )
 
 
-def _propose(traits: DataFrame, max_gap_days: int) -> DataFrame:
+def _handovers(traits: DataFrame, max_gap_days: int) -> DataFrame:
     """For each ad, the only ``other`` that ended just before or started just after it."""
     block = ["evidence", "signature", "crowd"]
     sides = {"start": "FILTER (WHERE is_start)", "end": "FILTER (WHERE NOT is_start)"}
@@ -138,10 +139,27 @@ def _propose(traits: DataFrame, max_gap_days: int) -> DataFrame:
         }
     )
     pairs = ", ".join(f"{side}_{name}" for side in sides for name in (*tallies, "partner"))
-    return (
-        neighboured.selectExpr(*block, f"stack(2, {pairs}) AS (ads, ad, vehicle, other)")
-        .where("ads = 1 AND other.vehicle IS NOT NULL")
-        .drop("signature", "ads")
+    proposed = neighboured.selectExpr(*block, f"stack(2, {pairs}) AS (ads, ad, vehicle, other)")
+    return proposed.where("ads = 1").drop("signature", "ads")
+
+
+def _twins(traits: DataFrame) -> DataFrame:
+    """Like ``_handovers``, for the only two ads with the strongest signature, if they overlap."""
+    strongest = EVIDENCE[0]
+    signed = traits.selectExpr(
+        f"{_number(*strongest)} AS signature", f"{_number(*_CROWDS[strongest])} AS crowd", "*"
+    )
+    pairs = summarise(
+        signed,
+        ["signature", "crowd"],
+        is_pair="count(*) = 2 AND max(first_day) <= min(last_day)",
+        one="min(struct(ad, vehicle))",
+        two="max(struct(ad, vehicle))",
+    ).where("is_pair")
+    return pairs.selectExpr(
+        f"'{'+'.join(strongest)} at once' AS evidence",
+        "crowd",
+        "stack(2, one.ad, one.vehicle, two, two.ad, two.vehicle, one) AS (ad, vehicle, other)",
     )
 
 
@@ -158,7 +176,8 @@ def link_vinless_ads(
     """
     ads = summarise_ads(listings, observations)
     traits = checkpoint(_traits(ads))
-    found = checkpoint(_propose(traits, max_gap_days))
+    candidates = _handovers(traits, max_gap_days).unionByName(_twins(traits))
+    found = checkpoint(candidates.where("other.vehicle IS NOT NULL"))
     proposals = lookup(found, _crowd_sizes(traits), ["crowd"], "inner", ["ad"])
     track_record = summarise(
         proposals,

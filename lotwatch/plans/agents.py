@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwatch.operators.fetches import agent_latest_outcome
 from lotwatch.scaling.ordering import number_rows
+from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources.line_sets import read_line_set, write_line_set
 
 
@@ -24,3 +26,14 @@ def refresh_valid_agents(
     return number_rows(after, [], ["value"], "position").selectExpr(
         "value AS agent", "position", "was_valid IS NOT NULL AS was_valid"
     )
+
+
+def learn_valid_agents(fetch_log: DataFrame, valid_folder: str) -> bool:
+    """Update the valid list from a fetch log, where a label's most recent attempt decides.
+
+    Labels that the log does not mention stay as they are. Reports whether a list was published.
+    """
+    outcomes = agent_latest_outcome(fetch_log).selectExpr("agent AS value", "succeeded")
+    known = read_line_set(fetch_log.sparkSession, valid_folder).join(outcomes, "value", "full")
+    valid = checkpoint(known.where("succeeded IS NOT FALSE").select("value"))
+    return write_line_set(valid, valid_folder)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import history, pages, verification
-from lotwatch.operators.cards import PAGE_ORDER, listing_records
+from lotwatch.operators.cards import PAGE_ORDER, daily_ads, listing_records
 from lotwatch.operators.merge import upsert_listings
 from lotwatch.plans.market_store import current_cleaned, open_store
 from lotwatch.scaling.concurrency import run_together
@@ -47,11 +47,15 @@ def _commit_day(
         if str(day) in finished:
             return False
         listings = draft.read(LISTINGS)
-        # Ingest and verification share the detail pages, and both tables need both results.
-        details = checkpoint(_details_of(detail_pages, day))
         cards = pages.card_attributes(result_pages.where(f"obs_date = DATE '{day}'"), site_root)
-        records = checkpoint(listing_records(cards, details, listings, shipping_rate))
-        if records.isEmpty() and details.isEmpty():
+        # Ingest and verification share the detail pages, and both tables need both results.
+        ads, details = run_together(
+            store.spark,
+            lambda: daily_ads(cards, listings),
+            lambda: checkpoint(_details_of(detail_pages, day)),
+        )
+        records = checkpoint(listing_records(ads, details, shipping_rate))
+        if details.isEmpty() and records.isEmpty():
             return False
         seen = records.select("vin").distinct()
         unseen = verification.stale_listings(listings, day).join(seen, "vin", "left_anti")

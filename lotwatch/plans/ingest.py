@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.operators import fetches, pages
-from lotwatch.operators.cards import AD_DAY, LISTING_RECORDS, listing_records
+from lotwatch.operators.cards import AD_DAY, LISTING_RECORDS, daily_ads, listing_records
 from lotwatch.scaling.days import rows_per_day
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DATE, LONG, STRING, Table
@@ -63,26 +64,31 @@ def ingest_pages(
     detail_pages: DataFrame,
     listings: DataFrame,
     site_root: str,
+    shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
 ) -> DataFrame:
     """Store the listing records of search and detail pages. Returns the whole table."""
 
     def records(is_due: Column) -> DataFrame:
         cards = pages.card_attributes(result_pages.where(is_due), site_root)
         details = pages.first_fetches(pages.detail_specs(detail_pages.where(is_due)))
-        return listing_records(cards, details, listings)
+        return listing_records(daily_ads(cards, listings), details, shipping_rate)
 
     crawl = result_pages.select("obs_date").union(detail_pages.select("obs_date"))
     return _write_grown_days(output_dir, LISTING_RECORDS, AD_DAY, crawl, records)
 
 
 def ingest_fetch_log(
-    output_dir: str, fetch_log: DataFrame, listings: DataFrame, site_root: str
+    output_dir: str,
+    fetch_log: DataFrame,
+    listings: DataFrame,
+    site_root: str,
+    shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
 ) -> DataFrame:
     """Like ``ingest_pages``, straight from the log of attempts with its retries and failures."""
 
     def records(is_due: Column) -> DataFrame:
         attempts = fetch_log.where(is_due)
-        cards = fetches.fetched_cards(attempts, site_root)
-        return listing_records(cards, fetches.fetched_details(attempts, site_root), listings)
+        ads = daily_ads(fetches.fetched_cards(attempts, site_root), listings)
+        return listing_records(ads, fetches.fetched_details(attempts, site_root), shipping_rate)
 
     return _write_grown_days(output_dir, LISTING_RECORDS, AD_DAY, fetch_log, records)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import cleaning, history, merge, quality, verification
+from lotwatch.operators.cards import FEED_ORDER, PAGE_ORDER
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day
 from lotwatch.sources.store import Draft, Store
@@ -53,15 +54,24 @@ def load_store(store_dir: str, listings: DataFrame, price_history: DataFrame) ->
     return store
 
 
-def _merge_listings(draft: Draft, records: DataFrame) -> None:
-    draft.replace(LISTINGS, merge.upsert_listings(draft.read(LISTINGS), records))
+def _merge_listings(draft: Draft, records: DataFrame, order: Sequence[str] = FEED_ORDER) -> None:
+    draft.replace(LISTINGS, merge.upsert_listings(draft.read(LISTINGS), records, order))
 
 
-def _log_prices(draft: Draft, records: DataFrame) -> None:
-    new = history.unlogged_prices(draft.read(PRICE_HISTORY), records)
+def _log_prices(draft: Draft, records: DataFrame, order: Sequence[str] = FEED_ORDER) -> None:
+    new = history.unlogged_prices(draft.read(PRICE_HISTORY), records, order)
     draft.append(PRICE_HISTORY, gathered_by_day(new, "date"))
 
 
+def _save_both(store_dir: str, records: DataFrame, order: Sequence[str]) -> None:
+    with open_store(records.sparkSession, store_dir).commit() as draft:
+        run_together(
+            draft.spark,
+            lambda: _merge_listings(draft, records, order),
+            lambda: _log_prices(draft, records, order),
+        )
+
+
 def save_listings(store_dir: str, observations: DataFrame) -> DataFrame:
     """Merge observed records into the stored listings, and return the listings as written."""
     with open_store(observations.sparkSession, store_dir).commit() as draft:
@@ -78,13 +88,12 @@ def save_prices(store_dir: str, observations: DataFrame) -> DataFrame:
 
 def save_observations(store_dir: str, observations: DataFrame) -> None:
     """Do ``save_listings`` and ``save_prices`` in a single commit."""
-    records = merge.valid_observations(observations)
-    with open_store(observations.sparkSession, store_dir).commit() as draft:
-        run_together(
-            draft.spark,
-            lambda: _merge_listings(draft, records),
-            lambda: _log_prices(draft, records),
-        )
+    _save_both(store_dir, merge.valid_observations(observations), FEED_ORDER)
+
+
+def save_records(store_dir: str, listing_records: DataFrame) -> None:
+    """Like ``save_observations``, for the records that the ingest jobs make of pages."""
+    _save_both(store_dir, listing_records, PAGE_ORDER)
 
 
 def save_verifications(store_dir: str, verifications: DataFrame) -> DataFrame:
@@ -134,7 +143,7 @@ def merge_segments(spark: SparkSession, store_dir: str) -> list[str]:
         stored = [draft.table(name) for name in draft.tables]
         scattered = [table for table in stored if len(draft.segments(table)) > 1]
         for table in scattered:
-            draft.replace(table, draft.read(table).hint("rebalance", *table.partition_by))
+            draft.merge_segments(table)
     return [table.name for table in scattered]
 
 

@@ -64,7 +64,7 @@ class Snapshot:
         return Table.like(name, schema, entry["key"], entry["partition_by"])
 
     def changed_at(self, table: Table) -> int:
-        """The version that last wrote to the table, 0 if none did."""
+        """The version that last changed the table, 0 if none did."""
         return self.tables[table.name]["version"] if self.has(table) else 0
 
     def segments(self, table: Table) -> list[str]:
@@ -134,9 +134,15 @@ class Draft(Snapshot):
         if not table.key:
             raise ValueError(f"table {table.name} has no key")
         if len(self.segments(table)) > MAX_UPDATE_SEGMENTS:
-            self.replace(table, self.read(table))
+            self.merge_segments(table)
         self.append(table, rows)
 
+    def merge_segments(self, table: Table) -> None:
+        """Rewrite the table as one segment. Its rows stay, so this does not count as a change."""
+        changed_at = self.changed_at(table)
+        self.replace(table, self.read(table).hint("rebalance", *table.partition_by))
+        self.tables[table.name]["version"] = changed_at
+
     def attach(self, table: Table, path: str) -> None:
         """Start a new table from Parquet data that stays where it is and must not change."""
         if self.segments(table):

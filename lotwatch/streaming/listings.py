@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwatch.operators import history, merge, verification
 from lotwatch.plans.market_store import BASE_TABLES, open_store
 from lotwatch.scaling.concurrency import run_together
+from lotwatch.scaling.days import gathered_by_day, on_days_of
+from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, Table
 from lotwatch.streaming.sink import Batch, commit_batches
 
@@ -22,14 +24,12 @@ def _prices_to_log(batch: Batch) -> DataFrame:
     Should a day's true first record arrive after another was logged, it is logged as well, and
     its lower id makes it the day's price.
     """
-    prices = history.unlogged_prices(batch.baseline.read(PRICE_HISTORY), batch.rows)
-    since = batch.draft.appended_since(batch.baseline, PRICE_HISTORY)
-    logged = (
-        history.history_on_days_of(since, batch.rows)
-        .groupBy(history.VIN_DAY)
-        .agg(F.expr("min(id) AS logged_id"))
-    )
-    return prices.join(logged, history.VIN_DAY, "left").where("logged_id IS NULL OR id < logged_id")
+    prices = checkpoint(history.observed_prices(batch.rows))
+    before = on_days_of(batch.baseline.read(PRICE_HISTORY), prices, "date")
+    since = on_days_of(batch.draft.appended_since(batch.baseline, PRICE_HISTORY), prices, "date")
+    logged = since.groupBy(history.VIN_DAY).agg(F.expr("min(id) AS logged_id"))
+    compared = history.without_logged_days(prices, before).join(logged, history.VIN_DAY, "left")
+    return gathered_by_day(compared.where("logged_id IS NULL OR id < logged_id"), "date")
 
 
 def stream_upsert(

@@ -59,7 +59,8 @@ RUN_IN_FULL_ABOVE = {"stream", "show", "query", "unused-folders"}
 def test_each_command_calls_its_job_in_a_way_that_it_accepts(
     spark, small_dir, tmp_path, run, monkeypatch, name
 ):
-    attach_store(spark, str(tmp_path), small_dir)
+    with attach_store(spark, str(tmp_path), small_dir).commit() as draft:
+        draft.create(cli.LISTING_RECORDS)
     jobs = MagicMock()
     for module in ("agents", "daily", "ingest", "market_store", "publish"):
         stand_in = create_autospec(getattr(cli, module))

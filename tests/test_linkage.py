@@ -3,10 +3,12 @@
 from pyspark.sql import functions as F
 
 from lotwatch.operators import linkage
-from lotwatch.queries import integrity_sql
+from lotwatch.queries import integrity, integrity_sql
+from lotwatch.scaling.concurrency import run_together
 from lotwatch.sources.tables import LISTINGS, OBSERVATIONS, read_table
+from tests import odd_market
 from tests.compare import assert_rows, connect
-from tests.rows import frame, june
+from tests.rows import june
 
 
 def test_hidden_vins_of_relisted_vehicles_are_found_again(spark, large_dir):
@@ -26,7 +28,7 @@ def test_hidden_vins_of_relisted_vehicles_are_found_again(spark, large_dir):
     assert abs(sum(link.confidence for link in found) - right) / len(found) < 0.1
 
 
-def test_only_an_unambiguous_handover_is_linked(spark, at_scale):
+def test_only_an_unambiguous_handover_is_linked(spark, at_scale, tmp_path):
     # The vins and the dealer are made up.
     def ad(listing_id, vin, msrp, day):
         described = dict(title="2025 Kia LX", dealer="Corner Cars", msrp=msrp, price=msrp - day)
@@ -43,17 +45,28 @@ def test_only_an_unambiguous_handover_is_linked(spark, at_scale):
         *(ad("long gone", "REAL-VIN-0003", 32_000, 1), ad("too late", "TBD", 32_000, 25)),
         *(ad("twin", "REAL-VIN-0004", 33_000, 1), ad("other twin", "REAL-VIN-0005", 33_000, 2)),
         ad("either twin", "", 33_000, 4),
+        *(ad("original", "REAL-VIN-0006", 34_000, 30), ad("copy", "n/a", 34_000, 30)),
+        *(ad(f"copy {n}", f"CROSSLISTED-{n // 2}", 35_000 + n // 2, 30) for n in range(6)),
     ]
-    rows = (dict(row, seq=n) for n, row in enumerate(relisted + cases))
-    observations = frame(spark, OBSERVATIONS, *rows)
-    links = linkage.link_vinless_ads(LISTINGS.empty(spark), observations)
+    rows = [dict(row, seq=n) for n, row in enumerate(relisted + cases)]
+    data_dir = odd_market.write(tmp_path, {"observations": rows})
+    links, prices = run_together(
+        spark,
+        lambda: integrity.link_vinless_ads(spark, data_dir),
+        lambda: integrity.recovered_prices(spark, data_dir),
+    )
     assert dict(links.select("listing_id", "linked_vin").collect()) == {
         "follows": "REAL-VIN-0001",
         "precedes": "REAL-VIN-0002",
+        "copy": "REAL-VIN-0006",
         "too late": None,
         "either twin": None,
     }
     assert_rows(
-        linkage.relinked_observations(observations, links).select("vin", "price"),
-        [("REAL-VIN-0001", 29_996), ("REAL-VIN-0002", 30_999)],
+        prices,
+        [
+            ("REAL-VIN-0001", june(4), 29_996),
+            ("REAL-VIN-0002", june(1), 30_999),
+            ("REAL-VIN-0006", june(30), 33_970),
+        ],
     )

@@ -109,12 +109,19 @@ def test_accepted_pages_keep_their_bodies_and_are_stored_once(spark, tmp_path, s
     assert_rows(stored, as_tuples(searches + details, stored.columns))
 
 
-def test_ingesting_again_adds_no_records(spark, tmp_path, small_dir):
-    inputs = [read_table(spark, small_dir, t) for t in (RESULT_PAGES, DETAIL_PAGES, LISTINGS)]
+def test_ingesting_again_adds_no_records_and_they_can_be_saved(spark, store, tmp_path, small_dir):
+    given = RESULT_PAGES, DETAIL_PAGES, LISTINGS
+    inputs = [read_table(spark, small_dir, table) for table in given]
     first, second = (ingest.ingest_pages(str(tmp_path), *inputs, SITE_ROOT) for _ in range(2))
-    assert not first.isEmpty()
     assert_rows(second, first)
 
+    market_store.save_records(store.root, second)
+    market = plain_crawl.Market(load(small_dir, LISTINGS), load(small_dir, PRICE_HISTORY))
+    records = plain_crawl.records(*(load(small_dir, table) for table in given))
+    for record in sorted(records, key=lambda record: record["obs_date"]):
+        market.save(record)
+    assert_store_equals(store, market, small_dir)
+
 
 def test_publishing_again_replaces_the_reports_even_with_empty_ones(spark, store, tmp_path):
     output = Store(spark, str(tmp_path / "reports"))

@@ -6,6 +6,8 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from lotwatch.operators.history import daily_prices
+from lotwatch.plans.market_store import merge_segments
 from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import (
     CARDS,
@@ -62,6 +64,16 @@ def test_streams_that_take_turns_keep_each_others_work(store, deliver):
     assert_rows(state, [(80, june(1), june(5), "inactive")])
 
 
+def test_merging_segments_does_not_freeze_a_record_that_came_too_early(spark, store, deliver):
+    deliver(stream_upsert, OBSERVATIONS, record(2, 90, title="second"))
+    deliver(stream_upsert, OBSERVATIONS, record(3, 80))
+    assert "listings" in merge_segments(spark, store.root)
+    deliver(stream_upsert, OBSERVATIONS, record(2, 100, title="first") | dict(seq=1))
+    assert_rows(store.read(LISTINGS).select("title", "price"), [("first", 80)])
+    prices = daily_prices(store.read(PRICE_HISTORY))
+    assert_rows(prices.select("date", "price"), [(june(2), 100), (june(3), 80)])
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(deliver, tmp_path):
     deliver(stream_seen_listings, CARDS, record(1, None))
     shutil.rmtree(tmp_path / "store" / "_streams")
