@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +48,8 @@ def sale_likelihood(listings: DataFrame, history: DataFrame, verifications: Data
     if base_rate in (None, 0, 1):
         scored, probability = vehicles, F.lit(base_rate).cast("double")
     else:
-        regression = LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial")
+        # With this few features, reweighted least squares needs fewer passes than gradient steps.
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
         scored = fit(regression, training, list(_SIGNALS)).transform(vehicles)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = F.col("prediction")
     return scored.select("vin", "withdrawn", "held_out", probability.alias("probability"))

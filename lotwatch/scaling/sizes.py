@@ -41,14 +41,16 @@ def measure(rows: DataFrame) -> Measured:
     The planner takes an aggregate to be about as large as its input. Where that would rule out a
     broadcast, the bytes are counted.
     """
-    saved = checkpoint(rows)
-    if estimate_fits_broadcast(saved):
-        return Measured(saved, True)
-    fields = saved.schema.fields
+    saved, limit = checkpoint(rows), _broadcast_limit(rows.sparkSession)
+    fits = limit >= 0 and (estimate_fits_broadcast(saved) or _counted_bytes(saved) <= limit)
+    return Measured(saved, fits)
+
+
+def _counted_bytes(rows: DataFrame) -> int:
+    fields = rows.schema.fields
     widths = [f"{8 * (len(fields) + 1)}L"] + [
         f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)"
         for field in fields
         if not isinstance(field.dataType, (NumericType, BooleanType, DateType))
     ]
-    size = saved.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]
-    return Measured(saved, size <= _broadcast_limit(rows.sparkSession))
+    return rows.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").first()[0]

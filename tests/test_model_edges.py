@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lotwatch.models import prices, sales, segments, titles
@@ -39,6 +40,16 @@ def test_held_out_withdrawals_change_no_probability(spark, odd_dir):
     assert_same_finite_estimates(spark, sales.sale_likelihood, [*stored, checks], [*stored, fewer])
 
 
+def test_withdrawals_that_one_signal_explains_completely(spark):
+    # After an Observation, a session can no longer be serialised along with a fitted model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    rows = (dict(vin=f"{make} 7", title=make, status="active") for make in ("Kia", "Mazda"))
+    checks = frame(spark, VERIFICATIONS, dict(vin="Kia 7", outcome="unlisted"))
+    found = sales.sale_likelihood(frame(spark, LISTINGS, *rows), PRICE_HISTORY.empty(spark), checks)
+    chances = dict(found.select("vin", "probability").collect())
+    assert 0 <= chances["Mazda 7"] < 0.5 < chances["Kia 7"] <= 1
+
+
 @pytest.mark.parametrize("vin, learns", [("trains 7", True), ("held out 0", False)])
 def test_a_single_listing(spark, vin, learns):
     row = dict(vin=vin, title="2025 Kia LX", price=20_000, msrp=20_000, status="active")
