@@ -77,3 +77,15 @@ def lookup(
     if summary.fits_broadcast:
         return rows.join(F.broadcast(summary.rows), list(on), how)
     return salted_join(rows, summary.rows, on, how, spread_by)
+
+
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Prepare a large table for a join to a batch, so that a small batch does not shuffle it.
+
+    If the batch's keys fit a broadcast, the other rows are dropped in the scan. Otherwise the
+    table stays whole, and the join itself leaves them out.
+    """
+    keys = batch.select(key).distinct()
+    if estimate_fits_broadcast(keys):
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return table

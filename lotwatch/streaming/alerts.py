@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.operators import alerts, cleaning, history
 from lotwatch.operators.merge import valid_observations
-from lotwatch.scaling.joins import salted_join
+from lotwatch.scaling.joins import narrowed, salted_join
 from lotwatch.scaling.sizes import measure
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DATE, DOUBLE, LONG, STRING, Table
@@ -104,7 +104,7 @@ def stream_deal_alerts(
     stored = listings.selectExpr("vin", "struct(title, msrp) AS stored")
 
     def apply(batch: Batch) -> None:
-        concerned = stored.join(batch.rows.select("vin").distinct(), "vin", "left_semi")
+        concerned = narrowed(stored, batch.rows, "vin")
         offers = (
             salted_join(batch.rows, concerned, ["vin"], "left", ["seq"])
             .withColumn("vehicle", F.expr("coalesce(stored, struct(title, msrp))"))

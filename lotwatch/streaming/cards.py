@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwatch.operators.cards import card_prices, distance_and_shipping, route_cards
 from lotwatch.operators.pages import card_attributes
 from lotwatch.scaling.days import on_days_of
+from lotwatch.scaling.joins import narrowed
 from lotwatch.sources import files
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DATE, DOUBLE, INT, LONG, STRING, Table
@@ -82,8 +83,7 @@ def stream_route_cards(
 
     def apply(batch: Batch) -> None:
         unrouted = _not_yet_in(ROUTED_CARDS, batch, identity)
-        ads = batch.rows.select("listing_id").distinct()
-        concerned = listings.join(ads, "listing_id", "left_semi")
+        concerned = narrowed(listings, batch.rows, "listing_id")
         batch.draft.append(ROUTED_CARDS, route_cards(unrouted, concerned))
 
     store = Store(cards.sparkSession, store_dir)
