@@ -21,7 +21,7 @@ from lotwatch.session import build_session
 from lotwatch.sources import tables
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import read_pages, read_table, stream_table
-from lotwatch.streaming import alerts, cards, crawler, listings
+from lotwatch.streaming import alerts, cards, crawler, listings, progress
 
 # Each stream's job, the feed that it follows, and the stored table that it is judged against.
 STREAMS = {
@@ -33,7 +33,7 @@ STREAMS = {
     "price-drops": (alerts.stream_price_drops, tables.OBSERVATIONS, tables.PRICE_HISTORY),
     "deal-alerts": (alerts.stream_deal_alerts, tables.OBSERVATIONS, tables.LISTINGS),
     "job-counts": (crawler.stream_job_counts, tables.JOB_EVENTS, None),
-    "job-progress": (crawler.stream_job_progress, tables.JOB_EVENTS, None),
+    "job-progress": (progress.stream_job_progress, tables.JOB_EVENTS, None),
     "agent-outcomes": (crawler.stream_agent_outcomes, tables.FETCH_LOG, None),
 }
 

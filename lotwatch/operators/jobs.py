@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.formats import minutes_and_seconds
+from lotwatch.operators.reports import summarise
 from lotwatch.scaling.ordering import Blocks
 
 JOB_QUEUE = ["run_id", "job_type"]
 
+# What a queue's rows of ``pair_events`` add up to. The sum of microseconds can outgrow 64 bits.
+PAIR_TOTALS = {
+    "created": "count(start_seq)",
+    "completed": "count(complete_seq)",
+    "micros": "sum(CAST(coalesce(complete_at - start_at, 0) AS DECIMAL(28, 0)))",
+}
+
 
 def pair_events(job_events: DataFrame) -> DataFrame:
     """Pair each run and job type's events first in, first out; an event may be left alone.
@@ -60,28 +68,26 @@ def pair_events(job_events: DataFrame) -> DataFrame:
     paired = running.groupBy(*JOB_QUEUE, ticket).agg(
         F.expr("max(seq) FILTER (WHERE step = -1) AS complete_seq"),
         F.expr("max(seq) FILTER (WHERE step = 1) AS start_seq"),
-        F.expr("if(sum(abs(step)) = 2, -sum(step * micros), NULL) AS micros"),
+        F.expr("max(micros) FILTER (WHERE step = -1) AS complete_at"),
+        F.expr("max(micros) FILTER (WHERE step = 1) AS start_at"),
     )
     return paired.drop("ticket")
 
 
 def job_durations(job_events: DataFrame) -> DataFrame:
     """One row per start that was completed, with the seconds between the two."""
-    pairs = pair_events(job_events).where("micros IS NOT NULL")
-    return pairs.selectExpr("complete_seq", "start_seq", *JOB_QUEUE, "micros / 1e6 AS seconds")
+    seconds = "(complete_at - start_at) / 1e6 AS seconds"
+    pairs = pair_events(job_events).selectExpr("complete_seq", "start_seq", *JOB_QUEUE, seconds)
+    return pairs.where("seconds IS NOT NULL")
 
 
 def job_progress(job_events: DataFrame) -> DataFrame:
     """Per run and job type: jobs started and finished, their mean time and the time left."""
-    totals = (
-        pair_events(job_events)
-        .groupBy(JOB_QUEUE)
-        .agg(
-            F.expr("count(start_seq) AS created"),
-            F.expr("count(complete_seq) AS completed"),
-            F.expr("sum(CAST(coalesce(micros, 0) AS DECIMAL(28, 0))) AS micros"),
-        )
-    )
+    return progress_from_totals(summarise(pair_events(job_events), JOB_QUEUE, **PAIR_TOTALS))
+
+
+def progress_from_totals(totals: DataFrame) -> DataFrame:
+    """Turn the ``micros`` of the pair totals into ``avg_time``, ``eta`` and ``eta_label``."""
     timed = totals.selectExpr(
         "*", "CAST(micros AS DOUBLE) / 1e6 / greatest(completed, 1) AS avg_time"
     ).selectExpr("*", "(created - completed) * avg_time + 0D AS eta")

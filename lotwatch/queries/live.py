@@ -20,7 +20,7 @@ from lotwatch.sources.tables import (
     stream_pages,
     stream_table,
 )
-from lotwatch.streaming import alerts, cards, crawler, listings
+from lotwatch.streaming import alerts, cards, crawler, listings, progress
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,8 @@ def stream_job_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live mean job time and time left per crawl run and job type."""
     folder = scratch_folder(spark, "progress")
     feed = stream_table(spark, data_dir, JOB_EVENTS)
-    crawler.stream_job_progress(feed, folder).awaitTermination()
-    return Store(spark, folder).read(crawler.JOB_PROGRESS).drop("first_logged")
+    progress.stream_job_progress(feed, folder).awaitTermination()
+    return progress.read_job_progress(spark, folder)
 
 
 def stream_agent_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

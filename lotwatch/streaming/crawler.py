@@ -1,41 +1,20 @@
-"""Live views of the crawler itself: its jobs and its client labels."""
+"""Live counts of the crawler's jobs and client labels, kept by streaming aggregations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.operators.fetches import agent_latest_outcome
-from lotwatch.operators.jobs import JOB_QUEUE, job_counts, job_progress
-from lotwatch.scaling.concurrency import run_together
-from lotwatch.scaling.joins import lookup
+from lotwatch.operators.jobs import job_counts
 from lotwatch.sources.store import Store
-from lotwatch.sources.tables import BOOLEAN, DATE, DOUBLE, JOB_EVENTS, LONG, STRING, Table
+from lotwatch.sources.tables import BOOLEAN, DATE, LONG, STRING, Table
 from lotwatch.streaming.sink import Batch, commit_batches
 
 JOB_COUNTS = Table(
     "job_counts", dict(job_type=STRING, created=LONG, completed=LONG, remaining=LONG)
 )
 
-JOB_PROGRESS = Table(
-    "job_progress",
-    dict(
-        run_id=LONG,
-        job_type=STRING,
-        created=LONG,
-        completed=LONG,
-        avg_time=DOUBLE,
-        eta=DOUBLE,
-        eta_label=STRING,
-        first_logged=LONG,
-    ),
-    key=tuple(JOB_QUEUE),
-)
-
-# Every event so far, in folders named by the version of the store that took it in.
-JOB_LOG = Table("job_log", dict(JOB_EVENTS.types, logged=LONG), partition_by=("logged",))
-
 AGENT_OUTCOMES = Table(
     "agent_outcomes",
     dict(agent=STRING, succeeded=BOOLEAN, obs_date=DATE, seq=LONG, attempts=LONG),
@@ -66,32 +45,3 @@ def stream_agent_outcomes(
     store = Store(fetch_log.sparkSession, store_dir)
     outcomes = agent_latest_outcome(fetch_log)
     return commit_batches(outcomes, store, AGENT_OUTCOMES.name, apply, every, "update")
-
-
-def stream_job_progress(
-    job_events: DataFrame, store_dir: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep the progress of each run and job type current.
-
-    One late event can shift every later pair of its queue, so the waiting starts alone are not
-    enough to go on from. Events are logged instead, and the queues that a batch touches are
-    paired afresh, reading the log only as far back as the oldest of them began.
-    """
-
-    def apply(batch: Batch) -> None:
-        draft = batch.draft
-        events = arrived = batch.rows.withColumn("logged", F.lit(draft.version).cast("bigint"))
-        begun = batch.touched(JOB_PROGRESS).select(*JOB_QUEUE, "first_logged")
-        if draft.has(JOB_LOG):
-            oldest = begun.select(F.min("first_logged")).scalar()
-            recent = draft.read(JOB_LOG).where(F.col("logged") >= oldest)
-            events = lookup(recent, begun, JOB_QUEUE, "left_semi", ["seq"]).unionByName(arrived)
-        progress = job_progress(events).join(begun, JOB_QUEUE, "left")
-        run_together(
-            draft.spark,
-            lambda: draft.upsert(JOB_PROGRESS, progress.fillna({"first_logged": draft.version})),
-            lambda: draft.append(JOB_LOG, arrived),
-        )
-
-    store = Store(job_events.sparkSession, store_dir)
-    return commit_batches(JOB_EVENTS.conform(job_events), store, JOB_PROGRESS.name, apply, every)

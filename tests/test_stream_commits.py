@@ -2,6 +2,7 @@
 
 import shutil
 import uuid
+from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,14 +12,16 @@ from lotwatch.plans.market_store import merge_segments
 from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import (
     CARDS,
+    JOB_EVENTS,
     LISTINGS,
     OBSERVATIONS,
     PRICE_HISTORY,
     VERIFICATIONS,
     stream_table,
 )
-from lotwatch.streaming.cards import stream_seen_listings
+from lotwatch.streaming.cards import SEEN_LISTINGS, stream_seen_listings
 from lotwatch.streaming.listings import stream_upsert, stream_verifications
+from lotwatch.streaming.progress import read_job_progress, stream_job_progress
 from tests.compare import assert_rows
 from tests.failures import stopped_after
 from tests.rows import arrow, june
@@ -79,3 +82,32 @@ def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(deliver, tmp_
     shutil.rmtree(tmp_path / "store" / "_streams")
     with pytest.raises(Exception, match="does not belong to"):
         deliver(stream_seen_listings, CARDS, record(2, None))
+
+
+def test_settled_job_events_are_not_read_again(spark, store, deliver, tmp_path):
+    def event(day, kind):
+        second = 6 * (kind == "complete")
+        ts = datetime(2025, 6, day, second=second, tzinfo=UTC)
+        return dict(seq=10 * day + second, run_id=1, job_type="save", kind=kind, ts=ts)
+
+    events = [event(day, kind) for day in (1, 2, 3) for kind in ("start", "complete")]
+    deliver(stream_job_progress, JOB_EVENTS, *events[:-1])
+    min(tmp_path.glob("store/job_log/*/*/part-*")).write_text("deliberately corrupted for the test")
+    deliver(stream_job_progress, JOB_EVENTS, events[-1])
+    assert_rows(read_job_progress(spark, store.root), [(1, "save", 3, 3, 6.0, 0.0, "--")])
+
+
+def test_a_stream_with_an_interval_keeps_running(spark, store, tmp_path):
+    arrivals = tmp_path / "cards.parquet"
+    arrivals.mkdir()
+    stream = stream_seen_listings(stream_table(spark, str(tmp_path), CARDS), store.root, "1 second")
+    try:
+        for day in (1, 2):
+            pq.write_table(arrow(CARDS, [record(1, None), record(day, None)]), tmp_path / "next")
+            (tmp_path / "next").rename(arrivals / f"{day}.parquet")
+            # The first wait can end with a trigger that listed the folder before the file came.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+            assert store.read(SEEN_LISTINGS).count() == day
+    finally:
+        stream.stop()

@@ -2,6 +2,8 @@
 
 import shutil
 import tempfile
+from datetime import timedelta
+from functools import partial, update_wrapper
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from lotwatch.plans.market_store import attach_store
 from lotwatch.queries import live_sql
 from lotwatch.sources import tables
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, stream_table
-from lotwatch.streaming import alerts, cards, crawler, listings
+from lotwatch.streaming import alerts, cards, crawler, listings, progress
 from tests import plain_crawl
 from tests.compare import assert_matches_sql, assert_rows
 from tests.rows import arrow, as_tuples, load
@@ -23,8 +25,23 @@ def data_dir(odd_dir, tmp_path_factory):
     return str(shutil.copytree(odd_dir, tmp_path_factory.mktemp("streams") / "data"))
 
 
-def in_pieces(job, feed, read, against=None):
-    """A query that runs ``job`` over three arbitrary thirds of its feed.
+def arbitrary_thirds(rows):
+    return [rows[start::3] for start in range(3)]
+
+
+def thirds_by_time(late_by):
+    """Cuts events in order of arrival, where each arrives up to some seconds after it happened."""
+
+    def cut(events):
+        arrived = sorted(events, key=lambda event: event["ts"].timestamp() + event["seq"] % late_by)
+        size = len(arrived) // 3 + 1
+        return [arrived[start : start + size] for start in range(0, len(arrived), size)]
+
+    return cut
+
+
+def in_pieces(job, feed, read, against=None, cut=arbitrary_thirds):
+    """A query that runs ``job`` over its feed in three batches.
 
     The stream stops after two batches. It then loses Spark's record of the second, as it would
     by stopping just after its own commit, so that batch comes again before the third.
@@ -36,14 +53,14 @@ def in_pieces(job, feed, read, against=None):
         arrivals.mkdir()
         store = attach_store(spark, str(folder / "store"), data_dir)
         fixed = [store.read(against)] if against else []
-        rows = load(data_dir, feed)
+        pieces = cut(load(data_dir, feed))
 
         def deliver(*thirds):
             for third in thirds:
-                pq.write_table(arrow(feed, rows[third::3]), arrivals / f"{third}.parquet")
+                pq.write_table(arrow(feed, pieces[third]), arrivals / f"{third}.parquet")
             stream = job(stream_table(spark, str(folder), feed, 1), *fixed, store.root)
             stream.awaitTermination()
-            return [progress.batchId for progress in stream.recentProgress]
+            return [report.batchId for report in stream.recentProgress]
 
         assert deliver(0, 1) == [0, 1]
         for record in folder.glob("store/_streams/*/commits/*1*"):
@@ -56,7 +73,7 @@ def in_pieces(job, feed, read, against=None):
 
 
 def table(name):
-    return lambda store: store.read(name).drop("first_logged")
+    return lambda store: store.read(name)
 
 
 STREAMS = [
@@ -73,7 +90,18 @@ STREAMS = [
         lambda store: alerts.read_price_drops(store.spark, store.root),
         PRICE_HISTORY,
     ),
-    in_pieces(crawler.stream_job_progress, tables.JOB_EVENTS, table(crawler.JOB_PROGRESS)),
+    *(
+        in_pieces(
+            update_wrapper(
+                partial(progress.stream_job_progress, patience=timedelta(seconds=20)),
+                progress.stream_job_progress,
+            ),
+            tables.JOB_EVENTS,
+            lambda store: progress.read_job_progress(store.spark, store.root),
+            cut=cut,
+        )
+        for cut in (arbitrary_thirds, thirds_by_time(late_by=15), thirds_by_time(late_by=45))
+    ),
     in_pieces(crawler.stream_job_counts, tables.JOB_EVENTS, table(crawler.JOB_COUNTS)),
     in_pieces(crawler.stream_agent_outcomes, tables.FETCH_LOG, table(crawler.AGENT_OUTCOMES)),
     in_pieces(cards.stream_route_cards, tables.CARDS, table(cards.ROUTED_CARDS), LISTINGS),
