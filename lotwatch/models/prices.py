@@ -18,7 +18,7 @@ from lotwatch.operators.dealers import (
     MIN_PLAUSIBLE_PRICE,
     is_plausible,
 )
-from lotwatch.operators.reports import summarise
+from lotwatch.operators.grouping import summarise
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.workspace import checkpoint
 

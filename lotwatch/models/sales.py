@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.models.features import HELD_OUT, fit, label_terms
 from lotwatch.operators.cleaning import classify_titles, days_on_market
-from lotwatch.operators.reports import newest_sighting, summarise
+from lotwatch.operators.grouping import summarise
+from lotwatch.operators.reports import newest_sighting
 from lotwatch.scaling.workspace import checkpoint
 
 # Each is bounded or logarithmic, so that a teaser price or a wild date cannot dominate the fit.

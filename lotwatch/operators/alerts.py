@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.cleaning import PEER_GROUP
-from lotwatch.operators.reports import summarise
+from lotwatch.operators.grouping import summarise
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.sizes import Measured, measure
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.alerts import DEAL_FACTOR, is_deal, peer_discounts
 from lotwatch.operators.cleaning import PEER_GROUP
+from lotwatch.operators.grouping import summarise
 from lotwatch.operators.history import daily_prices, price_steps
-from lotwatch.operators.reports import summarise
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.ordering import exact_medians
 from lotwatch.scaling.sizes import Measured, measure

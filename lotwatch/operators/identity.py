@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lotwatch.operators.grouping import summarise
 from lotwatch.operators.merge import HAS_VIN
-from lotwatch.operators.reports import summarise
 from lotwatch.scaling.components import connected_components
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.ordering import number_rows

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.formats import minutes_and_seconds
-from lotwatch.operators.reports import summarise
+from lotwatch.operators.grouping import summarise
 from lotwatch.scaling.ordering import Blocks
 
 JOB_QUEUE = ["run_id", "job_type"]
@@ -88,6 +88,7 @@ def job_progress(job_events: DataFrame) -> DataFrame:
 
 def progress_from_totals(totals: DataFrame) -> DataFrame:
     """Turn the ``micros`` of the pair totals into ``avg_time``, ``eta`` and ``eta_label``."""
+    # Adding zero turns the -0.0 of a negative backlog without timings into 0.0.
     timed = totals.selectExpr(
         "*", "CAST(micros AS DOUBLE) / 1e6 / greatest(completed, 1) AS avg_time"
     ).selectExpr("*", "(created - completed) * avg_time + 0D AS eta")

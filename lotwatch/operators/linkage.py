@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.cleaning import classify_titles
 from lotwatch.operators.dealers import DEALER_KEY, is_plausible
-from lotwatch.operators.reports import summarise
+from lotwatch.operators.grouping import summarise
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.workspace import checkpoint
 

@@ -7,7 +7,7 @@ vehicle counts as gone when the crawler stops seeing it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.formats import FORMATS
 from lotwatch.operators.cleaning import PEER_GROUP
+from lotwatch.operators.grouping import summarise
 
 MODEL_TRIM = ["model", "trim"]
 CURRENT_MODEL_YEAR = "2025"
@@ -23,14 +24,6 @@ CURRENT_MODEL_YEAR = "2025"
 GRACE_DAYS = 1
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
-    """Aggregate by ``keys``, leaving out rows with a null key. Measures are SQL expressions."""
-    labelled = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return labelled.groupBy(*keys).agg(
-        *(F.expr(f"{value} AS {name}") for name, value in measures.items())
-    )
-
-
 def market_summary(cleaned: DataFrame) -> DataFrame:
     """What each year, model and trim costs, how far it is discounted and how long it sits."""
     return summarise(

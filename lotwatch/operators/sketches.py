@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.operators.grouping import summarise
 from lotwatch.operators.history import daily_prices
 from lotwatch.operators.merge import HAS_VIN
-from lotwatch.operators.reports import MODEL_TRIM, summarise
+from lotwatch.operators.reports import MODEL_TRIM
 from lotwatch.operators.trends import with_model_and_trim
 
 # 2^14 HyperLogLog registers have a standard error of 0.8%.

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.alerts import DEAL_FACTOR, is_deal
 from lotwatch.operators.cleaning import PEER_GROUP
+from lotwatch.operators.grouping import summarise
 from lotwatch.operators.history import by_date, daily_prices, price_steps
-from lotwatch.operators.reports import MODEL_TRIM, flag_removed, newest_sighting, summarise
+from lotwatch.operators.reports import MODEL_TRIM, flag_removed, newest_sighting
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.workspace import checkpoint
 

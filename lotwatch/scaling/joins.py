@@ -71,7 +71,7 @@ def lookup(
     """Join ``rows`` to a per-key summary that is usually, but not provably, small.
 
     The summary is computed once, now, and measured. If it fits, it is broadcast and ``rows``
-    never shuffle; otherwise the join is salted.
+    never shuffle; otherwise this is a ``salted_join``, with rows told apart by ``spread_by``.
     """
     summary = table if isinstance(table, Measured) else measure(table)
     if summary.fits_broadcast:

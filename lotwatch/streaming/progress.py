@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType, StructType
 
+from lotwatch.operators.grouping import summarise
 from lotwatch.operators.jobs import JOB_QUEUE, PAIR_TOTALS, pair_events, progress_from_totals
-from lotwatch.operators.reports import summarise
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.sizes import Measured, measure
