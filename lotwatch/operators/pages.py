@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(markup)
 FETCH = ["url", "obs_date"]
 CARD_TEXTS = ["title", "dealer", "location", "price_text", "msrp_text", "image_url"]
 
+# An Arrow batch holds thousands of pages; only this many become Python objects at once.
+_PAGES_AT_A_TIME = 256
+
 
 def _texts(*names: str) -> StructType:
     return StructType([StructField(name, STRING) for name in names])
@@ -46,9 +49,11 @@ def _parse(
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = new_finder(selectors).find
         for batch in batches:
-            bodies = batch.column("html").to_pylist()
-            parsed = [read(find((body or b"").decode(errors="replace"))) for body in bodies]
-            yield batch.append_column(name, pa.array(parsed, arrow_type)).drop_columns("html")
+            for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
+                part = batch.slice(start, _PAGES_AT_A_TIME)
+                bodies = part.column("html").to_pylist()
+                parsed = [read(find((body or b"").decode(errors="replace"))) for body in bodies]
+                yield part.append_column(name, pa.array(parsed, arrow_type)).drop_columns("html")
 
     kept = [field for field in pages.schema if field.name != "html"]
     as_bytes = pages.withColumn("html", F.expr("CAST(html AS BINARY)"))
