@@ -2,35 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.scaling.joins import salted_join
-from lotwatch.scaling.sizes import rows_per_task
-from lotwatch.scaling.workspace import checkpoint, written_table
+from lotwatch.scaling.workspace import written_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` that the string edges ``a``-``b`` tie to another with a ``component``.
+    """Label every ``node`` that the edges ``a``-``b`` tie to another with a ``component``.
 
-    In each pass every node merges into the member of its neighbourhood with the lowest hash.
-    Whatever the shape of the graph, this is expected to remove a fixed share of the nodes, so
-    even a long chain takes a logarithmic number of ever cheaper passes. Passes go on until no
-    more edges are left than one task may be given.
+    The label is one of the component's nodes. In each pass every node merges into the member of
+    its neighbourhood with the lowest hash, until no edge is left. Whatever the shape of the
+    graph, a pass is expected to remove a fixed share of the nodes, so even a long chain takes a
+    logarithmic number of ever cheaper passes.
     """
-    task_size = rows_per_task(edges.sparkSession)
-    remaining, merges = checkpoint(_simple(edges)), []
-    while remaining.count() > task_size:
-        leaders = checkpoint(_leaders(remaining, seed=len(merges)))
+    remaining, merges = written_table(_simple(edges)), []
+    while not remaining.isEmpty():
+        leaders = written_table(_leaders(remaining, seed=len(merges)))
         one_end = salted_join(remaining, leaders.toDF("a", "new_a"), ["a"], "inner", ["b"])
         both_ends = salted_join(one_end, leaders.toDF("b", "new_b"), ["b"], "inner", ["a"])
         remaining = written_table(_simple(both_ends.selectExpr("new_a AS a", "new_b AS b")))
         merges.append(leaders)
 
-    labels = _label_remainder(remaining)
+    labels = (merges.pop() if merges else remaining).toDF("node", "component")
     for leaders in reversed(merges):
         led = salted_join(leaders, labels.toDF("leader", "label"), ["leader"], "left", ["node"])
         labels = written_table(led.selectExpr("node", "coalesce(label, leader) AS component"))
@@ -45,22 +40,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     drawn = ", ".join(f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({drawn}) AS offer")
     return offers.groupBy("node").agg(F.expr("min(offer).node AS leader"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parents[root(a)] = root(b)
-        columns = [list(parents), [root(node) for node in parents]]
-        yield pa.record_batch([pa.array(c, pa.string()) for c in columns], ["node", "component"])
-
-    return checkpoint(edges.coalesce(1).mapInArrow(union_find, "node string, component string"))
