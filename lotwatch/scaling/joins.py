@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.columns import spare_name
 from lotwatch.scaling.sizes import Measured, estimate_fits_broadcast, measure, rows_per_task
 from lotwatch.scaling.workspace import checkpoint
 
@@ -40,25 +41,25 @@ def salted_join(
         return rows.join(F.broadcast(table), list(on), how)
     share = rows_per_task(rows.sparkSession)
     key_hash = F.xxhash64(*on)
+    hashed, salts, salt = (spare_name(rows, name) for name in ("_key_hash", "_salts", "_salt"))
     hot_keys = checkpoint(
-        rows.groupBy(key_hash.alias("_key_hash"))
+        rows.groupBy(key_hash.alias(hashed))
         .count()
         .where(f"count > {share}")
-        .orderBy(F.desc("count"), "_key_hash")
+        .orderBy(F.desc("count"), hashed)
         .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"ceil(count / {share}) AS _salts")
+        .selectExpr(hashed, f"ceil(count / {share}) AS {salts}")
     )
     if hot_keys.isEmpty():
         return rows.join(table, list(on), how)
 
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        keyed = side.withColumn("_key_hash", key_hash)
-        marked = keyed.join(F.broadcast(hot_keys), "_key_hash", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        marked = side.withColumn(hashed, key_hash).join(F.broadcast(hot_keys), hashed, "left")
+        return marked.withColumn(salt, F.expr(value)).drop(hashed, salts)
 
-    dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
-    repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
-    return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
+    dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce({salts}, 1))")
+    repeated = salted(table, f"explode(sequence(0L, coalesce({salts}, 1) - 1))")
+    return dealt.join(repeated, [*on, salt], how).drop(salt)
 
 
 def lookup(
