@@ -11,6 +11,7 @@ of tasks and the results merged again.
 
 from __future__ import annotations
 
+import heapq
 import json
 import zlib
 from collections.abc import Iterator
@@ -113,10 +114,11 @@ def page_expression(html: str) -> tuple[Term, list[str]]:
     for term in texts:
         term.pages = 1
         term.digest = zlib.crc32("\n".join(sorted({blocks[n] for n in term.blocks})).encode())
-    # Copies of one article must not testify that its text belongs to the template.
-    longest = max(_outside_furniture(root), key=lambda term: term.chars, default=None)
+    # A page is known by its two longest texts, of which one may be a long fixed notice. So copies
+    # of an article give a single witness, and cannot make its text pass for the template's.
+    longest = heapq.nlargest(2, _outside_furniture(root), key=lambda term: term.chars)
     for term in texts:
-        term.witnesses = [longest.digest] if longest else []
+        term.witnesses = [sum(text.digest for text in longest)]
     return root, blocks
 
 
@@ -172,7 +174,7 @@ def _element(opened: Open, stream: Iterator[Token], blocks: list[str]) -> Term:
     term = Term(*opened, parts=parts)
     if term.tag in LAYOUT:
         # Boxes that look alike from outside are told apart by what they hold.
-        held = sorted({f"{part.tag}.{part.names}" for part in parts})
+        held = sorted({f"{part.tag}.{part.names}:{part.outline}" for part in parts})
         term.outline = f"{zlib.crc32(' '.join(held).encode()):x}"
     if term.role == HINTED_FURNITURE:
         # A form or a class such as "has-sidebar" may wrap the whole page.
