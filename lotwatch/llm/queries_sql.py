@@ -9,3 +9,26 @@ SELECT doc_id,
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+# The words per unit of weight are the most that any number of the smallest sources, taken three
+# times each, would leave to the others.
+SOURCE_TARGETS = r"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), '[^ \t-\r]+')) AS size
+    FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [5, 2, 1][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (sum(source_size) OVER () - 3 * coalesce(sum(source_size) OVER smaller, 0))
+        / (sum(weight) OVER () - coalesce(sum(weight) OVER smaller, 0)) AS level
+    FROM sources
+    WINDOW smaller AS (
+        ORDER BY source_size / weight ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT doc_id, size, source_size,
+    least(weight * (SELECT max(level) FROM levels), 3 * source_size) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
