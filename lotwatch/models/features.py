@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from lotwatch.functions.text import fold_case
 # checked. Going by the vin keeps a vehicle on the same side from day to day.
 HELD_OUT = "right(vin, 1) IN ('0', '1')"
 
+# Every term is hashed to one of this many buckets, so none is lost and no model outgrows them.
+TERM_BUCKETS = 1 << 20
+
 
 def words(text: Column | str) -> Column:
     return F.regexp_extract_all(fold_case(text), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -40,16 +43,26 @@ def with_title_terms(classified: DataFrame) -> DataFrame:
     return split.withColumn("title_terms", terms).drop("_words")
 
 
+def _with_buckets(rows: DataFrame) -> DataFrame:
+    buckets = f"transform(terms, term -> string(pmod(xxhash64(term), {TERM_BUCKETS})))"
+    return rows.withColumn("buckets", F.expr(buckets))
+
+
 def fit(
-    estimator: Estimator, training: DataFrame, numbers: Sequence[str] = (), vocabulary: int = 1024
-) -> PipelineModel:
-    """Fit on the most common of the ``terms`` in an array column, and on numeric columns."""
-    terms = CountVectorizer(
-        inputCol="terms",
+    estimator: Estimator, training: DataFrame, numbers: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit on all the ``terms`` of an array column and on numeric columns; return the scorer.
+
+    Every bucket that training fills becomes a feature. Leaving out the empty ones changes no
+    coefficient, but spares each pass of the solver from adding up a million zeros.
+    """
+    filled = CountVectorizer(
+        inputCol="buckets",
         outputCol="term_flags" if numbers else "features",
-        vocabSize=vocabulary,
+        vocabSize=TERM_BUCKETS,
         binary=True,
     )
     joined = VectorAssembler(inputCols=["term_flags", *numbers], outputCol="features")
-    stages = [terms, joined, estimator] if numbers else [terms, estimator]
-    return Pipeline(stages=stages).fit(training)
+    stages = [filled, joined, estimator] if numbers else [filled, estimator]
+    model = Pipeline(stages=stages).fit(_with_buckets(training))
+    return lambda rows: model.transform(_with_buckets(rows))

@@ -1,7 +1,7 @@
 """Learned sticker prices and fair asking prices.
 
-Both are ridge regressions on the logarithm of the price, solved from the normal equations: one
-pass over the rows, and a matrix whose size depends only on the vocabulary.
+Both are ridge regressions on the logarithm of the price, solved by L-BFGS over sparse rows, so
+every term of every title counts however many there are.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ _TYPICAL_MSRP = 35_000
 
 
 def _ridge(**columns: str) -> LinearRegression:
-    return LinearRegression(solver="normal", regParam=1e-4, **columns)
+    return LinearRegression(solver="l-bfgs", regParam=1e-4, maxIter=60, tol=1e-5, **columns)
 
 
 def msrp_model(listings: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def msrp_model(listings: DataFrame) -> DataFrame:
     training = checkpoint(described(titles).select("terms", "label", "weight"))
     if training.isEmpty():
         return rows.selectExpr("vin", "msrp", "role", "double(NULL) AS predicted_msrp")
-    scored = fit(_ridge(weightCol="weight"), training).transform(described(rows))
+    scored = fit(_ridge(weightCol="weight"), training)(described(rows))
     # A title that names many models at once must not add up to more than any vehicle costs.
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()
     predicted = f"exp(least(greatest(prediction, {lowest}D), {highest}D)) AS predicted_msrp"
@@ -87,14 +87,14 @@ def fair_price_model(listings: DataFrame) -> DataFrame:
     training = checkpoint(rows.where("NOT held_out").drop("vin"))
     if training.isEmpty():
         return rows.selectExpr("vin", "price", "held_out", "double(NULL) AS predicted_price")
-    model = fit(_ridge(), training, ["has_sticker", "sticker", "age", "wear"])
+    score = fit(_ridge(), training, ["has_sticker", "sticker", "age", "wear"])
     levels = summarise(
-        model.transform(training),
+        score(training),
         ["seller"],
         level=f"sum(label - prediction) / (count(*) + {_DEALER_PRIOR_VEHICLES})",
     )
     estimate = "exp(prediction + coalesce(level, 0D))"
-    return lookup(model.transform(rows), levels, ["seller"]).selectExpr(
+    return lookup(score(rows), levels, ["seller"]).selectExpr(
         "vin",
         "price",
         "held_out",

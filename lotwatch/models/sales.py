@@ -51,6 +51,6 @@ def sale_likelihood(listings: DataFrame, history: DataFrame, verifications: Data
     else:
         # With this few features, reweighted least squares needs fewer passes than gradient steps.
         regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
-        scored = fit(regression, training, list(_SIGNALS)).transform(vehicles)
+        scored = fit(regression, training, list(_SIGNALS))(vehicles)
         probability = F.col("prediction")
     return scored.select("vin", "withdrawn", "held_out", probability.alias("probability"))

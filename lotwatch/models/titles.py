@@ -61,13 +61,13 @@ def title_model_suggestions(listings: DataFrame, rules: TitleRules = DEFAULT_RUL
             *known, "string(NULL) AS suggested_model", "double(NULL) AS confidence"
         )
 
-    classifier = fit(NaiveBayes(weightCol="weight"), training, vocabulary=2**15)
+    classify = fit(NaiveBayes(weightCol="weight"), training)
     # The classifier numbers the labels that it was shown, in rising order and without gaps.
     shown = training.agg(F.sort_array(F.collect_set("label"))).first()[0]
     judged = rows.withColumn("text", F.expr("if(role = 'held_out', masked, whole)"))
     familiar = F.size(F.unwrap_udt("features")["values"]) / F.size("terms")
     probability = F.array_max(vector_to_array(F.col("probability")))
     suggestion = F.get(F.lit([models[int(label)] for label in shown]), F.expr("int(prediction)"))
-    return classifier.transform(_with_terms(judged)).select(
+    return classify(_with_terms(judged)).select(
         *known, suggestion.alias("suggested_model"), (probability * familiar).alias("confidence")
     )

@@ -33,6 +33,13 @@ def test_held_out_prices_change_no_prediction(spark, odd_dir, model, answer):
     assert_same_finite_estimates(spark, model, [listings], [altered])
 
 
+def test_a_rare_term_counts_among_thousands_of_commoner_ones(spark):
+    common = [dict(title=f"kia w{n} w{n + 1} w{n + 2}", msrp=30_000) for n in range(3000)]
+    rows = [*common, dict(title="kia goldplated", msrp=90_000), dict(title="goldplated kia")]
+    listings = frame(spark, LISTINGS, *(dict(row, vin=f"{n}7") for n, row in enumerate(rows)))
+    assert prices.msrp_model(listings).where("role = 'missing'").first().predicted_msrp > 36_000
+
+
 def test_held_out_withdrawals_change_no_probability(spark, odd_dir):
     stored = [read_table(spark, odd_dir, table) for table in (LISTINGS, PRICE_HISTORY)]
     checks = read_table(spark, odd_dir, VERIFICATIONS)
