@@ -16,6 +16,9 @@ from lotwatch.scaling.workspace import checkpoint
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
+# Blocks vary in size and reach their tasks by a hash, so each task gets several.
+_BLOCKS_PER_TASK = 8
+
 
 class Blocks:
     """Groups by ``keys``, sorted by ``order``, which must tell a group's rows apart.
@@ -47,9 +50,7 @@ class Blocks:
         within a block, and ``carried`` combines these summaries across the group's blocks. The
         carried columns are null for a group that lies in a single block.
         """
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        # The boundaries come from a sample; the checkpoint makes both readers see the same ones.
-        cut = checkpoint(ranged.withColumn("_block", F.spark_partition_id()).withColumns(local))
+        cut = self._with_blocks(checkpoint(rows)).withColumns(local)
         cut = cut.withColumn("_group", F.struct(*self.keys or [F.isnull("_block")]))
         split_groups = (
             cut.groupBy("_group", "_block")
@@ -62,6 +63,26 @@ class Blocks:
         joined = cut.join(F.broadcast(split_groups), ["_group", "_block"], "left")
         return joined.drop("_group", "_block")
 
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_block``: how many of some sampled boundary rows sort at or before each row.
+
+        The number is known before any exchange, so the one that the windows need is the only one.
+        """
+        wanted = _BLOCKS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        place = F.struct(*self.keys, *self.order)
+        sample = rows.where(F.pmod(F.xxhash64(place), F.lit(max(rows.count(), 1))) < wanted)
+        listed = sample.limit(2 * wanted).select(F.sort_array(F.collect_list(place)).alias("all"))
+        text, count = listed.select(F.to_json("all"), F.size("all")).first()
+        bounds = F.from_json(F.lit(text), listed.schema["all"].dataType)
+
+        def advance(passed: Column, stride: Column) -> Column:
+            is_behind = F.get(bounds, passed + stride - 1) <= place
+            return F.when(is_behind, passed + stride).otherwise(passed)
+
+        strides = [1 << power for power in range(count.bit_length(), -1, -1)]
+        bisected = F.aggregate(F.lit(strides), F.lit(0), advance)
+        return rows.withColumn("_block", F.coalesce(bisected, F.lit(0)))
+
 
 def number_rows(
     rows: DataFrame,
@@ -81,7 +102,7 @@ def number_rows(
     added = [f"coalesce(_before, 0L) + _place AS {name}"]
     for column in previous:
         local[f"_lag_{column}"] = F.lag(column).over(blocks.inside)
-        summary[f"_last_{column}"] = F.max_by(column, "_place")
+        summary[f"_last_{column}"] = F.max_by(column, F.struct(*order))
         carried[f"_entry_{column}"] = F.last(f"_last_{column}").over(blocks.earlier)
         added.append(f"if(_place = 1, _entry_{column}, _lag_{column}) AS previous_{column}")
     return blocks.scan(rows, local, summary, carried).selectExpr(*rows.columns, *added)

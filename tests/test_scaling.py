@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lotwatch.scaling import workspace
+from lotwatch.scaling import bloom, workspace
 from lotwatch.scaling.components import connected_components
 from lotwatch.scaling.joins import lookup, salted_join
 from lotwatch.scaling.ordering import Blocks, exact_medians, number_rows
-from lotwatch.scaling.sizes import ROWS_PER_TASK, measure
+from lotwatch.scaling.sizes import measure
 from tests.compare import assert_rows
 from tests.conftest import configured
 
@@ -46,6 +46,21 @@ def test_salted_join_spreads_a_hot_key(spark, at_scale, skewed):
     assert largest_task_share(salted_join(skewed, table, ["key"], "inner", ["id"])) < 0.35
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+@pytest.mark.parametrize("filter_words", [bloom.MAX_WORDS, 1], ids=["roomy", "overfull"])
+def test_sparse_join_equals_a_plain_join(spark, at_scale, skewed, monkeypatch, how, filter_words):
+    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
+    table = spark.range(0, 60, 2).selectExpr("nullif(id, 2) AS key", "-id AS label")
+    joined = bloom.sparse_join(skewed, table, F.col("key"), how)
+    assert_rows(joined, skewed.join(table, "key", how).select(joined.columns))
+
+
+def test_a_bloom_filter_keeps_every_match_and_few_strangers(spark, at_scale):
+    keys = spark.range(0, 50_000, 50)
+    kept = {row.id for row in bloom.possible_matches(spark.range(50_000), keys, ["id"]).collect()}
+    assert set(range(0, 50_000, 50)) <= kept and len(kept) < 1000 + 0.02 * 49_000
+
+
 def test_outer_joins_that_would_repeat_rows_are_refused(skewed):
     with pytest.raises(ValueError, match="full"):
         salted_join(skewed, skewed, ["key"], "full", ["id"])
@@ -94,8 +109,7 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     star = [f"star {n}" for n in range(500)]
     pairs = [[f"left {n}", f"right {n}"] for n in range(50)]
     edges = [*zip(chain, chain[1:]), *((star[9], ray) for ray in star), *map(tuple, pairs * 2)]
-    with configured(spark, {ROWS_PER_TASK: "200"}):
-        labels = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
     members = {}
     for node, component in labels:
         members.setdefault(component, []).append(node)
