@@ -1,44 +1,54 @@
 """Finding the real vehicle behind an ad that shows no vin, or a stand-in one.
 
 A relisted vehicle leaves a handover behind: one ad ends, and soon afterwards a like one starts.
-Ads are never compared in pairs. The starts and ends of ads are counted per signature and day,
-and a link is proposed only where a signature points to exactly one other ad. Ads that run side
-by side are linked only if no third ad shares their trim, dealer and MSRP.
-
-The same proposals are made for ads whose vin is known, where they can be checked. The share
-that turns out right, per kind of evidence and per size of the crowd of similar ads, is the
-confidence of a link. As a market grows and chance matches multiply, weak evidence therefore
-drops out by itself.
+So each ad is paired with the few that share a signature with it and ended on the crawl days just
+before it began. Where both ads show a real vin, it is known whether the pair is one vehicle. A
+logistic regression learns from those pairs what each agreement is worth, given how common the
+shared value is, and scores the others. Most ads have no counterpart, and the regression learns
+that too: as a market grows and chance matches multiply, weak evidence drops out by itself.
+
+A pair then competes with the other pairs of both its ads, and only a clear winner is a link.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.operators import history
 from lotwatch.operators.cleaning import classify_titles
 from lotwatch.operators.dealers import DEALER_KEY, is_plausible
 from lotwatch.operators.grouping import summarise
+from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.workspace import checkpoint
-
-# The kinds of evidence: what two ads must share. Here trim stands for year, model and trim, and
-# price is that at the handover. A listing id is no evidence, as the site reuses ids.
-EVIDENCE = (
-    ("trim", "dealer", "msrp"),
-    ("year", "dealer", "msrp"),
-    ("trim", "msrp", "price"),
-    ("trim", "dealer", "price"),
-    ("trim", "msrp"),
-    ("trim", "dealer"),
-)
-
-# For each kind, what the ads share that could match by chance: everything but the amounts.
-_CROWDS = {kind: tuple(name for name in kind if name not in ("msrp", "price")) for kind in EVIDENCE}
-
-# No real vehicle is advertised more often than this, or has a vin shorter than this.
-MAX_ADS_PER_VEHICLE = 10
-MIN_VIN_LENGTH = 11
+from lotwatch.scaling.sizes import measure
+from lotwatch.scaling.workspace import checkpoint, written_table
+
+# What two ads must share to be compared. Here trim stands for year, model and trim. A listing id
+# is no evidence, as the site reuses ids.
+SIGNATURES = (("dealer", "msrp"), ("dealer", "trim"), ("trim", "msrp"), ("title",))
+
+# The values whose agreement counts for more, the fewer ads have them.
+_TRAITS = ("title", "trim", "msrp", "dealer")
+
+_PRICE_STEP = "least(abs(ln(later.first_price / earlier.last_price)), 0.1) * 10"
+_FEATURES = {
+    **{f"same_{t}": f"earlier.{t} = later.{t}" for t in _TRAITS},
+    **{f"other_{t}": f"earlier.{t} <> later.{t}" for t in ("title", "trim", "dealer")},
+    **{f"common_{t}": f"if(earlier.{t} = later.{t}, ln(later.{t}_ads), 0)" for t in _TRAITS},
+    "same_day": "later.first_turn = earlier.last_turn",
+    "long_gap": "greatest(later.first_turn - earlier.last_turn - 4, 0)",
+    "rivals_ending": "ln(earlier.last_turn_ads)",
+    "rivals_starting": "ln(later.first_turn_ads)",
+    "unpriced": "later.first_price + earlier.last_price IS NULL",
+    "price_step": f"if(later.first_price + earlier.last_price IS NULL, 0, {_PRICE_STEP})",
+    "dealer_price_step": "if(earlier.dealer = later.dealer, price_step + unpriced / 4, 0)",
+    "stored": "later.is_stored",
+}
 
 
 def _number(*values: str) -> str:
@@ -50,152 +60,144 @@ def _number(*values: str) -> str:
 def summarise_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per listing id and vin shown, with its days, description and outer prices.
 
-    ``vin`` is the vin shown if that is a real one, else null, and ``ad`` numbers the row.
+    ``ad`` numbers the row, and ``vin`` is the vin shown if that is a real one, else null. A vin
+    is a stand-in if it has no serial number, or if ads with different MSRPs show it and these
+    either run at the same time or name different trims. How often it is shown does not matter.
     """
     columns = ["listing_id", "coalesce(vin, '') AS shown_vin", "title", "msrp", "dealer", "price"]
-    stored = listings.selectExpr(*columns, "first_seen", "last_seen")
-    seen = observations.selectExpr(*columns, "obs_date AS first_seen", "obs_date AS last_seen")
+    stored = listings.selectExpr(*columns, "first_seen", "last_seen", "true AS is_stored")
+    seen = observations.selectExpr(*columns, "obs_date", "obs_date", "false")
     priced = f"FILTER (WHERE {is_plausible('price')})"
-    ads = checkpoint(
-        summarise(
-            stored.unionByName(seen),
-            ["listing_id", "shown_vin"],
-            first_day="min(first_seen)",
-            last_day="max(last_seen)",
-            title="max(title)",
-            msrp="max(nullif(msrp, 0))",
-            dealer="max(dealer)",
-            first_price=f"(min(struct(first_seen, price)) {priced}).price",
-            last_price=f"(max(struct(last_seen, price)) {priced}).price",
-        )
+    summary = summarise(
+        stored.union(seen),
+        ["listing_id", "shown_vin"],
+        is_stored="bool_or(is_stored)",
+        first_day="min(first_seen)",
+        last_day="max(last_seen)",
+        title="max(title)",
+        msrp="max(nullif(msrp, 0))",
+        dealer="max(dealer)",
+        first_price=f"(min(struct(first_seen, price)) {priced}).price",
+        last_price=f"(max(struct(last_seen, price)) {priced}).price",
     )
-    overused = summarise(ads, ["shown_vin"], uses="count(*)").where(f"uses > {MAX_ADS_PER_VEHICLE}")
-    is_real = f"""uses IS NULL AND length(shown_vin) >= {MIN_VIN_LENGTH}
-        AND replace(shown_vin, left(shown_vin, 1)) <> ''"""
-    marked = lookup(ads, overused, ["shown_vin"], spread_by=["listing_id"])
-    return marked.selectExpr(
+    trim = f"if(matched, {_number('year', 'model', 'trim')}, NULL) AS trim"
+    ads = checkpoint(classify_titles(summary).selectExpr(*summary.columns, trim))
+    at_once = "sum(datediff(last_day, first_day) + 1) > datediff(max(last_day), min(first_day)) + 2"
+    is_stand_in = f"min(msrp) < max(msrp) AND (min(trim) < max(trim) OR {at_once})"
+    stand_ins = summarise(ads, ["shown_vin"], is_stand_in=is_stand_in).where("is_stand_in")
+    return lookup(ads, stand_ins, ["shown_vin"], spread_by=["listing_id"]).selectExpr(
         *ads.columns,
-        f"if({is_real}, shown_vin, NULL) AS vin",
+        "if(is_stand_in IS NULL AND shown_vin RLIKE '[1-9]', shown_vin, NULL) AS vin",
         f"{_number('listing_id', 'shown_vin')} AS ad",
     )
 
 
 def _traits(ads: DataFrame) -> DataFrame:
-    return classify_titles(ads).selectExpr(
+    """What ads are compared by, and how many ads share each value.
+
+    Time is counted in turns, the days on which any ad began or ended, so that a pause of the
+    crawler does not look like a long gap.
+    """
+    days = ads.selectExpr("explode(array(first_day, last_day)) AS day")
+    turns = F.lit(days.selectExpr("sort_array(collect_set(day))").first()[0]).cast("array<date>")
+    traits = ads.selectExpr(
         "ad",
         f"{_number('upper(vin)')} AS vehicle",
-        f"{_number('year', 'model', 'trim')} AS trim",
+        f"{_number('''nullif(lower(title), '')''')} AS title",
         f"{_number(DEALER_KEY)} AS dealer",
-        *("year", "msrp", "first_day", "first_price", "last_day", "last_price"),
+        *("trim", "msrp", "is_stored", "first_day", "first_price", "last_day", "last_price"),
+    ).withColumns(
+        {f"{end}_turn": F.array_position(turns, F.col(f"{end}_day")) for end in ("first", "last")}
     )
-
-
-def _crowd_sizes(traits: DataFrame) -> DataFrame:
-    """The size of every crowd, in steps of a factor of four."""
-    crowds = ", ".join(_number(*shared) for shared in dict.fromkeys(_CROWDS.values()))
-    members = traits.selectExpr(f"explode(array({crowds})) AS crowd")
-    return summarise(members, ["crowd"], crowd_size="int(log(4, count(*)))")
-
-
-def _starts_and_ends(traits: DataFrame) -> DataFrame:
-    """Each ad's start and end, once for every kind of evidence that it has the fields for."""
-    signatures = ", ".join(
-        f"'{'+'.join(kind)}', {_number(*kind)}, {_number(*shared)}"
-        for kind, shared in _CROWDS.items()
+    counted = [*_TRAITS, "first_turn", "last_turn"]
+    counts = (summarise(traits, [name], **{f"{name}_ads": "count(*)"}) for name in counted)
+    measured = run_together(ads.sparkSession, *(partial(measure, table) for table in counts))
+    for name, table in zip(counted, measured):
+        traits = lookup(traits, table, [name], "left", ["ad"])
+    return written_table(traits)
+
+
+def _handovers(traits: DataFrame, max_gap: int, max_alike: int) -> DataFrame:
+    """Pairs of an ``earlier`` and a ``later`` ad, each as a struct of its traits."""
+    signatures = ", ".join(_number(f"'{'+'.join(kind)}'", *kind) for kind in SIGNATURES)
+    signed = traits.selectExpr("*", f"explode(array({signatures})) AS signature")
+    ends = signed.selectExpr("signature", "last_turn AS turn", "ad").dropna()
+    place = F.row_number().over(Window.partitionBy("signature", "turn").orderBy("ad"))
+    few = ends.withColumn("place", place).where(F.col("place") <= max_alike + 1)
+    telling = summarise(few, ["signature", "turn"], alike="collect_list(ad)")
+    probes = signed.dropna(subset="signature").selectExpr(
+        "signature", "ad", f"explode(sequence(first_turn - {max_gap}, first_turn)) AS turn"
     )
-    # An ad seen on a single day counts as ending the day after, or it would succeed itself.
-    ends = "true, first_day, first_price, false, greatest(last_day, first_day + 1), last_price"
-    return (
-        traits.selectExpr("*", f"stack(2, {ends}) AS (is_start, day, price)")
-        .selectExpr(
-            *("ad", "vehicle", "is_start", "unix_date(day) AS day"),
-            f"stack({len(EVIDENCE)}, {signatures}) AS (evidence, signature, crowd)",
-        )
-        .dropna(subset=["day", "signature"])
+    found = lookup(
+        probes, telling.where(F.size("alike") <= max_alike), ["signature", "turn"], "inner", ["ad"]
     )
-
-
-def _handovers(traits: DataFrame, max_gap_days: int) -> DataFrame:
-    """For each ad, the only ``other`` that ended just before or started just after it."""
-    block = ["evidence", "signature", "crowd"]
-    sides = {"start": "FILTER (WHERE is_start)", "end": "FILTER (WHERE NOT is_start)"}
-    tallies = {"count": "count(*)", "ad": "max(ad)", "vehicle": "max(vehicle)"}
-    days = summarise(
-        _starts_and_ends(traits),
-        [*block, "day"],
-        **{f"{s}_{t}": f"{tallies[t]} {sides[s]}" for s in sides for t in tallies},
+    pairs = found.selectExpr("explode(alike) AS earlier_ad", "ad AS later_ad").distinct()
+    for side in ("earlier", "later"):
+        pairs = pairs.join(traits.selectExpr(f"ad {side}_ad", f"struct(*) {side}"), f"{side}_ad")
+    # Two ads that were both seen on just one day each follow the other, but make a single pair.
+    is_distinct = "earlier.first_turn IS DISTINCT FROM later.last_turn OR earlier_ad < later_ad"
+    return pairs.where(is_distinct).where("(earlier.msrp = later.msrp) IS NOT FALSE")
+
+
+def _with_odds(handovers: DataFrame) -> DataFrame:
+    """Each pair's ``evidence`` and its ``odds`` of being one vehicle, rivals aside."""
+    agreeing = ", ".join(f"if(earlier.{t} = later.{t}, '{t}', NULL)" for t in _TRAITS)
+    pairs = written_table(
+        handovers.selectExpr(
+            "earlier_ad",
+            "later_ad",
+            f"concat_ws('+', {agreeing}) AS evidence",
+            "double(earlier.vehicle = later.vehicle) AS label",
+            *(f"nvl(double({value}), 0D) AS {name}" for name, value in _FEATURES.items()),
+        )
     )
-    calendar = Window.partitionBy(block).orderBy("day")
-
-    def sole(side: str, first_day: int, last_day: int) -> Column:
-        span = calendar.rangeBetween(first_day, last_day)
-        ad = F.struct(*(F.max(f"{side}_{t}").over(span).alias(t) for t in ("ad", "vehicle")))
-        return F.when(F.sum(f"{side}_count").over(span) == 1, ad)
-
-    neighboured = days.withColumns(
-        {
-            "start_partner": sole("end", -max_gap_days, 0),
-            "end_partner": sole("start", 0, max_gap_days),
-        }
+    matches, checked = pairs.selectExpr("count_if(label = 1)", "count(label)").first()
+    if matches in (0, checked):
+        return pairs.withColumn("odds", F.lit(float(matches)))
+    described = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(pairs)
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-4, tol=1e-2, maxIter=12, linkPredictionCol="log_odds"
     )
-    pairs = ", ".join(f"{side}_{name}" for side in sides for name in (*tallies, "partner"))
-    proposed = neighboured.selectExpr(*block, f"stack(2, {pairs}) AS (ads, ad, vehicle, other)")
-    return proposed.where("ads = 1").drop("signature", "ads")
+    scored = regression.fit(described.dropna(subset="label")).transform(described)
+    return scored.withColumn("odds", F.expr("exp(least(log_odds, 30))"))
 
 
-def _twins(traits: DataFrame) -> DataFrame:
-    """Like ``_handovers``, for the only two ads with the strongest signature, if they overlap."""
-    strongest = EVIDENCE[0]
-    signed = traits.selectExpr(
-        f"{_number(*strongest)} AS signature", f"{_number(*_CROWDS[strongest])} AS crowd", "*"
-    )
-    pairs = summarise(
-        signed,
-        ["signature", "crowd"],
-        is_pair="count(*) = 2 AND max(first_day) <= min(last_day)",
-        one="min(struct(ad, vehicle))",
-        two="max(struct(ad, vehicle))",
-    ).where("is_pair")
-    return pairs.selectExpr(
-        f"'{'+'.join(strongest)} at once' AS evidence",
-        "crowd",
-        "stack(2, one.ad, one.vehicle, two, two.ad, two.vehicle, one) AS (ad, vehicle, other)",
-    )
+def _with_confidence(pairs: DataFrame) -> DataFrame:
+    """Weigh each pair against no link at all, and against the other pairs of both its ads."""
+    weighed = pairs = checkpoint(pairs.select("earlier_ad", "later_ad", "evidence", "odds"))
+    for side, other in (("earlier", "later"), ("later", "earlier")):
+        totals = summarise(pairs, [f"{side}_ad"], **{f"{side}_odds": "sum(odds)"})
+        weighed = lookup(weighed, totals, [f"{side}_ad"], "inner", [f"{other}_ad"])
+    return weighed.withColumn("confidence", F.expr("odds / (1 + earlier_odds + later_odds - odds)"))
 
 
 def link_vinless_ads(
     listings: DataFrame,
     observations: DataFrame,
-    max_gap_days: int = 14,
+    max_gap: int = 7,
+    max_alike: int = 3,
     min_confidence: float = 0.6,
 ) -> DataFrame:
     """Every ad without a real vin, with the vehicle it most likely shows, if one stands out.
 
     ``linked_vin`` and ``linked_listing_id`` name the vehicle and the ad that gave it away. They
-    are null, like ``evidence`` and ``confidence``, where no link is trustworthy enough.
+    are null, like ``evidence`` and ``confidence``, where no link reaches ``min_confidence``. A
+    handover may take ``max_gap`` crawl days. A signature that more than ``max_alike`` ads ending
+    on one day share cannot single out any of them, and proposes none.
     """
     ads = summarise_ads(listings, observations)
-    traits = checkpoint(_traits(ads))
-    candidates = _handovers(traits, max_gap_days).unionByName(_twins(traits))
-    found = checkpoint(candidates.where("other.vehicle IS NOT NULL"))
-    proposals = lookup(found, _crowd_sizes(traits), ["crowd"], "inner", ["ad"])
-    track_record = summarise(
-        proposals,
-        ["evidence", "crowd_size"],
-        # One miss is assumed, so that a few lucky hits do not pass for certainty.
-        confidence="count_if(vehicle = other.vehicle) / (count(vehicle) + 1)",
+    pairs = _with_confidence(_with_odds(_handovers(_traits(ads), max_gap, max_alike)))
+    trusted = pairs.where(F.col("confidence") >= min_confidence).selectExpr(
+        "stack(2, earlier_ad, later_ad, later_ad, earlier_ad) AS (ad, other)",
+        "evidence",
+        "confidence",
     )
-    open_cases = proposals.where("vehicle IS NULL")
-    rated = lookup(open_cases, track_record, ["evidence", "crowd_size"], "inner", ["ad"])
-    best = summarise(
-        rated.where(F.col("confidence") >= min_confidence),
-        ["ad"],
-        link="max(struct(confidence, evidence, other.ad AS other))",
-    ).select("ad", "link.*")
     others = ads.select("ad", "vin", "listing_id").toDF("other", "linked_vin", "linked_listing_id")
+    link = "max(struct(confidence, linked_vin, linked_listing_id, evidence))"
+    best = summarise(trusted.join(others.dropna(), "other"), ["ad"], link=link)
     return (
         ads.where("vin IS NULL")
-        .join(best.join(others, "other"), "ad", "left")
+        .join(best.select("ad", "link.*"), "ad", "left")
         .select(
             *("listing_id", "shown_vin", "title", "first_day", "last_day", "last_price"),
             *("linked_vin", "linked_listing_id", "evidence", "confidence"),
@@ -209,3 +211,13 @@ def relinked_observations(observations: DataFrame, links: DataFrame) -> DataFram
     shown = observations.withColumn("shown_vin", F.expr("coalesce(vin, '')"))
     matched = lookup(shown, found, ["listing_id", "shown_vin"], "inner", ["seq"])
     return matched.withColumn("vin", F.col("linked_vin")).selectExpr(*observations.columns)
+
+
+def recovered_prices(
+    observations: DataFrame, price_history: DataFrame, links: DataFrame
+) -> DataFrame:
+    """The daily prices of linked ads, for the days on which their vehicle has none of its own."""
+    observed = observations.where("price IS NOT NULL").selectExpr("vin", "obs_date AS date")
+    priced_days = price_history.select(history.VIN_DAY).union(observed)
+    prices = history.observed_prices(relinked_observations(observations, links))
+    return history.without_logged_days(prices, priced_days)

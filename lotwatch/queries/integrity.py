@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.operators import history, identity, linkage, quality, sketches
+from lotwatch.operators import identity, linkage, quality, sketches
 from lotwatch.queries import inputs
 from lotwatch.queries.defaults import REPORT_DAY
 from lotwatch.sources.tables import OBSERVATIONS, VERIFICATIONS, read_table
@@ -43,10 +43,10 @@ def link_vinless_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recovered_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily prices that linking vinless ads wins back for their real vehicles."""
+    """The daily prices that linking vinless ads wins back for days that their vehicles lack."""
     observations = read_table(spark, data_dir, OBSERVATIONS)
-    relinked = linkage.relinked_observations(observations, link_vinless_ads(spark, data_dir))
-    return history.observed_prices(relinked).drop("id")
+    links = link_vinless_ads(spark, data_dir)
+    return linkage.recovered_prices(observations, inputs.history(spark, data_dir), links).drop("id")
 
 
 def approx_vehicles_seen(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,60 +1,75 @@
-"""Linking ads without a real vin to their vehicles."""
+"""Linking ads without a real vin to their vehicles. The small cases' vins and dealers are made up."""
 
 from pyspark.sql import functions as F
 
 from lotwatch.operators import linkage
-from lotwatch.queries import integrity, integrity_sql
-from lotwatch.scaling.concurrency import run_together
-from lotwatch.sources.tables import LISTINGS, OBSERVATIONS, read_table
-from tests import odd_market
+from lotwatch.sources.tables import LISTINGS, OBSERVATIONS, PRICE_HISTORY, read_table
 from tests.compare import assert_rows, connect
-from tests.rows import june
+from tests.rows import frame, june
 
-
-def test_hidden_vins_of_relisted_vehicles_are_found_again(spark, large_dir):
-    second_ads = connect(large_dir).execute(
-        f"""SELECT listing_id, vin FROM ({integrity_sql.RELISTED_VEHICLES})
-        WHERE ad_number = 2 AND first_day > DATE '2025-06-07' ORDER BY listing_id"""
-    )
-    hidden = dict(second_ads.fetchall()[::3])
-    observations = read_table(spark, large_dir, OBSERVATIONS).withColumn(
-        "vin", F.when(F.col("listing_id").isin(list(hidden)), "hidden").otherwise(F.col("vin"))
+NEW_ADS_OF_REAL_VEHICLES = """
+    SELECT listing_id, vin, count(*) OVER same_vin > 1 AS has_counterpart
+    FROM (
+        SELECT listing_id, upper(vin) AS vin FROM listings
+        UNION SELECT listing_id, upper(vin) FROM observations
     )
+    WINDOW same_vin AS (PARTITION BY vin)
+    QUALIFY count(*) OVER same_vin < 10 AND count(*) OVER (PARTITION BY listing_id) = 1
+        AND listing_id NOT IN (SELECT listing_id FROM listings WHERE listing_id IS NOT NULL)
+    ORDER BY listing_id"""
+
+
+def ad(listing_id, vin, msrp, day, title="2025 Kia LX"):
+    described = dict(title=title, dealer="Corner Cars", msrp=msrp, price=30_000 - day)
+    return dict(described, listing_id=listing_id, vin=vin, obs_date=june(day))
+
+
+def observed(spark, rows):
+    return frame(spark, OBSERVATIONS, *(dict(row, seq=n) for n, row in enumerate(rows)))
+
+
+def test_hidden_vins_are_found_among_ads_that_mostly_have_no_counterpart(spark, large_dir):
+    chosen = connect(large_dir).execute(NEW_ADS_OF_REAL_VEHICLES).fetchall()[::3]
+    hidden, findable = {row[0]: row[1] for row in chosen}, sum(row[2] for row in chosen)
+    assert findable < len(hidden) / 5
+    vin = F.expr(f"if(listing_id IN {tuple(hidden)}, 'hidden', vin)")
+    observations = read_table(spark, large_dir, OBSERVATIONS).withColumn("vin", vin)
     links = linkage.link_vinless_ads(read_table(spark, large_dir, LISTINGS), observations)
     found = links.where("shown_vin = 'hidden' AND linked_vin IS NOT NULL").collect()
-    right = sum(link.linked_vin == hidden[link.listing_id] for link in found)
-    assert right / len(found) > 0.8
-    assert right / len(hidden) > 0.25
+    right = sum(link.linked_vin.upper() == hidden[link.listing_id] for link in found)
+    assert right / len(found) >= 0.9
+    assert right / findable > 0.35
     assert abs(sum(link.confidence for link in found) - right) / len(found) < 0.1
 
 
-def test_only_an_unambiguous_handover_is_linked(spark, at_scale, tmp_path):
-    # The vins and the dealer are made up.
-    def ad(listing_id, vin, msrp, day):
-        described = dict(title="2025 Kia LX", dealer="Corner Cars", msrp=msrp, price=msrp - day)
-        return dict(described, listing_id=listing_id, vin=vin, obs_date=june(day))
+def test_a_stand_in_is_told_by_unlike_vehicles_and_not_by_its_number_of_ads(spark):
+    rows = [
+        *(ad(f"again {n}", "OFTEN-1", 30_000, n) for n in range(12)),
+        *(ad("before", "CORRECTED-2", 30_000, 1), ad("after", "CORRECTED-2", 30_500, 9)),
+        *(ad("one", "SHARED-3", 30_000, 1), ad("two", "SHARED-3", 40_000, 9, "2025 Kia SX")),
+        *(ad(f"stock {n}", "STOCK-4", 30_000 + n, day) for n in range(2) for day in (1, 9)),
+        *(ad("zeros", "00000000000000000", 30_000, 1), ad("word", "TBD", 30_000, 1)),
+    ]
+    ads = linkage.summarise_ads(LISTINGS.empty(spark), observed(spark, rows))
+    assert {row.vin for row in ads.collect()} == {"OFTEN-1", "CORRECTED-2", None}
+
 
+def test_only_an_unambiguous_handover_is_linked(spark, at_scale):
     relisted = [
         ad(f"{n} on {day}", f"RELISTED-VIN-{n}", 20_000 + 100 * n, day)
-        for n in range(6)
-        for day in (1, 3)
+        for n in range(1, 21)
+        for day in (n, n + 2)
     ]
     cases = [
         *(ad("earlier", "REAL-VIN-0001", 30_000, 1), ad("follows", None, 30_000, 4)),
         *(ad("precedes", "00000000000000000", 31_000, 1), ad("later", "REAL-VIN-0002", 31_000, 4)),
         *(ad("long gone", "REAL-VIN-0003", 32_000, 1), ad("too late", "TBD", 32_000, 25)),
-        *(ad("twin", "REAL-VIN-0004", 33_000, 1), ad("other twin", "REAL-VIN-0005", 33_000, 2)),
+        *(ad("twin", "REAL-VIN-0004", 33_000, 1), ad("other twin", "REAL-VIN-0005", 33_000, 1)),
+        *(ad("twin", "REAL-VIN-0004", 33_000, 2), ad("other twin", "REAL-VIN-0005", 33_000, 2)),
         ad("either twin", "", 33_000, 4),
         *(ad("original", "REAL-VIN-0006", 34_000, 30), ad("copy", "n/a", 34_000, 30)),
-        *(ad(f"copy {n}", f"CROSSLISTED-{n // 2}", 35_000 + n // 2, 30) for n in range(6)),
     ]
-    rows = [dict(row, seq=n) for n, row in enumerate(relisted + cases)]
-    data_dir = odd_market.write(tmp_path, {"observations": rows})
-    links, prices = run_together(
-        spark,
-        lambda: integrity.link_vinless_ads(spark, data_dir),
-        lambda: integrity.recovered_prices(spark, data_dir),
-    )
+    links = linkage.link_vinless_ads(LISTINGS.empty(spark), observed(spark, relisted + cases))
     assert dict(links.select("listing_id", "linked_vin").collect()) == {
         "follows": "REAL-VIN-0001",
         "precedes": "REAL-VIN-0002",
@@ -62,11 +77,12 @@ def test_only_an_unambiguous_handover_is_linked(spark, at_scale, tmp_path):
         "too late": None,
         "either twin": None,
     }
-    assert_rows(
-        prices,
-        [
-            ("REAL-VIN-0001", june(4), 29_996),
-            ("REAL-VIN-0002", june(1), 30_999),
-            ("REAL-VIN-0006", june(30), 33_970),
-        ],
-    )
+
+
+def test_only_days_without_a_price_of_the_vehicles_own_are_recovered(spark):
+    rows = [*(ad("vinless", None, 1, day) for day in (1, 2, 3, 4)), ad("own", "REAL-1", 1, 2)]
+    rows.append(ad("own", "REAL-1", 1, 3) | dict(price=None))
+    logged = frame(spark, PRICE_HISTORY, dict(id=1, vin="REAL-1", date=june(1), price=5))
+    links = spark.sql("SELECT 'vinless' AS listing_id, '' AS shown_vin, 'REAL-1' AS linked_vin")
+    recovered = linkage.recovered_prices(observed(spark, rows), logged, links)
+    assert_rows(recovered.drop("id"), [("REAL-1", june(3), 29_997), ("REAL-1", june(4), 29_996)])
