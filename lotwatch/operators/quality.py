@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.cards import card_prices, distance_and_shipping
 from lotwatch.operators.grouping import summarise
-from lotwatch.operators.reports import summarise, vehicle_recency
+from lotwatch.operators.reports import vehicle_recency
 from lotwatch.scaling.joins import salted_join
 
 CARD_FIELDS = ("title", "dealer", "location", "url", "image_url", "price", "msrp", "distance")
