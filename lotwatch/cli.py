@@ -7,10 +7,12 @@ import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
+from lotwatch.functions.titles import TitleRules
 from lotwatch.operators.cards import LISTING_RECORDS
 from lotwatch.operators.reports import format_report
 from lotwatch.operators.selection import Selection
@@ -23,20 +25,26 @@ from lotwatch.sources.store import Store
 from lotwatch.sources.tables import read_pages, read_table, stream_table
 from lotwatch.streaming import alerts, cards, crawler, listings, progress
 
-# Each stream's job, the feed that it follows, and the stored table that it is judged against.
+# Each stream's job, the feeds that it follows, and the stored table that it is judged against.
 STREAMS = {
-    "upsert": (listings.stream_upsert, tables.OBSERVATIONS, None),
-    "verifications": (listings.stream_verifications, tables.VERIFICATIONS, None),
-    "page-cards": (cards.stream_page_cards, tables.RESULT_PAGES, None),
-    "route-cards": (cards.stream_route_cards, tables.CARDS, tables.LISTINGS),
-    "seen-listings": (cards.stream_seen_listings, tables.CARDS, None),
-    "price-drops": (alerts.stream_price_drops, tables.OBSERVATIONS, tables.PRICE_HISTORY),
-    "deal-alerts": (alerts.stream_deal_alerts, tables.OBSERVATIONS, tables.LISTINGS),
-    "job-counts": (crawler.stream_job_counts, tables.JOB_EVENTS, None),
-    "job-progress": (progress.stream_job_progress, tables.JOB_EVENTS, None),
-    "agent-outcomes": (crawler.stream_agent_outcomes, tables.FETCH_LOG, None),
+    "market": (listings.stream_market_store, [tables.OBSERVATIONS, tables.VERIFICATIONS], None),
+    "upsert": (listings.stream_upsert, [tables.OBSERVATIONS], None),
+    "verifications": (listings.stream_verifications, [tables.VERIFICATIONS], None),
+    "page-cards": (cards.stream_page_cards, [tables.RESULT_PAGES], None),
+    "route-cards": (cards.stream_route_cards, [tables.CARDS], tables.LISTINGS),
+    "seen-listings": (cards.stream_seen_listings, [tables.CARDS], None),
+    "price-drops": (alerts.stream_price_drops, [tables.OBSERVATIONS], tables.PRICE_HISTORY),
+    "deal-alerts": (alerts.stream_deal_alerts, [tables.OBSERVATIONS], tables.LISTINGS),
+    "job-counts": (crawler.stream_job_counts, [tables.JOB_EVENTS], None),
+    "job-progress": (progress.stream_job_progress, [tables.JOB_EVENTS], None),
+    "agent-outcomes": (crawler.stream_agent_outcomes, [tables.FETCH_LOG], None),
 }
 
+
+def rules_file(path: str) -> TitleRules:
+    return TitleRules.from_json(Path(path).read_text("utf-8"))
+
+
 OPTIONS = {
     "--data": dict(required=True, help="folder with the crawler's tables as <name>.parquet"),
     "--store": dict(required=True, help="folder of the store"),
@@ -53,7 +61,10 @@ OPTIONS = {
     "--in-place": dict(action="store_true", help="use the tables where they are; do not copy"),
     "--successful": dict(required=True, help="text file or folder of labels that succeeded"),
     "--failed": dict(required=True, help="text file or folder of labels that failed"),
-    "--valid": dict(required=True, help="folder in which the valid list is published"),
+    "--valid": dict(required=True, help="text file or folder of labels that may be used"),
+    "--rules": dict(type=rules_file, help="JSON file with title rules, as show-rules prints them"),
+    "--selected-only": dict(action="store_true", help="never alert on an unselected vehicle"),
+    "--log-prices": dict(action="store_true", help="also log the prices found in the history"),
     "--market": dict(help="store with the listings or history to judge by; default: --store"),
     "--every": dict(help="keep running, with a batch every so often, such as '5 minutes'"),
     "--keep": dict(type=int, default=2, help="number of newest versions to keep readable"),
@@ -108,18 +119,27 @@ def load(spark: SparkSession, args: Namespace) -> None:
         market_store.load_store(args.store, *existing)
 
 
-@command("--store", "--data", "--day", "--site-root", "--shipping-rate")
+@command("--store", "--data", "--day", "--site-root", "--shipping-rate", "--rules")
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, save, verify and clean one crawl day."""
     pages = _pages(spark, args.data)
-    daily.daily_run(args.store, args.day, *pages, args.site_root, args.shipping_rate)
+    daily.daily_run(args.store, args.day, *pages, args.site_root, args.shipping_rate, args.rules)
 
 
-@command("--store", "--data", "--site-root", "--shipping-rate")
+@command("--store", "--data", "--site-root", "--shipping-rate", "--rules")
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Run every crawl day that the store has not finished, oldest first."""
+    """Run every crawl day with pages that the store has not taken in, oldest first."""
     pages = _pages(spark, args.data)
-    days = daily.crawl_backfill(args.store, *pages, args.site_root, args.shipping_rate)
+    days = daily.crawl_backfill(args.store, *pages, args.site_root, args.shipping_rate, args.rules)
+    print("Days applied:", ", ".join(map(str, days)) or "none")
+
+
+@command("--store", "--data", "--site-root", "--shipping-rate", "--rules")
+def crawl_from_log(spark: SparkSession, args: Namespace) -> None:
+    """Like backfill, from the raw fetch log alone."""
+    log = read_pages(spark, args.data, tables.FETCH_LOG)
+    settings = args.site_root, args.shipping_rate, args.rules
+    days = daily.crawl_from_fetch_log(args.store, log, *settings)
     print("Days applied:", ", ".join(map(str, days)) or "none")
 
 
@@ -143,16 +163,31 @@ def save_records(spark: SparkSession, args: Namespace) -> None:
     market_store.save_records(args.store, records.where(f"obs_date = DATE '{args.day}'"))
 
 
-@command("--store", "--data")
+@command("--store", "--data", "--log-prices")
 def save_verifications(spark: SparkSession, args: Namespace) -> None:
     """Apply a backlog of verification results to the listings."""
-    market_store.save_verifications(args.store, read_table(spark, args.data, tables.VERIFICATIONS))
+    save = market_store.save_verified_prices if args.log_prices else market_store.save_verifications
+    save(args.store, read_table(spark, args.data, tables.VERIFICATIONS))
 
 
-@command("--store")
+@command("--store", "--data")
+def follow_relisted(spark: SparkSession, args: Namespace) -> None:
+    """Merge observed records, and move relisted vehicles to their current ads."""
+    records = read_table(spark, args.data, tables.OBSERVATIONS)
+    followed = market_store.follow_relisted_ads(args.store, records)
+    print("Vehicles moved:", followed.where("moved").count())
+
+
+@command("--store", "--rules")
 def refresh_cleaned(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the cleaned table that the reports read."""
-    market_store.refresh_cleaned(spark, args.store)
+    """Rebuild the cleaned table that the reports read. Given rules stay in effect."""
+    market_store.refresh_cleaned(spark, args.store, args.rules)
+
+
+@command("--store")
+def show_rules(spark: SparkSession, args: Namespace) -> None:
+    """Print the title rules in effect, in the form that --rules reads."""
+    print(market_store.title_rules(Store(spark, args.store).snapshot()).to_json())
 
 
 @command("--store")
@@ -202,14 +237,16 @@ def ingest_fetch_log(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_fetch_log(args.output, log, known, args.site_root, args.shipping_rate)
 
 
-@command("--store", "--output", "--day", "--models", "--scope", "--years", "--true-values")
+@command(
+    *("--store", "--output", "--day", "--models", "--scope", "--years"),
+    *("--true-values", "--selected-only", "--rules"),
+)
 def publish_reports(spark: SparkSession, args: Namespace) -> None:
     """Write the market reports for the whole market and for the opening or a chosen selection."""
     chosen = Selection(tuple(args.models), args.scope, tuple(args.years))
     selections = None if chosen == Selection() else {"whole": Selection(), "chosen": chosen}
-    publish.publish_market_reports(
-        spark, args.store, args.output, args.day, selections, args.true_values
-    )
+    settings = args.true_values, args.rules, not args.selected_only
+    publish.publish_market_reports(spark, args.store, args.output, args.day, selections, *settings)
 
 
 @command("--successful", "--failed", "--valid")
@@ -219,19 +256,25 @@ def refresh_agents(spark: SparkSession, args: Namespace) -> None:
     print("Valid labels:", valid.count())
 
 
-@command("--data", "--valid")
+@command("--data", "--successful", "--failed", "--valid")
 def learn_agents(spark: SparkSession, args: Namespace) -> None:
-    """Update the valid client labels from the outcomes in the fetch log."""
-    if not agents.learn_valid_agents(read_table(spark, args.data, tables.FETCH_LOG), args.valid):
-        print("No label would be left, so the list stays as it is.")
+    """Update all three lists of client labels from the outcomes in the fetch log."""
+    log = read_table(spark, args.data, tables.FETCH_LOG)
+    lists = agents.maintain_agent_lists(log, args.successful, args.failed, args.valid)
+    lists.groupBy("list_name").count().show()
 
 
-@command("stream", "--store", "--data", "--market", "--every")
+@command("stream", "--store", "--data", "--market", "--every", "--rules")
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Take in what is new in a feed, resuming where the last run stopped."""
-    start, feed, yardstick = STREAMS[args.stream]
-    against = [_stored(spark, args.market or args.store, yardstick.name)] if yardstick else []
-    start(stream_table(spark, args.data, feed), *against, args.store, args.every).awaitTermination()
+    start, feeds, yardstick = STREAMS[args.stream]
+    market, extras = args.market or args.store, {}
+    given = [stream_table(spark, args.data, feed) for feed in feeds]
+    if yardstick:
+        given.append(_stored(spark, market, yardstick.name))
+    if "rules" in inspect.signature(start).parameters:
+        extras["rules"] = args.rules or market_store.title_rules(Store(spark, market).snapshot())
+    start(*given, args.store, args.every, **extras).awaitTermination()
 
 
 @command("table", "--store", "--readable", "--to", "--format")
@@ -243,11 +286,11 @@ def show(spark: SparkSession, args: Namespace) -> None:
         print(*sorted(Store(spark, args.store).snapshot().tables), sep="\n")
 
 
-@command("query", "--data", "--as-of", "--site-root", "--readable", "--to", "--format")
+@command("query", "--data", "--as-of", "--site-root", "--rules", "--readable", "--to", "--format")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     run = named_queries()[args.query]
-    given = {"day": args.as_of, "site_root": args.site_root}
+    given = {"day": args.as_of, "site_root": args.site_root, "rules": args.rules}
     wanted = inspect.signature(run).parameters
     extras = {name: value for name, value in given.items() if value and name in wanted}
     _deliver(run(spark, args.data, **extras), args)

@@ -7,9 +7,10 @@ rule that applies wins. Order therefore matters: an Escape "ST-Line Select" is a
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -65,6 +66,43 @@ class TitleRules:
     years: tuple[str, ...]
     families: tuple[Family, ...]
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2, ensure_ascii=False)
+
+    @classmethod
+    def from_json(cls, text: str) -> TitleRules:
+        """Read what ``to_json`` wrote. Fields that have a default may be left out."""
+
+        def family(texts: list[str], trims: list[dict] = (), **labels: str) -> Family:
+            return Family(tuple(texts), trims=tuple(Trim(**trim) for trim in trims), **labels)
+
+        given = json.loads(text)
+        families = tuple(family(**fields) for fields in given["families"])
+        return cls(tuple(map(str, given["years"])), families)
+
+    def with_trim(self, model: str, trim: Trim, before: str) -> TitleRules:
+        """These rules, with a model also trying ``trim`` just before the rule for another text."""
+
+        def amended(family: Family) -> Family:
+            at = [known.text for known in family.trims].index(before)
+            return replace(family, trims=(*family.trims[:at], trim, *family.trims[at:]))
+
+        families = (amended(one) if one.model == model else one for one in self.families)
+        return replace(self, families=tuple(families))
+
+    def with_family(self, family: Family) -> TitleRules:
+        """These rules, with one more family that is tried last."""
+        return replace(self, families=(*self.families, family))
+
+    def with_spelling(self, text: str, model: str) -> TitleRules:
+        """These rules, with otherwise unmatched titles that contain ``text`` taken for a model."""
+        families = {family.model: family for family in reversed(self.families)}
+        return self.with_family(replace(families[model], texts=(text,)))
+
+    def with_year(self, year: str) -> TitleRules:
+        """These rules, with one more model year that is tried last."""
+        return replace(self, years=(*self.years, year))
+
     def outcomes(self) -> Iterator[Labels]:
         """Every set of labels that the families can give, in rule order."""
         for family in self.families:

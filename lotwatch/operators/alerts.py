@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lotwatch.operators.cleaning import PEER_GROUP
 from lotwatch.operators.grouping import summarise
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.sizes import Measured, measure
+from lotwatch.scaling.sizes import Measured
 
 DEAL_FACTOR = 1.1
 
@@ -73,16 +73,6 @@ def price_drop_alerts(
     return reduced.withColumn("alert_type", F.lit("price drop"))
 
 
-def combine_alerts(new_alerts: DataFrame, drop_alerts: DataFrame) -> DataFrame:
-    """One alert per vin. Being new outranks being reduced."""
-    values = ", ".join(name for name in new_alerts.columns if name != "vin")
-    ranked = new_alerts.selectExpr("vin", f"struct({values}) AS alert", "1 AS rank").unionByName(
-        drop_alerts.selectExpr("vin", f"struct({values}) AS alert", "2 AS rank")
-    )
-    best = ranked.groupBy("vin").agg(F.expr("min_by(alert, rank) AS alert"))
-    return best.select("vin", "alert.*")
-
-
 def flag_true_values(alerts: DataFrame, only_true: bool = False) -> DataFrame:
     """Add ``has_true_values``: neither price nor MSRP is imputed. Optionally keep only those."""
     flagged = alerts.withColumn("has_true_values", F.expr("price IS NOT NULL AND msrp IS NOT NULL"))
@@ -101,10 +91,15 @@ def deal_alerts(
 
     ``drops`` are the ``price_drops`` of the history. Given the whole ``market``, a reduced vehicle
     from outside the selection alerts too if it beats its peers inside: a far-away bargain is
-    worth knowing about when shopping locally.
+    worth knowing about when shopping locally. Being new outranks being reduced.
     """
-    peers = measure(peer_discounts(selected))
-    new = new_listing_alerts(selected, peers, as_of, factor).selectExpr(*ALERT_COLUMNS, "msrp")
-    candidates = selected if market is None else market
-    reduced = price_drop_alerts(candidates, peers, drops, factor)
-    return flag_true_values(combine_alerts(new, reduced), only_true).drop("msrp")
+    is_new = F.col("first_seen") == as_of
+    candidates = selected
+    if market is not None and market is not selected:
+        arrivals = selected.where(is_new).selectExpr("vin", "true AS is_arrival")
+        candidates, is_new = market.join(arrivals, "vin", "left"), F.col("is_arrival")
+    found = deals(candidates, peer_discounts(selected), factor)
+    marked = found.join(drops.selectExpr("vin", "true AS is_reduced"), "vin", "left")
+    kind = F.when(is_new, "new listing").when(F.col("is_reduced"), "price drop")
+    alerts = marked.withColumn("alert_type", kind).where("alert_type IS NOT NULL")
+    return flag_true_values(alerts.select(*ALERT_COLUMNS, "msrp"), only_true).drop("msrp")

@@ -7,13 +7,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.text import has_content, strip
 from lotwatch.operators.frontier import NATIONAL_URL_END, search_url_start
-from lotwatch.operators.pages import (
-    FETCH,
-    cards_of,
-    detail_specs,
-    first_fetches,
-    parse_result_pages,
-)
+from lotwatch.operators.pages import FETCH, cards_of, first_fetches, parse_result_pages
+from lotwatch.scaling.bloom import sparse_join
 from lotwatch.scaling.joins import salted_join
 from lotwatch.scaling.workspace import checkpoint
 
@@ -31,8 +26,16 @@ def _is_usable() -> Column:
 
 
 def accepted_pages(fetch_log: DataFrame) -> DataFrame:
-    """The first usable attempt of each url and day, with its body."""
-    return first_fetches(fetch_log.where(_is_usable()).drop("status_code"))
+    """The first usable attempt of each url and day, with its body.
+
+    The rare second successes are found on narrow columns and then left out of the scan. No body
+    is shuffled, unless they are too many to broadcast; then only theirs and a few more are.
+    """
+    usable = fetch_log.where(_is_usable()).drop("status_code")
+    attempts = checkpoint(usable.select(*FETCH, "seq"))
+    firsts = attempts.groupBy(FETCH).agg(F.min("seq").alias("seq"))
+    seconds = attempts.select("seq").join(firsts, "seq", "left_anti")
+    return sparse_join(usable, seconds, F.col("seq"), "left_anti")
 
 
 def fetched_cards(fetch_log: DataFrame, site_root: str) -> DataFrame:
@@ -48,10 +51,9 @@ def fetched_cards(fetch_log: DataFrame, site_root: str) -> DataFrame:
     return cards_of(accepted.withColumn("search_scope", scope), site_root)
 
 
-def fetched_details(fetch_log: DataFrame, site_root: str) -> DataFrame:
-    """The ``detail_specs`` of all other accepted pages."""
-    is_search = F.col("url").startswith(search_url_start(site_root))
-    return first_fetches(detail_specs(fetch_log.where(~is_search & _is_usable())))
+def usable_detail_pages(fetch_log: DataFrame, site_root: str) -> DataFrame:
+    """The usable attempts at all pages but search pages."""
+    return fetch_log.where(~F.col("url").startswith(search_url_start(site_root)) & _is_usable())
 
 
 def fetch_totals(fetch_log: DataFrame) -> DataFrame:

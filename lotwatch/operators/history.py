@@ -94,11 +94,11 @@ def with_history_totals(listings: DataFrame, history: DataFrame) -> DataFrame:
     return listings.join(totals, "vin", "left").fillna({"history_days": 0})
 
 
-def last_two_prices(history: DataFrame) -> DataFrame:
-    """Per vin, the id, date and price of its newest day (``_latest``) and the one before."""
+def last_two_prices(daily: DataFrame) -> DataFrame:
+    """Per vin of ``daily_prices``, the id, date and price of its newest day and the one before."""
     newest_first = Window.partitionBy("vin").orderBy(F.desc("date"))
     values = ("id", "date", "price")
-    paired = daily_prices(history).select(
+    paired = daily.select(
         "vin",
         *(F.col(name).alias(f"{name}_latest") for name in values),
         *(F.lead(name).over(newest_first).alias(f"{name}_prev") for name in values),
@@ -121,7 +121,7 @@ def drops_among(last_two: DataFrame) -> DataFrame:
 
 def price_drops(history: DataFrame) -> DataFrame:
     """The vins whose newest price is below the one before, however long ago either was."""
-    return drops_among(last_two_prices(history))
+    return drops_among(last_two_prices(daily_prices(history)))
 
 
 def price_steps(daily: DataFrame) -> DataFrame:

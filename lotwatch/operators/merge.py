@@ -19,6 +19,9 @@ HAS_VIN = "vin <> ''"
 # Fixed by a vehicle's first record. Later records only move its price and its dates.
 DESCRIPTION = [name for name in AD_FIELDS if name not in ("vin", "price")]
 
+# What belongs to an ad rather than to the vehicle, and so changes when the vehicle is relisted.
+_OF_THE_AD = "listing_id url image_url dealer location distance shipping_cost search_scope".split()
+
 # Each listing column after a merge, in terms of the stored row and the vin's oldest and newest
 # observation. Either side may be absent. The newest price counts even when it is null.
 _MERGED = {
@@ -74,9 +77,39 @@ def upsert_listings(
     return _merged(_beside_stored(listings, sightings(observations, order), "full"))
 
 
-def sighted_listings(listings: DataFrame, seen: DataFrame) -> DataFrame:
-    """Like ``upsert_listings`` for ready ``sightings``, but only the rows of the vins seen."""
-    return _merged(_beside_stored(listings, seen, "right"))
+def sighted_listings(listings: DataFrame, seen: DataFrame, how: str = "right") -> DataFrame:
+    """Like ``upsert_listings`` for ready ``sightings``; by default only the vins seen."""
+    return _merged(_beside_stored(listings, seen, how))
+
+
+def follow_relisted_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
+    """Like ``upsert_listings``, and then move each relisted vehicle to its current ad.
+
+    The current ad is that of the vin's last observation, unless the vehicle has been seen since.
+    A vehicle has ``moved`` if that ad is not the stored one and some record gives its url. The
+    last such record supplies the ad's fields, and the vehicle is on sale again; ``reactivated``
+    tells that it was not before.
+    """
+    described = f"if(url IS NULL, NULL, struct(obs_date, seq, {', '.join(_OF_THE_AD)}))"
+    current_ads = (
+        observations.where(HAS_VIN)
+        .groupBy("vin", "listing_id")
+        .agg(F.expr("max(struct(obs_date, seq)) AS seen"), F.expr(f"max({described}) AS ad"))
+        .groupBy("vin")
+        .agg(F.expr("max(seen.obs_date) AS ad_seen"), F.expr("max_by(ad, seen) AS ad"))
+    )
+    moved = "ad.listing_id <> '' AND NOT ad.listing_id <=> listing_id AND ad_seen >= last_seen"
+    after_move = {name: f"ad.{name}" for name in _OF_THE_AD} | {"status": "'active'"}
+    return (
+        upsert_listings(listings, observations)
+        .join(current_ads, "vin", "left")
+        .selectExpr("*", f"({moved}) IS TRUE AS moved")
+        .selectExpr(
+            *(f"if(moved, {after_move.get(name, name)}, {name}) {name}" for name in LISTINGS.types),
+            "moved",
+            "moved AND NOT status <=> 'active' AS reactivated",
+        )
+    )
 
 
 def listing_change_feed(listings: DataFrame, observations: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lotwatch.functions import fields, markup
 from lotwatch.functions.text import whole_number
+from lotwatch.scaling.bloom import possible_matches
 from lotwatch.sources.tables import BOOLEAN, STRING
 
 # The page reader travels with the task, so executors need not have this package installed.
@@ -119,3 +120,12 @@ def detail_specs(
         fields.listing_date(F.col("obs_date"), days).alias("date_added"),
         "detail.unlisted",
     )
+
+
+def wanted_details(detail_pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``detail_specs`` of the first fetch, per url and day, of the pages that are needed.
+
+    ``wanted`` has the column ``url`` and perhaps ``obs_date``. Other pages are dropped before they
+    are parsed. A few may slip through, so the result is meant to be joined.
+    """
+    return first_fetches(detail_specs(possible_matches(detail_pages, wanted, wanted.columns)))

@@ -27,7 +27,12 @@ def with_model_and_trim(prices: DataFrame, classified: DataFrame) -> DataFrame:
 
 def price_trend(history: DataFrame, classified: DataFrame) -> DataFrame:
     """The mean logged price per day, model and trim. Days without a price are absent."""
-    labelled = with_model_and_trim(daily_prices(history), classified)
+    return trend_of(daily_prices(history), classified)
+
+
+def trend_of(daily: DataFrame, classified: DataFrame) -> DataFrame:
+    """Like ``price_trend``, for ready ``daily_prices``."""
+    labelled = with_model_and_trim(daily, classified)
     return summarise(labelled, ["date", *MODEL_TRIM], avg_price="avg(price)", vehicles="count(*)")
 
 

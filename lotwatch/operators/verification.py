@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.operators.pages import wanted_details
 from lotwatch.scaling.joins import salted_join
 from lotwatch.sources.tables import LISTINGS
 
@@ -16,7 +17,7 @@ _SHOWS_PRICE = "outcome = 'listed' AND price <> 0"
 _VERIFIED = {
     "price": "if(priced IS NULL OR priced.obs_date < last_seen, price, priced.price)",
     "last_seen": "greatest(last_seen, listed_on)",
-    "status": "if(withdrawn, 'inactive', status)",
+    "status": "if(withdrawn IS NULL, status, 'inactive')",
 }
 
 
@@ -44,22 +45,33 @@ def verification_outcomes(stale: DataFrame, details: DataFrame, day: date) -> Da
     )
 
 
+def check_stale_listings(listings: DataFrame, detail_pages: DataFrame, day: date) -> DataFrame:
+    """The ``verification_outcomes`` of the ``stale_listings``, parsing only their own pages."""
+    stale = stale_listings(listings, day)
+    details = wanted_details(detail_pages.where(f"obs_date = DATE '{day}'"), stale.select("url"))
+    return verification_outcomes(stale, details, day)
+
+
 def verified_prices(outcomes: DataFrame) -> DataFrame:
     """The ``verification_outcomes`` that found a price, as rows of the price history."""
     return outcomes.where(_SHOWS_PRICE).selectExpr("seq AS id", "vin", "obs_date AS date", "price")
 
 
 def verdicts(verifications: DataFrame) -> DataFrame:
-    """Per vin: whether it was ever found withdrawn, when last found listed, and its last price.
-
-    Also works on a stream, where it keeps one row of state per vin.
-    """
-    informative = verifications.where("outcome IN ('listed', 'unlisted')")
-    return informative.groupBy("vin").agg(
-        F.expr("bool_or(outcome = 'unlisted') AS withdrawn"),
-        F.expr("max(if(outcome = 'listed', obs_date, NULL)) AS listed_on"),
-        F.expr(f"max(if({_SHOWS_PRICE}, struct(obs_date, seq, price), NULL)) AS priced"),
+    """Per vin: the last check that found it withdrawn, when last listed, and its last price."""
+    each = verifications.where("outcome IN ('listed', 'unlisted')").selectExpr(
+        "vin",
+        "if(outcome = 'unlisted', struct(obs_date, seq), NULL) AS withdrawn",
+        "if(outcome = 'listed', obs_date, NULL) AS listed_on",
+        f"if({_SHOWS_PRICE}, struct(obs_date, seq, price), NULL) AS priced",
     )
+    return combine_verdicts(each)
+
+
+def combine_verdicts(parts: DataFrame) -> DataFrame:
+    """Reduce the verdicts of several batches to those of the batches taken together."""
+    latest = (F.max(name).alias(name) for name in ("withdrawn", "listed_on", "priced"))
+    return parts.groupBy("vin").agg(*latest)
 
 
 def _verified(joined: DataFrame) -> DataFrame:
@@ -75,6 +87,6 @@ def apply_verifications(listings: DataFrame, verifications: DataFrame) -> DataFr
     return _verified(listings.join(verdicts(verifications), "vin", "left"))
 
 
-def judged_listings(listings: DataFrame, judged: DataFrame) -> DataFrame:
-    """Like ``apply_verifications`` for ready ``verdicts``, but only the rows they concern."""
-    return _verified(listings.join(judged, "vin"))
+def judged_listings(listings: DataFrame, judged: DataFrame, how: str = "inner") -> DataFrame:
+    """Like ``apply_verifications`` for ready ``verdicts``; by default only the rows they concern."""
+    return _verified(listings.join(judged, "vin", how))

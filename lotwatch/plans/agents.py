@@ -1,39 +1,83 @@
-"""Keeping the crawler's list of client labels that work."""
+"""Keeping the crawler's text lists of client labels: successful, failed and valid."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwatch.operators.fetches import agent_latest_outcome
+from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.ordering import number_rows
 from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources.line_sets import read_line_set, write_line_set
 
 
+def _read_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """The ``list_name`` and ``agent`` of every entry as of now, whatever becomes of the files."""
+    entries = (
+        read_line_set(spark, path).select(F.lit(name), "value").toDF("list_name", "agent")
+        for name, path in paths.items()
+    )
+    return checkpoint(reduce(DataFrame.union, entries))
+
+
+def _compared(before: DataFrame, paths: Mapping[str, str]) -> DataFrame:
+    """The lists as they are now, with each entry's ``position`` and whether it ``was_listed``."""
+    old = before.withColumn("was_listed", F.lit(True))
+    after = _read_lists(before.sparkSession, paths).join(old, ["list_name", "agent"], "left")
+    return number_rows(after, ["list_name"], ["agent"], "position").selectExpr(
+        "list_name", "agent", "position", "was_listed IS NOT NULL AS was_listed"
+    )
+
+
 def refresh_valid_agents(
-    spark: SparkSession, successful_path: str, failed_path: str, valid_folder: str
+    spark: SparkSession, successful_path: str, failed_path: str, valid_path: str
 ) -> DataFrame:
-    """Publish the labels that succeeded and never failed, unless there are none.
+    """Replace the valid list by the labels that succeeded and never failed, unless there are none.
 
     Returns the list that readers get afterwards: each ``agent``, its ``position``, and whether
     it ``was_valid`` before.
     """
-    before = read_line_set(spark, valid_folder).selectExpr("value", "true AS was_valid")
-    failed = read_line_set(spark, failed_path)
-    valid = read_line_set(spark, successful_path).join(failed, "value", "left_anti")
-    write_line_set(valid, valid_folder)
-    after = read_line_set(spark, valid_folder).join(before, "value", "left")
-    return number_rows(after, [], ["value"], "position").selectExpr(
-        "value AS agent", "position", "was_valid IS NOT NULL AS was_valid"
-    )
+    paths = {"valid": valid_path}
+    before, failed = _read_lists(spark, paths), read_line_set(spark, failed_path)
+    write_line_set(read_line_set(spark, successful_path).subtract(failed), valid_path)
+    return _compared(before, paths).selectExpr("agent", "position", "was_listed AS was_valid")
 
 
-def learn_valid_agents(fetch_log: DataFrame, valid_folder: str) -> bool:
-    """Update the valid list from a fetch log, where a label's most recent attempt decides.
+def maintain_agent_lists(
+    fetch_log: DataFrame, successful_path: str, failed_path: str, valid_path: str
+) -> DataFrame:
+    """Bring all three lists up to date from a fetch log, and return their entries afterwards.
 
-    Labels that the log does not mention stay as they are. Reports whether a list was published.
+    A label's last attempt puts it in the successful or the failed list and takes it out of the
+    other. Labels without attempts stay as they are, and those that would span lines are ignored.
+    The valid list then follows as in ``refresh_valid_agents``. Applying a log again, also after
+    a stop between two files, ends in the same lists.
     """
-    outcomes = agent_latest_outcome(fetch_log).selectExpr("agent AS value", "succeeded")
-    known = read_line_set(fetch_log.sparkSession, valid_folder).join(outcomes, "value", "full")
-    valid = checkpoint(known.where("succeeded IS NOT FALSE").select("value"))
-    return write_line_set(valid, valid_folder)
+    spark = fetch_log.sparkSession
+    paths = dict(successful=successful_path, failed=failed_path, valid=valid_path)
+    before = _read_lists(spark, paths)
+    listed = before.groupBy("agent").agg(F.collect_set("list_name").alias("lists"))
+    outcomes = agent_latest_outcome(fetch_log).where(~F.col("agent").rlike(r"[\r\n]"))
+    labels = checkpoint(
+        listed.join(outcomes, "agent", "full").selectExpr(
+            "agent",
+            "coalesce(succeeded, array_contains(lists, 'successful')) AS successful",
+            "coalesce(NOT succeeded, array_contains(lists, 'failed')) AS failed",
+        )
+    )
+
+    def write(name: str, condition: str) -> None:
+        members = labels.where(condition).select("agent")
+        write_line_set(members, paths[name], even_if_empty=name != "valid")
+
+    run_together(
+        spark,
+        lambda: write("successful", "successful"),
+        lambda: write("failed", "failed"),
+        lambda: write("valid", "successful AND NOT failed"),
+    )
+    return _compared(before, paths)

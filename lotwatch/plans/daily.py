@@ -1,77 +1,122 @@
-"""The daily crawl job: ingest a day's pages, save, verify what went unseen, and clean."""
+"""The daily crawl job: ingest a day's pages, save, verify what went unseen, and clean.
+
+No day is ever sealed. The store notes how many pages of each day it has taken in, and runs a day
+again when more have come. For one of the last few days, it first goes back to the tables as they
+were before that day, so several deliveries end exactly as a single one would. If the day is
+older, or another job has changed the tables since, its pages are merged in as late records.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
-from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
-from lotwatch.operators import history, pages, verification
+from lotwatch.functions.titles import TitleRules
+from lotwatch.operators import history, verification
 from lotwatch.operators.cards import PAGE_ORDER, daily_ads, listing_records
+from lotwatch.operators.crawls import Crawl, FetchLog, StoredPages
 from lotwatch.operators.merge import upsert_listings
 from lotwatch.plans.market_store import current_cleaned, open_store
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import rows_per_day
 from lotwatch.scaling.workspace import checkpoint
-from lotwatch.sources.store import Draft, Store
-from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY
+from lotwatch.sources.store import PINS, Draft, Store
+from lotwatch.sources.tables import DATE, LISTINGS, PRICE_HISTORY, STRING, Table
 
-_FINISHED_DAYS = "finished crawl days"
+# The crawl day on which verification found each vehicle withdrawn.
+RETIREMENTS = Table("retirements", dict(vin=STRING, retired_on=DATE), partition_by=("retired_on",))
 
+# Each of these days keeps one old copy of the listings from being listed as unused.
+UNDOABLE_DAYS = 7
 
-def _details_of(detail_pages: DataFrame, day: date) -> DataFrame:
-    return pages.first_fetches(pages.detail_specs(detail_pages.where(f"obs_date = DATE '{day}'")))
+_CRAWL_TABLES = (LISTINGS, PRICE_HISTORY, RETIREMENTS)
+_PAGES_TAKEN = "pages taken per crawl day"
+_UNDO = "undoable crawl days"
+_PIN = "before crawl day "
 
 
 def _log_prices(draft: Draft, day: date, prices: DataFrame) -> None:
-    logged = draft.read(PRICE_HISTORY).where(f"date = DATE '{day}'")
+    logged = draft.read(PRICE_HISTORY, [day])
     draft.append(PRICE_HISTORY, history.without_logged_days(prices, logged))
 
 
-def _commit_day(
-    store: Store,
-    day: date,
-    result_pages: DataFrame,
-    detail_pages: DataFrame,
-    site_root: str,
-    shipping_rate: float,
-) -> bool:
-    """Commit a day's listings, its prices and the note that it is finished, all or nothing.
-
-    A day whose pages yield nothing stays open, as its crawl may not have been delivered yet.
+def _apply_day(draft: Draft, day: date, crawl: Crawl, shipping_rate: float) -> None:
+    listings, on_day = draft.read(LISTINGS), F.col("obs_date") == day
+    ads = daily_ads(crawl.cards(on_day), listings)
+    stale = verification.stale_listings(listings, day)
+    unrecognised = stale.join(ads.select("vin").distinct(), "vin", "left_anti")
+    wanted = ads.where("vin IS NULL").select("url").union(unrecognised.select("url"))
+    # Ingest and verification share the detail pages, and both tables need both results.
+    details = checkpoint(crawl.details(on_day, wanted))
+    records = checkpoint(listing_records(ads, details, shipping_rate))
+    unseen = stale.join(records.select("vin").distinct(), "vin", "left_anti")
+    checks = checkpoint(verification.verification_outcomes(unseen, details, day))
+
+    saved = upsert_listings(listings, records, PAGE_ORDER)
+    # No vin is both seen and verified, so the two kinds of price never compete.
+    shown = history.observed_prices(records, PAGE_ORDER)
+    withdrawn = checks.where("outcome = 'unlisted'").selectExpr("vin", "obs_date AS retired_on")
+    run_together(
+        draft.spark,
+        lambda: draft.replace(LISTINGS, verification.apply_verifications(saved, checks)),
+        lambda: _log_prices(draft, day, shown.unionByName(verification.verified_prices(checks))),
+        lambda: draft.append(RETIREMENTS, withdrawn),
+    )
+
+
+def _go_back_before(store: Store, draft: Draft, day: str, sizes: Mapping[str, int]) -> None:
+    """Undo ``day`` and the days run after it, if nothing would be lost, and note how to do so next.
+
+    The undone days are marked as having no page taken in, which makes them due again.
     """
-    with store.commit() as draft:
-        finished = draft.notes.get(_FINISHED_DAYS, [])
-        if str(day) in finished:
-            return False
-        listings = draft.read(LISTINGS)
-        cards = pages.card_attributes(result_pages.where(f"obs_date = DATE '{day}'"), site_root)
-        # Ingest and verification share the detail pages, and both tables need both results.
-        ads, details = run_together(
-            store.spark,
-            lambda: daily_ads(cards, listings),
-            lambda: checkpoint(_details_of(detail_pages, day)),
-        )
-        records = checkpoint(listing_records(ads, details, shipping_rate))
-        if details.isEmpty() and records.isEmpty():
-            return False
-        seen = records.select("vin").distinct()
-        unseen = verification.stale_listings(listings, day).join(seen, "vin", "left_anti")
-        checks = checkpoint(verification.verification_outcomes(unseen, details, day))
-
-        saved = upsert_listings(listings, records, PAGE_ORDER)
-        # No vin is both seen and verified, so the two kinds of price never compete.
-        shown = history.observed_prices(records, PAGE_ORDER)
-        prices = shown.unionByName(verification.verified_prices(checks))
-        run_together(
-            store.spark,
-            lambda: draft.replace(LISTINGS, verification.apply_verifications(saved, checks)),
-            lambda: _log_prices(draft, day, prices),
-        )
-        draft.notes[_FINISHED_DAYS] = sorted([*finished, str(day)])
-    return True
+    taken, pins = draft.notes.setdefault(_PAGES_TAKEN, {}), draft.notes.get(PINS, {})
+    undo = draft.notes.get(_UNDO, dict(version=0, before={}))
+    undisturbed = all(draft.changed_at(table) <= undo["version"] for table in _CRAWL_TABLES)
+    before, base = undo["before"] if undisturbed else {}, draft.version - 1
+    if day in before:
+        since = [other for other, version in before.items() if version >= before[day]]
+        if all(sizes.get(other, 0) >= taken[other] for other in since):
+            base = before[day]
+            earlier = store.snapshot(base)
+            for table in _CRAWL_TABLES:
+                draft.restore(table, earlier)
+            taken.update(dict.fromkeys(since, 0))
+            before = {other: version for other, version in before.items() if other not in since}
+    before.setdefault(day, base)
+    before = dict(list(before.items())[-UNDOABLE_DAYS:])
+    draft.notes[_UNDO] = dict(version=draft.version, before=before)
+    draft.notes[PINS] = {name: pin for name, pin in pins.items() if not name.startswith(_PIN)}
+    draft.notes[PINS].update({_PIN + other: version for other, version in before.items()})
+
+
+def _run_days(store: Store, crawl: Crawl, days: Iterable[date], shipping_rate: float) -> list[date]:
+    """Commit, oldest first, each of the days that has pages not taken in, and each undone day."""
+    days = list(map(str, days))
+
+    def open_days() -> dict[str, int]:
+        taken = store.snapshot().notes.get(_PAGES_TAKEN, {})
+        undone = (day for day, count in taken.items() if not count)
+        return {day: taken.get(day, 0) for day in (*days, *undone)}
+
+    earliest = min(open_days(), default=str(date.max))
+    delivered = rows_per_day(crawl.deliveries().where(F.col("obs_date") >= earliest), "obs_date")
+    sizes = {str(day): size for day, size in delivered.items()}
+
+    def next_due() -> str | None:
+        return min((day for day, n in open_days().items() if n < sizes.get(day, 0)), default=None)
+
+    applied = []
+    while day := next_due():
+        with store.commit() as draft:
+            _go_back_before(store, draft, day, sizes)
+            _apply_day(draft, date.fromisoformat(day), crawl, shipping_rate)
+            draft.notes[_PAGES_TAKEN][day] = sizes[day]
+        applied.append(date.fromisoformat(day))
+    return applied
 
 
 def daily_run(
@@ -81,13 +126,15 @@ def daily_run(
     detail_pages: DataFrame,
     site_root: str,
     shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
-    rules: TitleRules = DEFAULT_RULES,
+    rules: TitleRules | None = None,
 ) -> DataFrame:
-    """Apply one crawl day to the store unless it is finished, and return the cleaned table."""
-    spark = result_pages.sparkSession
-    store = open_store(spark, store_dir)
-    _commit_day(store, day, result_pages, detail_pages, site_root, shipping_rate)
-    return current_cleaned(spark, store_dir, rules)
+    """Apply one crawl day unless all its pages are in the store, and return the cleaned table.
+
+    Later days that had to be undone for it are applied again as well.
+    """
+    store = open_store(result_pages.sparkSession, store_dir)
+    _run_days(store, StoredPages(result_pages, detail_pages, site_root), [day], shipping_rate)
+    return current_cleaned(store.spark, store_dir, rules)
 
 
 def crawl_backfill(
@@ -96,20 +143,32 @@ def crawl_backfill(
     detail_pages: DataFrame,
     site_root: str,
     shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
-    rules: TitleRules = DEFAULT_RULES,
+    rules: TitleRules | None = None,
 ) -> list[date]:
-    """Apply every unfinished day of the search pages, oldest first, and return those days.
+    """Apply every day of the search pages that has new pages, oldest first; return those days.
 
     Each day sees what the one before left. No day reads the cleaned table, so it is rebuilt
     once, at the end.
     """
-    spark = result_pages.sparkSession
-    store = open_store(spark, store_dir)
-    applied = []
-    for day in rows_per_day(result_pages, "obs_date"):
-        if _commit_day(store, day, result_pages, detail_pages, site_root, shipping_rate):
-            applied.append(day)
-    current_cleaned(spark, store_dir, rules)
+    store = open_store(result_pages.sparkSession, store_dir)
+    crawl = StoredPages(result_pages, detail_pages, site_root)
+    applied = _run_days(store, crawl, rows_per_day(result_pages, "obs_date"), shipping_rate)
+    current_cleaned(store.spark, store_dir, rules)
+    return applied
+
+
+def crawl_from_fetch_log(
+    store_dir: str,
+    fetch_log: DataFrame,
+    site_root: str,
+    shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
+    rules: TitleRules | None = None,
+) -> list[date]:
+    """Like ``crawl_backfill`` for every day of the fetch log, even one without search pages."""
+    store = open_store(fetch_log.sparkSession, store_dir)
+    crawl = FetchLog(fetch_log, site_root)
+    applied = _run_days(store, crawl, rows_per_day(fetch_log, "obs_date"), shipping_rate)
+    current_cleaned(store.spark, store_dir, rules)
     return applied
 
 
@@ -121,9 +180,7 @@ def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) ->
     """
     with open_store(detail_pages.sparkSession, store_dir).commit() as draft:
         listings = draft.read(LISTINGS)
-        stale = verification.stale_listings(listings, day)
-        details = _details_of(detail_pages, day)
-        checks = checkpoint(verification.verification_outcomes(stale, details, day))
+        checks = checkpoint(verification.check_stale_listings(listings, detail_pages, day))
         judged = verification.judged_listings(listings, verification.verdicts(checks))
         run_together(
             draft.spark,

@@ -1,8 +1,8 @@
 """From crawled pages to listing records, kept by day for a later save.
 
 An output table remembers how many input rows it has seen of each day. A run reads only the days
-that have grown since, and adds only rows whose key is not stored, so a rerun adds nothing and
-pages that arrive late are not lost.
+that have grown since and replaces them, so a rerun adds nothing and a day that arrives in several
+deliveries ends as it would have after one.
 """
 
 from __future__ import annotations
@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
-from lotwatch.operators import fetches, pages
-from lotwatch.operators.cards import AD_DAY, LISTING_RECORDS, daily_ads, listing_records
+from lotwatch.operators import fetches
+from lotwatch.operators.cards import LISTING_RECORDS, daily_ads, listing_records
+from lotwatch.operators.crawls import Crawl, FetchLog, StoredPages
+from lotwatch.operators.pages import FETCH
 from lotwatch.scaling.days import rows_per_day
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DATE, LONG, STRING, Table
@@ -27,35 +29,36 @@ ACCEPTED_PAGES = Table(
 
 
 def _write_grown_days(
-    output_dir: str,
-    table: Table,
-    key: list[str],
-    crawl: DataFrame,
-    rows_of: Callable[[Column], DataFrame],
+    output_dir: str, table: Table, delivered: DataFrame, rows_of: Callable[[Column], DataFrame]
 ) -> DataFrame:
-    """Append the missing ones of ``rows_of(is_due)``, for the days of ``crawl`` that have grown."""
-    with Store(crawl.sparkSession, output_dir).commit() as draft:
+    """Store ``rows_of(is_due)`` in place of the days on which more has been ``delivered``."""
+    with Store(delivered.sparkSession, output_dir).commit() as draft:
         note = f"input rows of {table.name}"
         seen = draft.notes.get(note, {})
-        sizes = rows_per_day(crawl, "obs_date")
-        due = {day: size for day, size in sizes.items() if size != seen.get(str(day))}
+        sizes = rows_per_day(delivered, "obs_date")
+        due = {day: size for day, size in sizes.items() if size > seen.get(str(day), 0)}
         if due:
-            is_due = F.col("obs_date").isin(list(due))
-            rows = rows_of(is_due)
-            if any(str(day) in seen for day in due):
-                rows = rows.join(draft.read(table).where(is_due), key, "left_anti")
-            draft.append(table, rows)
+            draft.replace_days(table, due, rows_of(F.col("obs_date").isin(list(due))))
             draft.notes[note] = seen | {str(day): size for day, size in due.items()}
     return draft.read(table)
 
 
+def _ingest(output_dir: str, crawl: Crawl, listings: DataFrame, shipping_rate: float) -> DataFrame:
+    def records(is_due: Column) -> DataFrame:
+        ads = daily_ads(crawl.cards(is_due), listings)
+        details = crawl.details(is_due, ads.where("vin IS NULL").select(FETCH))
+        return listing_records(ads, details, shipping_rate)
+
+    return _write_grown_days(output_dir, LISTING_RECORDS, crawl.deliveries(), records)
+
+
 def store_accepted_pages(output_dir: str, fetch_log: DataFrame) -> DataFrame:
     """Keep the one usable page of each url and day, body included. Returns the whole table."""
 
     def accepted(is_due: Column) -> DataFrame:
         return fetches.accepted_pages(fetch_log.where(is_due))
 
-    return _write_grown_days(output_dir, ACCEPTED_PAGES, pages.FETCH, fetch_log, accepted)
+    return _write_grown_days(output_dir, ACCEPTED_PAGES, fetch_log, accepted)
 
 
 def ingest_pages(
@@ -67,14 +70,8 @@ def ingest_pages(
     shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
 ) -> DataFrame:
     """Store the listing records of search and detail pages. Returns the whole table."""
-
-    def records(is_due: Column) -> DataFrame:
-        cards = pages.card_attributes(result_pages.where(is_due), site_root)
-        details = pages.first_fetches(pages.detail_specs(detail_pages.where(is_due)))
-        return listing_records(daily_ads(cards, listings), details, shipping_rate)
-
-    crawl = result_pages.select("obs_date").union(detail_pages.select("obs_date"))
-    return _write_grown_days(output_dir, LISTING_RECORDS, AD_DAY, crawl, records)
+    crawl = StoredPages(result_pages, detail_pages, site_root)
+    return _ingest(output_dir, crawl, listings, shipping_rate)
 
 
 def ingest_fetch_log(
@@ -85,10 +82,4 @@ def ingest_fetch_log(
     shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
 ) -> DataFrame:
     """Like ``ingest_pages``, straight from the log of attempts with its retries and failures."""
-
-    def records(is_due: Column) -> DataFrame:
-        attempts = fetch_log.where(is_due)
-        ads = daily_ads(fetches.fetched_cards(attempts, site_root), listings)
-        return listing_records(ads, fetches.fetched_details(attempts, site_root), shipping_rate)
-
-    return _write_grown_days(output_dir, LISTING_RECORDS, AD_DAY, fetch_log, records)
+    return _ingest(output_dir, FetchLog(fetch_log, site_root), listings, shipping_rate)

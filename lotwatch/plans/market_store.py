@@ -13,12 +13,15 @@ from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import cleaning, history, merge, quality, verification
 from lotwatch.operators.cards import FEED_ORDER, PAGE_ORDER
 from lotwatch.scaling.concurrency import run_together
-from lotwatch.scaling.days import gathered_by_day
-from lotwatch.sources.store import Draft, Store
+from lotwatch.scaling.days import gathered_by_day, rows_per_day
+from lotwatch.scaling.workspace import checkpoint
+from lotwatch.sources.store import Draft, Snapshot, Store
 from lotwatch.sources.tables import CLEANED_LISTINGS, LISTINGS, PRICE_HISTORY, Table, table_path
 
 BASE_TABLES = (LISTINGS, PRICE_HISTORY)
 
+_OWN_RULES = "own title rules"
+
 
 def open_store(spark: SparkSession, store_dir: str) -> Store:
     """Open a store, creating the listings and the price history empty where they are absent."""
@@ -96,30 +99,82 @@ def save_records(store_dir: str, listing_records: DataFrame) -> None:
     _save_both(store_dir, listing_records, PAGE_ORDER)
 
 
+def _verify_listings(draft: Draft, verifications: DataFrame) -> None:
+    draft.replace(LISTINGS, verification.apply_verifications(draft.read(LISTINGS), verifications))
+
+
 def save_verifications(store_dir: str, verifications: DataFrame) -> DataFrame:
     """Apply verification results to the stored listings, and return the listings as written."""
     with open_store(verifications.sparkSession, store_dir).commit() as draft:
-        verified = verification.apply_verifications(draft.read(LISTINGS), verifications)
-        draft.replace(LISTINGS, verified)
+        _verify_listings(draft, verifications)
     return draft.read(LISTINGS)
 
 
+def save_verified_prices(store_dir: str, verifications: DataFrame) -> DataFrame:
+    """Do ``save_verifications``, and in the same commit log the prices that the checks found.
+
+    Of a stored vehicle's checks, each day's first that shows a price is logged, unless the
+    history has that day. Returns the rows that were appended.
+    """
+    with open_store(verifications.sparkSession, store_dir).commit() as draft:
+        found = verification.verified_prices(verifications)
+        prices = history.daily_prices(found).join(draft.read(LISTINGS), "vin", "left_semi")
+        logged = draft.read(PRICE_HISTORY, rows_per_day(found, "date"))
+        new = gathered_by_day(history.without_logged_days(prices, logged), "date")
+        run_together(
+            draft.spark,
+            lambda: _verify_listings(draft, verifications),
+            lambda: draft.append(PRICE_HISTORY, new),
+        )
+    return draft.last_written(PRICE_HISTORY)
+
+
+def follow_relisted_ads(store_dir: str, observations: DataFrame) -> DataFrame:
+    """Merge records into the stored listings and move relisted vehicles to their current ads.
+
+    Returns the listings as written, with which of them ``moved`` or were ``reactivated``.
+    """
+    with open_store(observations.sparkSession, store_dir).commit() as draft:
+        records = merge.valid_observations(observations)
+        followed = checkpoint(merge.follow_relisted_ads(draft.read(LISTINGS), records))
+        draft.replace(LISTINGS, followed)
+    return followed
+
+
+def title_rules(market: Snapshot) -> TitleRules:
+    """The rules in effect in a store: those last given to it, else the default ones."""
+    own = market.notes.get(_OWN_RULES)
+    return TitleRules.from_json(own) if own else DEFAULT_RULES
+
+
+def has_current_cleaned(market: Snapshot, rules: TitleRules | None = None) -> bool:
+    """Whether the cleaned table was made from the present listings, and by these rules if given."""
+    is_newer = market.changed_at(CLEANED_LISTINGS) > market.changed_at(LISTINGS)
+    return is_newer and rules in (None, title_rules(market))
+
+
 def refresh_cleaned(
-    spark: SparkSession, store_dir: str, rules: TitleRules = DEFAULT_RULES
+    spark: SparkSession, store_dir: str, rules: TitleRules | None = None
 ) -> DataFrame:
-    """Rebuild the cleaned table from the stored listings, and return it as written."""
+    """Rebuild the cleaned table from the stored listings, and return it as written.
+
+    Given ``rules`` stay in effect for all later jobs on the store that name none.
+    """
     with open_store(spark, store_dir).commit() as draft:
-        draft.replace(CLEANED_LISTINGS, cleaning.clean_listings(draft.read(LISTINGS), rules))
+        if rules:
+            draft.notes[_OWN_RULES] = None if rules == DEFAULT_RULES else rules.to_json()
+        cleaned = cleaning.clean_listings(draft.read(LISTINGS), title_rules(draft))
+        draft.replace(CLEANED_LISTINGS, cleaned)
     return draft.read(CLEANED_LISTINGS)
 
 
 def current_cleaned(
-    spark: SparkSession, store_dir: str, rules: TitleRules = DEFAULT_RULES
+    spark: SparkSession, store_dir: str, rules: TitleRules | None = None
 ) -> DataFrame:
-    """The cleaned table, rebuilt first if the listings have changed since it was made."""
-    snapshot = Store(spark, store_dir).snapshot()
-    if snapshot.changed_at(CLEANED_LISTINGS) > snapshot.changed_at(LISTINGS):
-        return snapshot.read(CLEANED_LISTINGS)
+    """The cleaned table, rebuilt first if the listings or the rules have changed since."""
+    market = Store(spark, store_dir).snapshot()
+    if has_current_cleaned(market, rules):
+        return market.read(CLEANED_LISTINGS)
     return refresh_cleaned(spark, store_dir, rules)
 
 
@@ -129,7 +184,7 @@ def compact_history(spark: SparkSession, store_dir: str) -> DataFrame:
     Returns the kept rows together with what each replaced.
     """
     with open_store(spark, store_dir).commit() as draft:
-        compacted = history.compact_price_history(draft.read(PRICE_HISTORY))
+        compacted = checkpoint(history.compact_price_history(draft.read(PRICE_HISTORY)))
         draft.replace(PRICE_HISTORY, gathered_by_day(compacted, "date"))
     return compacted
 
@@ -137,7 +192,7 @@ def compact_history(spark: SparkSession, store_dir: str) -> DataFrame:
 def merge_segments(spark: SparkSession, store_dir: str) -> list[str]:
     """Rewrite each table of any store that lies in several segments; return their names.
 
-    A stream adds a segment with every batch, so its store wants this from time to time.
+    Jobs and streams keep the number of segments small by themselves; this only speeds up reading.
     """
     with Store(spark, store_dir).commit() as draft:
         stored = [draft.table(name) for name in draft.tables]

@@ -8,14 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.operators import alerts, reports, trends
-from lotwatch.operators.history import price_drops
+from lotwatch.functions.titles import TitleRules
+from lotwatch.operators import alerts, cleaning, history, reports, trends
 from lotwatch.operators.selection import Selection, opening_selection
-from lotwatch.plans.market_store import current_cleaned
+from lotwatch.plans.market_store import has_current_cleaned, title_rules
 from lotwatch.scaling.concurrency import run_together
-from lotwatch.scaling.workspace import checkpoint
-from lotwatch.sources.store import Draft, Store
-from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, Table
+from lotwatch.scaling.workspace import written_table
+from lotwatch.sources.store import Draft, Snapshot, Store
+from lotwatch.sources.tables import CLEANED_LISTINGS, LISTINGS, PRICE_HISTORY, Table
 
 
 def _write(draft: Draft, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -25,6 +25,18 @@ def _write(draft: Draft, name: str, build: Callable[[], DataFrame]) -> DataFrame
     return draft.read(table)
 
 
+def _cleaned(market: Snapshot, rules: TitleRules | None) -> DataFrame:
+    if has_current_cleaned(market, rules):
+        return market.read(CLEANED_LISTINGS)
+    rules = rules or title_rules(market)
+    return written_table(cleaning.clean_listings(market.read(LISTINGS), rules))
+
+
+def _prices_and_drops(market: Snapshot) -> tuple[DataFrame, DataFrame]:
+    daily = written_table(history.daily_prices(market.read(PRICE_HISTORY)))
+    return daily, written_table(history.drops_among(history.last_two_prices(daily)))
+
+
 def publish_market_reports(
     spark: SparkSession,
     store_dir: str,
@@ -32,32 +44,41 @@ def publish_market_reports(
     as_of: date,
     selections: Mapping[str, Selection] | None = None,
     only_true_values: bool = False,
+    rules: TitleRules | None = None,
+    unselected_drops: bool = True,
 ) -> dict[tuple[str, str], DataFrame]:
     """Write every report for every named selection, and return them by selection and report.
 
     By default the selections are ``whole``, the entire market, and ``default``, the one that a
     reader sees first. The reports become the tables ``<selection>/<report>`` of a store at
-    ``output_dir`` and replace their predecessors together, so no reader sees a mixed set.
+    ``output_dir`` and replace all earlier reports together, so no reader sees a mixed set.
+
+    The market store is only read, as of one commit. If its cleaned table is out of date or follows
+    other ``rules``, the listings are cleaned in scratch space. With ``unselected_drops``, a reduced
+    vehicle from outside a selection alerts too if it beats its peers inside.
     """
     market = Store(spark, store_dir).snapshot()
     if not market.has(LISTINGS):
         raise ValueError(f"{store_dir} holds no listings to report on")
-    history = market.read(PRICE_HISTORY)
-    cleaned, drops = run_together(
-        spark, lambda: current_cleaned(spark, store_dir), lambda: checkpoint(price_drops(history))
+    cleaned, (daily, drops) = run_together(
+        spark, lambda: _cleaned(market, rules), lambda: _prices_and_drops(market)
     )
     if selections is None:
         selections = {"whole": Selection(), "default": opening_selection(cleaned)}
     recipes = {
         "deal_alerts": partial(
-            alerts.deal_alerts, drops=drops, as_of=as_of, market=cleaned, only_true=only_true_values
+            alerts.deal_alerts,
+            drops=drops,
+            as_of=as_of,
+            market=cleaned if unselected_drops else None,
+            only_true=only_true_values,
         ),
         "sold_yesterday": partial(reports.sold_yesterday, as_of=as_of),
         "added_today": partial(reports.added_today, as_of=as_of),
         "model_year_summary": reports.model_year_summary,
         "market_summary": reports.market_summary,
         "removal_ratios": partial(reports.removal_ratios, as_of=as_of),
-        "price_trend": partial(trends.price_trend, history),
+        "price_trend": partial(trends.trend_of, daily),
     }
     builders = {
         (chosen, report): partial(recipe, selection.apply(cleaned))
@@ -65,7 +86,9 @@ def publish_market_reports(
         for report, recipe in recipes.items()
     }
     with Store(spark, output_dir).commit() as draft:
+        for name in [name for name in draft.tables if name.rpartition("/")[2] in recipes]:
+            draft.drop(name)
         writes = (partial(_write, draft, "/".join(name), build) for name, build in builders.items())
         written = run_together(spark, *writes)
-        draft.notes.update({f"{chosen} as of": str(as_of) for chosen in selections})
+        draft.notes["reports as of"] = str(as_of)
     return dict(zip(builders, written))

@@ -2,8 +2,22 @@
 
 from datetime import date
 
+from lotwatch.functions.titles import DEFAULT_RULES, Family, Trim
+
 SITE_ROOT = "https://lot.example"
 
 # The last day that the stored tables cover, and the crawl day that follows it.
 REPORT_DAY = date(2025, 6, 7)
 CRAWL_DAY = date(2025, 6, 8)
+
+# The default title rules with the trims that their order hides, common spellings and a new make.
+REFINED_RULES = (
+    DEFAULT_RULES.with_year("2018")
+    .with_trim("Tiguan", Trim(" SEL", "SEL"), before=" SE")
+    .with_trim("Rav4", Trim("XSE"), before="SE")
+    .with_spelling("Tiguan", "Tiguan")
+    .with_spelling("CR-V", "CRV")
+    .with_spelling("RAV4", "Rav4")
+    .with_spelling("Tuscon", "Tucson")
+    .with_family(Family(("Norvane",), "Norvane", "Elan", other_trim="base"))
+)

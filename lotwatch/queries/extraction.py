@@ -91,7 +91,9 @@ def assemble_new_listings(
     """The full record of every card of an unknown ad, from the card and its detail page."""
     found = checkpoint(_page_cards(spark, data_dir, site_root))
     unknown = cards.unknown_cards(found, inputs.listings(spark, data_dir), cards.PAGE_ORDER)
-    return cards.assemble_new_listings(unknown, pages.first_fetches(_details(spark, data_dir)))
+    detail_pages = read_pages(spark, data_dir, DETAIL_PAGES)
+    details = pages.wanted_details(detail_pages, unknown.select(pages.FETCH))
+    return cards.assemble_new_listings(unknown, details)
 
 
 def ingest_pages(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:
@@ -122,7 +124,6 @@ def stale_listings(spark: SparkSession, data_dir: str, day: date = CRAWL_DAY) ->
 
 def verification_outcomes(spark: SparkSession, data_dir: str, day: date = CRAWL_DAY) -> DataFrame:
     """Whether each stale listing is still for sale, by its detail page of the day."""
-    of_the_day = read_pages(spark, data_dir, DETAIL_PAGES).where(f"obs_date = DATE '{day}'")
-    details = pages.first_fetches(pages.detail_specs(of_the_day))
-    checks = verification.verification_outcomes(stale_listings(spark, data_dir, day), details, day)
+    detail_pages = read_pages(spark, data_dir, DETAIL_PAGES)
+    checks = verification.check_stale_listings(inputs.listings(spark, data_dir), detail_pages, day)
     return checks.select("vin", "url", "outcome", "price")

@@ -6,7 +6,7 @@ the operators but the table of title rules, so that agreement between the two me
 
 from string import ascii_lowercase, ascii_uppercase
 
-from lotwatch.functions.titles import DEFAULT_RULES
+from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.queries.defaults import REPORT_DAY
 
 DAY = f"DATE '{REPORT_DAY}'"
@@ -25,40 +25,38 @@ def _values(rows: list[tuple]) -> str:
     return "VALUES " + ", ".join(f"({row})" for row in cells)
 
 
-_FAMILIES = _values(
-    [
-        (rank, list(family.texts), family.make, family.model, family.other_trim)
-        for rank, family in enumerate(DEFAULT_RULES.families)
-    ]
-)
-_TRIMS = _values(
-    [
-        (rank, family.model, trim.text, trim.unless, trim.label or trim.text)
-        for family in DEFAULT_RULES.families
-        for rank, trim in enumerate(family.trims)
-    ]
-)
-
-
-def classified(rows: str) -> str:
+def classified(rows: str, rules: TitleRules = DEFAULT_RULES) -> str:
     """The rows of a table with year, make, model, trim and matched."""
+    families = _values(
+        [
+            (rank, list(family.texts), family.make, family.model, family.other_trim)
+            for rank, family in enumerate(rules.families)
+        ]
+    )
+    trims = _values(
+        [
+            (rank, family.model, trim.text, trim.unless, trim.label or trim.text)
+            for family in rules.families
+            for rank, trim in enumerate(family.trims)
+        ]
+    )
     return f"""
     WITH titles AS (
         SELECT DISTINCT title, translate(title, '{ascii_uppercase}', '{ascii_lowercase}') AS folded
         FROM {rows}
     ), families AS (
         SELECT DISTINCT ON (title) title, folded, make, model, other_trim
-        FROM titles JOIN ({_FAMILIES}) rule(rank, texts, make, model, other_trim)
+        FROM titles JOIN ({families}) rule(rank, texts, make, model, other_trim)
             ON list_bool_and([contains(folded, lower(text)) FOR text IN texts])
         ORDER BY title, rank
     ), trims AS (
         SELECT title, arg_min(label, rank) AS label
-        FROM families JOIN ({_TRIMS}) rule(rank, model, text, unless, label) USING (model)
+        FROM families JOIN ({trims}) rule(rank, model, text, unless, label) USING (model)
         WHERE contains(folded, lower(text)) AND contains(folded, lower(unless)) IS NOT TRUE
         GROUP BY title
     )
     SELECT source.*,
-        [y FOR y IN {list(DEFAULT_RULES.years)} IF contains(title, y)][1] AS year,
+        [y FOR y IN {list(rules.years)} IF contains(title, y)][1] AS year,
         coalesce(families.make, title) AS make,
         coalesce(families.model, title) AS model,
         if(families.model IS NULL, title, coalesce(label, other_trim)) AS trim,
@@ -66,9 +64,8 @@ def classified(rows: str) -> str:
     FROM {rows} AS source LEFT JOIN families USING (title) LEFT JOIN trims USING (title)"""
 
 
-CLASSIFIED = classified("listings")
-
-CLEANED = f"""
+def cleaned_by(rules: TitleRules) -> str:
+    return f"""
     SELECT * EXCLUDE (matched),
         CASE WHEN days_on_market IS NULL THEN last_seen - first_seen END AS implied_days_on_market,
         coalesce(days_on_market, implied_days_on_market) AS calculated_days_on_market,
@@ -77,7 +74,12 @@ CLEANED = f"""
         coalesce(price, implied_msrp) AS implied_price,
         implied_msrp - implied_price AS discount,
         discount / nullif(implied_msrp, 0) AS discount_rate
-    FROM ({CLASSIFIED})"""
+    FROM ({classified("listings", rules)})"""
+
+
+CLASSIFIED = classified("listings")
+
+CLEANED = cleaned_by(DEFAULT_RULES)
 
 DAILY_PRICES = """
     SELECT DISTINCT ON (vin, date) vin, date, price FROM price_history ORDER BY vin, date, id"""

@@ -39,6 +39,14 @@ def stream_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(LISTINGS)
 
 
+def stream_market_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings after streaming in both feeds, with history totals and verified days."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
+    feeds = (stream_table(spark, data_dir, feed) for feed in (OBSERVATIONS, VERIFICATIONS))
+    listings.stream_market_store(*feeds, store.root).awaitTermination()
+    return listings.read_market_store(spark, store.root)
+
+
 def stream_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed cards of the search pages, parsed as these arrive."""
     folder = scratch_folder(spark, "cards")

@@ -10,7 +10,7 @@ from lotwatch.queries.inputs_sql import (
     drops_of,
     peer_discounts_of,
 )
-from lotwatch.queries.upkeep_sql import APPLY_VERIFICATIONS, UPSERT_LISTINGS
+from lotwatch.queries.upkeep_sql import APPLY_VERIFICATIONS, SAVE_VERIFIED_PRICES, UPSERT_LISTINGS
 
 STREAM_UPSERT = f"""
     SELECT merged.*, coalesce(days, 0) AS history_days, last_logged_price
@@ -21,6 +21,19 @@ STREAM_UPSERT = f"""
 
 STREAM_VERIFICATIONS = APPLY_VERIFICATIONS
 
+STREAM_MARKET_STORE = f"""
+    WITH saved AS ({UPSERT_LISTINGS}), observed AS ({EXTENDED_HISTORY})
+    FROM (
+        WITH listings AS (FROM saved), price_history AS (SELECT *, 0 AS id FROM observed)
+        SELECT verified.*, coalesce(days, 0) AS history_days, last_logged_price,
+            coalesce(added_days, 0) AS verified_days
+        FROM ({APPLY_VERIFICATIONS}) verified LEFT JOIN (
+            SELECT vin, count(*) AS days, arg_max(price, date) AS last_logged_price,
+                count(*) FILTER (added) AS added_days
+            FROM ({SAVE_VERIFIED_PRICES}) GROUP BY vin
+        ) USING (vin)
+    )"""
+
 STREAM_ROUTE_CARDS = f"""
     SELECT DISTINCT seq, listing_id, obs_date, if(vin IS NULL, 'new', 'known') AS route, vin
     FROM cards LEFT JOIN ({KNOWN_ADS}) USING (listing_id)"""

@@ -7,13 +7,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwatch.functions.titles import TitleRules
 from lotwatch.operators import history, merge, quality
+from lotwatch.operators.selection import Selection
 from lotwatch.plans import daily, market_store, publish
 from lotwatch.queries import inputs
-from lotwatch.queries.defaults import CRAWL_DAY, REPORT_DAY, SITE_ROOT
+from lotwatch.queries.defaults import CRAWL_DAY, REFINED_RULES, REPORT_DAY, SITE_ROOT
 from lotwatch.scaling.workspace import scratch_folder
 from lotwatch.sources.tables import (
+    CLEANED_LISTINGS,
     DETAIL_PAGES,
+    FETCH_LOG,
     LISTINGS,
     OBSERVATIONS,
     PRICE_HISTORY,
@@ -84,6 +88,41 @@ def apply_verifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_store.save_verifications(store.root, read_table(spark, data_dir, VERIFICATIONS))
 
 
+def save_verified_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily prices after saving the waiting verification results, the new ones marked."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
+    stored = history.daily_prices(store.read(PRICE_HISTORY)).selectExpr("*", "false AS added")
+    checks = read_table(spark, data_dir, VERIFICATIONS)
+    appended = market_store.save_verified_prices(store.root, checks)
+    return stored.unionByName(appended.selectExpr("*", "true AS added")).drop("id")
+
+
+def follow_relisted_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings as stored after each relisted vehicle was moved to its current ad."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS)
+    return market_store.follow_relisted_ads(store.root, read_table(spark, data_dir, OBSERVATIONS))
+
+
+def apply_title_rules(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, rules: TitleRules = REFINED_RULES
+) -> DataFrame:
+    """Each listing's labels, discount and published alert after a store changed to other rules."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
+    before = market_store.current_cleaned(spark, store.root)
+    after = market_store.current_cleaned(spark, store.root, rules)
+    output, whole = scratch_folder(spark, "reports"), {"whole": Selection()}
+    published = publish.publish_market_reports(spark, store.root, output, day, whole)
+    labels = "year, make, model, trim"
+    return (
+        after.join(before.selectExpr("vin", f"struct({labels}) AS old_labels"), "vin")
+        .join(published["whole", "deal_alerts"].select("vin", "alert_type"), "vin", "left")
+        .selectExpr(
+            *("vin", "year", "make", "model", "trim", "implied_msrp", "discount", "alert_type"),
+            f"old_labels <> struct({labels}) AS relabelled",
+        )
+    )
+
+
 def refresh_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table as stored after a rebuild."""
     return market_store.refresh_cleaned(spark, inputs.trial_store(spark, data_dir, LISTINGS).root)
@@ -127,6 +166,17 @@ def crawl_backfill(spark: SparkSession, data_dir: str, site_root: str = SITE_ROO
     return history.with_history_totals(store.read(LISTINGS), store.read(PRICE_HISTORY))
 
 
+def crawl_from_fetch_log(
+    spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT
+) -> DataFrame:
+    """The cleaned table after all days of the fetch log, with history totals and retirements."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
+    daily.crawl_from_fetch_log(store.root, read_pages(spark, data_dir, FETCH_LOG), site_root)
+    market = store.snapshot()
+    totals = history.with_history_totals(market.read(CLEANED_LISTINGS), market.read(PRICE_HISTORY))
+    return totals.join(market.read(daily.RETIREMENTS), "vin", "left")
+
+
 def publish_market_reports(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Publish all reports for the whole market and the opening selection; give control totals."""
     store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)

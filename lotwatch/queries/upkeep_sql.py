@@ -1,6 +1,7 @@
 """DuckDB SQL for those results of ``upkeep`` that need no HTML to be read."""
 
-from lotwatch.queries.inputs_sql import CLEANED, EXTENDED_HISTORY
+from lotwatch.queries.defaults import REFINED_RULES
+from lotwatch.queries.inputs_sql import CLASSIFIED, CLEANED, EXTENDED_HISTORY, cleaned_by
 from lotwatch.queries.market_sql import FACET_VALUES, REPORTS
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY
 
@@ -64,6 +65,41 @@ APPLY_VERIFICATIONS = """
     )
     FROM listings l LEFT JOIN priced p ON l.vin = p.vin"""
 
+SAVE_VERIFIED_PRICES = """
+    SELECT DISTINCT ON (vin, date) vin, date, price, added FROM (
+        SELECT vin, date, price, false AS added, id FROM price_history
+        UNION ALL
+        SELECT vin, obs_date, price, true, seq FROM verifications
+        WHERE outcome = 'listed' AND price <> 0 AND vin IN (SELECT vin FROM listings)
+    ) ORDER BY vin, date, added, id"""
+
+FOLLOW_RELISTED_ADS = f"""
+    WITH saved AS ({UPSERT_LISTINGS}), lasts AS (
+        SELECT DISTINCT ON (vin) * FROM ({VALID_OBSERVATIONS}) ORDER BY vin, obs_date DESC, seq DESC
+    ), new_ads AS (
+        SELECT DISTINCT ON (vin) o.*
+        FROM observations o JOIN lasts USING (vin, listing_id) JOIN saved USING (vin)
+        WHERE lasts.obs_date >= saved.last_seen AND o.listing_id <> '' AND o.url IS NOT NULL
+            AND o.listing_id IS DISTINCT FROM saved.listing_id
+        ORDER BY vin, o.obs_date DESC, o.seq DESC
+    )
+    SELECT *, false AS moved, false AS reactivated FROM saved ANTI JOIN new_ads USING (vin)
+    UNION ALL
+    SELECT s.* REPLACE (
+        n.listing_id AS listing_id, n.url AS url, n.image_url AS image_url, n.dealer AS dealer,
+        n.location AS location, n.distance AS distance, n.shipping_cost AS shipping_cost,
+        n.search_scope AS search_scope, 'active' AS status
+    ), true, s.status <> 'active'
+    FROM saved s JOIN new_ads n USING (vin)"""
+
+APPLY_TITLE_RULES = f"""
+    WITH selected AS ({cleaned_by(REFINED_RULES)})
+    SELECT vin, s.year, s.make, s.model, s.trim, s.implied_msrp, s.discount, alert_type,
+        [s.year, s.make, s.model, s.trim] IS DISTINCT FROM [d.year, d.make, d.model, d.trim]
+            AS relabelled
+    FROM selected s JOIN ({CLASSIFIED}) d USING (vin)
+    LEFT JOIN ({REPORTS["deal_alerts"]}) USING (vin)"""
+
 REFRESH_CLEANED = CLEANED
 
 COMPACT_PRICE_HISTORY = """

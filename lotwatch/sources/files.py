@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -33,21 +34,37 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, in name order, that match a glob pattern inside ``folder``."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     system, located = _locate(spark, join(literal_folder, pattern))
-    return system.globStatus(located) or []
+    return [found.getPath().toString() for found in system.globStatus(located) or []]
 
 
-def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths, in name order, that match a glob pattern inside ``folder``."""
-    return [found.getPath().toString() for found in _glob(spark, folder, pattern)]
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
 
 
-def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last of ``matches``, without fetching the others from the JVM."""
-    found = _glob(spark, folder, pattern)
-    return found[len(found) - 1].getPath().toString() if found else None
+def concatenate(spark: SparkSession, paths: Iterable[str], new_path: str) -> None:
+    """Stream files, one after another, into a new one that people may then edit by hand."""
+    system, target = _locate(spark, new_path)
+    if system.getUri().getScheme() == "file":
+        # A checksum file beside it would make Spark refuse the file after any such edit.
+        system = system.getRawFileSystem()
+    out = system.create(target, False)
+    try:
+        for path in paths:
+            source_system, source = _locate(spark, path)
+            stream = source_system.open(source)
+            try:
+                stream.transferTo(out)
+            finally:
+                stream.close()
+    finally:
+        out.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,47 +2,61 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.text import strip
+from lotwatch.scaling.workspace import scratch_folder
 from lotwatch.sources import files
 from lotwatch.sources.tables import STRING, Table
 
 LINES = Table("lines", dict(value=STRING))
 
-_EDITION_PREFIX = "edition-"
-_EDITIONS = f"{_EDITION_PREFIX}[0-9]*"
-_COMPLETE = "_COMPLETE"
+# A complete new list lies beside the path under this suffix until it has taken the path's place.
+_NEXT = ".next"
 
 
 def read_line_set(spark: SparkSession, path: str) -> DataFrame:
     """The distinct, stripped, non-blank lines at ``path``, in a column named ``value``.
 
-    ``path`` is a text file or a folder of text files. Once ``write_line_set`` has published
-    into a folder, its newest complete edition counts instead. A missing path is an empty set.
+    ``path`` is a text file or a folder of text files. A missing path is an empty set, unless a
+    writer stopped just before it could move its new list there.
     """
-    marker = files.last_match(spark, path, f"{_EDITIONS}/{_COMPLETE}")
-    if marker:
-        path = marker.removesuffix(_COMPLETE)
-    elif not files.exists(spark, path):
-        return LINES.empty(spark)
-    lines = spark.read.text(path).select(strip("value").alias("value"))
-    return lines.where("value <> ''").distinct()
+    for place in (path, path.rstrip("/") + _NEXT):
+        if files.exists(spark, place):
+            lines = spark.read.text(place).select(strip("value").alias("value"))
+            return lines.where("value <> ''").distinct()
+    return LINES.empty(spark)
 
 
-def write_line_set(values: DataFrame, folder: str) -> bool:
-    """Publish a one-column set as a new edition in ``folder``; report whether one was made.
+def write_line_set(values: DataFrame, path: str, even_if_empty: bool = False) -> bool:
+    """Make ``path`` hold a one-column set in code point order; report whether it was written.
 
-    The edition's files, taken in name order, hold the values in code point order. An empty set
-    is never published, so readers keep the last useful one.
+    An empty set normally leaves the old list in place. A path that is a file, or is new and
+    ends in ``.txt``, becomes one file. Any other becomes a folder whose files, taken in name
+    order, are sorted. The list is written beside the path and then swapped in. What was there is
+    not deleted but kept as ``<path>.previous-<id>``.
     """
-    spark = values.sparkSession
+    spark, path = values.sparkSession, path.rstrip("/")
     lines = values.toDF("value").dropna()
-    if lines.isEmpty():
+    if not even_if_empty and lines.isEmpty():
         return False
-    newest = files.last_match(spark, folder, _EDITIONS)
-    number = int(newest.rpartition(_EDITION_PREFIX)[2]) + 1 if newest else 1
-    edition = files.join(folder, f"{_EDITION_PREFIX}{number:010d}")
-    lines.distinct().orderBy("value").write.text(edition)
-    files.publish_text(spark, edition, _COMPLETE, "")
+    places = [place for place in (path, path + _NEXT) if files.exists(spark, place)]
+    as_one_file = files.is_file(spark, places[0]) if places else path.endswith(".txt")
+    pending = f"{path}.pending-{uuid.uuid4().hex}"
+    parts = scratch_folder(spark, "lines") if as_one_file else pending
+    lines.distinct().orderBy("value").write.text(parts)
+    if as_one_file:
+        files.concatenate(spark, files.matches(spark, parts, "part-*"), pending)
+    if files.exists(spark, path + _NEXT):
+        _swap_in_next(spark, path)
+    files.rename(spark, pending, path + _NEXT)
+    _swap_in_next(spark, path)
     return True
+
+
+def _swap_in_next(spark: SparkSession, path: str) -> None:
+    if files.exists(spark, path):
+        files.rename(spark, path, f"{path}.previous-{uuid.uuid4().hex[:12]}")
+    files.rename(spark, path + _NEXT, path)

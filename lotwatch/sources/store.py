@@ -7,6 +7,9 @@ the segments of each table and carries a job's notes on its own progress::
     <root>/listings/segment=0000000007-.../part-*.parquet
     <root>/price_history/segment=0000000007-.../date=2025-06-08/part-*.parquet
 
+The last partition column of a table is its day, and the segments of such a table are listed per
+day. So reading or rewriting some days touches no folder of any other day.
+
 A job that stops before its commit leaves only unlisted folders behind, so readers keep the
 previous tables and the job can simply run again. Nothing is overwritten or deleted. One job
 writes to a store at a time.
@@ -18,7 +21,9 @@ import copy
 import itertools
 import json
 import uuid
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -32,6 +37,10 @@ from lotwatch.sources.tables import STRING, Table
 # A keyed table is rewritten whole once this many segments of updates lie on top of it.
 MAX_UPDATE_SEGMENTS = 32
 
+# This many segments of a day are folded into one, and this many of those again. A day that is
+# appended to n times thus lies in about log n segments, and its rows are rewritten as often.
+SEGMENTS_PER_FOLD = 8
+
 # The note in which a job names, under its own name, an old version that it will read again.
 PINS = "pinned versions"
 
@@ -42,6 +51,11 @@ def _newest_per_key(table: Table, rows: DataFrame) -> DataFrame:
     return newest.select(*table.key, "row.*")
 
 
+def _day_folders(table: Table, days: str) -> str:
+    """The pattern, within a segment, for the folders of the days that match ``days``."""
+    return "=*/".join(table.partition_by) + f"={days}"
+
+
 class Snapshot:
     """The tables and notes of a store as of one commit. Version 0 is the empty store."""
 
@@ -65,15 +79,21 @@ class Snapshot:
 
     def changed_at(self, table: Table) -> int:
         """The version that last changed the table, 0 if none did."""
-        return self.tables[table.name]["version"] if self.has(table) else 0
+        return self._entry(table)["version"]
+
+    def days(self, table: Table) -> list[str]:
+        """The days that have been written to a partitioned table, as its folders spell them."""
+        return sorted(self._entry(table)["days"])
 
     def segments(self, table: Table) -> list[str]:
         """The table's segments, oldest first. Attached data is listed by its full path."""
-        return self.tables[table.name]["segments"] if self.has(table) else []
+        return [*self._entry(table)["segments"], *self._days_by_segment(table, self.days(table))]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; an absent table is empty."""
-        segments, key = self.segments(table), list(table.key)
+    def read(self, table: Table, days: Iterable | None = None) -> DataFrame:
+        """The table's rows, or those of some days; an absent table is empty."""
+        segments, key = self._entry(table)["segments"], list(table.key)
+        if table.partition_by:
+            return self._read_days(table, None if days is None else list(map(str, days)))
         if not key or len(segments) < 2:
             return self._scan(table, segments).drop("segment")
         updates = self._scan(table, segments[1:])
@@ -89,17 +109,39 @@ class Snapshot:
         found = self._scan(table, segments).join(wanted.select(key), key, "left_semi")
         return table.conform(_newest_per_key(table, found) if len(segments) > 1 else found)
 
-    def appended_since(self, earlier: Snapshot, table: Table) -> DataFrame:
-        """The rows of the segments that an earlier version did not have."""
-        old = set(earlier.segments(table))
-        new = [name for name in self.segments(table) if name not in old]
-        return self._scan(table, new).drop("segment")
+    def _entry(self, table: Table) -> dict:
+        """What a commit says of a table.
 
-    def _scan(self, table: Table, segments: list[str]) -> DataFrame:
+        ``segments`` are read whole, apart from their ``replaced_days``. ``days`` gives each day's
+        segments with how often their rows have been folded.
+        """
+        blank = dict(version=0, segments=[], replaced_days=[], days={})
+        return blank | self.tables.get(table.name, {})
+
+    def _days_by_segment(self, table: Table, days: Iterable[str]) -> dict[str, list[str]]:
+        listed, found = self._entry(table)["days"], defaultdict(list)
+        for day in sorted(set(days)):
+            for segment, _ in listed.get(day, ()):
+                found[segment].append(day)
+        return dict(sorted(found.items()))
+
+    def _read_days(self, table: Table, days: list[str] | None) -> DataFrame:
+        entry, day = self._entry(table), F.col(table.partition_by[-1])
+        held = self._days_by_segment(table, entry["days"] if days is None else days)
+        folders = [f"{name}/{_day_folders(table, '{%s}' % ','.join(held[name]))}" for name in held]
+        rows = self._scan(table, folders).drop("segment")
+        if entry["segments"]:
+            whole = self._scan(table, entry["segments"]).drop("segment")
+            whole = whole.where(day.isNull() | ~day.isin(entry["replaced_days"]))
+            rows = rows.unionByName(whole if days is None else whole.where(day.isin(days)))
+        return rows
+
+    def _scan(self, table: Table, places: list[str]) -> DataFrame:
         folder = files.join(self.root, table.name)
         schema = table.schema.add("segment", STRING)
-        own = [files.join(folder, name) for name in segments if "/" not in name]
-        scans = [self.spark.read.schema(schema).parquet(path) for path in segments if "/" in path]
+        own = [files.join(folder, name) for name in places if name.startswith("segment=")]
+        attached = [path for path in places if not path.startswith("segment=")]
+        scans = [self.spark.read.schema(schema).parquet(path) for path in attached]
         if own:
             scans.append(self.spark.read.schema(schema).option("basePath", folder).parquet(*own))
         if not scans:
@@ -117,17 +159,41 @@ class Draft(Snapshot):
         tables, notes = copy.deepcopy((base.tables, base.notes))
         super().__init__(base.spark, base.root, base.version + 1, tables, notes)
         self._write_numbers = itertools.count()
+        self._last_segments: dict[str, str] = {}
 
     def create(self, table: Table) -> None:
         """Declare the table, without rows, unless it exists."""
         if not self.has(table):
-            self._list(table, [])
+            self._update(table)
+
+    def drop(self, name: str) -> None:
+        """Unlist the named table. Its folders stay."""
+        del self.tables[name]
+
+    def restore(self, table: Table, earlier: Snapshot) -> None:
+        """Give the table the rows that it had in an earlier version."""
+        self._update(table, **copy.deepcopy(earlier._entry(table)))
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._list(table, [self._write(table, rows)])
+        segment = self._write(table, rows)
+        self._update(table, segments=[], replaced_days=[], days={})
+        self._list(table, segment)
+
+    def replace_days(self, table: Table, days: Iterable, rows: DataFrame) -> None:
+        """Make ``rows``, which all lie on the given days, the only rows of those days."""
+        segment, entry, days = self._write(table, rows), self._entry(table), set(map(str, days))
+        self._update(
+            table,
+            days={day: pieces for day, pieces in entry["days"].items() if day not in days},
+            replaced_days=sorted({*entry["replaced_days"], *days}) if entry["segments"] else [],
+        )
+        self._list(table, segment)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._list(table, [*self.segments(table), self._write(table, rows)])
+        segment = self._write(table, rows)
+        for day in self._list(table, segment):
+            self._fold(table, day)
+        self._last_segments[table.name] = segment
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace rows by key, writing only those rows. Their keys must be unique."""
@@ -149,26 +215,48 @@ class Draft(Snapshot):
             raise ValueError(f"table {table.name} already exists in {self.root}")
         if not files.exists(self.spark, path):
             raise FileNotFoundError(path)
-        self._list(table, [files.absolute(self.spark, path)])
+        self._update(table, segments=[files.absolute(self.spark, path)])
 
     def last_written(self, table: Table) -> DataFrame:
-        """The rows of the latest write to the table, read back instead of computed again."""
-        return self._scan(table, self.segments(table)[-1:]).drop("segment")
-
-    def _list(self, table: Table, segments: list[str]) -> None:
-        self.tables[table.name] = {
-            "version": self.version,
-            "schema": table.schema.simpleString(),
-            "key": list(table.key),
-            "partition_by": list(table.partition_by),
-            "segments": segments,
-        }
+        """The rows of this draft's latest write to the table, read back instead of recomputed."""
+        return self._scan(table, [self._last_segments[table.name]]).drop("segment")
+
+    def _update(self, table: Table, **changes) -> None:
+        declared = dict(
+            version=self.version,
+            schema=table.schema.simpleString(),
+            key=list(table.key),
+            partition_by=list(table.partition_by),
+        )
+        self.tables[table.name] = self._entry(table) | changes | declared
+
+    def _list(self, table: Table, segment: str) -> list[str]:
+        """Add a written segment to the table, and return the days that it holds."""
+        self._update(table)
+        entry = self.tables[table.name]
+        if not table.partition_by:
+            entry["segments"].append(segment)
+            return []
+        place = files.join(self.root, table.name, segment)
+        folders = files.matches(self.spark, place, _day_folders(table, "*"))
+        days = sorted({folder.rpartition("=")[2] for folder in folders})
+        for day in days:
+            entry["days"].setdefault(day, []).append([segment, 0])
+        return days
+
+    def _fold(self, table: Table, day: str) -> None:
+        pieces = self.tables[table.name]["days"][day]
+        while len(pieces) >= SEGMENTS_PER_FOLD and pieces[-SEGMENTS_PER_FOLD][1] == pieces[-1][1]:
+            small = [f"{name}/{_day_folders(table, day)}" for name, _ in pieces[-SEGMENTS_PER_FOLD:]]
+            folded = self._write(table, self._scan(table, small).hint("rebalance"))
+            pieces[-SEGMENTS_PER_FOLD:] = [[folded, pieces[-1][1] + 1]]
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         # Names sort in order of writing; the random tail keeps a retry clear of leftovers.
         name = f"segment={self.version:010d}-{next(self._write_numbers):04d}-{uuid.uuid4().hex[:8]}"
         rows = table.conform(rows.selectExpr(*table.columns))
         rows.write.partitionBy(*table.partition_by).parquet(files.join(self.root, table.name, name))
+        self._last_segments[table.name] = name
         return name
 
 
@@ -182,13 +270,11 @@ class Store:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The store as of ``version``, by default the newest."""
-        if version is None:
-            path = files.last_match(self.spark, self._commits, "[0-9]*.json")
-        else:
-            path = files.join(self._commits, f"{version:010d}.json") if version else None
-        if path is None:
+        version = self._newest_version() if version is None else version
+        if not version:
             return Snapshot(self.spark, self.root, 0, {}, {})
-        return Snapshot(self.spark, self.root, **json.loads(files.read_text(self.spark, path)))
+        record = files.read_text(self.spark, files.join(self._commits, _commit_name(version)))
+        return Snapshot(self.spark, self.root, **json.loads(record))
 
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
@@ -196,19 +282,17 @@ class Store:
     def unused_folders(self, versions_kept: int = 2) -> list[str]:
         """The segments that an operator may remove, because no recent version lists them.
 
-        Versions that a stream still builds on are kept, as are the writes of an open draft.
+        Versions that a job still builds on are kept, as are the writes of an open draft.
         """
         newest = self.snapshot()
         recent = range(max(1, newest.version - versions_kept + 1), newest.version)
         kept = [newest, *map(self.snapshot, {*recent, *newest.notes.get(PINS, {}).values()})]
+        listed = {s for old in kept for name in old.tables for s in old.segments(old.table(name))}
         unused = []
-        for name in newest.tables:
-            table = newest.table(name)
-            listed = {segment for version in kept for segment in version.segments(table)}
-            for path in files.matches(self.spark, files.join(self.root, name), "segment=*"):
-                segment = path.rpartition("/")[2]
-                if segment not in listed and segment < f"segment={newest.version + 1:010d}":
-                    unused.append(path)
+        for path in files.matches(self.spark, self.root, "{[^_]*,[^_]*/*}/segment=*"):
+            segment = path.rpartition("/")[2]
+            if segment not in listed and segment < f"segment={newest.version + 1:010d}":
+                unused.append(path)
         return unused
 
     @contextmanager
@@ -218,6 +302,18 @@ class Store:
         draft = Draft(before)
         yield draft
         if (draft.tables, draft.notes) != (before.tables, before.notes):
-            record = {"version": draft.version, "tables": draft.tables, "notes": draft.notes}
-            name = f"{draft.version:010d}.json"
-            files.publish_text(self.spark, self._commits, name, json.dumps(record, indent=1))
+            record = json.dumps(dict(version=draft.version, tables=draft.tables, notes=draft.notes))
+            files.publish_text(self.spark, self._commits, _commit_name(draft.version), record)
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, files.join(self._commits, _commit_name(version)))
+
+        beyond = next(filter(is_missing, (4**power for power in itertools.count())))
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -28,6 +30,8 @@ LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
 
+_MAX_TASKS_PER_SPLIT = 6
+
 
 @dataclass(frozen=True)
 class Table:
@@ -197,13 +201,18 @@ def stream_table(
 
 
 def _spread_for_parsing(pages: DataFrame, splits: int) -> DataFrame:
-    """Deal pages out to all cores if their scan has too few splits to occupy these.
+    """Let several tasks share each split of a scan that has too few to occupy the cores.
 
-    Pages compress so well that a few splits can hold minutes of parsing. A large scan is never
-    shuffled.
+    Pages compress so well that one Parquet row group, which no split size can divide, may hold
+    minutes of parsing. Reading it is cheap, so each task reads it whole and keeps its own share
+    of the rows. Together the shares are the table, and no page is shuffled.
     """
     cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "seq") if 2 * splits <= cores else pages
+    shares = min(_MAX_TASKS_PER_SPLIT, cores // max(splits, 1))
+    if shares < 2:
+        return pages
+    share = F.pmod(F.hash("seq"), F.lit(shares))
+    return reduce(DataFrame.union, (pages.where(share == number) for number in range(shares)))
 
 
 def read_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import alerts, cleaning, history
 from lotwatch.operators.merge import valid_observations
 from lotwatch.scaling.joins import narrowed, salted_join
@@ -64,7 +65,7 @@ def stream_price_drops(
     with store.commit() as draft:
         if not draft.has(RECENT_PRICES):
             settled = dict.fromkeys(["id_latest", "id_prev"], F.lit(_STORED_ID))
-            newest = history.last_two_prices(price_history)
+            newest = history.last_two_prices(history.daily_prices(price_history))
             draft.replace(RECENT_PRICES, newest.withColumns(settled))
 
     def apply(batch: Batch) -> None:
@@ -74,7 +75,7 @@ def stream_price_drops(
             " AS (id, date, price)",
         )
         prices = kept.where("date IS NOT NULL").unionByName(batch.rows)
-        batch.draft.upsert(RECENT_PRICES, history.last_two_prices(prices))
+        batch.draft.upsert(RECENT_PRICES, history.last_two_prices(history.daily_prices(prices)))
 
     arriving = _priced(observations).selectExpr("seq AS id", "vin", "obs_date AS date", "price")
     return commit_batches(arriving, store, RECENT_PRICES.name, apply, every)
@@ -91,13 +92,14 @@ def stream_deal_alerts(
     store_dir: str,
     every: str | None = None,
     factor: float = alerts.DEAL_FACTOR,
+    rules: TitleRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Record each vin's earliest arriving price that is a deal against the given listings.
 
     A stored vehicle is judged by its stored title and MSRP, any other by those of the record.
     The market's means are computed once, when the stream starts.
     """
-    classified = cleaning.classify_titles(listings)
+    classified = cleaning.classify_titles(listings, rules)
     mean_msrp = measure(cleaning.peer_msrp(classified))
     market = cleaning.discounts(cleaning.impute_msrp(classified, mean_msrp))
     peers = measure(alerts.peer_discounts(market))
@@ -110,7 +112,7 @@ def stream_deal_alerts(
             .withColumn("vehicle", F.expr("coalesce(stored, struct(title, msrp))"))
             .select("vin", "obs_date", "seq", "price", "vehicle.*")
         )
-        valued = cleaning.impute_msrp(cleaning.classify_titles(offers), mean_msrp, "seq")
+        valued = cleaning.impute_msrp(cleaning.classify_titles(offers, rules), mean_msrp, "seq")
         found = LIVE_DEALS.conform(alerts.deals(cleaning.discounts(valued), peers, factor, "seq"))
         alert = F.struct(*LIVE_DEALS.columns[1:])
         earliest = found.groupBy("vin").agg(F.min(alert).alias("alert"))

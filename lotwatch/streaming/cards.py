@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lotwatch.operators.cards import card_prices, distance_and_shipping, route_cards
 from lotwatch.operators.pages import card_attributes
-from lotwatch.scaling.days import on_days_of
+from lotwatch.scaling.days import rows_per_day
 from lotwatch.scaling.joins import narrowed
 from lotwatch.sources import files
 from lotwatch.sources.store import Store
@@ -71,7 +71,7 @@ def read_typed_cards(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _not_yet_in(table: Table, batch: Batch, identity: Sequence[str]) -> DataFrame:
-    stored = on_days_of(batch.draft.read(table), batch.rows, "obs_date")
+    stored = batch.draft.read(table, rows_per_day(batch.rows, "obs_date"))
     return batch.rows.distinct().join(stored, list(identity), "left_anti")
 
 

@@ -1,76 +1,231 @@
-"""Keeping the stored listings and price history current as records arrive.
+"""Keeping the stored listings and price history current as records and verifications arrive.
 
-A batch writes only the listings that it touches. No row is dropped for being late.
+A stream remembers, per vin, the few rows that decide a listing, and merges them into the store
+as it was without the stream. So no row is dropped for being late, and batches can fall in any
+way. The deciding rows carry the version in which they arrived. Once another job has changed the
+tables, only those that arrived afterwards are applied, which leaves that job's work standing.
+
+A batch writes only the listings that it touches, and reads only the days of history that it names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StructType
 
 from lotwatch.operators import history, merge, verification
+from lotwatch.operators.history import VIN_DAY
 from lotwatch.plans.market_store import BASE_TABLES, open_store
 from lotwatch.scaling.concurrency import run_together
-from lotwatch.scaling.days import gathered_by_day, on_days_of
+from lotwatch.scaling.days import gathered_by_day, rows_per_day
 from lotwatch.scaling.workspace import checkpoint
-from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, Table
+from lotwatch.sources.store import Store
+from lotwatch.sources.tables import DATE, LISTINGS, LONG, PRICE_HISTORY, STRING, Table
 from lotwatch.streaming.sink import Batch, commit_batches
 
+# Per vin: the days whose logged price came from a verification, and the verified prices that
+# wait for the vehicle's first record. Both lists hold a calendar day at most once.
+VERIFIED_PRICES = Table(
+    "verified_prices",
+    dict(
+        vin=STRING,
+        logged_days=ArrayType(DATE),
+        waiting=ArrayType(StructType().add("id", LONG).add("date", DATE).add("price", LONG)),
+    ),
+    key=("vin",),
+)
+
+
+def _remembered(
+    batch: Batch,
+    name: str,
+    news: DataFrame,
+    deciding: list[str],
+    combine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Combine a batch's rows per vin with those of earlier batches, and store the result."""
+    # Negated, so that of two deliveries of one row the maximum keeps the first.
+    stamp = F.lit(-batch.draft.version).cast("long")
+    news = news.withColumns({row: F.col(row).withField("arrival", stamp) for row in deciding})
+    table = Table.like(name, news.schema, key=["vin"])
+    batch.draft.upsert(table, combine(batch.touched(table).unionByName(news)))
+    return batch.draft.last_written(table)
+
+
+def _unless_in_baseline(batch: Batch, row: str) -> Column:
+    return F.when(-F.col(f"{row}.arrival") > batch.baseline.version, F.col(row))
+
+
+def _sightings(batch: Batch, name: str, records: DataFrame) -> DataFrame:
+    seen = _remembered(batch, name, merge.sightings(records), ["newest"], merge.combine_sightings)
+    return seen.withColumn("newest", _unless_in_baseline(batch, "newest"))
 
-def _prices_to_log(batch: Batch) -> DataFrame:
-    """The batch's first prices of days that were not stored before the stream.
 
-    Should a day's true first record arrive after another was logged, it is logged as well, and
-    its lower id makes it the day's price.
+def _verdicts(batch: Batch, name: str, checks: DataFrame) -> DataFrame:
+    news, combine = verification.verdicts(checks), verification.combine_verdicts
+    return _remembered(batch, name, news, ["withdrawn", "priced"], combine)
+
+
+def _best_offers(offers: DataFrame) -> DataFrame:
+    """One price per vin and day: an observed before a ``verified`` one, then the lowest id."""
+    best = offers.groupBy(VIN_DAY).agg(F.expr("min(struct(verified, id, price)) AS best"))
+    return checkpoint(best.select(*VIN_DAY, "best.*"))
+
+
+def _log_prices(batch: Batch, offers: DataFrame, beats_logged: str) -> DataFrame:
+    """Log the offers, one per vin and day, whose day the baseline lacks. Returns those logged.
+
+    An offer takes the place of a price that the stream logged earlier if ``beats_logged`` holds.
+    That is rare, and then the day is rewritten, so the history never holds a day twice.
     """
-    prices = checkpoint(history.observed_prices(batch.rows))
-    before = on_days_of(batch.baseline.read(PRICE_HISTORY), prices, "date")
-    since = on_days_of(batch.draft.appended_since(batch.baseline, PRICE_HISTORY), prices, "date")
-    logged = since.groupBy(history.VIN_DAY).agg(F.expr("min(id) AS logged_id"))
-    compared = history.without_logged_days(prices, before).join(logged, history.VIN_DAY, "left")
-    return gathered_by_day(compared.where("logged_id IS NULL OR id < logged_id"), "date")
+    draft, days = batch.draft, list(rows_per_day(offers, "date"))
+    settled = batch.baseline.read(PRICE_HISTORY, days).select(VIN_DAY).distinct()
+    winners = offers.join(settled, VIN_DAY, "left_anti")
+    if draft.changed_at(PRICE_HISTORY) <= batch.baseline.version:
+        draft.append(PRICE_HISTORY, gathered_by_day(winners, "date"))
+        return winners
+
+    logged = draft.read(PRICE_HISTORY, days).groupBy(VIN_DAY).agg(F.expr("min(id) AS logged_id"))
+    compared = winners.join(logged, VIN_DAY, "left")
+    winners = checkpoint(compared.where(f"logged_id IS NULL OR {beats_logged}"))
+    corrected = list(rows_per_day(winners.where("logged_id IS NOT NULL"), "date"))
+    on_corrected_day = F.col("date").isin(corrected)
+    if corrected:
+        others = draft.read(PRICE_HISTORY, corrected).join(winners, VIN_DAY, "left_anti")
+        rewritten = others.unionByName(PRICE_HISTORY.conform(winners.where(on_corrected_day)))
+        draft.replace_days(PRICE_HISTORY, corrected, gathered_by_day(rewritten, "date"))
+    draft.append(PRICE_HISTORY, gathered_by_day(winners.where(~on_corrected_day), "date"))
+    return winners
 
 
 def stream_upsert(
     observations: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Commit arriving observations to the listings and the price history together.
-
-    The store also keeps each vin's oldest and newest record, as ``sightings``. With these, a
-    record that arrives out of order can still take its rightful place.
-    """
-    records = merge.valid_observations(observations)
-    sightings = Table.like("sightings", merge.sightings(records).schema, key=["vin"])
+    """Commit arriving observations to the listings and the price history together."""
 
     def merge_listings(batch: Batch) -> None:
-        draft = batch.draft
-        both = batch.touched(sightings).unionByName(merge.sightings(batch.rows))
-        draft.upsert(sightings, merge.combine_sightings(both))
-        seen = draft.last_written(sightings)
+        seen = _sightings(batch, "sightings", batch.rows)
         stored = batch.baseline.read_keys(LISTINGS, seen)
-        draft.upsert(LISTINGS, merge.sighted_listings(stored, seen))
+        batch.draft.upsert(LISTINGS, merge.sighted_listings(stored, seen))
+
+    def log_prices(batch: Batch) -> None:
+        _log_prices(batch, checkpoint(history.observed_prices(batch.rows)), "id < logged_id")
 
     def apply(batch: Batch) -> None:
-        run_together(
-            batch.draft.spark,
-            lambda: merge_listings(batch),
-            lambda: batch.draft.append(PRICE_HISTORY, _prices_to_log(batch)),
-        )
+        run_together(store.spark, lambda: merge_listings(batch), lambda: log_prices(batch))
 
     store = open_store(observations.sparkSession, store_dir)
+    records = merge.valid_observations(observations)
     return commit_batches(records, store, "observations", apply, every, "append", BASE_TABLES)
 
 
 def stream_verifications(
     verifications: DataFrame, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Apply arriving verification results. Spark keeps one running verdict per vin."""
+    """Apply arriving verification results to the listings."""
 
     def apply(batch: Batch) -> None:
-        stored = batch.baseline.read_keys(LISTINGS, batch.rows)
-        batch.draft.upsert(LISTINGS, verification.judged_listings(stored, batch.rows))
+        fresh = {row: _unless_in_baseline(batch, row) for row in ("withdrawn", "priced")}
+        judged = _verdicts(batch, "verdicts", batch.rows).withColumns(fresh)
+        stored = batch.baseline.read_keys(LISTINGS, judged)
+        batch.draft.upsert(LISTINGS, verification.judged_listings(stored, judged))
 
     store = open_store(verifications.sparkSession, store_dir)
-    verdicts = verification.verdicts(verifications)
-    return commit_batches(verdicts, store, "verifications", apply, every, "update", [LISTINGS])
+    return commit_batches(verifications, store, "verdicts", apply, every, "append", [LISTINGS])
+
+
+def _merge_both_feeds(batch: Batch, records: DataFrame, checks: DataFrame) -> DataFrame:
+    """Write the batch's listings as all records, and then all verifications, so far leave them."""
+    seen, judged = run_together(
+        batch.draft.spark,
+        lambda: _sightings(batch, "market_sightings", records),
+        lambda: _verdicts(batch, "market_verdicts", checks),
+    )
+    stored = checkpoint(batch.baseline.read_keys(LISTINGS, batch.rows.select("vin").distinct()))
+    # What was found out about a vehicle that the baseline lacks has never been applied to it.
+    fresh = {
+        row: F.when(F.col("is_stored"), _unless_in_baseline(batch, row)).otherwise(F.col(row))
+        for row in ("withdrawn", "priced")
+    }
+    judged = judged.join(stored.selectExpr("vin", "true AS is_stored"), "vin", "left")
+    saved = merge.sighted_listings(stored, seen, "full")
+    listings = verification.judged_listings(saved, judged.withColumns(fresh), "left")
+    batch.draft.upsert(LISTINGS, listings)
+    return batch.draft.last_written(LISTINGS)
+
+
+def _log_both_feeds(batch: Batch, offers: DataFrame, known: DataFrame, listings: DataFrame) -> None:
+    """Log the offers of listed vehicles, and bring their ``known`` verified prices up to date."""
+    marked = known.selectExpr("vin", "explode(logged_days) AS date", "true AS was_verified")
+    eligible = offers.join(listings, "vin", "left_semi").join(marked, VIN_DAY, "left")
+    beats_logged = "if(verified = (was_verified IS TRUE), id < logged_id, NOT verified)"
+    outcomes = (
+        _log_prices(batch, eligible, beats_logged)
+        .groupBy("vin")
+        .agg(
+            F.expr("collect_list(date) FILTER (WHERE verified) AS gained"),
+            F.expr("collect_list(date) FILTER (WHERE NOT verified) AS lost"),
+        )
+    )
+    unlisted = offers.join(listings, "vin", "left_anti")
+    waiting = unlisted.groupBy("vin").agg(F.expr("collect_list(struct(id, date, price)) waiting"))
+    logged_days = """array_except(
+        array_union(nvl(logged_days, array()), nvl(gained, array())), nvl(lost, array()))"""
+    updated = (
+        known.drop("waiting")
+        .join(outcomes, "vin", "full")
+        .join(waiting, "vin", "full")
+        .where("logged_days IS NOT NULL OR size(gained) > 0 OR waiting IS NOT NULL")
+    )
+    batch.draft.upsert(VERIFIED_PRICES, updated.withColumn("logged_days", F.expr(logged_days)))
+
+
+def stream_market_store(
+    observations: DataFrame, verifications: DataFrame, store_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep one store current from both feeds, as a single writer.
+
+    However the feeds interleave, the store is what saving all records so far, and then all
+    verifications with their prices, would give. A verification that comes before its vehicle's
+    first record waits for it, and an observed price replaces a verified one of the same day.
+    """
+
+    def best_offers(records: DataFrame, checks: DataFrame, known: DataFrame) -> DataFrame:
+        priced = records.where("price IS NOT NULL")
+        observed = priced.selectExpr("seq AS id", "vin", "obs_date AS date", "price")
+        waiting = known.selectExpr("vin", "inline(waiting)")
+        verified = verification.verified_prices(checks).unionByName(waiting)
+        return _best_offers(
+            observed.selectExpr("*", "false AS verified").union(verified.selectExpr("*", "true"))
+        )
+
+    def apply(batch: Batch) -> None:
+        records, checks = batch.rows.where("is_record"), batch.rows.where("NOT is_record")
+        known = checkpoint(batch.touched(VERIFIED_PRICES))
+        listings, offers = run_together(
+            store.spark,
+            lambda: _merge_both_feeds(batch, records, checks),
+            lambda: best_offers(records, checks, known),
+        )
+        _log_both_feeds(batch, offers, known, listings)
+
+    store = open_store(observations.sparkSession, store_dir)
+    both = (
+        merge.valid_observations(observations)
+        .withColumn("is_record", F.lit(True))
+        .unionByName(verifications.withColumn("is_record", F.lit(False)), allowMissingColumns=True)
+    )
+    return commit_batches(both, store, "market", apply, every, "append", BASE_TABLES)
+
+
+def read_market_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The listings with their history totals, and how many logged days are ``verified_days``."""
+    market = Store(spark, store_dir).snapshot()
+    totals = history.with_history_totals(market.read(LISTINGS), market.read(PRICE_HISTORY))
+    return totals.join(market.read(VERIFIED_PRICES), "vin", "left").selectExpr(
+        *totals.columns, "bigint(nvl(array_size(logged_days), 0)) AS verified_days"
+    )

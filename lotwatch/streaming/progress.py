@@ -21,7 +21,7 @@ from lotwatch.operators.jobs import JOB_QUEUE, PAIR_TOTALS, pair_events, progres
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.sizes import Measured, measure
-from lotwatch.sources.store import Store
+from lotwatch.sources.store import Snapshot, Store
 from lotwatch.sources.tables import DOUBLE, JOB_EVENTS, LONG, STRING, Table
 from lotwatch.streaming.sink import Batch, commit_batches
 
@@ -73,10 +73,11 @@ def _touched_queues(batch: Batch, patience: timedelta) -> Measured:
     )
 
 
-def _unsettled_events(log: DataFrame, queues: Measured) -> DataFrame:
-    """The logged events of the queues that are in no settled pair. Older days are not read."""
-    since = f"floor(min(coalesce(last_settled_start.at, began)) / {_MICROS_PER_DAY})"
-    recent = log.where(F.col("epoch_day") >= queues.rows.selectExpr(since).scalar())
+def _unsettled_events(stored: Snapshot, queues: Measured) -> DataFrame:
+    """The logged events of the queues that are in no settled pair. Older days are not listed."""
+    oldest = f"nvl(floor(min(coalesce(last_settled_start.at, began)) / {_MICROS_PER_DAY}), 1e9D)"
+    since = queues.rows.selectExpr(oldest).first()[0]
+    recent = stored.read(JOB_LOG, [day for day in stored.days(JOB_LOG) if int(day) >= since])
     is_settled = """if(kind = 'start',
         struct(unix_micros(ts) AS at, seq) <= last_settled_start,
         unix_micros(ts) < settled_before)"""
@@ -119,7 +120,7 @@ def stream_job_progress(
     def apply(batch: Batch) -> None:
         draft, events, queues = batch.draft, batch.rows, _touched_queues(batch, patience)
         if draft.has(JOB_LOG):
-            events = events.unionByName(_unsettled_events(draft.read(JOB_LOG), queues))
+            events = events.unionByName(_unsettled_events(draft, queues))
         day = F.expr(f"floor(unix_micros(ts) / {_MICROS_PER_DAY})")
         run_together(
             draft.spark,

@@ -70,10 +70,17 @@ def commit_batches(
             apply(Batch(rows, draft, store.snapshot(baselines.get(name, 0))))
             draft.notes[note] = dict(query=query, batch=number, version=draft.version)
 
+    def commit_rows(rows: DataFrame, number: int) -> None:
+        # A job looks at its batch several times, but the feed's files are read only once.
+        try:
+            commit(rows.persist(), number)
+        finally:
+            rows.unpersist()
+
     def commit_aggregates(rows: DataFrame, number: int) -> None:
         # Computing the rows is what advances Spark's state, so it happens once, and always.
         commit(checkpoint(rows), number)
 
     writer = resumable(stream, files.join(store.root, "_streams", name), every)
-    sink = commit if output_mode == "append" else commit_aggregates
+    sink = commit_rows if output_mode == "append" else commit_aggregates
     return writer.outputMode(output_mode).foreachBatch(sink).start()

@@ -7,7 +7,14 @@ import pytest
 from lotwatch.operators.quality import CARD_FIELDS, DETAIL_FIELDS
 from lotwatch.queries import crawl, crawl_sql, extraction, inputs_sql, live, upkeep
 from lotwatch.queries.defaults import CRAWL_DAY
-from lotwatch.sources.tables import DETAIL_PAGES, FETCH_LOG, LISTINGS, PRICE_HISTORY, RESULT_PAGES
+from lotwatch.sources.tables import (
+    CLEANED_LISTINGS,
+    DETAIL_PAGES,
+    FETCH_LOG,
+    LISTINGS,
+    PRICE_HISTORY,
+    RESULT_PAGES,
+)
 from tests import odd_market, plain_crawl
 from tests.compare import assert_rows, connect
 from tests.rows import as_tuples, load
@@ -96,6 +103,17 @@ def test_crawl_backfill(result, data_dir):
     assert_same(result, market.with_history_totals())
 
 
+@pytest.mark.parametrize("query", [upkeep.crawl_from_fetch_log])
+def test_crawl_from_fetch_log(result, data_dir):
+    market, attempts = stored_market(data_dir), load(data_dir, FETCH_LOG)
+    for day in sorted({attempt["obs_date"] for attempt in attempts}):
+        market.run_day(day, *plain_crawl.accepted(attempts))
+    columns = [*LISTINGS.columns, "history_days", "last_logged_price"]
+    assert result.columns == [*CLEANED_LISTINGS.columns, *columns[-2:], "retired_on"]
+    found = as_tuples((row.asDict() for row in result.rows), columns)
+    assert_rows(found, as_tuples(market.with_history_totals(), columns))
+
+
 @pytest.mark.parametrize("query", [extraction.extraction_health])
 def test_extraction_health(result, data_dir):
     searches, details = pages(data_dir)

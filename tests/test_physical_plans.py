@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from lotwatch.operators import fetches, history
+from lotwatch.operators import history, pages
 from lotwatch.queries import crawl, extraction, market, prices, shopping, upkeep
-from lotwatch.queries.defaults import SITE_ROOT
+from lotwatch.scaling.ordering import number_rows
 from lotwatch.sources.store import Store
-from lotwatch.sources.tables import FETCH_LOG, OBSERVATIONS, PRICE_HISTORY, read_table
+from lotwatch.sources.tables import DETAIL_PAGES, OBSERVATIONS, PRICE_HISTORY
 from tests.compare import assert_rows
-from tests.rows import frame, june
+from tests.conftest import AT_SCALE, configured
+from tests.rows import frame, june, load
 
 
 @pytest.fixture
@@ -47,11 +48,56 @@ def test_shortlists_are_cut_before_the_shuffle(spark, sample_dir, plan):
     assert "row_number(), 10, Partial" in plan(shopping.landed_cost_ranking(spark, sample_dir))
 
 
-@pytest.mark.parametrize("read", [fetches.fetched_cards, fetches.fetched_details])
-def test_pages_are_parsed_once_and_never_shuffled(spark, sample_dir, plan, read):
-    text = plan(read(read_table(spark, sample_dir, FETCH_LOG), SITE_ROOT))
-    assert len(re.findall(r"\(\d+\) MapInArrow", text)) == 1
-    assert shuffles(text) and not any("html" in columns for columns in shuffles(text))
+@pytest.fixture
+def executed_plans(spark, plan, monkeypatch):
+    """The plans of everything that a job checkpoints or writes."""
+    texts, kind = [], type(spark.range(0))
+    checkpoint, write = kind.checkpoint, kind.write.fget
+
+    def noted(action):
+        return lambda rows: texts.append(plan(rows)) or action(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", noted(checkpoint))
+    monkeypatch.setattr(kind, "write", property(noted(write)))
+    return texts
+
+
+@pytest.mark.parametrize(
+    "job, settings",
+    [
+        (crawl.accepted_pages, {}),
+        (extraction.assemble_new_listings, AT_SCALE),
+        (extraction.ingest_fetch_log, AT_SCALE),
+        (upkeep.daily_run, AT_SCALE),
+    ],
+)
+def test_no_page_body_enters_an_exchange(spark, small_dir, plan, executed_plans, job, settings):
+    with configured(spark, settings):
+        text = plan(job(spark, small_dir)) + "".join(executed_plans)
+    assert "html#" in text and not any("html#" in columns for columns in shuffles(text))
+
+
+@pytest.mark.parametrize("settings", [{}, AT_SCALE], ids=["broadcast", "Bloom filter"])
+@pytest.mark.parametrize("job", [extraction.verification_outcomes, extraction.ingest_pages])
+def test_pages_that_nobody_needs_are_not_parsed(spark, small_dir, monkeypatch, job, settings):
+    parse, given = pages.detail_specs, []
+    monkeypatch.setattr(pages, "detail_specs", lambda rows: parse(given.append(rows) or rows))
+    with configured(spark, settings):
+        job(spark, small_dir)
+    (parsed,) = (rows.select("obs_date").collect() for rows in given)
+    of_those_days = [page for page in load(small_dir, DETAIL_PAGES) if (page["obs_date"],) in parsed]
+    assert 0 < len(parsed) < 0.75 * len(of_those_days)
+
+
+def test_numbering_rows_shuffles_them_once(spark, plan):
+    rows = spark.range(1000).selectExpr("id % 3 AS key", "id", "string(id) AS payload")
+    text = plan(number_rows(rows, ["key"], ["id"], "place"))
+    assert sum("payload" in columns for columns in shuffles(text)) == 1
+    assert "from_json" not in text
+
+
+def test_deal_alerts_pass_over_their_candidates_once(spark, sample_dir, plan):
+    assert plan(market.deal_alerts(spark, sample_dir)).count("listings.parquet") == 1
 
 
 @pytest.mark.parametrize(

@@ -2,10 +2,12 @@
 
 import pytest
 
+from lotwatch.functions.titles import DEFAULT_RULES
 from lotwatch.operators.cleaning import clean_listings
 from lotwatch.operators.selection import Selection
+from lotwatch.operators.verification import apply_verifications
 from lotwatch.plans import daily, ingest, market_store, publish
-from lotwatch.queries.defaults import SITE_ROOT
+from lotwatch.queries.defaults import REFINED_RULES, SITE_ROOT
 from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import (
     CLEANED_LISTINGS,
@@ -15,6 +17,7 @@ from lotwatch.sources.tables import (
     OBSERVATIONS,
     PRICE_HISTORY,
     RESULT_PAGES,
+    VERIFICATIONS,
     read_table,
 )
 from tests import plain_crawl
@@ -39,7 +42,7 @@ def assert_store_equals(store, market, data_dir):
 
 def test_a_backfill_resumes_at_the_day_on_which_it_stopped(spark, store, small_dir):
     pages = [read_table(spark, small_dir, table) for table in (RESULT_PAGES, DETAIL_PAGES)]
-    with stopped_after(Draft, "append", lambda draft, *_: draft.notes):
+    with stopped_after(Draft, "append", lambda draft, *_: draft.version > 2):
         daily.crawl_backfill(store.root, *pages, SITE_ROOT)
     assert daily.crawl_backfill(store.root, *pages, SITE_ROOT) == [june(9), june(10)]
 
@@ -91,6 +94,33 @@ def test_prices_are_appended_once(spark, store, small_dir):
     assert_rows(store.read(PRICE_HISTORY), before.union(added))
 
 
+def test_verified_prices_are_saved_once_and_together_with_the_listings(spark, store, small_dir):
+    checks, before = read_table(spark, small_dir, VERIFICATIONS), store.snapshot()
+    with stopped_after(Draft, "append", lambda *_: True):
+        market_store.save_verified_prices(store.root, checks)
+    assert store.snapshot().version == before.version
+    added = market_store.save_verified_prices(store.root, checks)
+    assert not added.isEmpty() and market_store.save_verified_prices(store.root, checks).isEmpty()
+    assert_rows(store.read(PRICE_HISTORY), before.read(PRICE_HISTORY).union(added))
+    assert_rows(store.read(LISTINGS), apply_verifications(before.read(LISTINGS), checks))
+
+
+def test_following_relisted_ads_again_moves_nothing(spark, store, small_dir):
+    observations = read_table(spark, small_dir, OBSERVATIONS)
+    first, second = (market_store.follow_relisted_ads(store.root, observations) for _ in range(2))
+    assert not first.where("moved").isEmpty() and second.where("moved").isEmpty()
+    assert_rows(store.read(LISTINGS), first.select(LISTINGS.columns))
+
+
+def test_changed_title_rules_rebuild_the_cleaned_table_and_stay_in_effect(spark, store):
+    versions = []
+    for rules in (None, DEFAULT_RULES, REFINED_RULES, REFINED_RULES, None):
+        cleaned = market_store.current_cleaned(spark, store.root, rules)
+        versions.append(store.snapshot().version)
+    assert versions == [2, 2, 3, 3, 3]
+    assert_rows(cleaned, clean_listings(store.read(LISTINGS), REFINED_RULES))
+
+
 def test_repairs_find_nothing_the_second_time(spark, store):
     others = store.read(LISTINGS).drop("first_seen", "last_seen")
     for finds_nothing in (False, True):
@@ -123,14 +153,18 @@ def test_ingesting_again_adds_no_records_and_they_can_be_saved(spark, store, tmp
     assert_store_equals(store, market, small_dir)
 
 
-def test_publishing_again_replaces_the_reports_even_with_empty_ones(spark, store, tmp_path):
-    output = Store(spark, str(tmp_path / "reports"))
+def test_publishing_again_replaces_all_reports_and_leaves_the_market_alone(spark, store, tmp_path):
+    output, version = Store(spark, str(tmp_path / "reports")), store.snapshot().version
     first, second = (
-        publish.publish_market_reports(spark, store.root, output.root, june(7), {"mine": chosen})
-        for chosen in (Selection(scope="local"), Selection(models=["no such model"]))
+        publish.publish_market_reports(
+            spark, store.root, output.root, june(7), chosen, unselected_drops=False
+        )
+        for chosen in ({"near": Selection(scope="local")}, {"none": Selection(["no such model"])})
     )
-    assert not first["mine", "market_summary"].isEmpty()
-    assert len(second) == len(output.snapshot().tables) == 7
-    for name in second:
-        stored = output.read(output.snapshot().table("/".join(name)))
-        assert stored.dtypes == first[name].dtypes and stored.isEmpty()
+    alerted = first["near", "deal_alerts"].join(store.read(LISTINGS), "vin")
+    assert_rows(alerted.select("search_scope").distinct(), [("local",)])
+    assert len(second) == len(output.snapshot().tables) == len(output.unused_folders(1)) == 7
+    for _, report in second:
+        stored = output.read(output.snapshot().table(f"none/{report}"))
+        assert stored.dtypes == first["near", report].dtypes and stored.isEmpty()
+    assert store.snapshot().version == version

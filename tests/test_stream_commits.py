@@ -7,8 +7,7 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from lotwatch.operators.history import daily_prices
-from lotwatch.plans.market_store import merge_segments
+from lotwatch.plans.market_store import follow_relisted_ads, merge_segments, save_listings
 from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import (
     CARDS,
@@ -24,7 +23,7 @@ from lotwatch.streaming.listings import stream_upsert, stream_verifications
 from lotwatch.streaming.progress import read_job_progress, stream_job_progress
 from tests.compare import assert_rows
 from tests.failures import stopped_after
-from tests.rows import arrow, june
+from tests.rows import arrow, frame, june
 
 
 @pytest.fixture
@@ -67,14 +66,30 @@ def test_streams_that_take_turns_keep_each_others_work(store, deliver):
     assert_rows(state, [(80, june(1), june(5), "inactive")])
 
 
+def test_a_late_record_does_not_undo_a_verified_price(store, deliver):
+    deliver(stream_upsert, OBSERVATIONS, record(5, 100))
+    deliver(stream_verifications, VERIFICATIONS, record(5, 90, outcome="listed"))
+    deliver(stream_upsert, OBSERVATIONS, record(1, 110), record(5, 100))
+    assert_rows(store.read(LISTINGS).select("price", "first_seen"), [(90, june(1))])
+
+
+def test_a_late_check_undoes_neither_a_saved_price_nor_a_relisting(spark, store, deliver):
+    save_listings(store.root, frame(spark, OBSERVATIONS, record(1, 100)))
+    checks = record(4, None, outcome="unlisted"), record(5, 90, outcome="listed")
+    deliver(stream_verifications, VERIFICATIONS, *checks)
+    relisted = record(5, 80, url="new page") | dict(listing_id="new ad")
+    follow_relisted_ads(store.root, frame(spark, OBSERVATIONS, relisted))
+    deliver(stream_verifications, VERIFICATIONS, record(2, 95, outcome="listed"))
+    assert_rows(store.read(LISTINGS).select("price", "status"), [(80, "active")])
+
+
 def test_merging_segments_does_not_freeze_a_record_that_came_too_early(spark, store, deliver):
     deliver(stream_upsert, OBSERVATIONS, record(2, 90, title="second"))
     deliver(stream_upsert, OBSERVATIONS, record(3, 80))
     assert "listings" in merge_segments(spark, store.root)
     deliver(stream_upsert, OBSERVATIONS, record(2, 100, title="first") | dict(seq=1))
     assert_rows(store.read(LISTINGS).select("title", "price"), [("first", 80)])
-    prices = daily_prices(store.read(PRICE_HISTORY))
-    assert_rows(prices.select("date", "price"), [(june(2), 100), (june(3), 80)])
+    assert_rows(store.read(PRICE_HISTORY), [(1, "a", june(2), 100), (3, "a", june(3), 80)])
 
 
 def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(deliver, tmp_path):

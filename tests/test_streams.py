@@ -76,7 +76,27 @@ def table(name):
     return lambda store: store.read(name)
 
 
+def stream_market_store(spark, data_dir):
+    """Runs both feeds in thirds, with verifications coming before, between and after records."""
+    folder = Path(tempfile.mkdtemp(dir=Path(data_dir).parent))
+    store = attach_store(spark, str(folder / "store"), data_dir)
+    records, checks = feeds = tables.OBSERVATIONS, tables.VERIFICATIONS
+    for feed in feeds:
+        (folder / f"{feed.name}.parquet").mkdir()
+    last = [(records, 1), (records, 2), (checks, 2)]
+    for delivery in ([(checks, 0)], [(records, 0), (checks, 1)], last):
+        for feed, third in delivery:
+            piece = arbitrary_thirds(load(data_dir, feed))[third]
+            pq.write_table(arrow(feed, piece), folder / f"{feed.name}.parquet" / f"{third}.parquet")
+        streams = (stream_table(spark, str(folder), feed) for feed in feeds)
+        listings.stream_market_store(*streams, store.root).awaitTermination()
+    added = store.read(PRICE_HISTORY).exceptAll(store.snapshot(1).read(PRICE_HISTORY))
+    assert added.groupBy("vin", "date").count().where("count > 1").isEmpty()
+    return listings.read_market_store(spark, store.root)
+
+
 STREAMS = [
+    stream_market_store,
     in_pieces(
         listings.stream_upsert,
         tables.OBSERVATIONS,
