@@ -59,6 +59,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A class such as "tag-social" or "has-sidebar" does not say what the element itself is.
+_BESIDE_THE_POINT = re.compile(r"\b(?:category|tag|has|with|no)[-_]\S+")
+# Python refuses to read a number of thousands of digits; eight already exceed every code point.
+_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -112,7 +116,8 @@ class _Reader:
 
     def text(self, raw: str) -> None:
         if not self.muted:
-            self.pieces.append(unescape(raw))
+            short = _OVERLONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw
+            self.pieces.append(unescape(short))
             self.link_chars += self.in_link and len(self.pieces[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
@@ -162,7 +167,8 @@ class _Reader:
 
 def _described(tag: str, attributes: str, in_article: bool) -> Open:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
+    own_id = "" if tag in HEADINGS else values.get("id", "")
+    names = _BESIDE_THE_POINT.sub("", f"{values.get('class', '')} {own_id}")
     hidden = "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))
     if hidden or tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES:
         role = FURNITURE

@@ -125,8 +125,10 @@ def test_without_the_hosts_other_pages_fixed_text_would_pass_for_the_article():
         ("<article><header><h1>a</h1></header><table><tr><td>b<td>c</table>", "a\nb\nc"),
         ("<article><p>first</article><article class=b><p>other</article>", "first"),
         ("<div>" * 5000 + "deep", "deep"),
+        ("<article class='tag-social'><h2 id=related-work>a</h2><p>b</article>", "a\nb"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
     ],
-    ids=["text", "unseen", "hidden", "no article", "own header", "tie", "deep"],
+    ids=["text", "unseen", "hidden", "no article", "own header", "tie", "deep", "topic", "number"],
 )
 def test_single_pages(markup, text):
     assert main_text.main_text(markup.encode(), None) == text
@@ -135,7 +137,7 @@ def test_single_pages(markup, text):
 def test_hosts_get_their_own_wrappers_and_odd_pages_a_result(spark, at_scale):
     long = [prose(number, 20) for number in range(5000)]
     cases = [
-        *((f"HTTP://u@{name}.example:80/{n}", *page(name, n)) for name in TEMPLATES for n in range(8)),
+        *((f"HTTP://u@{t}.example:80/{n}", *page(t, n)) for t in TEMPLATES for n in range(8)),
         *[("http://copies.example", *page("semantic", 3))] * 4,
         *((None, None, ""), ("no url", "", ""), (None, "<p>".join(["", *long]), "\n".join(long))),
     ]
@@ -150,7 +152,8 @@ def test_hosts_get_their_own_wrappers_and_odd_pages_a_result(spark, at_scale):
 
 def test_the_query_gives_the_blocks_of_each_sample_pages_article(spark, large_dir):
     def expected(row):
-        blocks = re.split("</?(?:h1|p|br)>", re.search("(?s)<article>(.*)</article>", row["html"])[1])
+        article = re.search("(?s)<article>(.*)</article>", row["html"])[1]
+        blocks = re.split("</?(?:h1|p|br)>", article)
         lines = (" ".join(html.unescape(block.replace("<b>", "")).split()) for block in blocks)
         text = "\n".join(filter(None, lines))
         return row["page_id"], row["url"], text, len(text)
