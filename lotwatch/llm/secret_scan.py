@@ -163,7 +163,8 @@ def _spans(rule: SecretRule, rank: int) -> Column:
     pattern = F.lit(rule.pattern)
 
     def span(secret: Column, end: Column) -> Column:
-        fields = dict(start=end - F.length(secret), rank=F.lit(rank), end=end, kind=F.lit(rule.kind))
+        start = end - F.length(secret)
+        fields = dict(start=start, rank=F.lit(rank), end=end, kind=F.lit(rule.kind))
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def located(matches: Column) -> Column:

@@ -50,7 +50,8 @@ def test_held_out_quality(spark, sample_dir):
 
 
 def test_held_out_toxicity(spark, large_dir):
-    clean, toxic = held_out_rates(queries.toxicity_scores(spark, large_dir), large_dir, "toxic", 5, 0)
+    scores = queries.toxicity_scores(spark, large_dir)
+    clean, toxic = held_out_rates(scores, large_dir, "toxic", 5, 0)
     assert clean > 0.99 and toxic > 0.85
 
 
@@ -129,4 +130,5 @@ def test_too_little_to_learn_from(spark, fit, score, after_one_label):
     unlearned = fit(none, marks(spark))
     assert score(none, unlearned).collect() == []
     assert_rows(score(docs, unlearned).select("score"), [(0.5,)] * 2)
-    assert_rows(score(docs, fit(docs, marks(spark, (0, 1)))).select("score"), [(after_one_label,)] * 2)
+    one_sided = fit(docs, marks(spark, (0, 1)))
+    assert_rows(score(docs, one_sided).select("score"), [(after_one_label,)] * 2)

@@ -28,7 +28,8 @@ PLAIN_RULES = (
 
 PIECES = (
     *("PassWord", "passwd", "secret", "TOKEN", "to\N{KELVIN SIGN}en", "api_key", "apikey", "AKIA"),
-    *("=", "=", ": ", " = '", '"', " ", "\n", "\U0001f697", "İ", "é", "0123abcd", "EXAMPLE9", "x/y"),
+    *("=", "=", ": ", " = '", '"', " ", "\n", "\U0001f697", "İ", "é"),
+    *("0123abcd", "EXAMPLE9", "x/y"),
 )
 TEXTS = [
     "token=secret: abcdefghijklmnop",
@@ -76,7 +77,9 @@ def test_a_query_never_rules_out_a_match(pattern, draw):
             assert is_met(trigram_query(pattern), match[0])
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{16,}", "ab|cde", r"\p{L}abc", "[a-c&&[b]]xyz", "é€ü"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{16,}", "ab|cde", r"\p{L}abc", "[a-c&&[b]]xyz", "é€ü"]
+)
 def test_patterns_without_a_sure_trigram_scan_fully(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 

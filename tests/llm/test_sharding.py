@@ -46,9 +46,8 @@ def test_draws_from_tens_of_billions_have_the_right_spread():
 
 def test_a_rows_place_does_not_depend_on_where_it_came_from(spark):
     rows = spark.range(0, 3000, 1, 2).union(spark.range(3000, 4000, 1, 5))
-    first, again, other = (
-        np.array(sorted(sharding.shuffle_into_shards(rows, 4, seed).collect())) for seed in (1, 1, 2)
-    )
+    runs = (sharding.shuffle_into_shards(rows, 4, seed).collect() for seed in (1, 1, 2))
+    first, again, other = (np.array(sorted(run)) for run in runs)
     assert (first == again).all() and (first != other).any()
     for landed in (first[:, 1], first[:, 2] // 250):
         crossed = np.bincount(first[:, 0] // 500 * 4 + landed)
