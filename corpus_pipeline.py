@@ -1,7 +1,8 @@
 """From a raw corpus to shuffled training shards.
 
 Each stage takes the session, the documents that the stage before kept and the data folder. All
-but the last return the columns of ``documents``. Run it with::
+but the last return the columns that they were given, whatever their names. Texts of any length
+count in full, and no rows give no rows. Run it with::
 
     spark-submit corpus_pipeline.py --data <folder> --output <new folder>
 """
@@ -20,28 +21,45 @@ from lotwatch.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled neighbours vote down."""
+    """Drop the documents that their nearest labelled neighbours vote down.
+
+    A null or blank text gets the mean label, so it stays where most examples are good. Without
+    any label every document stays.
+    """
     return quality.drop_low_quality(docs, queries.quality_model(docs, sf_dir))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Null and blank texts form one group. Rows with the same id stay or go together, and rows
+    without an id stay.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.BIT_RADIUS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop whole every document that quotes a test item, since it may also give the answer."""
+    """Drop whole every document that quotes a test item, since it may also give the answer.
+
+    Null and empty texts stay, as do all documents if there are no items.
+    """
     items = read_table(spark, sf_dir, BENCHMARK)
     return decontamination.decontaminate(docs, items, 0, window_words=queries.WINDOW_WORDS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents to the sources' weights. Copies keep their doc_id."""
+    """Repeat and thin documents to the sources' weights. Copies keep their doc_id.
+
+    Null is a source of its own, and a source without any words is left out.
+    """
     return mixing.mix_sources(docs, queries.mix_rates(docs))
 
 
 def shuffle_and_shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a shard and a slot, uniformly at random."""
+    """Give every row a shard and a slot, uniformly at random and whatever its values.
+
+    Earlier columns called shard or slot are replaced.
+    """
     return sharding.shuffle_into_shards(docs, queries.SHARDS)
 
 
