@@ -35,11 +35,20 @@ SIGNATURES = (("dealer", "msrp"), ("dealer", "trim"), ("trim", "msrp"), ("title"
 # The values whose agreement counts for more, the fewer ads have them.
 _TRAITS = ("title", "trim", "msrp", "dealer")
 
+
+def _words_only_in(one: str, other: str) -> str:
+    return f"nvl(size(array_except({one}.words, {other}.words)), 0)"
+
+
 _PRICE_STEP = "least(abs(ln(later.first_price / earlier.last_price)), 0.1) * 10"
 _FEATURES = {
     **{f"same_{t}": f"earlier.{t} = later.{t}" for t in _TRAITS},
     **{f"other_{t}": f"earlier.{t} <> later.{t}" for t in ("title", "trim", "dealer")},
     **{f"common_{t}": f"if(earlier.{t} = later.{t}, ln(later.{t}_ads), 0)" for t in _TRAITS},
+    "words_dropped": f"least({_words_only_in('earlier', 'later')}, 3)",
+    "words_added": f"least({_words_only_in('later', 'earlier')}, 3)",
+    "other_drive": "earlier.drive <> later.drive",
+    "common_build": "if(earlier.build = later.build, ln(later.build_ads), 0)",
     "same_day": "later.first_turn = earlier.last_turn",
     "long_gap": "greatest(later.first_turn - earlier.last_turn - 4, 0)",
     "rivals_ending": "ln(earlier.last_turn_ads)",
@@ -105,11 +114,14 @@ def _traits(ads: DataFrame) -> DataFrame:
         f"{_number('upper(vin)')} AS vehicle",
         f"{_number('''nullif(lower(title), '')''')} AS title",
         f"{_number(DEALER_KEY)} AS dealer",
+        f"{_number('trim', 'msrp')} AS build",
+        "transform(regexp_extract_all(lower(title), '[a-z0-9]+', 0), word -> hash(word)) AS words",
+        "regexp_extract(nullif(lower(title), ''), '[af4r]wd', 0) AS drive",
         *("trim", "msrp", "is_stored", "first_day", "first_price", "last_day", "last_price"),
     ).withColumns(
         {f"{end}_turn": F.array_position(turns, F.col(f"{end}_day")) for end in ("first", "last")}
     )
-    counted = [*_TRAITS, "first_turn", "last_turn"]
+    counted = [*_TRAITS, "build", "first_turn", "last_turn"]
     counts = (summarise(traits, [name], **{f"{name}_ads": "count(*)"}) for name in counted)
     measured = run_together(ads.sparkSession, *(partial(measure, table) for table in counts))
     for name, table in zip(counted, measured):
@@ -163,8 +175,14 @@ def _with_odds(handovers: DataFrame) -> DataFrame:
 
 
 def _with_confidence(pairs: DataFrame) -> DataFrame:
-    """Weigh each pair against no link at all, and against the other pairs of both its ads."""
-    weighed = pairs = checkpoint(pairs.select("earlier_ad", "later_ad", "evidence", "odds"))
+    """Weigh each open pair against no link at all, and against the other pairs of both its ads.
+
+    A pair whose vins differ is no rival, and one whose vins agree leaves no room for any.
+    """
+    possible = pairs.where("label IS DISTINCT FROM 0").selectExpr(
+        "earlier_ad", "later_ad", "evidence", "if(label = 1, 1e20, odds) AS odds"
+    )
+    weighed = pairs = checkpoint(possible)
     for side, other in (("earlier", "later"), ("later", "earlier")):
         totals = summarise(pairs, [f"{side}_ad"], **{f"{side}_odds": "sum(odds)"})
         weighed = lookup(weighed, totals, [f"{side}_ad"], "inner", [f"{other}_ad"])
@@ -176,7 +194,7 @@ def link_vinless_ads(
     observations: DataFrame,
     max_gap: int = 7,
     max_alike: int = 3,
-    min_confidence: float = 0.6,
+    min_confidence: float = 0.65,
 ) -> DataFrame:
     """Every ad without a real vin, with the vehicle it most likely shows, if one stands out.
 

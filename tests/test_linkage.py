@@ -1,4 +1,6 @@
-"""Linking ads without a real vin to their vehicles. The small cases' vins and dealers are made up."""
+"""Linking ads without a real vin to their vehicles. The small cases are made up."""
+
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tests.compare import assert_rows, connect
 from tests.rows import frame, june
 
 NEW_ADS_OF_REAL_VEHICLES = """
-    SELECT listing_id, vin, count(*) OVER same_vin > 1 AS has_counterpart
+    SELECT listing_id, vin, count(*) OVER same_vin AS ads
     FROM (
         SELECT listing_id, upper(vin) AS vin FROM listings
         UNION SELECT listing_id, upper(vin) FROM observations
@@ -30,7 +32,9 @@ def observed(spark, rows):
 
 def test_hidden_vins_are_found_among_ads_that_mostly_have_no_counterpart(spark, large_dir):
     chosen = connect(large_dir).execute(NEW_ADS_OF_REAL_VEHICLES).fetchall()[::3]
-    hidden, findable = {row[0]: row[1] for row in chosen}, sum(row[2] for row in chosen)
+    hidden = {listing_id: vin for listing_id, vin, _ in chosen}
+    times_hidden = Counter(hidden.values())
+    findable = sum(ads > times_hidden[vin] for _, vin, ads in chosen)
     assert findable < len(hidden) / 5
     vin = F.expr(f"if(listing_id IN {tuple(hidden)}, 'hidden', vin)")
     observations = read_table(spark, large_dir, OBSERVATIONS).withColumn("vin", vin)
@@ -38,7 +42,7 @@ def test_hidden_vins_are_found_among_ads_that_mostly_have_no_counterpart(spark,
     found = links.where("shown_vin = 'hidden' AND linked_vin IS NOT NULL").collect()
     right = sum(link.linked_vin.upper() == hidden[link.listing_id] for link in found)
     assert right / len(found) >= 0.9
-    assert right / findable > 0.35
+    assert right / findable > 0.42
     assert abs(sum(link.confidence for link in found) - right) / len(found) < 0.1
 
 
