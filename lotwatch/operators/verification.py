@@ -88,5 +88,5 @@ def apply_verifications(listings: DataFrame, verifications: DataFrame) -> DataFr
 
 
 def judged_listings(listings: DataFrame, judged: DataFrame, how: str = "inner") -> DataFrame:
-    """Like ``apply_verifications`` for ready ``verdicts``; by default only the rows they concern."""
+    """Like ``apply_verifications`` for ready ``verdicts``; by default only their rows."""
     return _verified(listings.join(judged, "vin", how))

@@ -245,9 +245,9 @@ class Draft(Snapshot):
         return days
 
     def _fold(self, table: Table, day: str) -> None:
-        pieces = self.tables[table.name]["days"][day]
+        pieces, folders = self.tables[table.name]["days"][day], _day_folders(table, day)
         while len(pieces) >= SEGMENTS_PER_FOLD and pieces[-SEGMENTS_PER_FOLD][1] == pieces[-1][1]:
-            small = [f"{name}/{_day_folders(table, day)}" for name, _ in pieces[-SEGMENTS_PER_FOLD:]]
+            small = [f"{name}/{folders}" for name, _ in pieces[-SEGMENTS_PER_FOLD:]]
             folded = self._write(table, self._scan(table, small).hint("rebalance"))
             pieces[-SEGMENTS_PER_FOLD:] = [[folded, pieces[-1][1] + 1]]
 

@@ -62,7 +62,8 @@ def test_late_detail_pages_redo_the_days_after_theirs(spark, store, market, smal
     searches = read_table(spark, small_dir, RESULT_PAGES).where(f"obs_date < '{june(10)}'")
     details = read_table(spark, small_dir, DETAIL_PAGES)
     for delivered in (details.where(f"obs_date > '{june(8)}'"), details):
-        assert daily.crawl_backfill(store.root, searches, delivered, SITE_ROOT) == [june(8), june(9)]
+        applied = daily.crawl_backfill(store.root, searches, delivered, SITE_ROOT)
+        assert applied == [june(8), june(9)]
     for day in (8, 9):
         market.run_day(june(day), load(small_dir, RESULT_PAGES), load(small_dir, DETAIL_PAGES))
     assert_store_equals(store, market, small_dir)

@@ -85,8 +85,8 @@ def test_pages_that_nobody_needs_are_not_parsed(spark, small_dir, monkeypatch, j
     with configured(spark, settings):
         job(spark, small_dir)
     (parsed,) = (rows.select("obs_date").collect() for rows in given)
-    of_those_days = [page for page in load(small_dir, DETAIL_PAGES) if (page["obs_date"],) in parsed]
-    assert 0 < len(parsed) < 0.75 * len(of_those_days)
+    of_those_days = sum((page["obs_date"],) in parsed for page in load(small_dir, DETAIL_PAGES))
+    assert 0 < len(parsed) < 0.75 * of_those_days
 
 
 def test_numbering_rows_shuffles_them_once(spark, plan):
