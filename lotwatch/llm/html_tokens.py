@@ -127,7 +127,8 @@ class _Reader:
                 depth -= 1
             self.close_down_to(depth)
             if depth < _MAX_DEPTH:
-                self.tokens.append(_described(tag, attributes, bool(self.depths["article"])))
+                in_article = bool(self.depths["article"] or self.depths["main"])
+                self.tokens.append(_described(tag, attributes, in_article))
             self.depths[tag].append(depth)
             self.blocks.append(tag)
         elif tag in ("br", "hr"):

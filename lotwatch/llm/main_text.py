@@ -33,6 +33,8 @@ _MERGERS_PER_HOST = 64
 
 _MAIN_SHARE = 0.6
 _MENU_LINK_SHARE = 0.7
+_CAPTION_CHARS = 50
+_BOXES = ("div", "section")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -92,8 +94,9 @@ def main_text(html: bytes, wrapper: Term | None) -> str:
     root = _matched(page, wrapper or page)
     article = _marked_article(root) or root
     if article.term.tag != "article":
-        article = _heaviest(article)
-    return "\n".join(blocks[number] for number in sorted(_prose(article)))
+        article = _without_appendages(_heaviest(article))
+    numbers = _prose(article, keep_fixed_title=not _has_title(article))
+    return "\n".join(blocks[number] for number in sorted(numbers))
 
 
 class _Match(NamedTuple):
@@ -165,6 +168,32 @@ def _heaviest(match: _Match) -> _Match:
     return match
 
 
+def _without_appendages(match: _Match) -> _Match:
+    """Leave out the boxes after the last prose that hold nothing new, or a list of comments."""
+    parts = list(match.parts)
+    while parts and parts[-1].term.tag in _BOXES and any(map(_has_paragraph, parts[:-1])):
+        if parts[-1].weight and not _lists_records(parts[-1].usual):
+            break
+        parts.pop()
+    return match._replace(parts=parts)
+
+
+def _lists_records(box: Term) -> bool:
+    """Whether the box repeats a smaller one with several fields, such as an author and a remark."""
+    if any(part.tag == "p" and not part.parts[0].is_template_text for part in box.parts):
+        return False
+    records = (box.parts[last] for _, last in box.loops if box.parts[last].tag in ("div", "li"))
+    if any(len(record.parts) > 1 and _is_caption(record.parts[0]) for record in records):
+        return True
+    return any(_lists_records(part) for part in box.parts if part.tag in ("ul", "ol"))
+
+
+def _is_caption(field: Term) -> bool:
+    texts = [term for term in field.walk() if term.tag == TEXT]
+    is_short = all(text.chars < _CAPTION_CHARS * text.count for text in texts)
+    return is_short and field.tag not in HEADINGS
+
+
 def _has_title(match: _Match) -> bool:
     return match.weight > 0 and (match.term.tag == "h1" or any(map(_has_title, match.parts)))
 
@@ -180,12 +209,12 @@ def _has_paragraph(match: _Match) -> bool:
     return match.term.tag == TEXT or any(map(_has_paragraph, match.parts))
 
 
-def _prose(match: _Match) -> Iterator[int]:
+def _prose(match: _Match, keep_fixed_title: bool) -> Iterator[int]:
     """The numbers of the blocks in an element, without the template's own text and its menus."""
     for part in match.parts:
         if part.term.tag != TEXT:
-            yield from _prose(part)
-        elif match.term.tag == "h1" or not part.usual.is_template_text:
+            yield from _prose(part, keep_fixed_title)
+        elif not part.usual.is_template_text or keep_fixed_title and match.term.tag == "h1":
             links = part.usual.link_chars > _MENU_LINK_SHARE * part.usual.chars
             if not links or match.term.tag == "p" or match.term.tag in HEADINGS:
                 yield from part.term.blocks

@@ -44,8 +44,9 @@ _MAX_TERMS = 20_000
 class Term:
     """An element with the expression for its content, or a place for text.
 
-    ``loops`` are the ranges of ``parts`` that repeat. For text, ``digest`` identifies it as long
-    as it was the same on all pages, and ``witnesses`` tells a few different ones of those pages.
+    ``loops`` are the ranges of ``parts`` that repeat. A place for text has held ``count`` blocks on
+    so many ``pages``. ``digest`` identifies the text as long as it was the same on all of them,
+    and ``witnesses`` tells a few different ones of those pages.
     ``blocks`` is kept only for a single page: the numbers of its text blocks that fall here.
     """
 
@@ -56,6 +57,7 @@ class Term:
     optional: bool = False
     loops: list[tuple[int, int]] = field(default_factory=list)
     pages: int = 1
+    count: int = 1
     chars: int = 0
     link_chars: int = 0
     digest: int | None = None
@@ -188,6 +190,7 @@ def _merge(ours: Term, theirs: Term) -> Term:
     ours.optional |= theirs.optional
     if ours.tag == TEXT:
         ours.pages += theirs.pages
+        ours.count += theirs.count
         ours.chars += theirs.chars
         ours.link_chars += theirs.link_chars
         if ours.digest is None and theirs.digest is None:

@@ -33,6 +33,8 @@ TEMPLATES = {
     "obscure": f"""<div class=q7><h1>Site</h1>{MENU}</div><div class=z2>{{article}}</div>
         <div class=k9><div class=k1><b>Ann</b><p>{{1}}</div><div class=k1><b>Bo</b><p>{{0}}</div>
         </div><div class=m4>{LEGAL}</div>""",
+    "flat": f"""<div><h1>Site</h1>{MENU}</div>{{article}}<div><h3>What you say</h3>
+        <div><i>{{0}}</i><p>{{1}}</div><div><i>Bo</i><p>{{0}}</div></div><div>{LEGAL}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{{article}}<td>{{0}}<tr><td colspan=3>{LEGAL}</table>",
 }
 
