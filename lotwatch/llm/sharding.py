@@ -25,7 +25,9 @@ from lotwatch.sources import files
 # ``monotonically_increasing_id`` keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
-_SLICES_PER_TASK = 8
+# Slices reach their tasks by a hash, so it takes many to load the tasks evenly.
+_SLICES_PER_TASK = 64
+
 _MATRIX_CELLS_PER_FILE = 1 << 20
 
 
@@ -66,10 +68,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> Dat
 
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(piece))
     counts = addressed.groupBy("shard", piece).count()
-    offsets = counts.select("shard", piece, (so_far - F.col("count")).alias(before))
-    received = lookup(addressed.drop(cuts), offsets, ["shard", piece], "inner", [ticket])
+    offsets = written_table(counts.select("shard", piece, (so_far - F.col("count")).alias(before)))
+    # The join, if the offsets are too many to broadcast, and the window both reuse this exchange.
+    received = addressed.repartition(tasks, "shard", piece).join(offsets, ["shard", piece], "left")
     in_slice = F.row_number().over(Window.partitionBy("shard", piece).orderBy(draw, ticket))
-    return received.repartition(tasks, "shard", piece).select(
+    return received.select(
         *map(column, rows.columns), "shard", (F.col(before) + in_slice - 1).alias("slot")
     )
 
