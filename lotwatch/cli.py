@@ -22,7 +22,7 @@ from lotwatch.queries.defaults import SITE_ROOT
 from lotwatch.session import build_session
 from lotwatch.sources import tables
 from lotwatch.sources.store import Store
-from lotwatch.sources.tables import read_pages, read_table, stream_table
+from lotwatch.sources.tables import read_table, stream_table
 from lotwatch.streaming import alerts, cards, crawler, listings, progress
 
 # Each stream's job, the feeds that it follows, and the stored table that it is judged against.
@@ -92,7 +92,7 @@ def command(*options: str) -> Callable[[Handler], Handler]:
 
 def _pages(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     kinds = tables.RESULT_PAGES, tables.DETAIL_PAGES
-    return [read_pages(spark, data_dir, kind) for kind in kinds]
+    return [read_table(spark, data_dir, kind) for kind in kinds]
 
 
 def _stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
@@ -137,7 +137,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 @command("--store", "--data", "--site-root", "--shipping-rate", "--rules")
 def crawl_from_log(spark: SparkSession, args: Namespace) -> None:
     """Like backfill, from the raw fetch log alone."""
-    log = read_pages(spark, args.data, tables.FETCH_LOG)
+    log = read_table(spark, args.data, tables.FETCH_LOG)
     settings = args.site_root, args.shipping_rate, args.rules
     days = daily.crawl_from_fetch_log(args.store, log, *settings)
     print("Days applied:", ", ".join(map(str, days)) or "none")
@@ -146,7 +146,7 @@ def crawl_from_log(spark: SparkSession, args: Namespace) -> None:
 @command("--store", "--data", "--day")
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Check the listings not seen on a day against their detail pages."""
-    details = read_pages(spark, args.data, tables.DETAIL_PAGES)
+    details = read_table(spark, args.data, tables.DETAIL_PAGES)
     daily.verify_stale_listings(args.store, args.day, details).groupBy("outcome").count().show()
 
 
@@ -233,7 +233,7 @@ def ingest_pages(spark: SparkSession, args: Namespace) -> None:
 def ingest_fetch_log(spark: SparkSession, args: Namespace) -> None:
     """Turn the raw fetch log into listing records, without saving these."""
     known = _stored(spark, args.store, tables.LISTINGS.name)
-    log = read_pages(spark, args.data, tables.FETCH_LOG)
+    log = read_table(spark, args.data, tables.FETCH_LOG)
     ingest.ingest_fetch_log(args.output, log, known, args.site_root, args.shipping_rate)
 
 

@@ -15,7 +15,6 @@ from lotwatch.sources.tables import (
     JOB_EVENTS,
     RESULT_PAGES,
     TARGETS,
-    read_pages,
     read_table,
 )
 
@@ -28,7 +27,7 @@ def search_frontier(spark: SparkSession, data_dir: str, site_root: str = SITE_RO
 def crawl_coverage(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:
     """Planned against fetched search pages, so that gaps are not mistaken for sales."""
     targets = read_table(spark, data_dir, TARGETS)
-    return frontier.crawl_coverage(targets, read_pages(spark, data_dir, RESULT_PAGES), site_root)
+    return frontier.crawl_coverage(targets, read_table(spark, data_dir, RESULT_PAGES), site_root)
 
 
 def detail_fetch_plan(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:

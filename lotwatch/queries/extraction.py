@@ -11,27 +11,20 @@ from lotwatch.plans import ingest
 from lotwatch.queries import inputs
 from lotwatch.queries.defaults import CRAWL_DAY, SITE_ROOT
 from lotwatch.scaling.workspace import checkpoint, scratch_folder
-from lotwatch.sources.tables import (
-    CARDS,
-    DETAIL_PAGES,
-    FETCH_LOG,
-    RESULT_PAGES,
-    read_pages,
-    read_table,
-)
+from lotwatch.sources.tables import CARDS, DETAIL_PAGES, FETCH_LOG, RESULT_PAGES, read_table
 
 
 def _page_cards(spark: SparkSession, data_dir: str, site_root: str) -> DataFrame:
-    return pages.card_attributes(read_pages(spark, data_dir, RESULT_PAGES), site_root)
+    return pages.card_attributes(read_table(spark, data_dir, RESULT_PAGES), site_root)
 
 
 def _details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.detail_specs(read_pages(spark, data_dir, DETAIL_PAGES))
+    return pages.detail_specs(read_table(spark, data_dir, DETAIL_PAGES))
 
 
 def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle card of the stored search pages."""
-    return pages.explode_cards(read_pages(spark, data_dir, RESULT_PAGES))
+    return pages.explode_cards(read_table(spark, data_dir, RESULT_PAGES))
 
 
 def card_attributes(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:
@@ -91,7 +84,7 @@ def assemble_new_listings(
     """The full record of every card of an unknown ad, from the card and its detail page."""
     found = checkpoint(_page_cards(spark, data_dir, site_root))
     unknown = cards.unknown_cards(found, inputs.listings(spark, data_dir), cards.PAGE_ORDER)
-    detail_pages = read_pages(spark, data_dir, DETAIL_PAGES)
+    detail_pages = read_table(spark, data_dir, DETAIL_PAGES)
     details = pages.wanted_details(detail_pages, unknown.select(pages.FETCH))
     return cards.assemble_new_listings(unknown, details)
 
@@ -100,8 +93,8 @@ def ingest_pages(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT)
     """The listing records of the stored pages: price-only for known ads, full for new ones."""
     return ingest.ingest_pages(
         scratch_folder(spark, "records"),
-        read_pages(spark, data_dir, RESULT_PAGES),
-        read_pages(spark, data_dir, DETAIL_PAGES),
+        read_table(spark, data_dir, RESULT_PAGES),
+        read_table(spark, data_dir, DETAIL_PAGES),
         inputs.listings(spark, data_dir),
         site_root,
     )
@@ -111,7 +104,7 @@ def ingest_fetch_log(spark: SparkSession, data_dir: str, site_root: str = SITE_R
     """The listing records of the raw log of fetch attempts."""
     return ingest.ingest_fetch_log(
         scratch_folder(spark, "records"),
-        read_pages(spark, data_dir, FETCH_LOG),
+        read_table(spark, data_dir, FETCH_LOG),
         inputs.listings(spark, data_dir),
         site_root,
     )
@@ -124,6 +117,6 @@ def stale_listings(spark: SparkSession, data_dir: str, day: date = CRAWL_DAY) ->
 
 def verification_outcomes(spark: SparkSession, data_dir: str, day: date = CRAWL_DAY) -> DataFrame:
     """Whether each stale listing is still for sale, by its detail page of the day."""
-    detail_pages = read_pages(spark, data_dir, DETAIL_PAGES)
+    detail_pages = read_table(spark, data_dir, DETAIL_PAGES)
     checks = verification.check_stale_listings(inputs.listings(spark, data_dir), detail_pages, day)
     return checks.select("vin", "url", "outcome", "price")

@@ -23,7 +23,6 @@ from lotwatch.sources.tables import (
     PRICE_HISTORY,
     RESULT_PAGES,
     VERIFICATIONS,
-    read_pages,
     read_table,
 )
 
@@ -40,7 +39,7 @@ CONTROL_COLUMNS = {
 
 
 def _pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_pages(spark, data_dir, RESULT_PAGES), read_pages(spark, data_dir, DETAIL_PAGES)
+    return read_table(spark, data_dir, RESULT_PAGES), read_table(spark, data_dir, DETAIL_PAGES)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +144,7 @@ def backfill_seen_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_stale_listings(spark: SparkSession, data_dir: str, day: date = CRAWL_DAY) -> DataFrame:
     """The listings as stored after a day's verification, with each outcome and logged price."""
     store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
-    checks = daily.verify_stale_listings(store.root, day, read_pages(spark, data_dir, DETAIL_PAGES))
+    checks = daily.verify_stale_listings(store.root, day, read_table(spark, data_dir, DETAIL_PAGES))
     return store.read(LISTINGS).join(checks, "vin", "left")
 
 
@@ -171,7 +170,7 @@ def crawl_from_fetch_log(
 ) -> DataFrame:
     """The cleaned table after all days of the fetch log, with history totals and retirements."""
     store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
-    daily.crawl_from_fetch_log(store.root, read_pages(spark, data_dir, FETCH_LOG), site_root)
+    daily.crawl_from_fetch_log(store.root, read_table(spark, data_dir, FETCH_LOG), site_root)
     market = store.snapshot()
     totals = history.with_history_totals(market.read(CLEANED_LISTINGS), market.read(PRICE_HISTORY))
     return totals.join(market.read(daily.RETIREMENTS), "vin", "left")

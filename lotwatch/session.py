@@ -11,6 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Also the smallest split. Pages compress so well that the usual 4 MB can hold a minute of
+    # parsing, which would leave a small scan to a single core.
+    "spark.sql.files.openCostInBytes": "256k",
     # Streaming state grows with the number of vehicles, so it belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

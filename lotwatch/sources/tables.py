@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -30,8 +28,6 @@ LONG = LongType()
 STRING = StringType()
 TIMESTAMP = TimestampType()
 
-_MAX_TASKS_PER_SPLIT = 6
-
 
 @dataclass(frozen=True)
 class Table:
@@ -198,30 +194,3 @@ def stream_table(
         path = files.join(data_dir, f"{{{table.name}.parquet}}")
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path).selectExpr(*table.columns)
-
-
-def _spread_for_parsing(pages: DataFrame, splits: int) -> DataFrame:
-    """Let several tasks share each split of a scan that has too few to occupy the cores.
-
-    Pages compress so well that one Parquet row group, which no split size can divide, may hold
-    minutes of parsing. Reading it is cheap, so each task reads it whole and keeps its own share
-    of the rows. Together the shares are the table, and no page is shuffled.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    shares = min(_MAX_TASKS_PER_SPLIT, cores // max(splits, 1))
-    if shares < 2:
-        return pages
-    share = F.pmod(F.hash("seq"), F.lit(shares))
-    return reduce(DataFrame.union, (pages.where(share == number) for number in range(shares)))
-
-
-def read_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Like ``read_table``, for HTML pages that are about to be parsed."""
-    pages = read_table(spark, data_dir, table)
-    return _spread_for_parsing(pages, pages.rdd.getNumPartitions())
-
-
-def stream_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Like ``stream_table``, for HTML pages that are about to be parsed."""
-    splits = read_table(spark, data_dir, table).rdd.getNumPartitions()
-    return _spread_for_parsing(stream_table(spark, data_dir, table), splits)
