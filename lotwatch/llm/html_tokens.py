@@ -7,8 +7,10 @@ Scripts, styles, comments and the like give no tokens.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import zip_longest
 from typing import NamedTuple
 
 # What an element's own markup says about it.
@@ -28,6 +30,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNSEEN = "script style title textarea noscript template iframe svg select object".split()
 _FRAME = frozenset(("html", "head", "body"))
 _FURNITURE_TAGS = frozenset("nav footer aside menu dialog button label".split())
+_TELLING_TAGS = _FURNITURE_TAGS | {"form", "header", "article", "main"}
 _FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alertdialog alert menu".split()
 )
@@ -63,6 +66,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _BESIDE_THE_POINT = re.compile(r"\b(?:category|tag|has|with|no)[-_]\S+")
 # Python refuses to read a number of thousands of digits; eight already exceed every code point.
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|itemprop|style|hidden", re.IGNORECASE)
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -88,17 +92,14 @@ Token = Open | Text | None
 
 def tokens(html: str) -> Iterator[Token]:
     """Every ``Open`` gets its ``CLOSE``, however the page's tags are left open or misnested."""
-    reader, position = _Reader(), 0
-    for markup in _MARKUP.finditer(html):
-        if position < markup.start():
-            reader.text(html[position : markup.start()])
-        position = markup.end()
-        _, closing, tag, attributes = markup.groups()
-        if tag and closing:
+    reader, pieces = _Reader(), iter(_MARKUP.split(html))
+    for text, _, closing, tag, attributes in zip_longest(*[pieces] * (1 + _MARKUP.groups)):
+        if text:
+            reader.text(text)
+        if closing:
             reader.end(tag.lower())
         elif tag:
             reader.start(tag.lower(), attributes)
-    reader.text(html[position:])
     reader.close_down_to(0)
     return iter(reader.tokens)
 
@@ -107,7 +108,7 @@ class _Reader:
     def __init__(self):
         self.tokens: list[Token] = []
         self.blocks: list[str] = []
-        self.depths: dict[str, list[int]] = {tag: [] for tag in FLOW | LAYOUT}
+        self.depths: dict[str, list[int]] = defaultdict(list)
         self.pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
@@ -121,7 +122,7 @@ class _Reader:
             self.link_chars += self.in_link and len(self.pieces[-1].strip())
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in self.depths:
+        if tag in FLOW or tag in LAYOUT:
             ended, depth = _IMPLIED_ENDS.get(tag, ()), len(self.blocks)
             while depth and (self.blocks[depth - 1] == "p" or self.blocks[depth - 1] in ended):
                 depth -= 1
@@ -167,6 +168,8 @@ class _Reader:
 
 
 def _described(tag: str, attributes: str, in_article: bool) -> Open:
+    if tag not in _TELLING_TAGS and not (attributes and _TELLING_ATTRIBUTE.search(attributes)):
+        return Open(tag, "", PLAIN)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     own_id = "" if tag in HEADINGS else values.get("id", "")
     names = _BESIDE_THE_POINT.sub("", f"{values.get('class', '')} {own_id}")

@@ -133,7 +133,7 @@ def generalise(wrapper: Term, sample: Term) -> Term:
 
 def align(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int | None]]:
     """Pair up two sequences in order so that the pairs are most alike; None marks a mismatch."""
-    if len(ours) == len(theirs) and all(a.key == b.key for a, b in zip(ours, theirs)):
+    if _same_keys(ours, theirs):
         return [(at, at) for at in range(len(ours))]
     best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
@@ -156,6 +156,10 @@ def align(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int |
     return pairs + [(None, rest) for rest in range(j, len(theirs))]
 
 
+def _same_keys(ours: list[Term], theirs: list[Term]) -> bool:
+    return [term.key for term in ours] == [term.key for term in theirs]
+
+
 def _likeness(a: Term, b: Term) -> int:
     if (a.tag, a.role) != (b.tag, b.role):
         return 0
@@ -168,9 +172,9 @@ def _element(opened: Open, stream: Iterator[Token], blocks: list[str]) -> Term:
     parts = []
     while token := next(stream, None):
         if isinstance(token, Text):
-            sizes = dict(chars=len(token.text), link_chars=token.link_chars)
-            parts.append(Term(TEXT, blocks=[len(blocks)], **sizes))
-            blocks.append(token.text)
+            text, linked = token
+            parts.append(Term(TEXT, chars=len(text), link_chars=linked, blocks=[len(blocks)]))
+            blocks.append(text)
         elif (child := _element(token, stream, blocks)).parts:
             parts.append(child)
     term = Term(*opened, parts=parts)
@@ -201,6 +205,11 @@ def _merge(ours: Term, theirs: Term) -> Term:
             ours.witnesses = sorted({*ours.witnesses, *theirs.witnesses})[:TEMPLATE_WITNESSES]
         return ours
 
+    if ours.loops == theirs.loops and _same_keys(ours.parts, theirs.parts):
+        for pair in zip(ours.parts, theirs.parts):
+            _merge(*pair)
+        return ours
+
     parts, our_places, their_places = [], {}, {}
     for place, (i, j) in enumerate(align(ours.parts, theirs.parts)):
         our_places[i] = their_places[j] = place
