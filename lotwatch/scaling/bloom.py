@@ -16,10 +16,13 @@ from lotwatch.functions.columns import spare_name
 from lotwatch.scaling.sizes import measure
 from lotwatch.scaling.workspace import checkpoint
 
-# Bounds the broadcast at 32 MiB of bits. Beyond some 30 million keys a filter lets more and more
-# strangers through, which costs time and changes no result.
-MAX_WORDS = 1 << 22
+# The setting that bounds a filter, and so its broadcast. Two bytes per key let about 1% of
+# strangers through, and half a byte about 15%. That costs time and changes no result.
+MAX_BYTES = "spark.lotwatch.bloomFilterBytes"
+_DEFAULT_MAX_BYTES = 512 << 20
 
+# With this many words in a row, a broadcast takes hardly more memory than its bits.
+_WORDS_PER_ROW = 64
 _KEYS_PER_WORD = 4
 _PROBE_SHIFTS = (46, 52, 58)
 
@@ -43,17 +46,29 @@ def power_of_two_above(number: int) -> int:
 
 
 class BloomFilter(NamedTuple):
-    """The non-zero words of a filter of ``size`` words, as rows of ``word`` and ``bits``."""
+    """A filter of ``size`` words, as rows of a ``line`` number and that line's ``words``.
 
-    words: DataFrame
+    Lines without a set bit are left out.
+    """
+
+    lines: DataFrame
     size: int
 
     @classmethod
     def folded(cls, words: DataFrame, entries: int) -> BloomFilter:
-        """Fold the words of a larger filter, with about so many entries, to a size to broadcast."""
-        size = min(MAX_WORDS, power_of_two_above(entries // _KEYS_PER_WORD))
-        by_word = words.groupBy(word_of(F.col("word"), size).alias("word"))
-        return cls(checkpoint(by_word.agg(F.bit_or("bits").alias("bits"))), size)
+        """Fold rows of ``word`` and ``bits``, from about so many keys, to a size to broadcast."""
+        most = max(1, int(words.sparkSession.conf.get(MAX_BYTES, str(_DEFAULT_MAX_BYTES))) // 8)
+        size = min(power_of_two_above(most) // 2, power_of_two_above(entries // _KEYS_PER_WORD))
+        line, place = _line_and_place(F.col("word"), size)
+        by_word = words.groupBy(line.alias("line"), place.alias("place"))
+        filled = f"transform(sequence(0, {_WORDS_PER_ROW - 1}), place -> nvl(held[place], 0L))"
+        lines = (
+            by_word.agg(F.bit_or("bits").alias("bits"))
+            .groupBy("line")
+            .agg(F.expr("map_from_entries(collect_list(struct(place, bits))) AS held"))
+            .selectExpr("line", f"{filled} AS words")
+        )
+        return cls(checkpoint(lines), size)
 
     @classmethod
     def of(cls, rows: DataFrame, hashed: Column) -> BloomFilter:
@@ -63,15 +78,17 @@ class BloomFilter(NamedTuple):
 
     def split(self, rows: DataFrame, hashed: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash is surely not in the filter, and those whose hash may be."""
-        own, word, bits = (spare_name(rows, name) for name in ("_hash", "_word", "_bits"))
-        probed = rows.withColumn(own, hashed).join(
-            F.broadcast(self.words.toDF(word, bits)),
-            word_of(F.col(own), self.size) == F.col(word),
-            "left",
-        )
-        unset = bits_of(F.col(own)).bitwiseAND(F.bitwise_not(F.coalesce(bits, F.lit(0))))
-        absent, possible = probed.where(unset != 0), probed.where(unset == 0)
-        return absent.drop(own, word, bits), possible.drop(own, word, bits)
+        names = own, number, words = [spare_name(rows, n) for n in ("_hash", "_line", "_words")]
+        line, place = _line_and_place(F.col(own), self.size)
+        lines = F.broadcast(self.lines.toDF(number, words))
+        probed = rows.withColumn(own, hashed).join(lines, line == F.col(number), "left")
+        unset = bits_of(F.col(own)).bitwiseAND(F.bitwise_not(F.nvl(F.get(words, place), F.lit(0))))
+        return probed.where(unset != 0).drop(*names), probed.where(unset == 0).drop(*names)
+
+
+def _line_and_place(hashed: Column, size: int) -> tuple[Column, Column]:
+    word = word_of(hashed, size)
+    return F.floor(word / _WORDS_PER_ROW), (word % _WORDS_PER_ROW).cast("int")
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -47,11 +47,11 @@ def test_salted_join_spreads_a_hot_key(spark, at_scale, skewed):
 
 
 @pytest.mark.parametrize("how", ["left", "left_anti"])
-@pytest.mark.parametrize("filter_words", [bloom.MAX_WORDS, 1], ids=["roomy", "overfull"])
-def test_sparse_join_equals_a_plain_join(spark, at_scale, skewed, monkeypatch, how, filter_words):
-    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
+@pytest.mark.parametrize("settings", [{}, {bloom.MAX_BYTES: "8"}], ids=["roomy", "overfull"])
+def test_sparse_join_equals_a_plain_join(spark, at_scale, skewed, how, settings):
     table = spark.range(0, 60, 2).selectExpr("nullif(id, 2) AS key", "-id AS label")
-    joined = bloom.sparse_join(skewed, table, F.col("key"), how)
+    with configured(spark, settings):
+        joined = bloom.sparse_join(skewed, table, F.col("key"), how)
     assert_rows(joined, skewed.join(table, "key", how).select(joined.columns))
 
 
