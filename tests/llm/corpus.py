@@ -15,7 +15,7 @@ from tests.rows import frame
 # Names that the operators use for their own working columns, and names that need quoting.
 CLASHING = (
     "row hash word bits count label digest fingerprint cell part weight rank host wrapper a.b x`y "
-    "_hash _word _bits _match _meets _ticket _sender _cuts _slice _before _source _own _overlap "
+    "_hash _line _words _match _meets _ticket _sender _cuts _slice _before _source _own _overlap "
     "_host _wrapper _score _salt _salts _key_hash"
 ).split()
 

@@ -9,9 +9,10 @@ from lotwatch.llm import exact_dedup
 from lotwatch.llm.tables import DOCUMENTS
 from lotwatch.scaling import bloom
 from tests.compare import assert_rows
+from tests.conftest import configured
 from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, documents, numbered
 
-ROWS = ODD_ROWS + numbered(["copy"] * 30 + ["Copy", "copy ", *map(str, range(60))])
+ROWS = ODD_ROWS + numbered(["copy"] * 30 + ["Copy", "copy ", *map(str, [*range(60), *range(30)])])
 
 
 def ids_by_text():
@@ -21,15 +22,15 @@ def ids_by_text():
     return {text: (ids, max(set(ids) - {None}, default=None)) for text, ids in groups.items()}
 
 
-@pytest.mark.parametrize("filter_words", [bloom.MAX_WORDS, 1], ids=["roomy", "overfull"])
-def test_groups_equal_those_of_a_dictionary(spark, at_scale, monkeypatch, filter_words):
-    monkeypatch.setattr(bloom, "MAX_WORDS", filter_words)
+@pytest.mark.parametrize("settings", [{}, {bloom.MAX_BYTES: "8"}], ids=["roomy", "one word"])
+def test_groups_equal_those_of_a_dictionary(spark, at_scale, settings):
     expected = [
         (doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(text.encode()).hexdigest())
         for text, (ids, keep_id) in ids_by_text().items()
         for doc_id in ids
     ]
-    assert_rows(exact_dedup.exact_duplicate_groups(documents(spark, ROWS)), expected)
+    with configured(spark, settings):
+        assert_rows(exact_dedup.exact_duplicate_groups(documents(spark, ROWS)), expected)
 
 
 def test_exactly_one_row_of_each_text_stays(spark):
