@@ -67,8 +67,8 @@ def trigram_postings(docs: DataFrame, only: Collection[str] | None = None) -> Da
     A to Z are lower-cased. ``only`` limits the index to the trigrams that known rules ask for.
     The full index, stored sorted by trigram, serves rules that are written later.
     """
-    wanted = "..." if only is None else _alternatives(sorted(only))
-    found = F.regexp_extract_all("text", F.lit(f"(?is)(?=({wanted}))"), 1)
+    pattern = "(?s)(?=(...))" if only is None else _finder(sorted(only))
+    found = F.regexp_extract_all("text", F.lit(pattern), 1)
     folded = F.transform(
         F.array_distinct(found),
         lambda trigram: F.translate(trigram, string.ascii_uppercase, string.ascii_lowercase),
@@ -143,12 +143,26 @@ def find_secrets(
     return docs.withColumn("secrets", secrets).drop(meets)
 
 
+def _escaped(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
+
+
+def _finder(trigrams: list[str]) -> str:
+    """A pattern that captures each occurrence of the trigrams, in any ASCII case.
+
+    Three character classes turn most places down before any alternative is tried.
+    """
+    classes = ("".join(sorted(set(letters))) for letters in zip(*trigrams))
+    sieve = "".join(f"[{''.join(map(_escaped, some + some.upper()))}]" for some in classes)
+    return f"(?={sieve})(?i)(?=({_alternatives(trigrams)}))"
+
+
 def _alternatives(words: list[str]) -> str:
     """A pattern for sorted words of one length, in which shared beginnings are tried once."""
     if words == [""]:
         return ""
     branches = [
-        rf"\x{{{ord(first):x}}}" + _alternatives([word[1:] for word in alike])
+        _escaped(first) + _alternatives([word[1:] for word in alike])
         for first, alike in groupby(words, key=lambda word: word[0])
     ]
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or '(?!)'})"
