@@ -119,8 +119,8 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     A record's chunks must follow one another within a partition, as they do after
     ``page_chunks``, ``read_archives`` and ``in_record_order``; otherwise the job fails. Each task
     starts a new archive after ``archive_bytes``. An archive is hidden until it is complete and
-    then takes a name that depends only on its partition, so a task that runs twice leaves one
-    copy. The folder must not exist yet.
+    then takes a name that depends only on its partition, so a task that runs again replaces its
+    own archives. The result lists just those of tasks that finished. The folder must be new.
     """
     spark = chunks.sparkSession
     if files.exists(spark, folder):
