@@ -86,8 +86,10 @@ def _go_back_before(store: Store, draft: Draft, day: str, sizes: Mapping[str, in
                 draft.restore(table, earlier)
             taken.update(dict.fromkeys(since, 0))
             before = {other: version for other, version in before.items() if other not in since}
-    before.setdefault(day, base)
-    before = dict(list(before.items())[-UNDOABLE_DAYS:])
+        else:
+            # The pages go in as late records, which going back to any earlier day would lose.
+            before = {}
+    before = dict([*before.items(), (day, base)][-UNDOABLE_DAYS:])
     draft.notes[_UNDO] = dict(version=draft.version, before=before)
     draft.notes[PINS] = {name: pin for name, pin in pins.items() if not name.startswith(_PIN)}
     draft.notes[PINS].update({_PIN + other: version for other, version in before.items()})

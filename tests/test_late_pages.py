@@ -104,3 +104,19 @@ def test_late_pages_do_not_undo_another_jobs_work(spark, tmp_path):
     save("b", "other ad")
     cleaned = run(search_page(1, "national", 200), search_page(2, "local", 100))
     assert_rows(cleaned.select("vin", "price"), [("a", 100), ("b", 300)])
+
+
+def test_redoing_a_day_keeps_the_late_pages_merged_into_an_earlier_one(spark, tmp_path):
+    def run(day, *pages):
+        delivered = frame(spark, RESULT_PAGES, *(dict(page, obs_date=june(day)) for page in pages))
+        daily.daily_run(str(tmp_path), june(day), delivered, DETAIL_PAGES.empty(spark), SITE_ROOT)
+
+    record = dict(seq=1, obs_date=june(0), vin="a", listing_id="ad")
+    market_store.save_listings(str(tmp_path), frame(spark, OBSERVATIONS, record))
+    unpriced = search_page(1, "national", "")
+    run(1, unpriced)
+    run(2, unpriced)
+    run(1, unpriced, search_page(2, "local", 100))
+    run(2, unpriced, search_page(3, "local", 90))
+    logged = market_store.open_store(spark, str(tmp_path)).read(PRICE_HISTORY)
+    assert_rows(logged.select("date", "price"), [(june(1), 100), (june(2), 90)])
