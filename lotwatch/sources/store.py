@@ -44,6 +44,8 @@ SEGMENTS_PER_FOLD = 8
 # The note in which a job names, under its own name, an old version that it will read again.
 PINS = "pinned versions"
 
+_DROPPED = "dropped tables"
+
 
 def _newest_per_key(table: Table, rows: DataFrame) -> DataFrame:
     values = F.struct(*(name for name in table.columns if name not in table.key))
@@ -169,6 +171,7 @@ class Draft(Snapshot):
     def drop(self, name: str) -> None:
         """Unlist the named table. Its folders stay."""
         del self.tables[name]
+        self.notes[_DROPPED] = sorted({*self.notes.get(_DROPPED, ()), name})
 
     def restore(self, table: Table, earlier: Snapshot) -> None:
         """Give the table the rows that it had in an earlier version."""
@@ -289,10 +292,11 @@ class Store:
         kept = [newest, *map(self.snapshot, {*recent, *newest.notes.get(PINS, {}).values()})]
         listed = {s for old in kept for name in old.tables for s in old.segments(old.table(name))}
         unused = []
-        for path in files.matches(self.spark, self.root, "{[^_]*,[^_]*/*}/segment=*"):
-            segment = path.rpartition("/")[2]
-            if segment not in listed and segment < f"segment={newest.version + 1:010d}":
-                unused.append(path)
+        for name in sorted({*newest.tables, *newest.notes.get(_DROPPED, ())}):
+            for path in files.matches(self.spark, files.join(self.root, name), "segment=*"):
+                segment = path.rpartition("/")[2]
+                if segment not in listed and segment < f"segment={newest.version + 1:010d}":
+                    unused.append(path)
         return unused
 
     @contextmanager
