@@ -52,6 +52,18 @@ def test_replaced_tables_are_listed_as_unused_but_stay(run, tmp_path):
     assert first.exists()
 
 
+def test_edited_title_rules_reach_the_cleaned_table_and_live_alerts(spark, run, tmp_path):
+    run("load --store {tmp}/store --data {data} --in-place")
+    edited = run("show-rules --store {tmp}/store").replace('"model": "', '"model": "My ')
+    (tmp_path / "rules.json").write_text(edited)
+    run("refresh-cleaned --store {tmp}/store --rules {tmp}/rules.json")
+    assert run("show-rules --store {tmp}/store") == edited
+    run("stream deal-alerts --store {tmp}/store --data {data}")
+    stored = cli.Store(spark, str(tmp_path / "store")).snapshot()
+    for name in ("cleaned_listings", "live_deals"):
+        assert not stored.read(stored.table(name)).where("model LIKE 'My %'").isEmpty()
+
+
 RUN_IN_FULL_ABOVE = {"stream", "show", "query", "unused-folders"}
 
 
