@@ -246,8 +246,8 @@ def _fold_repeats(term: Term, loops: list[tuple[int, int]]) -> None:
             body[keys[at]] = _merge(body[keys[at]], part) if keys[at] in body else part
             at += 1
         inner = {loop for loop in loops if start <= loop[0] <= end}
-        rounds = (at - start) // len(body)
-        if len(body) > 1 and (inner - {(start, end)} or keys[start:at] != list(body) * rounds):
+        times = (at - start) // len(body)
+        if len(body) > 1 and (inner - {(start, end)} or keys[start:at] != list(body) * times):
             for part in body.values():
                 part.optional = True
         if inner or len(body) < at - start:
