@@ -75,9 +75,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with a ``label`` of 0 or 1.
 
-    At most ``max_examples`` are used, as chosen by ``labelled_examples``. That bounds what the
-    Spark driver holds, at 6 KB per example, and the broadcast, at 8 bytes per example and
-    dimension. Without examples the model is empty.
+    At most ``max_examples`` are used, as chosen by ``labelled_examples``. That bounds what is
+    collected, at 6 KB per example, and what is broadcast, at 8 bytes per example and dimension.
+    Without examples the model is empty.
     """
 
     @F.arrow_udf("binary")
@@ -90,11 +90,14 @@ def fit_quality_model(
     matrix = np.frombuffer(b"".join(row[2] for row in rows), np.float32).reshape(-1, _TERMS)
     del rows
 
-    rarity = 1 + np.log((1 + len(matrix)) / (1 + np.count_nonzero(matrix, axis=0)))
-    gram = (matrix.T @ matrix) * np.outer(rarity, rarity)
+    holders = np.count_nonzero(matrix, axis=0)
+    used = np.flatnonzero(holders)
+    rarity = 1 + np.log((1 + len(matrix)) / (1 + holders[used]))
+    gram = (matrix.T @ matrix)[np.ix_(used, used)] * np.outer(rarity, rarity)
     strengths, directions = np.linalg.eigh(gram)
-    leading = np.flatnonzero(strengths > 1e-6 * strengths[-1])[-dimensions:]
-    projection = rarity[:, None] * directions[:, leading]
+    leading = np.flatnonzero(strengths > 1e-6 * strengths.max(initial=0))[-dimensions:]
+    projection = np.zeros((_TERMS, len(leading)))
+    projection[used] = rarity[:, None] * directions[:, leading]
     blocks = np.array_split(matrix, len(matrix) // _DOCS_PER_BLOCK + 1)
     vectors = np.concatenate([_unit(block @ projection) for block in blocks])
     return QualityModel(projection, vectors, marks)
