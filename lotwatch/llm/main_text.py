@@ -93,6 +93,9 @@ def main_text(html: bytes, wrapper: Term | None) -> str:
     page, blocks = _parse(html)
     root = _matched(page, wrapper or page)
     article = _marked_article(root) or root
+    if 4 * article.weight < root.weight and _has_title(root) and not _has_title(article):
+        # Only a teaser or a comment calls itself an article here.
+        article = root
     if article.term.tag != "article":
         article = _without_appendages(_heaviest(article))
     numbers = _prose(article, keep_fixed_title=not _has_title(article))

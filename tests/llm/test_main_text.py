@@ -35,6 +35,7 @@ TEMPLATES = {
         </div><div class=m4>{LEGAL}</div>""",
     "flat": f"""<div><h1>Site</h1>{MENU}</div>{{article}}<div><h3>What you say</h3>
         <div><i>{{0}}</i><p>{{1}}</div><div><i>Bo</i><p>{{0}}</div></div><div>{LEGAL}</div>""",
+    "teaser": "<div>{article}</div><div><article><p>{0}</p></article></div>",
     "table": f"<table><tr><td>{MENU}<td>{{article}}<td>{{0}}<tr><td colspan=3>{LEGAL}</table>",
 }
 
