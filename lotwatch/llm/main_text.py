@@ -24,8 +24,8 @@ from lotwatch.llm.wrappers import TEXT, Term
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.workspace import written_table
 
-_WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.string()})
-_WRAPPERS_DDL = "host string, wrapper string"
+_WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.binary()})
+_WRAPPERS_DDL = "host string, wrapper binary"
 
 # A task passes its wrappers on, to be merged later, whenever it holds this many.
 _OPEN_WRAPPERS = 512

@@ -94,18 +94,20 @@ class Term:
 _SAVED = [entry.name for entry in fields(Term) if entry.name not in ("parts", "blocks")]
 
 
-def dumps(wrapper: Term) -> str:
+def dumps(wrapper: Term) -> bytes:
+    """Compressed JSON, since a copy accompanies each of the host's pages into Python."""
+
     def plain(term: Term) -> list:
         return [*(getattr(term, name) for name in _SAVED), list(map(plain, term.parts))]
 
-    return json.dumps(plain(wrapper), separators=(",", ":"))
+    return zlib.compress(json.dumps(plain(wrapper), separators=(",", ":")).encode())
 
 
-def loads(saved: str) -> Term:
+def loads(saved: bytes) -> Term:
     def term(values: list) -> Term:
         return Term(*values[:-1], list(map(term, values[-1])))
 
-    return term(json.loads(saved))
+    return term(json.loads(zlib.decompress(saved)))
 
 
 def page_expression(html: str) -> tuple[Term, list[str]]:
