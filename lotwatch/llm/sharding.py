@@ -14,11 +14,11 @@ from collections.abc import Iterable, Iterator
 from itertools import accumulate, batched
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import column, spare_name
-from lotwatch.scaling.joins import lookup
+from lotwatch.scaling.joins import salted_join
 from lotwatch.scaling.workspace import scratch_folder, written_table
 from lotwatch.sources import files
 
@@ -30,14 +30,22 @@ _SLICES_PER_TASK = 64
 
 _MATRIX_CELLS_PER_FILE = 1 << 20
 
+# With 16 shards, this holds the lines of 1.6 million partitions: 200 TB in splits of 128 MB.
+MAX_MATRIX_BYTES = 256 << 20
+_BYTES_PER_LINE = 40
 
-def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> DataFrame:
+
+def shuffle_into_shards(
+    rows: DataFrame, shards: int = 16, seed: int = 0, max_matrix_bytes: int = MAX_MATRIX_BYTES
+) -> DataFrame:
     """Add ``shard`` and, gapless from 0 within each shard, ``slot``.
 
     The shards' row counts are at most one apart, the first shards being the larger, and every
     arrangement is equally likely. The same seed repeats it if the input is partitioned and
     ordered the same way. The locally permuted rows are written to the shared folder, so a task
     that is run again sends the same rows. A shard is permuted in slices, never in one task.
+    The matrix takes 8 bytes per partition and shard, and is broadcast up to ``max_matrix_bytes``.
+    A larger one is joined instead, with the same result and one more exchange.
 
     No value is looked at: nulls, empty and long texts and repeated rows are rows like any other,
     and copies scatter independently. Input columns called shard or slot are replaced. With
@@ -59,11 +67,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0) -> Dat
     place = F.col(ticket).bitwiseAND((1 << _PLACE_BITS) - 1)
     tasks = max(len(sizes), int(spark.conf.get("spark.sql.shuffle.partitions")))
     draw = F.xxhash64(F.lit("received"), F.lit(seed), ticket)
-    addressed = lookup(permuted, matrix, [sender], "inner", [ticket]).withColumns(
-        {
-            "shard": F.size(F.filter(cuts, lambda cut: cut <= place)),
-            piece: F.pmod(draw, F.lit(math.ceil(_SLICES_PER_TASK * tasks / shards))),
-        }
+    if len(sizes) * (_BYTES_PER_LINE + 8 * shards) <= max_matrix_bytes:
+        lined = permuted.join(F.broadcast(matrix), sender)
+    else:
+        lined = salted_join(permuted, matrix, [sender], "inner", [ticket])
+    addressed = _with_shard(lined, cuts, place, shards).withColumn(
+        piece, F.pmod(draw, F.lit(math.ceil(_SLICES_PER_TASK * tasks / shards)))
     )
 
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy(piece))
@@ -116,6 +125,15 @@ def hypergeometric(random: np.random.Generator, good: int, bad: int, draws: int)
     return least + int(np.searchsorted(cumulative, random.random() * cumulative[-1]))
 
 
+def _with_shard(rows: DataFrame, cuts: str, place: Column, shards: int) -> DataFrame:
+    """Add ``shard``: how many of the ascending ``cuts`` a row's place has reached, by bisection."""
+    rows, shard = rows.withColumn("shard", F.lit(0)), F.col("shard")
+    for bit in reversed(range((shards - 1).bit_length())):
+        reached = F.get(cuts, shard + (1 << bit) - 1) <= place
+        rows = rows.withColumn("shard", shard + F.when(reached, 1 << bit).otherwise(0))
+    return rows
+
+
 def _matrix_table(spark: SparkSession, sizes: dict[int, int], shards: int, seed: int) -> DataFrame:
     """The matrix, with running sums along its lines. It is written out as it is drawn."""
     folder = scratch_folder(spark, "matrix")

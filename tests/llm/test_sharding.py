@@ -68,6 +68,24 @@ def test_fewer_rows_than_shards(spark, rows):
     assert_rows(sharding.shuffle_into_shards(spark.range(rows), 5).drop("id"), places(rows, 5))
 
 
+@pytest.mark.parametrize("shards", [1, 1000])
+def test_any_number_of_shards_is_filled_evenly(spark, shards):
+    sharded = sharding.shuffle_into_shards(spark.range(0, 2500, 1, 3), shards)
+    assert_rows(sharded.drop("id"), places(2500, shards))
+
+
+def test_rows_move_once_unless_the_matrix_outgrows_its_own_bound(spark, at_scale):
+    def moves(sharded):
+        plan = sharded._jdf.queryExecution().executedPlan().toString()
+        return "hashpartitioning(_sender" in plan
+
+    rows = spark.range(0, 200, 1, 7)
+    broadcast = sharding.shuffle_into_shards(rows, 5)
+    joined = sharding.shuffle_into_shards(rows, 5, max_matrix_bytes=0)
+    assert moves(joined) and not moves(broadcast)
+    assert_rows(joined, broadcast)
+
+
 def test_shards_are_written_as_folders(spark, tmp_path):
     sharded = sharding.shuffle_into_shards(spark.range(50), 3)
     sharding.write_shards(sharded, str(tmp_path / "out"))
