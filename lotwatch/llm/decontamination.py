@@ -10,8 +10,10 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -20,6 +22,7 @@ from lotwatch.functions.columns import spare_name
 from lotwatch.llm import suffix_automaton
 from lotwatch.llm.batches import utf8_texts
 from lotwatch.llm.suffix_automaton import SuffixAutomaton, add_span
+from lotwatch.scaling.bloom import sparse_join
 from lotwatch.scaling.workspace import written_table
 
 # Bounds what is broadcast at once: this much item text makes an automaton of about 40 MB.
@@ -48,18 +51,21 @@ def find_overlap(
     item_coverage: float = 1.0,
     max_item_bytes: int = MAX_ITEM_BYTES,
     result: str = "overlap",
+    text: Column | str = "text",
 ) -> DataFrame:
-    """Add a struct column that tells what each whole text shares with the ``items``.
+    """Add a struct column that tells what each whole ``text`` shares with the ``items``.
 
     A match counts once it is ``window_words`` long or covers ``item_coverage`` of an item's
     words. The fields are ``n_words``; ``n_hit``, the words inside such matches;
     ``longest_match``, 0 without any; the matched ``item_ids``, distinct and sorted as strings;
     and ``spans``, the hit stretches in words and in code points, from 0 with exclusive ends.
 
-    Items beyond ``max_item_bytes`` get further automata and further passes over the texts, with
-    the same hits. Null and empty texts have no words, and such items match nothing. An item with
-    a null id hits but is not listed; repeated items count once. Each row of ``docs`` is judged
-    alone, whatever its id. A column named as ``result`` is replaced. No rows give no rows.
+    Items beyond ``max_item_bytes`` get further automata, with the same hits. Each of these reads
+    the texts once more, but stores only its hits, by the SHA-256 of their text.
+
+    Null and empty texts have no words, and such items match nothing. An item with a null id hits
+    but is not listed; repeated items count once. Each row of ``docs`` is judged alone, whatever
+    its id. A column named as ``result`` is replaced. No rows give no rows.
     """
     if window_words < 1 or not 0 < item_coverage <= 1:
         raise ValueError("window_words must be positive, and item_coverage above 0 and at most 1")
@@ -67,14 +73,26 @@ def find_overlap(
     def window(words: int) -> int:
         return min(window_words, math.ceil(item_coverage * words))
 
-    scanned = docs.withColumn(result, F.lit(None).cast(from_arrow_type(_OVERLAP)))
-    for number, part in enumerate(_parts(items, max_item_bytes)):
-        if number:
-            scanned = written_table(scanned)
+    def shared_automaton(part: list[Row]) -> Broadcast:
         automaton = suffix_automaton.build((_words(item.text) for item in part), window)
-        shared = docs.sparkSession.sparkContext.broadcast((tuple(automaton), [i.id for i in part]))
-        scanned = scanned.withColumn(result, _scanner(shared)("text", result))
-    return scanned
+        return docs.sparkSession.sparkContext.broadcast((tuple(automaton), [i.id for i in part]))
+
+    automata = map(shared_automaton, _parts(items, max_item_bytes))
+    nothing = F.lit(None).cast(from_arrow_type(pa.list_(_OVERLAP)))
+    shared, hits = next(automata), []
+    for following in automata:
+        scanned = docs.select(text, _scanner(shared)(text, nothing)).toDF("text", "found")
+        found = scanned.where("found.n_hit > 0").selectExpr("sha2(text, 256) AS digest", "found")
+        hits.append(written_table(found.distinct()))
+        shared.unpersist()
+        shared = following
+    if not hits:
+        return docs.withColumn(result, _scanner(shared)(text, nothing))
+
+    earlier = spare_name(docs, "_earlier")
+    by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("found"))
+    known = sparse_join(docs, by_text.toDF("digest", earlier), F.sha2(text, 256), "left")
+    return known.withColumn(result, _scanner(shared)(text, earlier)).drop(earlier)
 
 
 def decontaminate(
@@ -93,7 +111,9 @@ def decontaminate(
     kept = kept.where(overlap["n_hit"] <= overlap["n_words"] * max_hit_share)
     if max_hit_share > 0:
         cut = kept.withColumn("text", _without(F.col("text"), overlap["spans"]))
-        kept = find_overlap(cut, items, result=name, **matching).where(overlap["n_hit"] == 0)
+        changed = F.when(overlap["n_hit"] > 0, F.col("text"))
+        checked = find_overlap(cut, items, result=name, text=changed, **matching)
+        kept = checked.where(overlap["n_hit"] == 0)
     return kept.drop(name)
 
 
@@ -115,7 +135,7 @@ def _parts(items: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
     yield part
 
 
-def _scanner(shared) -> Callable[[str, str], Column]:
+def _scanner(shared: Broadcast) -> Callable[..., Column]:
     """A function of the text and of what earlier automata found, which adds this one's finds."""
 
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
@@ -123,13 +143,18 @@ def _scanner(shared) -> Callable[[str, str], Column]:
         overlaps = []
         for text, known in zip(utf8_texts(texts), earlier.to_pylist()):
             words = _words(text)
-            overlap, found = known or dict(_CLEAN, n_words=len(words)), automaton.match(words)
-            if found.spans:
-                spans = _located(text, found.spans, overlap["spans"])
-                item_ids = {*overlap["item_ids"], *(ids[item] for item in found.items)} - {None}
+            overlap, found = dict(_CLEAN, n_words=len(words)), automaton.match(words)
+            if found.spans or known:
+                ranges, longest = list(found.spans), found.longest
+                item_ids = {ids[item] for item in found.items} - {None}
+                for other in known or ():
+                    ranges += [(span["first_word"], span["end_word"]) for span in other["spans"]]
+                    longest = max(longest, other["longest_match"])
+                    item_ids.update(other["item_ids"])
+                spans = _located(text, ranges)
                 overlap.update(
                     n_hit=sum(span["end_word"] - span["first_word"] for span in spans),
-                    longest_match=max(overlap["longest_match"], found.longest),
+                    longest_match=longest,
                     item_ids=sorted(item_ids),
                     spans=spans,
                 )
@@ -140,9 +165,9 @@ def _scanner(shared) -> Callable[[str, str], Column]:
     return F.arrow_udf(scan, from_arrow_type(_OVERLAP)).asNondeterministic()
 
 
-def _located(text: bytes, new: list[tuple[int, int]], old: list[dict]) -> list[dict]:
-    """Join new word ranges with the old spans, and give each its place in code points."""
-    ranges, merged = new + [(span["first_word"], span["end_word"]) for span in old], []
+def _located(text: bytes, ranges: list[tuple[int, int]]) -> list[dict]:
+    """Join word ranges that touch, and give each its place in code points."""
+    merged = []
     for first, end in sorted(ranges, key=lambda words: words[1]):
         add_span(merged, first, end)
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]

@@ -16,7 +16,7 @@ from tests.rows import frame
 CLASHING = (
     "row hash word bits count label digest fingerprint cell part weight rank host wrapper a.b x`y "
     "_hash _line _words _match _meets _ticket _sender _cuts _slice _before _source _own _overlap "
-    "_host _wrapper _score _salt _salts _key_hash"
+    "_host _wrapper _score _salt _salts _key_hash found _earlier"
 ).split()
 
 

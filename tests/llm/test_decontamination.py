@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from lotwatch.llm import decontamination, queries, suffix_automaton
 from lotwatch.llm.tables import BENCHMARK, DOCUMENTS
+from lotwatch.scaling.workspace import written_table
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, assert_clashes_survive, documents, numbered
 from tests.rows import frame, load
@@ -85,12 +86,29 @@ def test_odd_rows_and_odd_items(spark, max_item_bytes):
     assert_clashes_survive(found)
 
 
-def test_spans_are_cut_and_hopeless_documents_dropped(spark):
+def test_further_automata_store_each_hit_once_and_no_text(spark, at_scale, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(written_table(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "written_table", watched)
+    rows, items = ODD_ROWS + numbered(TEXTS * 20), frame(spark, BENCHMARK, *ITEMS)
+    found = decontamination.find_overlap(documents(spark, rows), items, max_item_bytes=70)
+    fields = found.selectExpr("doc_id", "overlap.*").collect()
+    assert_rows([(*row[:3], row.item_ids) for row in fields], plain_overlap(rows, ITEMS))
+    assert stored and all("text" not in hits.columns and hits.count() < 4 for hits in stored)
+
+
+@pytest.mark.parametrize("max_item_bytes", [1000, 100], ids=["one automaton", "several"])
+def test_spans_are_cut_and_hopeless_documents_dropped(spark, max_item_bytes):
     docs, items = documents(spark, ODD_ROWS + numbered(TEXTS)), frame(spark, BENCHMARK, *ITEMS)
     cut = dict(doc_id=0, text="\U0001f697 Start: . " + "End here. " * 10)
     clean = [*ODD_ROWS, dict(doc_id=1, text=TEXTS[1])]
-    assert_rows(decontamination.decontaminate(docs, items), documents(spark, [*clean, cut]))
-    assert_rows(decontamination.decontaminate(docs, items, 0), documents(spark, clean))
+    for share, expected in ((0.5, [*clean, cut]), (0, clean)):
+        kept = decontamination.decontaminate(docs, items, share, max_item_bytes=max_item_bytes)
+        assert_rows(kept, documents(spark, expected))
 
 
 def test_the_query_equals_brute_force(spark, sample_dir):
