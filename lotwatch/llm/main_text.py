@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.columns import spare_name
 from lotwatch.llm import wrappers
 from lotwatch.llm.batches import batches_of, rows_of, utf8_texts
-from lotwatch.llm.html_tokens import ARTICLE, FURNITURE, HEADINGS, LAYOUT
+from lotwatch.llm.html_tokens import ARTICLE, FLOW, FURNITURE, HEADINGS, LAYOUT
 from lotwatch.llm.wrappers import TEXT, Term
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.workspace import written_table
@@ -32,7 +33,7 @@ _OPEN_WRAPPERS = 512
 _MERGERS_PER_HOST = 64
 
 _MAIN_SHARE = 0.6
-_MENU_LINK_SHARE = 0.7
+_TEMPLATE_PAGE_SHARE = 0.25
 _CAPTION_CHARS = 50
 _BOXES = ("div", "section")
 
@@ -98,7 +99,9 @@ def main_text(html: bytes, wrapper: Term | None) -> str:
         article = root
     if article.term.tag != "article":
         article = _without_appendages(_heaviest(article))
-    numbers = _prose(article, keep_fixed_title=not _has_title(article))
+    elif _is_complete(own := _without_inner_articles(article)):
+        article = own
+    numbers = _prose(article, _pages_seen(article), keep_fixed_title=not _has_title(article))
     return "\n".join(blocks[number] for number in sorted(numbers))
 
 
@@ -136,6 +139,9 @@ def _merged_by_host(samples: Iterable[tuple[str, Term]], hosts: int) -> Iterator
 
 def _matched(term: Term, usual: Term) -> _Match:
     if term.tag == TEXT:
+        if usual.digest not in (None, term.digest):
+            # The wrapper knows only some other text in this place.
+            usual = term
         prose = 0 if usual.is_template_text else (usual.chars - usual.link_chars) / usual.pages
         return _Match(term, usual, prose, [])
     parts = [
@@ -147,12 +153,24 @@ def _matched(term: Term, usual: Term) -> _Match:
 
 
 def _marked_article(match: _Match) -> _Match | None:
-    """The heaviest element that calls itself the article; of nested ones, the inner main one."""
-    inner = max(filter(None, map(_marked_article, match.parts)), key=_weight, default=None)
+    """The element that calls itself the article; of nested ones, the inner main one.
+
+    One with a title goes before heavier ones without, which are comments or teasers.
+    """
+    marked = filter(None, map(_marked_article, match.parts))
+    inner = max(marked, key=lambda one: (_is_complete(one), one.weight), default=None)
     if match.term.role != ARTICLE:
         return inner
     is_main = inner and inner.term.tag == "article" and match.term.tag != "article"
-    return inner if is_main and 3 * inner.weight >= match.weight else match
+    return inner if is_main and (_is_complete(inner) or 3 * inner.weight >= match.weight) else match
+
+
+def _without_inner_articles(match: _Match) -> _Match:
+    """Leave out the articles inside another, which is how HTML marks comments on it."""
+    if not match.parts:
+        return match
+    parts = [_without_inner_articles(part) for part in match.parts if part.term.tag != "article"]
+    return match._replace(parts=parts, weight=sum(map(_weight, parts)))
 
 
 def _heaviest(match: _Match) -> _Match:
@@ -160,8 +178,9 @@ def _heaviest(match: _Match) -> _Match:
     while match.parts:
         heaviest = max(match.parts, key=_weight)
         titled = [part for part in match.parts if _has_title(part)]
-        if titled and titled[0].term.tag in LAYOUT and _is_body(titled[0], match):
-            heaviest = titled[0]
+        boxed = takewhile(lambda part: part.term.tag in LAYOUT, titled)
+        if body := next((box for box in boxed if _is_body(box, match)), None):
+            heaviest = body
         elif titled or heaviest.weight < _MAIN_SHARE * match.weight:
             break
         beside = any(part.term.tag == "p" and part.weight for part in match.parts)
@@ -201,9 +220,14 @@ def _has_title(match: _Match) -> bool:
     return match.weight > 0 and (match.term.tag == "h1" or any(map(_has_title, match.parts)))
 
 
+def _is_complete(match: _Match) -> bool:
+    return _has_title(match) and _has_paragraph(match)
+
+
 def _is_body(box: _Match, around: _Match) -> bool:
     """Whether the box with the title holds the article too, although comments may outweigh it."""
-    return 4 * box.weight >= around.weight and _has_paragraph(box)
+    rivals = (part for part in around.parts if part is not box and not _lists_records(part.usual))
+    return _has_paragraph(box) and 3 * box.weight >= sum(map(_weight, rivals))
 
 
 def _has_paragraph(match: _Match) -> bool:
@@ -212,15 +236,25 @@ def _has_paragraph(match: _Match) -> bool:
     return match.term.tag == TEXT or any(map(_has_paragraph, match.parts))
 
 
-def _prose(match: _Match, keep_fixed_title: bool) -> Iterator[int]:
-    """The numbers of the blocks in an element, without the template's own text and its menus."""
+def _pages_seen(match: _Match) -> int:
+    """On how many of the host's pages the busiest place in an element has held text."""
+    return max(map(_pages_seen, match.parts), default=match.usual.pages)
+
+
+def _prose(match: _Match, pages: int, keep_fixed_title: bool) -> Iterator[int]:
+    """The numbers of the blocks in an element, without the template's own text and its menus.
+
+    Running text that only a few of the ``pages`` have belongs to them, even if it is the same.
+    """
+    tag = match.term.tag
     for part in match.parts:
         if part.term.tag != TEXT:
-            yield from _prose(part, keep_fixed_title)
-        elif not part.usual.is_template_text or keep_fixed_title and match.term.tag == "h1":
-            links = part.usual.link_chars > _MENU_LINK_SHARE * part.usual.chars
-            if not links or match.term.tag == "p" or match.term.tag in HEADINGS:
-                yield from part.term.blocks
+            yield from _prose(part, pages, keep_fixed_title)
+            continue
+        rare = tag in FLOW and part.usual.pages < _TEMPLATE_PAGE_SHARE * pages
+        own = not part.usual.is_template_text or rare or keep_fixed_title and tag == "h1"
+        if own and (not part.usual.is_mostly_links or tag == "p" or tag in HEADINGS):
+            yield from part.term.blocks
 
 
 def _weight(match: _Match) -> float:

@@ -39,6 +39,8 @@ _MAX_KINDS = 48
 # A wrapper of this many terms describes no single template, and takes in no further structure.
 _MAX_TERMS = 20_000
 
+_MENU_LINK_SHARE = 0.7
+
 
 @dataclass(eq=False)
 class Term:
@@ -73,6 +75,10 @@ class Term:
     def is_template_text(self) -> bool:
         return self.digest is not None and len(self.witnesses) >= TEMPLATE_WITNESSES
 
+    @property
+    def is_mostly_links(self) -> bool:
+        return self.link_chars > _MENU_LINK_SHARE * self.chars
+
     def walk(self) -> Iterator[Term]:
         waiting = [self]
         while waiting:
@@ -127,10 +133,14 @@ def page_expression(html: str) -> tuple[Term, list[str]]:
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
-    """Widen ``wrapper`` so that it also matches what ``sample`` does. Both are used up."""
-    if sum(1 for _ in wrapper.walk()) >= _MAX_TERMS:
-        return wrapper
-    return _merge(wrapper, sample)
+    """Widen ``wrapper`` so that it also matches what ``sample`` does. Both are used up.
+
+    A wrapper that is full still counts the sample's text in all the places that it knows.
+    """
+    if sum(1 for _ in wrapper.walk()) < _MAX_TERMS:
+        return _merge(wrapper, sample)
+    _merge_texts(wrapper, sample)
+    return wrapper
 
 
 def align(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int | None]]:
@@ -182,7 +192,7 @@ def _element(opened: Open, stream: Iterator[Token], blocks: list[str]) -> Term:
     term = Term(*opened, parts=parts)
     if term.tag in LAYOUT:
         # Boxes that look alike from outside are told apart by what they hold.
-        held = sorted({f"{part.tag}.{part.names}:{part.outline}" for part in parts})
+        held = sorted({f"{p.tag}.{p.names}:{p.outline}:{p.is_mostly_links}" for p in parts})
         term.outline = f"{zlib.crc32(' '.join(held).encode()):x}"
     if term.role == HINTED_FURNITURE:
         # A form or a class such as "has-sidebar" may wrap the whole page.
@@ -227,6 +237,14 @@ def _merge(ours: Term, theirs: Term) -> Term:
     return ours
 
 
+def _merge_texts(ours: Term, theirs: Term) -> None:
+    if ours.tag == TEXT:
+        _merge(ours, theirs)
+    for i, j in align(ours.parts, theirs.parts):
+        if i is not None and j is not None:
+            _merge_texts(ours.parts[i], theirs.parts[j])
+
+
 def _fold_repeats(term: Term, loops: list[tuple[int, int]]) -> None:
     """Turn each stretch of parts in which one comes round again into a repeated group."""
     if len(term.parts) < 2:

@@ -17,6 +17,7 @@ from lotwatch.llm.html_tokens import Open, tokens
 from lotwatch.llm.tables import PAGES
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, prose, with_clashes
+from tests.llm.sites import STYLES, site_page
 from tests.rows import frame, load
 
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>{0}</a><li><a href=/c>Contact</a></ul>"
@@ -114,6 +115,56 @@ def test_the_article_is_told_from_all_around_it(template):
         assert main_text.main_text(markup.encode(), wrapper) == article
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_the_article_is_found_in_drawn_layouts(style):
+    for site in range(60):
+        pages = [site_page(style, site, number) for number in range(3 + site % 9)]
+        wrapper = wrapper_of(markup for markup, _ in pages)
+        for markup, article in pages:
+            assert main_text.main_text(markup.encode(), wrapper) == article
+
+
+def test_new_text_in_a_place_that_a_stored_wrapper_holds_fixed_is_kept():
+    def quoting(number, quote):
+        return f"<article><p>{prose(number, 30)}<blockquote>{quote}</article>"
+
+    wrapper = wrapper_of(quoting(number, "motto") for number in range(4))
+    assert main_text.main_text(quoting(5, "motto").encode(), wrapper) == prose(5, 30)
+    assert main_text.main_text(quoting(5, "news").encode(), wrapper) == f"{prose(5, 30)}\nnews"
+
+
+def test_a_heading_that_a_few_articles_share_is_not_the_templates():
+    pages = [f"<article><p>{prose(n, 30)}{'<h2>Summary' * (n < 3)}</article>" for n in range(20)]
+    assert main_text.main_text(pages[0].encode(), wrapper_of(pages)) == f"{prose(0, 30)}\nSummary"
+
+
+def test_a_full_wrapper_still_counts_every_page(monkeypatch):
+    monkeypatch.setattr(wrappers, "_MAX_TERMS", 3)
+    wrapper = wrapper_of(["<p>same"] * 4 + ["<h1>new</h1><p>other"])
+    assert str(wrapper) == "<body><p>#TEXT</p></body>"
+    assert wrapper.parts[0].parts[0].pages == 5
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{post}</article><section><article><p>{0}</article><article><p>{1}</section>",
+        "<main><article>{post}</article><div><article><p>{0}</article><article><p>{1}</div></main>",
+        "<article>{post}<section><article><p>{0}</article><article><p>{1}</section></article>",
+    ],
+    ids=["beside", "beside in main", "nested"],
+)
+def test_unnamed_comments_that_outweigh_a_marked_article_are_left_out(layout):
+    markup = layout.format(prose(1, 200), prose(2, 200), post=f"<h1>Title</h1><p>{prose(3, 40)}")
+    assert main_text.main_text(markup.encode(), None) == f"Title\n{prose(3, 40)}"
+
+
+def test_an_interview_inside_a_marked_article_is_not_taken_for_comments():
+    turns = "<div><div><b>Ann</b><p>Why?</div><div><b>Bo</b><p>Because.</div></div>"
+    markup = f"<article><h1>Title</h1><p>Lead</p>{turns}</article>"
+    assert main_text.main_text(markup.encode(), None) == "Title\nLead\nAnn\nWhy?\nBo\nBecause."
+
+
 def test_without_the_hosts_other_pages_fixed_text_would_pass_for_the_article():
     assert main_text.main_text(page("nameless", 0)[0].encode(), None) != page("nameless", 0)[1]
 
