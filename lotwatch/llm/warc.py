@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lotwatch.llm.batches import batches_of, rows_of
 from lotwatch.llm.warc_format import CHUNKS, READ_CHUNKS, read_records, write_record
 from lotwatch.scaling.bloom import sparse_join
-from lotwatch.scaling.joins import lookup
+from lotwatch.scaling.joins import lookup, salted_join
 from lotwatch.scaling.workspace import written_table
 from lotwatch.sources import files
 
@@ -184,25 +184,54 @@ def record_index(chunks: DataFrame) -> DataFrame:
     all three are null if that record is not among the chunks.
     """
     ends = written_table(chunks.where("chunk_no = 0 OR is_last").drop("data", "http_head"))
-    target = F.col("headers")["warc-refers-to"]
-    revisit = F.col("headers")["warc-type"].eqNullSafe("revisit")
     payloads = ends.groupBy(F.col("record_id").alias("holder")).agg(
         F.max("payload_bytes").alias("payload_bytes"),
         F.max(F.when(F.col("is_last"), F.col("running_digest"))).alias("payload_digest"),
         F.first("headers", ignorenulls=True).alias("holder_headers"),
     )
-    records = ends.where("chunk_no = 0").select(
-        "record_id", "headers", F.when(revisit, target).otherwise(ends.record_id).alias("holder")
-    )
+    records = ends.where("chunk_no = 0").select("record_id", "headers", _holder())
     return lookup(records, payloads, ["holder"], "left", ["record_id"]).select(
         "record_id",
         "headers",
         "payload_bytes",
         "payload_digest",
-        F.when(revisit, F.col("holder_headers")).alias("original_headers"),
+        F.when(_is_revisit(), F.col("holder_headers")).alias("original_headers"),
     )
 
 
+def archived_pages(chunks: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of each response and revisit: ``page_chunks`` undone.
+
+    This is the one step that holds a payload whole. It is read as UTF-8, other bytes becoming
+    U+FFFD; HTTP content and transfer codings are not undone. A revisit gets the html of the
+    record that it refers to, or null if that is not among the chunks. Repeated records each come
+    back, and ``page_id`` is null in archives of other writers. No chunks give no rows.
+    """
+    stored = written_table(chunks.select("record_id", "chunk_no", "headers", "data"))
+    pieces = stored.selectExpr("record_id AS holder", "struct(chunk_no, data) AS piece")
+    # A chunk may end inside a character, so the bytes are checked only once they are joined.
+    joined = "array_join(CAST(sort_array(collect_list(piece)).data AS ARRAY<STRING>), '')"
+    bodies = pieces.distinct().groupBy("holder").agg(F.expr(f"make_valid_utf8({joined}) AS html"))
+    records = stored.where("headers['warc-type'] IN ('response', 'revisit')").select(
+        F.expr("try_cast(headers['page-id'] AS BIGINT) AS page_id"),
+        F.expr("headers['warc-target-uri'] AS url"),
+        "record_id",
+        _holder(),
+    )
+    pages = salted_join(records, bodies, ["holder"], "left", ["record_id"])
+    return pages.select("page_id", "url", "html")
+
+
+def _is_revisit() -> Column:
+    return F.col("headers")["warc-type"].eqNullSafe("revisit")
+
+
+def _holder() -> Column:
+    """The id of the record in which a record's payload lies."""
+    target = F.when(_is_revisit(), F.col("headers")["warc-refers-to"])
+    return target.otherwise(F.col("record_id")).alias("holder")
+
+
 def _locate(path: str) -> tuple[FileSystem, str]:
     """PyArrow's handle on a path as Hadoop spells it."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))

@@ -125,3 +125,15 @@ def test_the_query_describes_every_page(spark, sample_dir):
 def test_no_pages(spark, tmp_path):
     archives = warc.write_archives(warc.page_chunks(PAGES.empty(spark)), str(tmp_path / "none"))
     assert warc.record_index(warc.read_archives(archives)).collect() == []
+
+
+def test_pages_come_back_from_chunks_that_cut_through_characters(spark, at_scale, tmp_path):
+    htmls = ["<p>é\U0001f697" * 40, "copy", "copy", "", None]
+    rows = [dict(page_id=n, url=f"http://a.example/{n}", html=h) for n, h in enumerate(htmls)]
+    pages = frame(spark, PAGES, *rows, rows[0])
+    archives = warc.write_archives(warc.page_chunks(pages, chunk_bytes=7), str(tmp_path / "new"))
+    chunks = warc.read_archives(archives, chunk_bytes=5)
+    assert_rows(warc.archived_pages(chunks), pages.fillna("", "html"))
+    revisits = chunks.where("headers['warc-type'] = 'revisit'")
+    assert_rows(warc.archived_pages(revisits).drop("url"), [(1, None), (3, None)])
+    assert warc.archived_pages(chunks.limit(0)).collect() == []
