@@ -1,7 +1,7 @@
 """Finding the real vehicle behind an ad that shows no vin, or a stand-in one.
 
 A relisted vehicle leaves a handover behind: one ad ends, and soon afterwards a like one starts.
-So each ad is paired with the few that share a signature with it and ended on the crawl days just
+So each ad is paired with all that share a signature with it and ended on the crawl days just
 before it began. Where both ads show a real vin, it is known whether the pair is one vehicle. A
 logistic regression learns from those pairs what each agreement is worth, given how common the
 shared value is, and scores the others. Most ads have no counterpart, and the regression learns
@@ -13,10 +13,11 @@ A pair then competes with the other pairs of both its ads, and only a clear winn
 from __future__ import annotations
 
 from functools import partial
+from math import isqrt
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators import history
@@ -25,7 +26,7 @@ from lotwatch.operators.dealers import DEALER_KEY, is_plausible
 from lotwatch.operators.grouping import summarise
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.sizes import measure
+from lotwatch.scaling.sizes import measure, rows_per_task
 from lotwatch.scaling.workspace import checkpoint, written_table
 
 # What two ads must share to be compared. Here trim stands for year, model and trim. A listing id
@@ -129,21 +130,42 @@ def _traits(ads: DataFrame) -> DataFrame:
     return written_table(traits)
 
 
-def _handovers(traits: DataFrame, max_gap: int, max_alike: int) -> DataFrame:
+def _pairs_in_blocks(ends: DataFrame, starts: DataFrame, block: list[str]) -> DataFrame:
+    """Every ``earlier_ad`` of ``ends`` with every ``later_ad`` of ``starts`` in the same block.
+
+    A crowded block is cut, by the ads' hashes, into tiles of about one task's share of pairs.
+    Each pair lies in exactly one tile.
+    """
+    spark = ends.sparkSession
+    edge = isqrt(rows_per_task(spark))
+    counts = {f"{side}_tiles": f"ceil(count({side}_ad) / {edge})" for side in ("earlier", "later")}
+    both = ends.unionByName(starts, allowMissingColumns=True)
+    grids = measure(summarise(both, block, **counts).where("least(earlier_tiles, later_tiles) > 0"))
+    tile = [*block, "earlier_tile", "later_tile"]
+    # Left to itself, Spark would size the tasks by the few ads and not by their many pairs.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def tiled(ads: DataFrame, side: str, other: str) -> DataFrame:
+        placed = lookup(ads, grids, block, "inner", [f"{side}_ad"]).selectExpr(
+            *block,
+            f"{side}_ad",
+            f"pmod({side}_ad, {side}_tiles) AS {side}_tile",
+            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
+        )
+        return placed.repartition(tasks, *tile)
+
+    pairs = tiled(ends, "earlier", "later").join(tiled(starts, "later", "earlier"), tile)
+    return pairs.select("earlier_ad", "later_ad")
+
+
+def _handovers(traits: DataFrame, max_gap: int) -> DataFrame:
     """Pairs of an ``earlier`` and a ``later`` ad, each as a struct of its traits."""
     signatures = ", ".join(_number(f"'{'+'.join(kind)}'", *kind) for kind in SIGNATURES)
     signed = traits.selectExpr("*", f"explode(array({signatures})) AS signature")
-    ends = signed.selectExpr("signature", "last_turn AS turn", "ad").dropna()
-    place = F.row_number().over(Window.partitionBy("signature", "turn").orderBy("ad"))
-    few = ends.withColumn("place", place).where(F.col("place") <= max_alike + 1)
-    telling = summarise(few, ["signature", "turn"], alike="collect_list(ad)")
-    probes = signed.dropna(subset="signature").selectExpr(
-        "signature", "ad", f"explode(sequence(first_turn - {max_gap}, first_turn)) AS turn"
-    )
-    found = lookup(
-        probes, telling.where(F.size("alike") <= max_alike), ["signature", "turn"], "inner", ["ad"]
-    )
-    pairs = found.selectExpr("explode(alike) AS earlier_ad", "ad AS later_ad").distinct()
+    ends = signed.selectExpr("signature", "last_turn AS turn", "ad AS earlier_ad").dropna()
+    turns = f"explode(sequence(first_turn - {max_gap}, first_turn)) AS turn"
+    starts = signed.dropna(subset="signature").selectExpr("signature", turns, "ad AS later_ad")
+    pairs = _pairs_in_blocks(ends, starts, ["signature", "turn"]).distinct()
     for side in ("earlier", "later"):
         pairs = pairs.join(traits.selectExpr(f"ad {side}_ad", f"struct(*) {side}"), f"{side}_ad")
     # Two ads that were both seen on just one day each follow the other, but make a single pair.
@@ -193,18 +215,17 @@ def link_vinless_ads(
     listings: DataFrame,
     observations: DataFrame,
     max_gap: int = 7,
-    max_alike: int = 3,
     min_confidence: float = 0.65,
 ) -> DataFrame:
     """Every ad without a real vin, with the vehicle it most likely shows, if one stands out.
 
     ``linked_vin`` and ``linked_listing_id`` name the vehicle and the ad that gave it away. They
     are null, like ``evidence`` and ``confidence``, where no link reaches ``min_confidence``. A
-    handover may take ``max_gap`` crawl days. A signature that more than ``max_alike`` ads ending
-    on one day share cannot single out any of them, and proposes none.
+    handover may take ``max_gap`` crawl days. All ads that share a signature within that time are
+    compared, however many they are, so the work grows with the square of such a crowd.
     """
     ads = summarise_ads(listings, observations)
-    pairs = _with_confidence(_with_odds(_handovers(_traits(ads), max_gap, max_alike)))
+    pairs = _with_confidence(_with_odds(_handovers(_traits(ads), max_gap)))
     trusted = pairs.where(F.col("confidence") >= min_confidence).selectExpr(
         "stack(2, earlier_ad, later_ad, later_ad, earlier_ad) AS (ad, other)",
         "evidence",

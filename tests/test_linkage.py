@@ -83,6 +83,23 @@ def test_only_an_unambiguous_handover_is_linked(spark, at_scale):
     }
 
 
+def test_a_clear_relisting_is_linked_when_one_dealer_and_title_hold_a_third_of_ads(spark, at_scale):
+    crowd = [
+        ad(f"{n} on {day}", None if n % 7 == 0 and day == 3 else f"CROWD-VIN-{n}", None, day)
+        | dict(price=round(20_000 * 1.05**n))
+        for n in range(1, 22)
+        for day in (1, 3)
+    ]
+    others = [
+        ad(f"other {n}", f"OTHER-VIN-{n}", 40_000 + n, 1 + n % 3, f"Van {n}")
+        | dict(dealer=f"Dealer {n}")
+        for n in range(1, 2 * len(crowd) + 1)
+    ]
+    links = linkage.link_vinless_ads(LISTINGS.empty(spark), observed(spark, crowd + others))
+    expected = {f"{n} on 3": f"CROWD-VIN-{n}" for n in (7, 14, 21)}
+    assert dict(links.select("listing_id", "linked_vin").collect()) == expected
+
+
 def test_only_days_without_a_price_of_the_vehicles_own_are_recovered(spark):
     rows = [*(ad("vinless", None, 1, day) for day in (1, 2, 3, 4)), ad("own", "REAL-1", 1, 2)]
     rows.append(ad("own", "REAL-1", 1, 3) | dict(price=None))
