@@ -35,6 +35,7 @@ _MERGERS_PER_HOST = 64
 _MAIN_SHARE = 0.6
 _TEMPLATE_PAGE_SHARE = 0.25
 _CAPTION_CHARS = 50
+_LONG_LIST = 48
 _BOXES = ("div", "section")
 
 
@@ -204,12 +205,18 @@ def _lists_records(box: Term) -> bool:
     """Whether the box repeats a smaller one with several fields, such as an author and a remark."""
     if any(part.tag == "p" and not part.parts[0].is_template_text for part in box.parts):
         return False
-    records = (box.parts[last] for _, last in box.loops if box.parts[last].tag in ("div", "li"))
-    if any(len(record.parts) > 1 and _is_caption(record.parts[0]) for record in records):
+    if any(_is_record(box.parts[last]) for _, last in box.loops):
+        return True
+    # Records that each have an id of their own form no loop, and are told by their number.
+    if len(box.parts) > _LONG_LIST and 2 * sum(map(_is_record, box.parts)) > len(box.parts):
         return True
     return any(_lists_records(part) for part in box.parts if part.tag in ("ul", "ol"))
 
 
+def _is_record(box: Term) -> bool:
+    return box.tag in ("div", "li") and len(box.parts) > 1 and _is_caption(box.parts[0])
+
+
 def _is_caption(field: Term) -> bool:
     texts = [term for term in field.walk() if term.tag == TEXT]
     is_short = all(text.chars < _CAPTION_CHARS * text.count for text in texts)

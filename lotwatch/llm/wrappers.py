@@ -14,8 +14,10 @@ from __future__ import annotations
 import heapq
 import json
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field, fields
+from itertools import pairwise
 
 from lotwatch.llm.html_tokens import (
     FURNITURE,
@@ -33,11 +35,8 @@ TEXT = "#text"
 # The same text on so many different pages is part of the template, not of an article.
 TEMPLATE_WITNESSES = 3
 
-# An element with more kinds of children than this tells them apart by tag and role alone.
-_MAX_KINDS = 48
-
-# A wrapper of this many terms describes no single template, and takes in no further structure.
-_MAX_TERMS = 20_000
+# Two sequences that are both longer than this are aligned piece by piece, to avoid quadratic work.
+_PIECE_TERMS = 64
 
 _MENU_LINK_SHARE = 0.7
 
@@ -133,20 +132,16 @@ def page_expression(html: str) -> tuple[Term, list[str]]:
 
 
 def generalise(wrapper: Term, sample: Term) -> Term:
-    """Widen ``wrapper`` so that it also matches what ``sample`` does. Both are used up.
-
-    A wrapper that is full still counts the sample's text in all the places that it knows.
-    """
-    if sum(1 for _ in wrapper.walk()) < _MAX_TERMS:
-        return _merge(wrapper, sample)
-    _merge_texts(wrapper, sample)
-    return wrapper
+    """Widen ``wrapper`` so that it also matches what ``sample`` does. Both are used up."""
+    return _merge(wrapper, sample)
 
 
 def align(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int | None]]:
     """Pair up two sequences in order so that the pairs are most alike; None marks a mismatch."""
     if _same_keys(ours, theirs):
         return [(at, at) for at in range(len(ours))]
+    if min(len(ours), len(theirs)) > _PIECE_TERMS:
+        return _align_in_pieces(ours, theirs)
     best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i in reversed(range(len(ours))):
         for j in reversed(range(len(theirs))):
@@ -168,6 +163,34 @@ def align(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int |
     return pairs + [(None, rest) for rest in range(j, len(theirs))]
 
 
+def _align_in_pieces(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int | None]]:
+    """Cut both sequences around the terms that they share, or else in half. Every term is kept."""
+    anchors = _shared_in_order([t.key for t in ours], [t.key for t in theirs])
+    anchors = anchors or _shared_in_order([t.key[:3] for t in ours], [t.key[:3] for t in theirs])
+    cuts = [(i + step, j + step) for i, j in anchors for step in (0, 1)]
+    cuts = cuts or [(len(ours) // 2, len(theirs) // 2)]
+    return [
+        (None if i is None else a + i, None if j is None else b + j)
+        for (a, b), (a_end, b_end) in pairwise([(0, 0), *cuts, (len(ours), len(theirs))])
+        for i, j in align(ours[a:a_end], theirs[b:b_end])
+    ]
+
+
+def _shared_in_order(ours: list[tuple], theirs: list[tuple]) -> list[tuple[int, int]]:
+    """The places of the longest chain of keys that both lists hold in the same order."""
+    places = {key: i for i, key in enumerate(ours)}
+    ends, before = [], {}
+    for j, key in enumerate(theirs):
+        if key in places:
+            length = bisect_left(ends, (places[key],))
+            before[j] = ends[length - 1] if length else None
+            ends[length : length + 1] = [(places[key], j)]
+    chain = ends[-1:]
+    while chain and (previous := before[chain[-1][1]]):
+        chain.append(previous)
+    return chain[::-1]
+
+
 def _same_keys(ours: list[Term], theirs: list[Term]) -> bool:
     return [term.key for term in ours] == [term.key for term in theirs]
 
@@ -237,22 +260,12 @@ def _merge(ours: Term, theirs: Term) -> Term:
     return ours
 
 
-def _merge_texts(ours: Term, theirs: Term) -> None:
-    if ours.tag == TEXT:
-        _merge(ours, theirs)
-    for i, j in align(ours.parts, theirs.parts):
-        if i is not None and j is not None:
-            _merge_texts(ours.parts[i], theirs.parts[j])
-
-
 def _fold_repeats(term: Term, loops: list[tuple[int, int]]) -> None:
     """Turn each stretch of parts in which one comes round again into a repeated group."""
     if len(term.parts) < 2:
         term.loops = loops[:1]
         return
     keys = [part.key for part in term.parts]
-    if len(set(keys)) > _MAX_KINDS:
-        keys = [key[:2] for key in keys]
     last_of_key = {key: at for at, key in enumerate(keys)}
     reach = [last_of_key[key] for key in keys]
     for first, last in loops:

@@ -138,11 +138,36 @@ def test_a_heading_that_a_few_articles_share_is_not_the_templates():
     assert main_text.main_text(pages[0].encode(), wrapper_of(pages)) == f"{prose(0, 30)}\nSummary"
 
 
-def test_a_full_wrapper_still_counts_every_page(monkeypatch):
-    monkeypatch.setattr(wrappers, "_MAX_TERMS", 3)
-    wrapper = wrapper_of(["<p>same"] * 4 + ["<h1>new</h1><p>other"])
-    assert str(wrapper) == "<body><p>#TEXT</p></body>"
-    assert wrapper.parts[0].parts[0].pages == 5
+def test_a_huge_wrapper_still_counts_every_page_and_learns_a_new_layout():
+    varied = "text"
+    for _ in range(3):
+        varied = "".join(f"<section class=k{n}>{varied}</section>" for n in range(22))
+    huge = wrapper_of([f"<p>same</p>{varied}"] * 4)
+    assert len(list(huge.walk())) > 20_000
+    wrapper = wrappers.generalise(huge, wrapper_of(["<h1>new</h1><p>other"]))
+    assert list(map(str, wrapper.parts[:-22])) == ["<h1>#FIXED</h1>?", "<p>#TEXT</p>"]
+    assert wrapper.parts[1].parts[0].pages == 5
+
+    pages = [page("nameless", number) for number in range(6)]
+    wrapper = wrappers.generalise(wrapper, wrapper_of(markup for markup, _ in pages))
+    for markup, article in pages:
+        assert main_text.main_text(markup.encode(), wrapper) == article
+
+
+@pytest.mark.parametrize("boxes", [60, 600])
+@pytest.mark.parametrize("name", ["k{box}x", "k{box}x{page}"], ids=["shared names", "own names"])
+def test_a_fixed_box_is_told_from_many_kinds_of_article_boxes(boxes, name):
+    def boxed(number):
+        texts = [prose(1000 * number + n, 8) for n in range(boxes + 7 * number)]
+        names = (name.format(box=n, page=number) for n in range(len(texts)))
+        parts = [f"<div id={own}>{text}</div>" for own, text in zip(names, texts)]
+        parts.insert(boxes // 2, "<div class=z>Tell a friend</div>")
+        return f"<article>{''.join(parts)}</article>", "\n".join(texts)
+
+    pages = [boxed(number) for number in range(4)]
+    wrapper = wrapper_of(markup for markup, _ in pages)
+    for markup, article in pages:
+        assert main_text.main_text(markup.encode(), wrapper) == article
 
 
 @pytest.mark.parametrize(
@@ -159,6 +184,12 @@ def test_unnamed_comments_that_outweigh_a_marked_article_are_left_out(layout):
     assert main_text.main_text(markup.encode(), None) == f"Title\n{prose(3, 40)}"
 
 
+def test_a_long_list_of_comments_with_ids_of_their_own_is_left_out():
+    remarks = "".join(f"<div id=k{n}x><b>Ann</b><p>{prose(n, 20)}</div>" for n in range(60))
+    markup = f"<h1>Title</h1><p>{prose(99, 40)}</p><div>{remarks}</div>"
+    assert main_text.main_text(markup.encode(), None) == f"Title\n{prose(99, 40)}"
+
+
 def test_an_interview_inside_a_marked_article_is_not_taken_for_comments():
     turns = "<div><div><b>Ann</b><p>Why?</div><div><b>Bo</b><p>Because.</div></div>"
     markup = f"<article><h1>Title</h1><p>Lead</p>{turns}</article>"
