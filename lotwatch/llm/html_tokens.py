@@ -7,7 +7,7 @@ Scripts, styles, comments and the like give no tokens.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import zip_longest
@@ -51,8 +51,12 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements below this depth still part the text into blocks, but give no tokens of their own.
-_MAX_DEPTH = 64
+_PAGE_TAGS = frozenset(("main", "h1", "p"))
+
+# Wrappers are walked recursively, so a very deep page keeps the nesting of only so many of its
+# outermost and innermost levels. Those between are flattened, and keep their text and roles.
+_OUTER_LEVELS = 64
+_INNER_LEVELS = 32
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -101,7 +105,62 @@ def tokens(html: str) -> Iterator[Token]:
         elif tag:
             reader.start(tag.lower(), attributes)
     reader.close_down_to(0)
-    return iter(reader.tokens)
+    is_deep = reader.deepest >= _OUTER_LEVELS + _INNER_LEVELS
+    return _flattened(reader.tokens) if is_deep else iter(reader.tokens)
+
+
+def settled_hint(inside: set[str]) -> str:
+    """The role of hinted furniture, given the tags in it that hold text.
+
+    A form or a class such as "has-sidebar" may wrap the whole page.
+    """
+    return PLAIN if "main" in inside or {"h1", "p"} <= inside else FURNITURE
+
+
+def _middle_levels(stream: list[Token]) -> dict[int, Open]:
+    """The elements between the outer and inner levels, by place, with their hints settled."""
+    found, around = {}, [[None, 0, set()]]
+    for at, token in enumerate(stream):
+        if isinstance(token, Open):
+            around.append([at, 0, set()])
+        elif token is not CLOSE:
+            around[-1][2].add("#text")
+        else:
+            start, height, inside = around.pop()
+            opened, parent = stream[start], around[-1]
+            if inside and opened.tag in _PAGE_TAGS:
+                inside.add(opened.tag)
+            parent[1:] = max(parent[1], height + 1), parent[2] | inside
+            if len(around) > _OUTER_LEVELS and height >= _INNER_LEVELS:
+                role = settled_hint(inside) if opened.role == HINTED_FURNITURE else opened.role
+                found[start] = opened._replace(role=role)
+    return found
+
+
+def _flattened(stream: list[Token]) -> Iterator[Token]:
+    """Let each element of the middle levels enclose only its own text, unless its role counts.
+
+    A role counts twice on the way down, since an article inside another is a comment on it.
+    """
+    middle, around, nested = _middle_levels(stream), [], Counter()
+    for at, token in enumerate(stream):
+        if isinstance(token, Open):
+            opened = middle.get(at, token)
+            kind = at in middle and (opened.role, opened.tag == "article", opened.tag == "main")
+            encloses = not kind or opened.role != PLAIN and nested[kind] < 2
+            nested[kind] += 1
+            around.append((opened, kind, encloses))
+            if encloses:
+                yield opened
+        elif token is CLOSE:
+            _, kind, encloses = around.pop()
+            nested[kind] -= 1
+            if encloses:
+                yield CLOSE
+        elif around and not around[-1][2]:
+            yield from (around[-1][0], token, CLOSE)
+        else:
+            yield token
 
 
 class _Reader:
@@ -109,6 +168,7 @@ class _Reader:
         self.tokens: list[Token] = []
         self.blocks: list[str] = []
         self.depths: dict[str, list[int]] = defaultdict(list)
+        self.deepest = 0
         self.pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
@@ -127,9 +187,9 @@ class _Reader:
             while depth and (self.blocks[depth - 1] == "p" or self.blocks[depth - 1] in ended):
                 depth -= 1
             self.close_down_to(depth)
-            if depth < _MAX_DEPTH:
-                in_article = bool(self.depths["article"] or self.depths["main"])
-                self.tokens.append(_described(tag, attributes, in_article))
+            in_article = bool(self.depths["article"] or self.depths["main"])
+            self.tokens.append(_described(tag, attributes, in_article))
+            self.deepest = max(self.deepest, depth)
             self.depths[tag].append(depth)
             self.blocks.append(tag)
         elif tag in ("br", "hr"):
@@ -157,8 +217,8 @@ class _Reader:
         self._end_text()
         while len(self.blocks) > depth:
             self.muted, self.in_link = 0, False
-            if self.depths[self.blocks.pop()].pop() < _MAX_DEPTH:
-                self.tokens.append(CLOSE)
+            self.depths[self.blocks.pop()].pop()
+            self.tokens.append(CLOSE)
 
     def _end_text(self) -> None:
         if self.pieces:

@@ -73,7 +73,8 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     A null or empty html, or one without an article, gives the empty text. Long pages are read in
     full. Pages without a usable url count as one host. Of equally heavy articles the first wins.
     Repeated pages each come back and do not make their text count as template. A column called
-    text is replaced. No rows give no rows.
+    text is replaced. No rows give no rows. Of blocks nested more than 96 deep, the levels between
+    the outer 64 and the inner 32 are flattened; their text and roles still count.
     """
     if host_wrappers is None:
         host_wrappers = infer_wrappers(pages)

@@ -27,6 +27,7 @@ from lotwatch.llm.html_tokens import (
     Open,
     Text,
     Token,
+    settled_hint,
     tokens,
 )
 
@@ -218,9 +219,7 @@ def _element(opened: Open, stream: Iterator[Token], blocks: list[str]) -> Term:
         held = sorted({f"{p.tag}.{p.names}:{p.outline}:{p.is_mostly_links}" for p in parts})
         term.outline = f"{zlib.crc32(' '.join(held).encode()):x}"
     if term.role == HINTED_FURNITURE:
-        # A form or a class such as "has-sidebar" may wrap the whole page.
-        inside = {inner.tag for inner in term.walk()}
-        term.role = PLAIN if "main" in inside or {"h1", "p"} <= inside else FURNITURE
+        term.role = settled_hint({inner.tag for inner in term.walk()})
     _fold_repeats(term, [])
     return term
 

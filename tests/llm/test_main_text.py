@@ -219,6 +219,33 @@ def test_single_pages(markup, text):
     assert main_text.main_text(markup.encode(), None) == text
 
 
+@pytest.mark.parametrize("depth", [64, 5000])
+@pytest.mark.parametrize("template", TEMPLATES)
+def test_the_article_is_told_from_all_around_it_at_any_depth(template, depth):
+    pages = [page(template, number) for number in range(6)]
+    pages = [("<div>" * depth + markup, article) for markup, article in pages]
+    wrapper = wrappers.loads(wrappers.dumps(wrapper_of(markup for markup, _ in pages)))
+    for markup, article in pages:
+        assert main_text.main_text(markup.encode(), wrapper) == article
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav>{deep}{links}</nav>{post}<p hidden>unseen",
+        "{links}{deep}{post}{deep}",
+        "{post}<section class=comments>{deep}<p>A remark</section>",
+        "<form>{deep}{post}<aside>{deep}<p>Elsewhere</aside></form>",
+        "<p>Before<article>{post}{deep}<article>{deep}<p>A remark</article></article><p>After",
+    ],
+    ids=["menu", "unnamed menu", "comments", "page in a form", "marked article"],
+)
+def test_deep_elements_keep_their_roles_however_deep_their_content(layout):
+    parts = dict(links="<a href=/>Section</a> " * 200, post=f"<h1>Title</h1><p>{prose(3, 40)}</p>")
+    markup = ("{deep}" + layout).format(deep="<div>" * 500, **parts)
+    assert main_text.main_text(markup.encode(), None) == f"Title\n{prose(3, 40)}"
+
+
 def test_hosts_get_their_own_wrappers_and_odd_pages_a_result(spark, at_scale):
     long = [prose(number, 20) for number in range(5000)]
     cases = [
