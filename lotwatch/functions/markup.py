@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -71,8 +71,14 @@ class Match:
     start: int
     end: int
 
-    def text(self) -> str:
-        texts = self.pieces[self.start + 1 : self.end : 2]
+    def text(self, without: Iterable[Match] = ()) -> str:
+        """The text inside, less that of some elements, which lie side by side in page order."""
+        texts, after = [], self.start
+        for other in without:
+            if self.start <= other.start < self.end:
+                texts += self.pieces[after + 1 : other.start : 2]
+                after = other.end
+        texts += self.pieces[after + 1 : self.end : 2]
         text = "".join(texts)
         return ("".join(map(_decode, texts)) if "&" in text else text).strip(WHITE_SPACE)
 
@@ -141,20 +147,41 @@ class Finder:
         return found
 
 
+@dataclass(slots=True)
+class _Card:
+    """A card's element, its first own match for each field, and the cards directly inside it."""
+
+    element: Match
+    fields: dict[str, Match]
+    inner_cards: list[Match]
+
+    def values(self) -> dict[str, str | None]:
+        found = {"listing_id": self.element.attribute(_CARD_ID)}
+        for role, match in self.fields.items():
+            attribute = _CARD_ATTRIBUTES.get(role)
+            found[role] = match.attribute(attribute) if attribute else match.text(self.inner_cards)
+        return found
+
+
 def read_cards(matches: list[Match]) -> list[dict[str, str | None]]:
-    """A search page's cards in order. Each field is its first match within the card itself."""
+    """A search page's cards in order, each with the first of its own matches for every field.
+
+    An unclosed card holds those after it. Elements and text belong to the innermost card around
+    them, so even a field that is left open takes nothing from another card.
+    """
     cards, around = [], []
     for match in matches:
-        while around and around[-1][0] < match.start:
+        while around and around[-1].element.end < match.start:
             around.pop()
-        if match.role == "card":
-            if listing_id := match.attribute(_CARD_ID):
-                cards.append({"listing_id": listing_id})
-                around.append((match.end, cards[-1]))
-        elif around and match.role not in (card := around[-1][1]):
-            attribute = _CARD_ATTRIBUTES.get(match.role)
-            card[match.role] = match.attribute(attribute) if attribute else match.text()
-    return cards
+        if match.role != "card":
+            if around:
+                around[-1].fields.setdefault(match.role, match)
+        elif match.attribute(_CARD_ID):
+            if around:
+                around[-1].inner_cards.append(match)
+            cards.append(_Card(match, {}, []))
+            around.append(cards[-1])
+    return [card.values() for card in cards]
 
 
 def read_detail(matches: list[Match]) -> dict[str, str | bool | None]:

@@ -35,12 +35,28 @@ class Element:
     def select(self, selector: str) -> list[Element]:
         return [element for element in self.descendants() if element.matches(selector.split())]
 
+    def texts(self) -> Iterator[tuple[Element, str]]:
+        """Each piece of text inside, with the element that directly holds it."""
+        for child in self.children:
+            yield from [(self, child)] if isinstance(child, str) else child.texts()
+
     def raw_text(self) -> str:
-        return "".join(c if isinstance(c, str) else c.raw_text() for c in self.children)
+        return "".join(text for _, text in self.texts())
+
+    def first(self, selector: str) -> str | None:
+        return next((element.raw_text().strip() for element in self.select(selector)), None)
+
+    def innermost_card(self) -> Element | None:
+        if self.matches(["div.vehicle-card"]) and self.attributes.get("data-listing-id"):
+            return self
+        return self.parent and self.parent.innermost_card()
 
-    def first(self, selector: str, attribute: str | None = None) -> str | None:
+    def field(self, selector: str, attribute: str | None = None) -> str | None:
+        """Like ``first`` for a card, without the elements and text of the cards inside it."""
         for element in self.select(selector):
-            return element.attributes.get(attribute) if attribute else element.raw_text().strip()
+            if element.innermost_card() is self:
+                own = (text for holder, text in element.texts() if holder.innermost_card() is self)
+                return element.attributes.get(attribute) if attribute else "".join(own).strip()
         return None
 
 
@@ -95,8 +111,8 @@ def cards(result_pages: list[dict]) -> list[dict]:
         elements = tree(page["html"]).select("div.vehicle-card")
         with_id = [card for card in elements if card.attributes.get("data-listing-id")]
         for position, card in enumerate(with_id, 1):
-            href = card.first("a.image-gallery-link", "href")
-            location = card.first("div.miles-from")
+            href = card.field("a.image-gallery-link", "href")
+            location = card.field("div.miles-from")
             figure = (location or "").rpartition("(")[2].partition("mi.")[0]
             distance = number(figure.strip().replace(",", ""), "[0-9]+")
             row = dict(
@@ -105,12 +121,12 @@ def cards(result_pages: list[dict]) -> list[dict]:
                 listing_id=card.attributes["data-listing-id"],
                 search_scope=page["search_scope"],
                 obs_date=page["obs_date"],
-                title=card.first("h2.title"),
-                dealer=card.first("div.dealer-name strong"),
+                title=card.field("h2.title"),
+                dealer=card.field("div.dealer-name strong"),
                 location=location,
-                price_text=card.first("span.primary-price"),
-                msrp_text=card.first("span.secondary-price"),
-                image_url=card.first("img.vehicle-image", "src"),
+                price_text=card.field("span.primary-price"),
+                msrp_text=card.field("span.secondary-price"),
+                image_url=card.field("img.vehicle-image", "src"),
                 url=None if href is None else SITE_ROOT + href,
                 distance=distance,
                 shipping_cost=distance * 0.75 if distance else None,

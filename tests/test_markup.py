@@ -77,6 +77,39 @@ def test_no_field_comes_from_another_card():
         assert cards(html) == [{"listing_id": "a"}, {"listing_id": "b", "title": "B"}]
 
 
+OPEN_FIELDS = {
+    "title": '<h2 class="title">',
+    "dealer": '<div class="dealer-name"><strong>',
+    "location": '<div class="miles-from">',
+    "price_text": '<span class="primary-price">',
+    "msrp_text": '<span class="secondary-price">',
+}
+
+
+@pytest.mark.parametrize("field, opening", OPEN_FIELDS.items(), ids=OPEN_FIELDS)
+def test_an_unclosed_field_holds_no_text_of_another_card(field, opening):
+    def left_open(listing_id, text):
+        return card(opening + text, listing_id).removesuffix("</div>")
+
+    chain = left_open("a", "100") + left_open("b", "200") + left_open("c", "300")
+    assert [found[field] for found in cards(chain)] == ["100", "200", "300"]
+    resumed = left_open("a", "1") + card("x", "b") + "2" + card(card("y", "d"), "c") + "3"
+    assert [found.get(field) for found in cards(resumed)] == ["123", None, None, None]
+
+
+def test_a_box_without_an_id_is_no_card_and_keeps_no_text_to_itself():
+    assert cards(card(f'<h2 class="title">A{card("B", "")}C'))[0]["title"] == "ABC"
+
+
+@pytest.mark.parametrize("end", ["", "</div>"], ids=["nested", "side by side"])
+def test_thousands_of_cards_inside_open_fields_take_linear_time(end):
+    opened = card('<h2 class="title">T<span class="primary-price">$1').removesuffix("</div>")
+    began = time.process_time()
+    found = cards(opened + (opened + end) * 50_000)
+    assert time.process_time() - began < 5
+    assert found == [{"listing_id": "a", "title": "T$1", "price_text": "$1"}] * 50_001
+
+
 def test_last_label_wins_but_mileage_needs_a_value():
     page = detail(
         "<dl><dt>VIN</dt><dd>A</dd><dt>Mileage</dt><p></p><dd>5 mi.</dd></dl>"
@@ -118,3 +151,22 @@ def test_one_pass_finds_what_a_full_tree_does(html):
     for selector in selectors:
         expected = [element.raw_text().strip() for element in root.select(selector)]
         assert [match.text() for match in found if match.role == selector] == expected
+
+
+CARD_PIECES = [
+    *(card("", listing_id).removesuffix("</div>") for listing_id in ("a", "b", "")),
+    *OPEN_FIELDS.values(),
+    *("</div>", "</span>", "</h2>", "x", " y", "&amp;"),
+]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from(CARD_PIECES), min_size=5, max_size=30).map("".join))
+def test_misnested_cards_are_read_as_a_full_tree_reads_them(html):
+    boxes = plain_crawl.tree(html).select("div")
+    expected = [
+        [box.field(markup.CARD_SELECTORS[field]) for field in OPEN_FIELDS]
+        for box in boxes
+        if box.innermost_card() is box
+    ]
+    assert [[found.get(field) for field in OPEN_FIELDS] for found in cards(html)] == expected
