@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 
 from lotwatch.operators import fetches, pages
+from lotwatch.sources.tables import RESULT_PAGES
+
+
+def _listed(rows: DataFrame, kind: str, opens_day: bool) -> DataFrame:
+    return rows.selectExpr("obs_date", f"xxhash64('{kind}', seq) page", f"{opens_day} opens_day")
 
 
 @dataclass(frozen=True)
@@ -16,10 +22,18 @@ class StoredPages:
     result_pages: DataFrame
     detail_pages: DataFrame
     site_root: str
+    holds_attempts: ClassVar[bool] = False
 
     def deliveries(self) -> DataFrame:
-        """The ``obs_date`` of everything handed over. A day's count grows when more arrives."""
-        return self.result_pages.select("obs_date").union(self.detail_pages.select("obs_date"))
+        """Everything handed over: its ``obs_date``, a hash, and whether it makes a crawl day."""
+        searches = _listed(self.result_pages, "search", opens_day=True)
+        return searches.union(_listed(self.detail_pages, "detail", opens_day=False))
+
+    def search_bodies(self) -> DataFrame:
+        return self.result_pages.select(RESULT_PAGES.columns)
+
+    def detail_bodies(self) -> DataFrame:
+        return self.detail_pages
 
     def cards(self, on_days: Column) -> DataFrame:
         return pages.card_attributes(self.result_pages.where(on_days), self.site_root)
@@ -34,16 +48,22 @@ class FetchLog:
 
     attempts: DataFrame
     site_root: str
+    holds_attempts: ClassVar[bool] = True
 
     def deliveries(self) -> DataFrame:
-        return self.attempts.select("obs_date")
+        return _listed(self.attempts, "attempt", opens_day=True)
+
+    def search_bodies(self) -> DataFrame:
+        return fetches.usable_search_pages(self.attempts, self.site_root)
+
+    def detail_bodies(self) -> DataFrame:
+        return fetches.usable_detail_pages(self.attempts, self.site_root)
 
     def cards(self, on_days: Column) -> DataFrame:
         return fetches.fetched_cards(self.attempts.where(on_days), self.site_root)
 
     def details(self, on_days: Column, wanted: DataFrame) -> DataFrame:
-        usable = fetches.usable_detail_pages(self.attempts.where(on_days), self.site_root)
-        return pages.wanted_details(usable, wanted)
+        return pages.wanted_details(self.detail_bodies().where(on_days), wanted)
 
 
 Crawl = StoredPages | FetchLog

@@ -44,11 +44,16 @@ def fetched_cards(fetch_log: DataFrame, site_root: str) -> DataFrame:
     Usable attempts are parsed before the first of them is chosen. Few urls succeed twice a day,
     and this way no page body is shuffled.
     """
+    pages = usable_search_pages(fetch_log, site_root)
+    return cards_of(first_fetches(parse_result_pages(pages)), site_root)
+
+
+def usable_search_pages(fetch_log: DataFrame, site_root: str) -> DataFrame:
+    """The usable attempts at search pages, with the columns of the table of result pages."""
     url = F.col("url")
     pages = fetch_log.where(url.startswith(search_url_start(site_root)) & _is_usable())
-    accepted = first_fetches(parse_result_pages(pages.select("seq", *FETCH, "html")))
     scope = F.when(url.endswith(NATIONAL_URL_END), "national").otherwise("local")
-    return cards_of(accepted.withColumn("search_scope", scope), site_root)
+    return pages.select("seq", *FETCH, scope.alias("search_scope"), "html")
 
 
 def usable_detail_pages(fetch_log: DataFrame, site_root: str) -> DataFrame:

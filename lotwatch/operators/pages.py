@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -34,7 +34,7 @@ def _texts(*names: str) -> StructType:
     return StructType([StructField(name, STRING) for name in names])
 
 
-_CARDS = StructField("cards", ArrayType(_texts("listing_id", *CARD_TEXTS, "href")))
+PARSED_CARDS = StructField("cards", ArrayType(_texts("listing_id", *CARD_TEXTS, "href")))
 _DETAIL = StructField(
     "detail", _texts("vin", "mileage_text", "price_text", "days_text").add("unlisted", BOOLEAN)
 )
@@ -65,7 +65,16 @@ def parse_result_pages(
     result_pages: DataFrame, selectors: Mapping[str, str] = markup.CARD_SELECTORS
 ) -> DataFrame:
     """One row per search page, with a ``cards`` array of raw texts in place of its HTML."""
-    return _parse(result_pages, selectors, markup.read_cards, _CARDS)
+    return _parse(result_pages, selectors, markup.read_cards, PARSED_CARDS)
+
+
+def with_whole_links(parsed_pages: DataFrame, site_root: str) -> DataFrame:
+    """Put the site's root before the ``href`` of each card of parsed search pages."""
+
+    def completed(card: Column) -> Column:
+        return card.withField("href", F.concat(F.lit(site_root), card["href"]))
+
+    return parsed_pages.withColumn("cards", F.transform("cards", completed))
 
 
 def first_fetches(parsed_pages: DataFrame) -> DataFrame:

@@ -1,124 +1,96 @@
 """The daily crawl job: ingest a day's pages, save, verify what went unseen, and clean.
 
-No day is ever sealed. The store notes how many pages of each day it has taken in, and runs a day
-again when more have come. For one of the last few days, it first goes back to the tables as they
-were before that day, so several deliveries end exactly as a single one would. If the day is
-older, or another job has changed the tables since, its pages are merged in as late records.
+No day is ever sealed. A run first stores what its new pages say. Pages of days that have already
+run, however long ago, are replayed for the vehicles that they concern. Then each day that is due
+is applied in a commit of its own. So any order of deliveries ends as a single delivery would,
+and what other jobs wrote in between stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import TitleRules
-from lotwatch.operators import history, verification
-from lotwatch.operators.cards import PAGE_ORDER, daily_ads, listing_records
+from lotwatch.operators import crawl_day, history, verification
+from lotwatch.operators.crawl_day import CARD_OUTCOMES, RETIREMENTS, UNRESOLVED_CARDS
 from lotwatch.operators.crawls import Crawl, FetchLog, StoredPages
-from lotwatch.operators.merge import upsert_listings
+from lotwatch.operators.journal import JOURNAL
+from lotwatch.plans import late_pages, parsed_pages
 from lotwatch.plans.market_store import current_cleaned, open_store
+from lotwatch.plans.parsed_pages import ParsedPages
 from lotwatch.scaling.concurrency import run_together
-from lotwatch.scaling.days import rows_per_day
+from lotwatch.scaling.days import gathered_by_day
 from lotwatch.scaling.workspace import checkpoint
-from lotwatch.sources.store import PINS, Draft, Store
-from lotwatch.sources.tables import DATE, LISTINGS, PRICE_HISTORY, STRING, Table
-
-# The crawl day on which verification found each vehicle withdrawn.
-RETIREMENTS = Table("retirements", dict(vin=STRING, retired_on=DATE), partition_by=("retired_on",))
-
-# Each of these days keeps one old copy of the listings from being listed as unused.
-UNDOABLE_DAYS = 7
-
-_CRAWL_TABLES = (LISTINGS, PRICE_HISTORY, RETIREMENTS)
-_PAGES_TAKEN = "pages taken per crawl day"
-_UNDO = "undoable crawl days"
-_PIN = "before crawl day "
-
-
-def _log_prices(draft: Draft, day: date, prices: DataFrame) -> None:
-    logged = draft.read(PRICE_HISTORY, [day])
-    draft.append(PRICE_HISTORY, history.without_logged_days(prices, logged))
-
-
-def _apply_day(draft: Draft, day: date, crawl: Crawl, shipping_rate: float) -> None:
-    listings, on_day = draft.read(LISTINGS), F.col("obs_date") == day
-    ads = daily_ads(crawl.cards(on_day), listings)
-    stale = verification.stale_listings(listings, day)
-    unrecognised = stale.join(ads.select("vin").distinct(), "vin", "left_anti")
-    wanted = ads.where("vin IS NULL").select("url").union(unrecognised.select("url"))
-    # Ingest and verification share the detail pages, and both tables need both results.
-    details = checkpoint(crawl.details(on_day, wanted))
-    records = checkpoint(listing_records(ads, details, shipping_rate))
-    unseen = stale.join(records.select("vin").distinct(), "vin", "left_anti")
-    checks = checkpoint(verification.verification_outcomes(unseen, details, day))
-
-    saved = upsert_listings(listings, records, PAGE_ORDER)
-    # No vin is both seen and verified, so the two kinds of price never compete.
-    shown = history.observed_prices(records, PAGE_ORDER)
-    withdrawn = checks.where("outcome = 'unlisted'").selectExpr("vin", "obs_date AS retired_on")
-    run_together(
-        draft.spark,
-        lambda: draft.replace(LISTINGS, verification.apply_verifications(saved, checks)),
-        lambda: _log_prices(draft, day, shown.unionByName(verification.verified_prices(checks))),
-        lambda: draft.append(RETIREMENTS, withdrawn),
-    )
-
-
-def _go_back_before(store: Store, draft: Draft, day: str, sizes: Mapping[str, int]) -> None:
-    """Undo ``day`` and the days run after it, if nothing would be lost, and note how to do so next.
-
-    The undone days are marked as having no page taken in, which makes them due again.
+from lotwatch.sources.store import Store
+from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY
+
+# Both notes give days with their shipping rates. Every due day is later than all finished ones.
+_FINISHED = "finished crawl days"
+_DUE = "due crawl days"
+
+
+def _receive(store: Store, crawl: Crawl, shipping_rate: float, only_day: date | None) -> list[str]:
+    """Store a delivery, mark its new days as due and replay its late pages; return the days redone.
+
+    A day that was skipped counts as having run without any pages, so all of them are late.
     """
-    taken, pins = draft.notes.setdefault(_PAGES_TAKEN, {}), draft.notes.get(PINS, {})
-    undo = draft.notes.get(_UNDO, dict(version=0, before={}))
-    undisturbed = all(draft.changed_at(table) <= undo["version"] for table in _CRAWL_TABLES)
-    before, base = undo["before"] if undisturbed else {}, draft.version - 1
-    if day in before:
-        since = [other for other, version in before.items() if version >= before[day]]
-        if all(sizes.get(other, 0) >= taken[other] for other in since):
-            base = before[day]
-            earlier = store.snapshot(base)
-            for table in _CRAWL_TABLES:
-                draft.restore(table, earlier)
-            taken.update(dict.fromkeys(since, 0))
-            before = {other: version for other, version in before.items() if other not in since}
-        else:
-            # The pages go in as late records, which going back to any earlier day would lose.
-            before = {}
-    before = dict([*before.items(), (day, base)][-UNDOABLE_DAYS:])
-    draft.notes[_UNDO] = dict(version=draft.version, before=before)
-    draft.notes[PINS] = {name: pin for name, pin in pins.items() if not name.startswith(_PIN)}
-    draft.notes[PINS].update({_PIN + other: version for other, version in before.items()})
-
-
-def _run_days(store: Store, crawl: Crawl, days: Iterable[date], shipping_rate: float) -> list[date]:
-    """Commit, oldest first, each of the days that has pages not taken in, and each undone day."""
-    days = list(map(str, days))
-
-    def open_days() -> dict[str, int]:
-        taken = store.snapshot().notes.get(_PAGES_TAKEN, {})
-        undone = (day for day, count in taken.items() if not count)
-        return {day: taken.get(day, 0) for day in (*days, *undone)}
-
-    earliest = min(open_days(), default=str(date.max))
-    delivered = rows_per_day(crawl.deliveries().where(F.col("obs_date") >= earliest), "obs_date")
-    sizes = {str(day): size for day, size in delivered.items()}
-
-    def next_due() -> str | None:
-        return min((day for day, n in open_days().items() if n < sizes.get(day, 0)), default=None)
-
-    applied = []
-    while day := next_due():
-        with store.commit() as draft:
-            _go_back_before(store, draft, day, sizes)
-            _apply_day(draft, date.fromisoformat(day), crawl, shipping_rate)
-            draft.notes[_PAGES_TAKEN][day] = sizes[day]
-        applied.append(date.fromisoformat(day))
-    return applied
+    delivered = parsed_pages.deliveries(crawl, only_day)
+    with store.commit() as draft:
+        finished, due = draft.notes.get(_FINISHED, {}), draft.notes.get(_DUE, {})
+        newest = max(finished, default="")
+        opened = {day for day in delivered if only_day or delivered[day].opens_day} - set(finished)
+        skipped = {day: shipping_rate for day in sorted(opened) if day < newest}
+        draft.notes[_FINISHED] = rates = finished | skipped
+        draft.notes[_DUE] = due | {day: shipping_rate for day in sorted(opened) if day > newest}
+
+        grown = finished.keys() & parsed_pages.take_in(draft, crawl, delivered)
+        if not grown and not skipped:
+            return []
+        late = ParsedPages.stored(draft, skipped)
+        if grown:
+            late = late.union(parsed_pages.just_taken_in(draft).on(grown))
+        since = min(late.days(), default=str(date.max))
+        if again := {day: rate for day, rate in rates.items() if day >= since}:
+            late_pages.record_outside_edits(store, draft, newest)
+            late_pages.replay(draft, late, again)
+    return sorted(again)
+
+
+def _apply_due_day(store: Store, day: str) -> None:
+    with store.commit() as draft:
+        finished = draft.notes[_FINISHED]
+        late_pages.record_outside_edits(store, draft, max(finished, default=None))
+        finished[day] = draft.notes[_DUE].pop(day)
+        parsed = ParsedPages.stored(draft, [day])
+        effects = crawl_day.crawl_day(
+            draft.read(LISTINGS),
+            draft.read(PRICE_HISTORY, [day]),
+            parsed.cards(),
+            parsed.first_details(),
+            date.fromisoformat(day),
+            finished[day],
+        )
+        run_together(
+            store.spark,
+            lambda: draft.upsert(LISTINGS, effects.listings),
+            lambda: draft.append(PRICE_HISTORY, effects.prices),
+            lambda: draft.append(RETIREMENTS, effects.retirements),
+            lambda: draft.append(CARD_OUTCOMES, effects.outcomes),
+            lambda: draft.append(JOURNAL, effects.journal),
+        )
+
+
+def _run_days(
+    store: Store, crawl: Crawl, shipping_rate: float, only_day: date | None = None
+) -> list[date]:
+    redone = _receive(store, crawl, shipping_rate, only_day)
+    due = sorted(day for day in store.snapshot().notes[_DUE] if day <= str(only_day or date.max))
+    for day in due:
+        _apply_due_day(store, day)
+    return list(map(date.fromisoformat, redone + due))
 
 
 def daily_run(
@@ -130,12 +102,12 @@ def daily_run(
     shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
     rules: TitleRules | None = None,
 ) -> DataFrame:
-    """Apply one crawl day unless all its pages are in the store, and return the cleaned table.
+    """Apply those pages of one day that the store has not seen, and return the cleaned table.
 
-    Later days that had to be undone for it are applied again as well.
+    If later days have already run, they are brought into line from what the store kept of them.
     """
     store = open_store(result_pages.sparkSession, store_dir)
-    _run_days(store, StoredPages(result_pages, detail_pages, site_root), [day], shipping_rate)
+    _run_days(store, StoredPages(result_pages, detail_pages, site_root), shipping_rate, day)
     return current_cleaned(store.spark, store_dir, rules)
 
 
@@ -147,14 +119,13 @@ def crawl_backfill(
     shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
     rules: TitleRules | None = None,
 ) -> list[date]:
-    """Apply every day of the search pages that has new pages, oldest first; return those days.
+    """Apply all pages that the store has not seen; return the days run or redone, oldest first.
 
-    Each day sees what the one before left. No day reads the cleaned table, so it is rebuilt
-    once, at the end.
+    A day runs once it has a search page, and sees what the day before left. No day reads the
+    cleaned table, so it is rebuilt once, at the end.
     """
     store = open_store(result_pages.sparkSession, store_dir)
-    crawl = StoredPages(result_pages, detail_pages, site_root)
-    applied = _run_days(store, crawl, rows_per_day(result_pages, "obs_date"), shipping_rate)
+    applied = _run_days(store, StoredPages(result_pages, detail_pages, site_root), shipping_rate)
     current_cleaned(store.spark, store_dir, rules)
     return applied
 
@@ -168,12 +139,35 @@ def crawl_from_fetch_log(
 ) -> list[date]:
     """Like ``crawl_backfill`` for every day of the fetch log, even one without search pages."""
     store = open_store(fetch_log.sparkSession, store_dir)
-    crawl = FetchLog(fetch_log, site_root)
-    applied = _run_days(store, crawl, rows_per_day(fetch_log, "obs_date"), shipping_rate)
+    applied = _run_days(store, FetchLog(fetch_log, site_root), shipping_rate)
     current_cleaned(store.spark, store_dir, rules)
     return applied
 
 
+def unresolved_cards(
+    store_dir: str,
+    result_pages: DataFrame,
+    detail_pages: DataFrame,
+    site_root: str,
+    shipping_rate: float = SHIPPING_DOLLARS_PER_MILE,
+) -> DataFrame:
+    """Run ``crawl_backfill``, and store and return the cards that still have no vehicle."""
+    crawl_backfill(store_dir, result_pages, detail_pages, site_root, shipping_rate)
+    return current_unresolved_cards(result_pages.sparkSession, store_dir)
+
+
+def current_unresolved_cards(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored cards that no crawl could tie to a vehicle, rebuilt first if one has run since.
+
+    Each has its reason, and the first later day on which its ad did yield a record, with the vin.
+    """
+    with Store(spark, store_dir).commit() as draft:
+        if draft.changed_at(UNRESOLVED_CARDS) <= draft.changed_at(CARD_OUTCOMES):
+            cards = crawl_day.unresolved_cards(draft.read(CARD_OUTCOMES))
+            draft.replace(UNRESOLVED_CARDS, gathered_by_day(cards, "obs_date"))
+    return draft.read(UNRESOLVED_CARDS)
+
+
 def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) -> DataFrame:
     """Run only the verification of a day. Returns each stale vin's outcome and logged price.
 
@@ -184,10 +178,11 @@ def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) ->
         listings = draft.read(LISTINGS)
         checks = checkpoint(verification.check_stale_listings(listings, detail_pages, day))
         judged = verification.judged_listings(listings, verification.verdicts(checks))
+        found, logged = verification.verified_prices(checks), draft.read(PRICE_HISTORY, [day])
         run_together(
             draft.spark,
             lambda: draft.upsert(LISTINGS, judged),
-            lambda: _log_prices(draft, day, verification.verified_prices(checks)),
+            lambda: draft.append(PRICE_HISTORY, history.without_logged_days(found, logged)),
         )
-    logged = draft.last_written(PRICE_HISTORY).selectExpr("vin", "price AS logged_price")
-    return checks.select("vin", "outcome").join(logged, "vin", "left")
+    added = draft.last_written(PRICE_HISTORY).selectExpr("vin", "price AS logged_price")
+    return checks.select("vin", "outcome").join(added, "vin", "left")

@@ -1,6 +1,7 @@
 """Creating the market store and bringing backlogs of records into it.
 
-Each job is one commit. It can be stopped at any point and run again.
+Each job is one commit. It can be stopped at any point and run again. Saving records or
+verifications shuffles and writes only the listings that they name.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import cleaning, history, merge, quality, verification
 from lotwatch.operators.cards import FEED_ORDER, PAGE_ORDER
+from lotwatch.scaling.bloom import possible_matches
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day, rows_per_day
 from lotwatch.scaling.workspace import checkpoint
@@ -58,7 +60,9 @@ def load_store(store_dir: str, listings: DataFrame, price_history: DataFrame) ->
 
 
 def _merge_listings(draft: Draft, records: DataFrame, order: Sequence[str] = FEED_ORDER) -> None:
-    draft.replace(LISTINGS, merge.upsert_listings(draft.read(LISTINGS), records, order))
+    seen = checkpoint(merge.sightings(records, order))
+    stored = possible_matches(draft.read(LISTINGS), seen, ["vin"])
+    draft.upsert(LISTINGS, merge.sighted_listings(stored, seen))
 
 
 def _log_prices(draft: Draft, records: DataFrame, order: Sequence[str] = FEED_ORDER) -> None:
@@ -100,7 +104,9 @@ def save_records(store_dir: str, listing_records: DataFrame) -> None:
 
 
 def _verify_listings(draft: Draft, verifications: DataFrame) -> None:
-    draft.replace(LISTINGS, verification.apply_verifications(draft.read(LISTINGS), verifications))
+    judged = checkpoint(verification.verdicts(verifications))
+    stored = possible_matches(draft.read(LISTINGS), judged, ["vin"])
+    draft.upsert(LISTINGS, verification.judged_listings(stored, judged))
 
 
 def save_verifications(store_dir: str, verifications: DataFrame) -> DataFrame:

@@ -165,6 +165,12 @@ def crawl_backfill(spark: SparkSession, data_dir: str, site_root: str = SITE_ROO
     return history.with_history_totals(store.read(LISTINGS), store.read(PRICE_HISTORY))
 
 
+def unresolved_cards(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:
+    """The cards that no crawl day could tie to a vehicle: why, and when their ad was identified."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
+    return daily.unresolved_cards(store.root, *_pages(spark, data_dir), site_root)
+
+
 def crawl_from_fetch_log(
     spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT
 ) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from lotwatch.scaling.joins import salted_join
 from lotwatch.scaling.workspace import written_table
 
+# Most neighbourhoods end within a few steps, each of which is much cheaper than a contraction.
+_STEPS_BEFORE_CONTRACTING = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that the edges ``a``-``b`` tie to another with a ``component``.
@@ -32,6 +35,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each ``node`` of the ``seeds``, and all that the edges ``a``-``b`` tie to one, once.
+
+    The search first widens step by step, which shuffles no edge as long as few nodes are reached.
+    Only if it runs into long chains are the components of the whole graph worked out.
+    """
+    edges = written_table(_simple(edges))
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    reached = frontier = written_table(seeds.select("node").dropna().distinct())
+    for _ in range(_STEPS_BEFORE_CONTRACTING):
+        beyond = arcs.join(frontier, "node", "left_semi").selectExpr("neighbour AS node")
+        frontier = written_table(beyond.join(reached, "node", "left_anti").distinct())
+        if frontier.isEmpty():
+            return written_table(reached)
+        reached = reached.union(frontier)
+    labels = connected_components(edges)
+    entered = written_table(labels.join(reached, "node", "left_semi").select("component").distinct())
+    members = salted_join(labels, entered, ["component"], "left_semi", ["node"])
+    return written_table(members.select("node").union(reached).distinct())
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 

@@ -27,7 +27,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,9 +48,9 @@ _DROPPED = "dropped tables"
 
 
 def _newest_per_key(table: Table, rows: DataFrame) -> DataFrame:
-    values = F.struct(*(name for name in table.columns if name not in table.key))
-    newest = rows.groupBy(*table.key).agg(F.max_by(values, F.expr("nvl(segment, '')")).alias("row"))
-    return newest.select(*table.key, "row.*")
+    newest_first = Window.partitionBy(*table.key).orderBy(F.desc("segment"))
+    ranked = rows.withColumn("segment", F.row_number().over(newest_first))
+    return ranked.where("segment = 1").drop("segment")
 
 
 def _day_folders(table: Table, days: str) -> str:
@@ -173,10 +173,6 @@ class Draft(Snapshot):
         del self.tables[name]
         self.notes[_DROPPED] = sorted({*self.notes.get(_DROPPED, ()), name})
 
-    def restore(self, table: Table, earlier: Snapshot) -> None:
-        """Give the table the rows that it had in an earlier version."""
-        self._update(table, **copy.deepcopy(earlier._entry(table)))
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         segment = self._write(table, rows)
         self._update(table, segments=[], replaced_days=[], days={})

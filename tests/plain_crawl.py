@@ -197,13 +197,18 @@ def full_record(card: dict, pages: dict[tuple, dict]) -> dict | None:
     return None
 
 
-def records(result_pages: list[dict], detail_pages: list[dict], listings: list[dict]) -> list[dict]:
-    known = {row["listing_id"]: row["vin"] for row in sorted(listings, key=lambda row: row["vin"])}
-    pages, chosen, made = first_pages(detail_pages), {}, []
+def chosen_cards(result_pages: list[dict]) -> list[dict]:
     arrived = sorted(cards(result_pages), key=lambda card: (card["page_seq"], card["position"]))
+    chosen = {}
     for card in sorted(arrived, key=lambda card: card["search_scope"] != "local"):
         chosen.setdefault((card["listing_id"], card["obs_date"]), card)
-    for card in chosen.values():
+    return list(chosen.values())
+
+
+def records(result_pages: list[dict], detail_pages: list[dict], listings: list[dict]) -> list[dict]:
+    known = {row["listing_id"]: row["vin"] for row in sorted(listings, key=lambda row: row["vin"])}
+    pages, made = first_pages(detail_pages), []
+    for card in chosen_cards(result_pages):
         if card["listing_id"] in known:
             kept = ("obs_date", "page_seq", "position", "listing_id", "price", "search_scope")
             price_only = {name: card[name] for name in kept}
@@ -220,6 +225,8 @@ class Market:
         self.listings = {row["vin"]: dict(row) for row in listings}
         latest_first = sorted(history, key=lambda row: -row["id"])
         self.prices = {(row["vin"], row["date"]): row["price"] for row in latest_first}
+        self.retired: list[tuple[str, date]] = []
+        self.unresolved: list[dict] = []
 
     def save(self, record: dict) -> None:
         vin, day = record["vin"], record["obs_date"]
@@ -245,6 +252,7 @@ class Market:
             specs = detail(pages[row["url"], day])
             if specs["unlisted"]:
                 check["outcome"], row["status"] = "unlisted", "inactive"
+                self.retired.append((vin, day))
                 continue
             check.update(outcome="listed", price=specs["price"])
             row.update(last_seen=day, price=specs["price"] or row["price"])
@@ -254,10 +262,21 @@ class Market:
 
     def run_day(self, day: date, result_pages: list[dict], detail_pages: list[dict]) -> None:
         searches = [page for page in result_pages if page["obs_date"] == day]
-        for record in records(searches, detail_pages, list(self.listings.values())):
+        made = records(searches, detail_pages, list(self.listings.values()))
+        for record in made:
             self.save(record)
         self.verify(day, detail_pages)
 
+        vins, pages = {r["listing_id"]: r["vin"] for r in made}, first_pages(detail_pages)
+        for card in self.unresolved:
+            if card["later_vin"] is None and card["listing_id"] in vins:
+                card.update(identified_on=day, later_vin=vins[card["listing_id"]])
+        for card in chosen_cards(searches):
+            if card["listing_id"] not in vins:
+                reason = "no_vin" if (card["url"], day) in pages else "no_page"
+                reason = "no_link" if card["url"] is None else reason
+                self.unresolved.append(dict(card, reason=reason, later_vin=None))
+
     def with_history_totals(self) -> list[dict]:
         days = Counter(vin for vin, _ in self.prices)
         newest = {vin: price for (vin, _), price in sorted(self.prices.items())}

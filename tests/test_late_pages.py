@@ -3,7 +3,9 @@
 import pytest
 
 from lotwatch.plans import daily, ingest, market_store
+from lotwatch.plans.parsed_pages import PARSED_DETAILS
 from lotwatch.queries.defaults import SITE_ROOT
+from lotwatch.sources.store import Draft
 from lotwatch.sources.tables import (
     DETAIL_PAGES,
     FETCH_LOG,
@@ -61,9 +63,11 @@ def test_a_daily_run_takes_in_search_pages_that_come_second(spark, store, market
 def test_late_detail_pages_redo_the_days_after_theirs(spark, store, market, small_dir):
     searches = read_table(spark, small_dir, RESULT_PAGES).where(f"obs_date < '{june(10)}'")
     details = read_table(spark, small_dir, DETAIL_PAGES)
-    for delivered in (details.where(f"obs_date > '{june(8)}'"), details):
-        applied = daily.crawl_backfill(store.root, searches, delivered, SITE_ROOT)
-        assert applied == [june(8), june(9)]
+    on_time = details.where(f"obs_date > '{june(8)}'")
+    assert daily.crawl_backfill(store.root, searches, on_time, SITE_ROOT) == [june(8), june(9)]
+    with stopped_after(Draft, "append", lambda _, table, rows: table is PARSED_DETAILS):
+        daily.crawl_backfill(store.root, searches, details, SITE_ROOT)
+    assert daily.crawl_backfill(store.root, searches, details, SITE_ROOT) == [june(8), june(9)]
     for day in (8, 9):
         market.run_day(june(day), load(small_dir, RESULT_PAGES), load(small_dir, DETAIL_PAGES))
     assert_store_equals(store, market, small_dir)

@@ -103,6 +103,16 @@ def test_crawl_backfill(result, data_dir):
     assert_same(result, market.with_history_totals())
 
 
+@pytest.mark.parametrize("query", [upkeep.unresolved_cards])
+def test_unresolved_cards(result, data_dir):
+    market, (searches, details) = stored_market(data_dir), pages(data_dir)
+    for day in sorted({page["obs_date"] for page in searches}):
+        market.run_day(day, searches, details)
+    assert {card["reason"] for card in market.unresolved} == {"no_link", "no_page", "no_vin"}
+    assert result.columns[-3:] == ["reason", "identified_on", "later_vin"]
+    assert_same(result, market.unresolved)
+
+
 @pytest.mark.parametrize("query", [upkeep.crawl_from_fetch_log])
 def test_crawl_from_fetch_log(result, data_dir):
     market, attempts = stored_market(data_dir), load(data_dir, FETCH_LOG)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotwatch.scaling import bloom, workspace
-from lotwatch.scaling.components import connected_components
+from lotwatch.scaling.components import connected_components, reachable
 from lotwatch.scaling.joins import lookup, salted_join
 from lotwatch.scaling.ordering import Blocks, exact_medians, number_rows
 from lotwatch.scaling.sizes import measure
@@ -104,6 +104,14 @@ def test_medians_are_exact(at_scale, skewed):
     assert_rows(exact_medians(skewed, ["key"], value="value", id="id"), expected)
 
 
+@pytest.mark.parametrize("length", [3, 40], ids=["short chain", "long chain"])
+def test_seeds_reach_their_own_components_and_no_other(spark, length):
+    edges = [(n + 1, n) for start in (0, 100) for n in range(start, start + length)] + [(1, None)]
+    seeds = spark.createDataFrame([(0,), (0,), (500,), (None,)], "node long")
+    found = reachable(spark.createDataFrame(edges, "a long, b long"), seeds)
+    assert_rows(found, [(node,) for node in (*range(length + 1), 500)])
+
+
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain = [f"chain {n}" for n in random.Random(1).sample(range(1000), 1000)]
     star = [f"star {n}" for n in range(500)]
