@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import TitleRules
 from lotwatch.operators.cards import LISTING_RECORDS
+from lotwatch.operators.legacy import LEGACY_LISTINGS
 from lotwatch.operators.reports import format_report
 from lotwatch.operators.selection import Selection
-from lotwatch.plans import agents, daily, ingest, market_store, publish
+from lotwatch.plans import agents, daily, ingest, legacy_import, market_store, publish
 from lotwatch.queries.catalog import named_queries
 from lotwatch.queries.defaults import SITE_ROOT
 from lotwatch.session import build_session
@@ -119,6 +120,15 @@ def load(spark: SparkSession, args: Namespace) -> None:
         market_store.load_store(args.store, *existing)
 
 
+@command("--store", "--data", "--rules")
+def import_legacy(spark: SparkSession, args: Namespace) -> None:
+    """Repair and store an old tracker's legacy_listings and price_history, with help from cards."""
+    exported = LEGACY_LISTINGS, tables.PRICE_HISTORY, tables.CARDS
+    given = (read_table(spark, args.data, table) for table in exported)
+    imported = legacy_import.import_legacy_store(args.store, *given, args.rules)
+    imported.groupBy("swapped").count().show()
+
+
 @command("--store", "--data", "--day", "--site-root", "--shipping-rate", "--rules")
 def daily_run(spark: SparkSession, args: Namespace) -> None:
     """Ingest, save, verify and clean one crawl day."""
@@ -143,6 +153,13 @@ def crawl_from_log(spark: SparkSession, args: Namespace) -> None:
     print("Days applied:", ", ".join(map(str, days)) or "none")
 
 
+@command("--store", "--readable", "--to", "--format")
+def unresolved_cards(spark: SparkSession, args: Namespace) -> None:
+    """Store and show the cards that the crawls so far could not tie to a vehicle."""
+    _stored(spark, args.store, tables.LISTINGS.name)
+    _deliver(daily.current_unresolved_cards(spark, args.store), args)
+
+
 @command("--store", "--data", "--day")
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Check the listings not seen on a day against their detail pages."""

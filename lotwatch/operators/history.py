@@ -17,7 +17,7 @@ from lotwatch.sources.tables import PRICE_HISTORY
 VIN_DAY = ["vin", "date"]
 
 # The newest day's price in one aggregation: the complement turns the lowest id into the greatest.
-_NEWEST = "max(struct(date, ~id, price))"
+NEWEST_LOGGED = "max(struct(date, ~id, price))"
 
 
 def by_date() -> WindowSpec:
@@ -80,7 +80,7 @@ def append_price_history(history: DataFrame, observations: DataFrame) -> DataFra
 
 def latest_prices(history: DataFrame) -> DataFrame:
     """Each vin's newest date and that day's price."""
-    newest = history.groupBy("vin").agg(F.expr(f"{_NEWEST} AS newest"))
+    newest = history.groupBy("vin").agg(F.expr(f"{NEWEST_LOGGED} AS newest"))
     return newest.select("vin", "newest.date", "newest.price")
 
 

@@ -16,6 +16,13 @@ from lotwatch.scaling.joins import salted_join
 CARD_FIELDS = ("title", "dealer", "location", "url", "image_url", "price", "msrp", "distance")
 DETAIL_FIELDS = ("vin", "mileage", "price", "days_on_market")
 
+# A vin's first and last logged day, and its seen dates once the missing ones are filled from these.
+LOGGED_SPAN = dict(first_logged="min(date)", last_logged="max(date)")
+FILLED_SEEN_DATES = dict(
+    first_seen="coalesce(first_seen, least(first_logged, last_seen))",
+    last_seen="coalesce(last_seen, greatest(last_logged, first_seen))",
+)
+
 
 def _fill_rates(records: DataFrame, source: str, fields: Sequence[str]) -> DataFrame:
     filled = {name: f"count_if(CAST({name} AS STRING) <> '')" for name in fields}
@@ -94,17 +101,12 @@ def backfill_seen_dates(listings: DataFrame, history: DataFrame) -> DataFrame:
 
     The evidence is the days on which a price was logged, and the listing's other date.
     """
-    logged = summarise(history, ["vin"], first_logged="min(date)", last_logged="max(date)")
+    logged = summarise(history, ["vin"], **LOGGED_SPAN)
     return (
         listings.where("first_seen IS NULL OR last_seen IS NULL")
         .join(logged, "vin", "left")
         .where("coalesce(first_seen, last_seen, first_logged) IS NOT NULL")
-        .withColumns(
-            {
-                "first_seen": F.expr("coalesce(first_seen, least(first_logged, last_seen))"),
-                "last_seen": F.expr("coalesce(last_seen, greatest(last_logged, first_seen))"),
-            }
-        )
+        .withColumns({name: F.expr(value) for name, value in FILLED_SEEN_DATES.items()})
         .drop("first_logged", "last_logged")
     )
 
