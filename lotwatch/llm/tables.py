@@ -13,3 +13,5 @@ LABELS = Table("labels", dict(doc_id=LONG, quality=INT, toxic=INT))
 
 # Test items that must not leak into training data.
 BENCHMARK = Table("benchmark", dict(item_id=LONG, text=STRING))
+
+CONVERSATIONS = Table("conversations", dict(conv_id=LONG, turn=LONG, role=STRING, text=STRING))
