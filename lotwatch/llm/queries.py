@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators over a data folder, one row per document or page."""
+"""Ready-made runs of the corpus operators over a data folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.llm import (
+    collocations,
     decontamination,
     exact_dedup,
     main_text,
     mixing,
+    phrase_counts,
     quality,
     secret_scan,
     sharding,
@@ -28,6 +30,9 @@ SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 WINDOW_WORDS = 10
+PHRASE_WORDS = 3
+MIN_PHRASE_COUNT = 10
+PHRASES_PER_LANGUAGE = 2000
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +138,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(toxicity.score_toxicity(docs, model), held_out)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most tightly bound phrases of two or three words, with their counts."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    counts = phrase_counts.count_phrases(docs, PHRASE_WORDS, MIN_PHRASE_COUNT)
+    scored = collocations.score_collocations(counts)
+    return collocations.top_collocations(scored, PHRASES_PER_LANGUAGE)
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """The quality model that the folder's training labels give for these documents."""
     labels = _labels(docs.sparkSession, data_dir, "quality", _quality_held_out())
