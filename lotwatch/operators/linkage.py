@@ -1,71 +1,36 @@
 """Finding the real vehicle behind an ad that shows no vin, or a stand-in one.
 
-A relisted vehicle leaves a handover behind: one ad ends, and soon afterwards a like one starts.
-So each ad is paired with all that share a signature with it and ended on the crawl days just
-before it began. Where both ads show a real vin, it is known whether the pair is one vehicle. A
-logistic regression learns from those pairs what each agreement is worth, given how common the
-shared value is, and scores the others. Most ads have no counterpart, and the regression learns
-that too: as a market grows and chance matches multiply, weak evidence drops out by itself.
+A relisted vehicle leaves a handover behind: one ad ends, and soon afterwards a like one starts. A
+model learnt from ads with real vins gives each handover its odds of being one vehicle. A handover
+then competes with the others of both its ads, and only a clear winner is a link.
 
-A pair then competes with the other pairs of both its ads, and only a clear winner is a link.
+Most ads have no counterpart, and hardly any handover could win even without rivals. So the search
+forms only those that the model does not rule out, and then only the rivals of the strong ones. The
+links are those that scoring every handover would give.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from math import isqrt
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.models import handover_odds
+from lotwatch.models.handover_odds import HandoverModel
 from lotwatch.operators import history
 from lotwatch.operators.cleaning import classify_titles
-from lotwatch.operators.dealers import DEALER_KEY, is_plausible
+from lotwatch.operators.dealers import is_plausible
 from lotwatch.operators.grouping import summarise
-from lotwatch.scaling.concurrency import run_together
+from lotwatch.operators.handovers import (
+    TRAITS,
+    ad_ends,
+    ad_traits,
+    handovers,
+    number,
+    with_partner_turns,
+)
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.sizes import measure, rows_per_task
 from lotwatch.scaling.workspace import checkpoint, written_table
 
-# What two ads must share to be compared. Here trim stands for year, model and trim. A listing id
-# is no evidence, as the site reuses ids.
-SIGNATURES = (("dealer", "msrp"), ("dealer", "trim"), ("trim", "msrp"), ("title",))
-
-# The values whose agreement counts for more, the fewer ads have them.
-_TRAITS = ("title", "trim", "msrp", "dealer")
-
-
-def _words_only_in(one: str, other: str) -> str:
-    return f"nvl(size(array_except({one}.words, {other}.words)), 0)"
-
-
-_PRICE_STEP = "least(abs(ln(later.first_price / earlier.last_price)), 0.1) * 10"
-_FEATURES = {
-    **{f"same_{t}": f"earlier.{t} = later.{t}" for t in _TRAITS},
-    **{f"other_{t}": f"earlier.{t} <> later.{t}" for t in ("title", "trim", "dealer")},
-    **{f"common_{t}": f"if(earlier.{t} = later.{t}, ln(later.{t}_ads), 0)" for t in _TRAITS},
-    "words_dropped": f"least({_words_only_in('earlier', 'later')}, 3)",
-    "words_added": f"least({_words_only_in('later', 'earlier')}, 3)",
-    "other_drive": "earlier.drive <> later.drive",
-    "common_build": "if(earlier.build = later.build, ln(later.build_ads), 0)",
-    "same_day": "later.first_turn = earlier.last_turn",
-    "long_gap": "greatest(later.first_turn - earlier.last_turn - 4, 0)",
-    "rivals_ending": "ln(earlier.last_turn_ads)",
-    "rivals_starting": "ln(later.first_turn_ads)",
-    "unpriced": "later.first_price + earlier.last_price IS NULL",
-    "price_step": f"if(later.first_price + earlier.last_price IS NULL, 0, {_PRICE_STEP})",
-    "dealer_price_step": "if(earlier.dealer = later.dealer, price_step + unpriced / 4, 0)",
-    "stored": "later.is_stored",
-}
-
-
-def _number(*values: str) -> str:
-    """A 64-bit stand-in for some values, null if any is. Numbers shuffle and group much faster."""
-    missing = " OR ".join(f"{value} IS NULL" for value in values)
-    return f"if({missing}, NULL, xxhash64({', '.join(values)}))"
-
 
 def summarise_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per listing id and vin shown, with its days, description and outer prices.
@@ -90,7 +55,7 @@ def summarise_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
         first_price=f"(min(struct(first_seen, price)) {priced}).price",
         last_price=f"(max(struct(last_seen, price)) {priced}).price",
     )
-    trim = f"if(matched, {_number('year', 'model', 'trim')}, NULL) AS trim"
+    trim = f"if(matched, {number('year', 'model', 'trim')}, NULL) AS trim"
     ads = checkpoint(classify_titles(summary).selectExpr(*summary.columns, trim))
     at_once = "sum(datediff(last_day, first_day) + 1) > datediff(max(last_day), min(first_day)) + 2"
     is_stand_in = f"min(msrp) < max(msrp) AND (min(trim) < max(trim) OR {at_once})"
@@ -98,115 +63,51 @@ def summarise_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
     return lookup(ads, stand_ins, ["shown_vin"], spread_by=["listing_id"]).selectExpr(
         *ads.columns,
         "if(is_stand_in IS NULL AND shown_vin RLIKE '[1-9]', shown_vin, NULL) AS vin",
-        f"{_number('listing_id', 'shown_vin')} AS ad",
+        f"{number('listing_id', 'shown_vin')} AS ad",
     )
 
 
-def _traits(ads: DataFrame) -> DataFrame:
-    """What ads are compared by, and how many ads share each value.
-
-    Time is counted in turns, the days on which any ad began or ended, so that a pause of the
-    crawler does not look like a long gap.
-    """
-    days = ads.selectExpr("explode(array(first_day, last_day)) AS day")
-    turns = F.lit(days.selectExpr("sort_array(collect_set(day))").first()[0]).cast("array<date>")
-    traits = ads.selectExpr(
-        "ad",
-        f"{_number('upper(vin)')} AS vehicle",
-        f"{_number('''nullif(lower(title), '')''')} AS title",
-        f"{_number(DEALER_KEY)} AS dealer",
-        f"{_number('trim', 'msrp')} AS build",
-        "transform(regexp_extract_all(lower(title), '[a-z0-9]+', 0), word -> hash(word)) AS words",
-        "regexp_extract(nullif(lower(title), ''), '[af4r]wd', 0) AS drive",
-        *("trim", "msrp", "is_stored", "first_day", "first_price", "last_day", "last_price"),
-    ).withColumns(
-        {f"{end}_turn": F.array_position(turns, F.col(f"{end}_day")) for end in ("first", "last")}
+def promising_handovers(
+    traits: DataFrame, model: HandoverModel, max_gap: int, min_odds: float
+) -> DataFrame:
+    """Handovers between an ad with a real vin and one without, among them all with ``min_odds``."""
+    ends = ad_ends(traits)
+    vinless = with_partner_turns(ends.where("vehicle IS NULL"), max_gap)
+    real = ends.where("vehicle IS NOT NULL").withColumn("lanes", handover_odds.price_lanes())
+    return handovers(traits, model.with_promising_lanes(traits, vinless, min_odds), real)
+
+
+def with_their_rivals(traits: DataFrame, strong: DataFrame, max_gap: int) -> DataFrame:
+    """All handovers with the earlier or the later ad of a ``strong`` one, unless vins differ."""
+    contested = strong.selectExpr("stack(2, earlier_ad, true, later_ad, false) (ad, is_earlier)")
+    ends, own = ad_ends(traits), "nvl(string(vehicle), 'vinless')"
+    seeking = ends.join(written_table(contested), ["ad", "is_earlier"], "left_semi").withColumn(
+        "lanes", F.expr(f"if(vehicle IS NULL, array('any'), array('vinless', {own}))")
     )
-    counted = [*_TRAITS, "build", "first_turn", "last_turn"]
-    counts = (summarise(traits, [name], **{f"{name}_ads": "count(*)"}) for name in counted)
-    measured = run_together(ads.sparkSession, *(partial(measure, table) for table in counts))
-    for name, table in zip(counted, measured):
-        traits = lookup(traits, table, [name], "left", ["ad"])
-    return written_table(traits)
+    offered = ends.withColumn("lanes", F.expr(f"array('any', {own})"))
+    return handovers(traits, with_partner_turns(seeking, max_gap), offered)
 
 
-def _pairs_in_blocks(ends: DataFrame, starts: DataFrame, block: list[str]) -> DataFrame:
-    """Every ``earlier_ad`` of ``ends`` with every ``later_ad`` of ``starts`` in the same block.
+def with_confidence(pairs: DataFrame, model: HandoverModel) -> DataFrame:
+    """Weigh each open pair against no link at all, and against the other pairs of both its ads.
 
-    A crowded block is cut, by the ads' hashes, into tiles of about one task's share of pairs.
-    Each pair lies in exactly one tile.
+    A pair whose vins differ is no rival, and one whose vins agree leaves no room for any. Returns
+    the pairs in which just one ad has a real vin.
     """
-    spark = ends.sparkSession
-    edge = isqrt(rows_per_task(spark))
-    counts = {f"{side}_tiles": f"ceil(count({side}_ad) / {edge})" for side in ("earlier", "later")}
-    both = ends.unionByName(starts, allowMissingColumns=True)
-    grids = measure(summarise(both, block, **counts).where("least(earlier_tiles, later_tiles) > 0"))
-    tile = [*block, "earlier_tile", "later_tile"]
-    # Left to itself, Spark would size the tasks by the few ads and not by their many pairs.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def tiled(ads: DataFrame, side: str, other: str) -> DataFrame:
-        placed = lookup(ads, grids, block, "inner", [f"{side}_ad"]).selectExpr(
-            *block,
-            f"{side}_ad",
-            f"pmod({side}_ad, {side}_tiles) AS {side}_tile",
-            f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-        )
-        return placed.repartition(tasks, *tile)
-
-    pairs = tiled(ends, "earlier", "later").join(tiled(starts, "later", "earlier"), tile)
-    return pairs.select("earlier_ad", "later_ad")
-
-
-def _handovers(traits: DataFrame, max_gap: int) -> DataFrame:
-    """Pairs of an ``earlier`` and a ``later`` ad, each as a struct of its traits."""
-    signatures = ", ".join(_number(f"'{'+'.join(kind)}'", *kind) for kind in SIGNATURES)
-    signed = traits.selectExpr("*", f"explode(array({signatures})) AS signature")
-    ends = signed.selectExpr("signature", "last_turn AS turn", "ad AS earlier_ad").dropna()
-    turns = f"explode(sequence(first_turn - {max_gap}, first_turn)) AS turn"
-    starts = signed.dropna(subset="signature").selectExpr("signature", turns, "ad AS later_ad")
-    pairs = _pairs_in_blocks(ends, starts, ["signature", "turn"]).distinct()
-    for side in ("earlier", "later"):
-        pairs = pairs.join(traits.selectExpr(f"ad {side}_ad", f"struct(*) {side}"), f"{side}_ad")
-    # Two ads that were both seen on just one day each follow the other, but make a single pair.
-    is_distinct = "earlier.first_turn IS DISTINCT FROM later.last_turn OR earlier_ad < later_ad"
-    return pairs.where(is_distinct).where("(earlier.msrp = later.msrp) IS NOT FALSE")
-
-
-def _with_odds(handovers: DataFrame) -> DataFrame:
-    """Each pair's ``evidence`` and its ``odds`` of being one vehicle, rivals aside."""
-    agreeing = ", ".join(f"if(earlier.{t} = later.{t}, '{t}', NULL)" for t in _TRAITS)
-    pairs = written_table(
-        handovers.selectExpr(
+    agreeing = ", ".join(f"if(earlier.{t} = later.{t}, '{t}', NULL)" for t in TRAITS)
+    same_vehicle = F.expr("earlier.vehicle = later.vehicle")
+    possible = written_table(
+        pairs.where(same_vehicle.isNull() | same_vehicle).select(
             "earlier_ad",
             "later_ad",
-            f"concat_ws('+', {agreeing}) AS evidence",
-            "double(earlier.vehicle = later.vehicle) AS label",
-            *(f"nvl(double({value}), 0D) AS {name}" for name, value in _FEATURES.items()),
+            F.expr("isnull(earlier.vehicle) <> isnull(later.vehicle) AS tells_vin"),
+            F.expr(f"concat_ws('+', {agreeing}) AS evidence"),
+            F.when(same_vehicle, 1e20).otherwise(model.odds()).alias("odds"),
         )
     )
-    matches, checked = pairs.selectExpr("count_if(label = 1)", "count(label)").first()
-    if matches in (0, checked):
-        return pairs.withColumn("odds", F.lit(float(matches)))
-    described = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(pairs)
-    regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-4, tol=1e-2, maxIter=12, linkPredictionCol="log_odds"
-    )
-    scored = regression.fit(described.dropna(subset="label")).transform(described)
-    return scored.withColumn("odds", F.expr("exp(least(log_odds, 30))"))
-
-
-def _with_confidence(pairs: DataFrame) -> DataFrame:
-    """Weigh each open pair against no link at all, and against the other pairs of both its ads.
-
-    A pair whose vins differ is no rival, and one whose vins agree leaves no room for any.
-    """
-    possible = pairs.where("label IS DISTINCT FROM 0").selectExpr(
-        "earlier_ad", "later_ad", "evidence", "if(label = 1, 1e20, odds) AS odds"
-    )
-    weighed = pairs = checkpoint(possible)
+    weighed = possible.where("tells_vin")
     for side, other in (("earlier", "later"), ("later", "earlier")):
-        totals = summarise(pairs, [f"{side}_ad"], **{f"{side}_odds": "sum(odds)"})
+        totals = summarise(possible, [f"{side}_ad"], **{f"{side}_odds": "sum(odds)"})
         weighed = lookup(weighed, totals, [f"{side}_ad"], "inner", [f"{other}_ad"])
     return weighed.withColumn("confidence", F.expr("odds / (1 + earlier_odds + later_odds - odds)"))
 
@@ -216,16 +117,22 @@ def link_vinless_ads(
     observations: DataFrame,
     max_gap: int = 7,
     min_confidence: float = 0.65,
+    sampled_crowd: int = 8,
 ) -> DataFrame:
     """Every ad without a real vin, with the vehicle it most likely shows, if one stands out.
 
     ``linked_vin`` and ``linked_listing_id`` name the vehicle and the ad that gave it away. They
     are null, like ``evidence`` and ``confidence``, where no link reaches ``min_confidence``. A
-    handover may take ``max_gap`` crawl days. All ads that share a signature within that time are
-    compared, however many they are, so the work grows with the square of such a crowd.
+    handover may take ``max_gap`` crawl days. ``sampled_crowd`` bounds what the model learns from:
+    among how many ads of a signature, on average, each ad meets its counterexamples.
     """
-    ads = summarise_ads(listings, observations)
-    pairs = _with_confidence(_with_odds(_handovers(_traits(ads), max_gap)))
+    if not 0 < min_confidence < 1:
+        raise ValueError("min_confidence must lie between 0 and 1")
+    ads, min_odds = summarise_ads(listings, observations), min_confidence / (1 - min_confidence)
+    traits = ad_traits(ads)
+    model = handover_odds.fit(handover_odds.examples(traits, max_gap, sampled_crowd))
+    strong = promising_handovers(traits, model, max_gap, min_odds).where(model.odds() >= min_odds)
+    pairs = with_confidence(with_their_rivals(traits, strong, max_gap), model)
     trusted = pairs.where(F.col("confidence") >= min_confidence).selectExpr(
         "stack(2, earlier_ad, later_ad, later_ad, earlier_ad) AS (ad, other)",
         "evidence",

@@ -1,10 +1,14 @@
 """Linking ads without a real vin to their vehicles. The small cases are made up."""
 
+import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.operators import linkage
+from lotwatch.models import handover_odds
+from lotwatch.operators import handovers, linkage
+from lotwatch.scaling.workspace import written_table
 from lotwatch.sources.tables import LISTINGS, OBSERVATIONS, PRICE_HISTORY, read_table
 from tests.compare import assert_rows, connect
 from tests.rows import frame, june
@@ -46,6 +50,62 @@ def test_hidden_vins_are_found_among_ads_that_mostly_have_no_counterpart(spark,
     assert abs(sum(link.confidence for link in found) - right) / len(found) < 0.1
 
 
+def traits_of(spark, data_dir):
+    given = (read_table(spark, data_dir, table) for table in (LISTINGS, OBSERVATIONS))
+    return handovers.ad_traits(linkage.summarise_ads(*given))
+
+
+@pytest.fixture(scope="module")
+def half_vinless(spark, sample_dir):
+    """Traits of which half lack their vehicle, the model that they give, and all their handovers."""
+    traits = traits_of(spark, sample_dir)
+    model = handover_odds.fit(handover_odds.examples(traits, 7, 8))
+    traits = written_table(traits.withColumn("vehicle", F.expr("if(ad > 0, vehicle, NULL)")))
+    shared = " OR ".join(f"earlier.{name} = later.{name}" for name in handovers.SIGNATURES)
+    earlier, later = (traits.selectExpr(f"ad {s}_ad", f"struct(*) {s}") for s in ("earlier", "later"))
+    every = (
+        earlier.join(later, F.expr(shared))
+        .where("later.first_turn - earlier.last_turn BETWEEN 0 AND 7")
+        .where("earlier.first_turn IS DISTINCT FROM later.last_turn OR earlier_ad < later_ad")
+        .where("(earlier.msrp = later.msrp) IS NOT FALSE")
+    )
+    return traits, model, written_table(every)
+
+
+@pytest.mark.parametrize("seed", [None, 1, 2], ids=["fitted", "random weights", "other weights"])
+def test_the_search_gives_the_links_of_scoring_every_handover(half_vinless, seed):
+    traits, model, every = half_vinless
+    if seed:
+        draw = random.Random(seed)
+        weights = {name: draw.gauss(0, 0.3) for name in model.weights}
+        weights |= dict(price_step=[-9.0, 1.0][seed - 1], dealer_price_step=[2.0, -4.0][seed - 1])
+        model = handover_odds.HandoverModel(0.0, weights)
+    min_odds = every.agg(F.percentile(model.odds(), 0.9)).first()[0] * 1.001
+    strong = linkage.promising_handovers(traits, model, 7, min_odds).where(model.odds() >= min_odds)
+    found, expected = (
+        linkage.with_confidence(pairs, model).where(f"confidence >= {min_odds / (1 + min_odds)}D")
+        for pairs in (linkage.with_their_rivals(traits, strong, 7), every)
+    )
+    assert expected.count() > 10
+    assert_rows(found, expected)
+
+
+def test_ten_times_the_ads_give_at_most_twenty_times_the_pairs(
+    spark, sample_dir, large_dir, monkeypatch
+):
+    form_pairs, formed = handovers._pairs_in_blocks, Counter()
+
+    def counted(*sides):
+        pairs = written_table(form_pairs(*sides))
+        formed[folder] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(handovers, "_pairs_in_blocks", counted)
+    for folder in (sample_dir, large_dir):
+        linkage.link_vinless_ads(*(read_table(spark, folder, t) for t in (LISTINGS, OBSERVATIONS)))
+    assert 0 < formed[large_dir] <= 20 * formed[sample_dir]
+
+
 def test_a_stand_in_is_told_by_unlike_vehicles_and_not_by_its_number_of_ads(spark):
     rows = [
         *(ad(f"again {n}", "OFTEN-1", 30_000, n) for n in range(12)),
