@@ -7,14 +7,17 @@ Scripts, styles, comments and the like give no tokens.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
 from html import unescape
 from itertools import zip_longest
 from typing import NamedTuple
 
-# What an element's own markup says about it.
-PLAIN, ARTICLE, FURNITURE, HINTED_FURNITURE = "", "article", "furniture", "hinted"
+# What an element's own markup says about it. A tag or an ARIA role makes it furniture. A class or
+# id may only have named it so, like "comment-list", or hinted at it, like "comments-open".
+PLAIN, ARTICLE, FURNITURE, NAMED, HINTED = "", "article", "furniture", "named", "hinted"
+
+# Stands among an element's names for an id with a number in it, which no other element shares.
+SERIAL_ID = "#"
 
 # Elements that hold running text, and those that only arrange other blocks.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,12 +37,19 @@ _TELLING_TAGS = _FURNITURE_TAGS | {"form", "header", "article", "main"}
 _FURNITURE_ROLES = frozenset(
     "navigation banner contentinfo complementary search form dialog alertdialog alert menu".split()
 )
-# Words in a class or id that name something other than the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo related replies reply share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# Words in a class or id that name an advert, or anything else other than the article.
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup related replies reply "
+    "share sharing sidebar signup social subscribe toolbar widget".split()
+)
+# Words that name content, and words that only say where a box is or what form it has.
+_CONTENT_WORDS = frozenset("article body content entry main page post story text".split())
+_NEUTRAL_WORDS = _CONTENT_WORDS | frozenset(
+    "area articles bar block bottom box buttons container form header icons inline inner item left "
+    "links list media outer panel posts primary reader right section site slot stories thread top "
+    "unit user wrap wrapper".split()
 )
 # The open elements that a start tag ends, when they are the innermost.
 _IMPLIED_ENDS = {
@@ -51,13 +61,6 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-_PAGE_TAGS = frozenset(("main", "h1", "p"))
-
-# Wrappers are walked recursively, so a very deep page keeps the nesting of only so many of its
-# outermost and innermost levels. Those between are flattened, and keep their text and roles.
-_OUTER_LEVELS = 64
-_INNER_LEVELS = 32
-
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<({'|'.join(_UNSEEN)})(?=[\s/>])[^>]*+(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
@@ -94,7 +97,7 @@ CLOSE = None
 Token = Open | Text | None
 
 
-def tokens(html: str) -> Iterator[Token]:
+def tokens(html: str) -> list[Token]:
     """Every ``Open`` gets its ``CLOSE``, however the page's tags are left open or misnested."""
     reader, pieces = _Reader(), iter(_MARKUP.split(html))
     for text, _, closing, tag, attributes in zip_longest(*[pieces] * (1 + _MARKUP.groups)):
@@ -105,62 +108,7 @@ def tokens(html: str) -> Iterator[Token]:
         elif tag:
             reader.start(tag.lower(), attributes)
     reader.close_down_to(0)
-    is_deep = reader.deepest >= _OUTER_LEVELS + _INNER_LEVELS
-    return _flattened(reader.tokens) if is_deep else iter(reader.tokens)
-
-
-def settled_hint(inside: set[str]) -> str:
-    """The role of hinted furniture, given the tags in it that hold text.
-
-    A form or a class such as "has-sidebar" may wrap the whole page.
-    """
-    return PLAIN if "main" in inside or {"h1", "p"} <= inside else FURNITURE
-
-
-def _middle_levels(stream: list[Token]) -> dict[int, Open]:
-    """The elements between the outer and inner levels, by place, with their hints settled."""
-    found, around = {}, [[None, 0, set()]]
-    for at, token in enumerate(stream):
-        if isinstance(token, Open):
-            around.append([at, 0, set()])
-        elif token is not CLOSE:
-            around[-1][2].add("#text")
-        else:
-            start, height, inside = around.pop()
-            opened, parent = stream[start], around[-1]
-            if inside and opened.tag in _PAGE_TAGS:
-                inside.add(opened.tag)
-            parent[1:] = max(parent[1], height + 1), parent[2] | inside
-            if len(around) > _OUTER_LEVELS and height >= _INNER_LEVELS:
-                role = settled_hint(inside) if opened.role == HINTED_FURNITURE else opened.role
-                found[start] = opened._replace(role=role)
-    return found
-
-
-def _flattened(stream: list[Token]) -> Iterator[Token]:
-    """Let each element of the middle levels enclose only its own text, unless its role counts.
-
-    A role counts twice on the way down, since an article inside another is a comment on it.
-    """
-    middle, around, nested = _middle_levels(stream), [], Counter()
-    for at, token in enumerate(stream):
-        if isinstance(token, Open):
-            opened = middle.get(at, token)
-            kind = at in middle and (opened.role, opened.tag == "article", opened.tag == "main")
-            encloses = not kind or opened.role != PLAIN and nested[kind] < 2
-            nested[kind] += 1
-            around.append((opened, kind, encloses))
-            if encloses:
-                yield opened
-        elif token is CLOSE:
-            _, kind, encloses = around.pop()
-            nested[kind] -= 1
-            if encloses:
-                yield CLOSE
-        elif around and not around[-1][2]:
-            yield from (around[-1][0], token, CLOSE)
-        else:
-            yield token
+    return reader.tokens
 
 
 class _Reader:
@@ -168,7 +116,6 @@ class _Reader:
         self.tokens: list[Token] = []
         self.blocks: list[str] = []
         self.depths: dict[str, list[int]] = defaultdict(list)
-        self.deepest = 0
         self.pieces: list[str] = []
         self.link_chars = 0
         self.in_link = False
@@ -189,7 +136,6 @@ class _Reader:
             self.close_down_to(depth)
             in_article = bool(self.depths["article"] or self.depths["main"])
             self.tokens.append(_described(tag, attributes, in_article))
-            self.deepest = max(self.deepest, depth)
             self.depths[tag].append(depth)
             self.blocks.append(tag)
         elif tag in ("br", "hr"):
@@ -198,7 +144,7 @@ class _Reader:
             return
         elif self.muted:
             self.muted += tag == self.muted_tag
-        elif _described(tag, attributes, True).role in (FURNITURE, HINTED_FURNITURE):
+        elif self._is_aside(_described(tag, attributes, True)):
             self.muted_tag, self.muted = tag, not self.depths["pre"]
         elif tag == "a":
             self.in_link = True
@@ -220,6 +166,12 @@ class _Reader:
             self.depths[self.blocks.pop()].pop()
             self.tokens.append(CLOSE)
 
+    def _is_aside(self, inline: Open) -> bool:
+        """Whether an inline element goes. In running text, only an advert's name counts."""
+        if inline.role == NAMED and self.blocks and self.blocks[-1] in FLOW:
+            return not _ADVERT_WORDS.isdisjoint(_words(inline.names))
+        return inline.role in (FURNITURE, NAMED)
+
     def _end_text(self) -> None:
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
@@ -232,16 +184,28 @@ def _described(tag: str, attributes: str, in_article: bool) -> Open:
         return Open(tag, "", PLAIN)
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     own_id = "" if tag in HEADINGS else values.get("id", "")
-    names = _BESIDE_THE_POINT.sub("", f"{values.get('class', '')} {own_id}")
+    classes = _BESIDE_THE_POINT.sub("", values.get("class", "")).split()
     hidden = "hidden" in values or _NOT_SHOWN.search(values.get("style", ""))
+    role = NAMED if tag == "form" else _role_by_name([*classes, own_id])
     if hidden or tag in _FURNITURE_TAGS or values.get("role") in _FURNITURE_ROLES:
         role = FURNITURE
-    elif tag == "form" or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", names)):
-        role = HINTED_FURNITURE
-    elif not in_article and (tag == "header" or {"header", "site-header"} & set(names.split())):
+    elif not in_article and {"header", "site-header"} & {tag, own_id, *classes}:
         role = FURNITURE
     elif {tag, values.get("role"), values.get("itemprop")} & {"article", "main", "articlebody"}:
-        role = ARTICLE
-    else:
-        role = PLAIN
+        role = NAMED if role == NAMED else ARTICLE
+    names = " ".join([*classes, SERIAL_ID if re.search(r"\d", own_id) else own_id])
     return Open(tag, ".".join(sorted(re.sub(r"[-_]\d+\b|\d{3,}\b", "", names).split())), role)
+
+
+def _words(name: str) -> set[str]:
+    return set(re.findall("[a-z]+", name))
+
+
+def _role_by_name(names: list[str]) -> str:
+    """Named, if a name says advert or nothing but furniture, and no other name says content."""
+    worded = list(filter(None, map(_words, names)))
+    telling = [words for words in worded if words & _FURNITURE_WORDS]
+    is_named = any(w & _ADVERT_WORDS or w - _FURNITURE_WORDS <= _NEUTRAL_WORDS for w in telling)
+    if is_named and not any(words <= _CONTENT_WORDS for words in worded):
+        return NAMED
+    return HINTED if telling else PLAIN

@@ -1,65 +1,48 @@
 """The main text of web pages, by wrappers that are inferred from each host's own pages.
 
-The first scan merges every page into its host's wrapper. The second aligns each page with that
-wrapper, which tells for each of its places how much text the host usually puts there, whether
-that is mostly links, and whether it ever changes. The article is the element that holds the
-changing prose.
+The first scan reduces every page to its *skeleton*: its structure, with the lengths and digests
+of its texts. Skeletons of one shape just add up. The shapes of one host and layout are then aligned
+into a wrapper, in the order of their digests, so the result does not depend on how the pages were
+partitioned. The wrapper tells, once for each shape, which of its places hold the article. The
+second scan picks those places from every page.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import takewhile
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from lotwatch.functions.columns import spare_name
 from lotwatch.llm import wrappers
+from lotwatch.llm.articles import article_slots
 from lotwatch.llm.batches import batches_of, rows_of, utf8_texts
-from lotwatch.llm.html_tokens import ARTICLE, FLOW, FURNITURE, HEADINGS, LAYOUT
-from lotwatch.llm.wrappers import TEXT, Term
-from lotwatch.scaling.joins import lookup
+from lotwatch.llm.wrappers import Term
 from lotwatch.scaling.workspace import written_table
 
-_WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.binary()})
-_WRAPPERS_DDL = "host string, wrapper binary"
+_TEXT, _BYTES, _INT = pa.string(), pa.binary(), pa.int32()
+_WRAPPERS = pa.schema(dict(host=_TEXT, layout=_BYTES, share=_INT, shape=_BYTES, wrapper=_BYTES))
+_CHOICES = pa.schema(dict(host=_TEXT, shape=_BYTES, chosen=pa.list_(pa.bool_())))
+_BLOCKS = pa.struct(dict(shape=_BYTES, slots=pa.list_(_INT), texts=pa.list_(_TEXT)))
 
-# A task passes its wrappers on, to be merged later, whenever it holds this many.
-_OPEN_WRAPPERS = 512
-_MERGERS_PER_HOST = 64
+_SHARE = ["host", "layout", "share"]
 
-_MAIN_SHARE = 0.6
-_TEMPLATE_PAGE_SHARE = 0.25
-_CAPTION_CHARS = 50
-_LONG_LIST = 48
-_BOXES = ("div", "section")
+# The shapes of one layout are dealt into so many shares, so that no task gets all of a large host.
+_SHARES = 64
 
+# A task passes its skeletons on whenever it holds this many. Their sums stay the same.
+_OPEN_SHAPES = 512
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host``, with the ``wrapper`` that all of its pages were aligned into.
-
-    Pages are merged where they are scanned, and only wrappers are shuffled. Those of one host
-    meet in two steps, so that no task merges more than a small share of a large host's.
-    """
-
-    def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parsed = ((row["host"], _parse(row["html"])[0]) for row in rows_of(batches))
-        return _merged_by_host(parsed, _OPEN_WRAPPERS)
 
-    def from_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = ((row["host"], wrappers.loads(row["wrapper"])) for row in rows_of(batches))
-        return _merged_by_host(loaded, 1)
-
-    scanned = pages.select(_host().alias("host"), F.col("html").cast("binary"))
-    partial = scanned.mapInArrow(from_pages, _WRAPPERS_DDL)
-    for salt in ([F.pmod(F.xxhash64("wrapper"), F.lit(_MERGERS_PER_HOST))], []):
-        gathered = partial.repartition("host", *salt).sortWithinPartitions("host", "wrapper")
-        partial = gathered.mapInArrow(from_wrappers, _WRAPPERS_DDL)
-    return written_table(partial)
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """One row per ``host`` and ``layout``, with the ``wrapper`` that all its pages went into."""
+    return _wrappers_of(_skeletons(pages))
 
 
 def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
@@ -68,52 +51,40 @@ def extract_main_text(pages: DataFrame, host_wrappers: DataFrame | None = None)
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, markup and
     reader comments are left out. Character references are decoded, and white space inside a
     block becomes one space. ``host_wrappers`` may be an earlier result of ``infer_wrappers``;
-    whatever part of a page its wrapper does not know is judged from the page alone.
+    whatever it does not know of a page is judged from the pages of the same shape.
+
+    No page is shuffled while the choices of all shapes fit a broadcast. Beyond that the pages'
+    visible text is, and their html only if the caller keeps that column.
 
-    A null or empty html, or one without an article, gives the empty text. Long pages are read in
-    full. Pages without a usable url count as one host. Of equally heavy articles the first wins.
-    Repeated pages each come back and do not make their text count as template. A column called
-    text is replaced. No rows give no rows. Of blocks nested more than 96 deep, the levels between
-    the outer 64 and the inner 32 are flattened; their text and roles still count.
+    A null or empty html, or one without an article, gives the empty text. Pages of any length and
+    depth are read in full. Pages without a usable url count as one host. Of equally heavy articles
+    the first wins. Repeated pages each come back and do not make their article count as template.
+    A column called text is replaced. No rows give no rows.
     """
+    skeletons = _skeletons(pages)
     if host_wrappers is None:
-        host_wrappers = infer_wrappers(pages)
+        host_wrappers = _wrappers_of(skeletons)
+    choices = _choices(skeletons, host_wrappers)
 
-    @F.arrow_udf("string")
-    def extract(htmls: pa.Array, saved: pa.Array) -> pa.Array:
-        load = lru_cache(_OPEN_WRAPPERS)(wrappers.loads)
-        both = zip(utf8_texts(htmls), utf8_texts(saved))
-        return pa.array([main_text(html, load(w) if w else None) for html, w in both], pa.string())
+    @F.arrow_udf(from_arrow_type(_BLOCKS))
+    def blocks_of(htmls: pa.Array) -> pa.Array:
+        return pa.array([_blocks(*_parse(html)) for html in utf8_texts(htmls)], _BLOCKS)
 
-    host, wrapper = spare_name(pages, "_host"), spare_name(pages, "_wrapper")
-    known = host_wrappers.select("host", "wrapper").toDF(host, wrapper)
-    joined = lookup(pages.withColumn(host, _host()), known, [host], "left", ["page_id", "url"])
-    return joined.withColumn("text", extract("html", wrapper)).drop(host, wrapper)
+    names = [spare_name(pages, f"_{name}") for name in ("page", *choices.columns)]
+    page, host, shape, chosen = names
+    same_shape = (_host() == F.col(host)) & (F.col(page)["shape"] == F.col(shape))
+    # Both sides come straight from a scan, so Spark's adaptive execution splits a hot shape.
+    parsed = pages.withColumn(page, blocks_of("html"))
+    joined = parsed.join(choices.toDF(host, shape, chosen), same_shape, "left")
+    article = F.expr(f"filter({page}.texts, (text, at) -> {chosen}[{page}.slots[at]])")
+    return joined.withColumn("text", F.array_join(article, "\n")).drop(*names)
 
 
 def main_text(html: bytes, wrapper: Term | None) -> str:
-    """The article of one page in UTF-8, given its host's wrapper."""
-    page, blocks = _parse(html)
-    root = _matched(page, wrapper or page)
-    article = _marked_article(root) or root
-    if 4 * article.weight < root.weight and _has_title(root) and not _has_title(article):
-        # Only a teaser or a comment calls itself an article here.
-        article = root
-    if article.term.tag != "article":
-        article = _without_appendages(_heaviest(article))
-    elif _is_complete(own := _without_inner_articles(article)):
-        article = own
-    numbers = _prose(article, _pages_seen(article), keep_fixed_title=not _has_title(article))
-    return "\n".join(blocks[number] for number in sorted(numbers))
-
-
-class _Match(NamedTuple):
-    """A term of a page, with the wrapper's term for it and the changing prose usual there."""
-
-    term: Term
-    usual: Term
-    weight: float
-    parts: list[_Match]
+    """The article of one page in UTF-8, given the wrapper of its host and layout."""
+    page, texts = _parse(html)
+    chosen, blocks = article_slots(page, wrapper or page), _blocks(page, texts)
+    return "\n".join(text for slot, text in zip(blocks["slots"], blocks["texts"]) if chosen[slot])
 
 
 def _host() -> Column:
@@ -125,145 +96,74 @@ def _parse(html: bytes | None) -> tuple[Term, list[str]]:
     return wrappers.page_expression((html or b"").decode("utf-8-sig", "replace"))
 
 
-def _merged_by_host(samples: Iterable[tuple[str, Term]], hosts: int) -> Iterator[pa.RecordBatch]:
-    def merged() -> Iterator[tuple[str, Term]]:
-        held: dict[str, Term] = {}
-        for host, sample in samples:
-            if host not in held and len(held) >= hosts:
-                yield from held.items()
-                held = {}
-            held[host] = wrappers.generalise(held[host], sample) if host in held else sample
-        yield from held.items()
-
-    rows = (dict(host=host, wrapper=wrappers.dumps(wrapper)) for host, wrapper in merged())
-    return batches_of(rows, _WRAPPERS, lambda row: len(row["wrapper"]))
-
-
-def _matched(term: Term, usual: Term) -> _Match:
-    if term.tag == TEXT:
-        if usual.digest not in (None, term.digest):
-            # The wrapper knows only some other text in this place.
-            usual = term
-        prose = 0 if usual.is_template_text else (usual.chars - usual.link_chars) / usual.pages
-        return _Match(term, usual, prose, [])
-    parts = [
-        _matched(term.parts[j], term.parts[j] if i is None else usual.parts[i])
-        for i, j in wrappers.align(usual.parts, term.parts)
-        if j is not None and term.parts[j].role != FURNITURE
-    ]
-    return _Match(term, usual, sum(part.weight for part in parts), parts)
-
+def _blocks(page: Term, texts: list[str]) -> dict:
+    """A page's shape, and in page order the texts of its slots with the slots' numbers."""
+    places = enumerate(wrappers.slots(page))
+    ordered = sorted((block, slot) for slot, place in places for block in place.blocks)
+    slots, texts = [slot for _, slot in ordered], [texts[block] for block, _ in ordered]
+    return dict(shape=wrappers.shape_of(page), slots=slots, texts=texts)
 
-def _marked_article(match: _Match) -> _Match | None:
-    """The element that calls itself the article; of nested ones, the inner main one.
-
-    One with a title goes before heavier ones without, which are comments or teasers.
-    """
-    marked = filter(None, map(_marked_article, match.parts))
-    inner = max(marked, key=lambda one: (_is_complete(one), one.weight), default=None)
-    if match.term.role != ARTICLE:
-        return inner
-    is_main = inner and inner.term.tag == "article" and match.term.tag != "article"
-    return inner if is_main and (_is_complete(inner) or 3 * inner.weight >= match.weight) else match
-
-
-def _without_inner_articles(match: _Match) -> _Match:
-    """Leave out the articles inside another, which is how HTML marks comments on it."""
-    if not match.parts:
-        return match
-    parts = [_without_inner_articles(part) for part in match.parts if part.term.tag != "article"]
-    return match._replace(parts=parts, weight=sum(map(_weight, parts)))
-
-
-def _heaviest(match: _Match) -> _Match:
-    """Go down into the box that holds most of the prose, until a title or text would be lost."""
-    while match.parts:
-        heaviest = max(match.parts, key=_weight)
-        titled = [part for part in match.parts if _has_title(part)]
-        boxed = takewhile(lambda part: part.term.tag in LAYOUT, titled)
-        if body := next((box for box in boxed if _is_body(box, match)), None):
-            heaviest = body
-        elif titled or heaviest.weight < _MAIN_SHARE * match.weight:
-            break
-        beside = any(part.term.tag == "p" and part.weight for part in match.parts)
-        if heaviest.term.tag not in LAYOUT or beside and not titled:
-            break
-        match = heaviest
-    return match
-
-
-def _without_appendages(match: _Match) -> _Match:
-    """Leave out the boxes after the last prose that hold nothing new, or a list of comments."""
-    parts = list(match.parts)
-    while parts and parts[-1].term.tag in _BOXES and any(map(_has_paragraph, parts[:-1])):
-        if parts[-1].weight and not _lists_records(parts[-1].usual):
-            break
-        parts.pop()
-    return match._replace(parts=parts)
 
+def _skeletons(pages: DataFrame) -> DataFrame:
+    """One row per host and shape, with the ``wrapper`` of just those pages."""
 
-def _lists_records(box: Term) -> bool:
-    """Whether the box repeats a smaller one with several fields, such as an author and a remark."""
-    if any(part.tag == "p" and not part.parts[0].is_template_text for part in box.parts):
-        return False
-    if any(_is_record(box.parts[last]) for _, last in box.loops):
-        return True
-    # Records that each have an id of their own form no loop, and are told by their number.
-    if len(box.parts) > _LONG_LIST and 2 * sum(map(_is_record, box.parts)) > len(box.parts):
-        return True
-    return any(_lists_records(part) for part in box.parts if part.tag in ("ul", "ol"))
-
-
-def _is_record(box: Term) -> bool:
-    return box.tag in ("div", "li") and len(box.parts) > 1 and _is_caption(box.parts[0])
+    def added_up(rows: Iterable[dict]) -> Iterator[tuple[tuple[str, bytes], Term]]:
+        held = {}
+        for row in rows:
+            page, _ = _parse(row["html"])
+            key = row["host"], wrappers.shape_of(page)
+            held[key] = wrappers.generalise(held[key], page) if key in held else page
+            if len(held) >= _OPEN_SHAPES:
+                yield from held.items()
+                held = {}
+        yield from held.items()
 
+    def describe(rows: Iterable[dict]) -> Iterator[dict]:
+        for (host, shape), page in added_up(rows):
+            place = dict(host=host, layout=wrappers.layout_of(page), share=shape[0] % _SHARES)
+            yield dict(place, shape=shape, wrapper=wrappers.dumps(page))
 
-def _is_caption(field: Term) -> bool:
-    texts = [term for term in field.walk() if term.tag == TEXT]
-    is_short = all(text.chars < _CAPTION_CHARS * text.count for text in texts)
-    return is_short and field.tag not in HEADINGS
+    scanned = pages.select(_host().alias("host"), F.col("html").cast("binary"))
+    return written_table(_merged(_mapped(scanned, describe, _WRAPPERS), [*_SHARE, "shape"]))
 
 
-def _has_title(match: _Match) -> bool:
-    return match.weight > 0 and (match.term.tag == "h1" or any(map(_has_title, match.parts)))
+def _wrappers_of(skeletons: DataFrame) -> DataFrame:
+    whole = _merged(_merged(skeletons, _SHARE), ["host", "layout"])
+    return written_table(whole.select("host", "layout", "wrapper"))
 
 
-def _is_complete(match: _Match) -> bool:
-    return _has_title(match) and _has_paragraph(match)
+def _merged(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Generalise the wrappers of each key into one, as they stream by in a fixed order."""
 
+    def merge(rows: Iterable[dict]) -> Iterator[dict]:
+        for key, group in groupby(rows, itemgetter(*keys)):
+            wrapper = reduce(wrappers.generalise, (wrappers.loads(row["wrapper"]) for row in group))
+            yield dict(zip(keys, key), wrapper=wrappers.dumps(wrapper))
 
-def _is_body(box: _Match, around: _Match) -> bool:
-    """Whether the box with the title holds the article too, although comments may outweigh it."""
-    rivals = (part for part in around.parts if part is not box and not _lists_records(part.usual))
-    return _has_paragraph(box) and 3 * box.weight >= sum(map(_weight, rivals))
+    in_order = parts.repartition(*keys).sortWithinPartitions(*_SHARE, "shape")
+    return _mapped(in_order, merge, _WRAPPERS)
 
 
-def _has_paragraph(match: _Match) -> bool:
-    if match.term.tag in HEADINGS or not match.weight:
-        return False
-    return match.term.tag == TEXT or any(map(_has_paragraph, match.parts))
+def _choices(skeletons: DataFrame, host_wrappers: DataFrame) -> DataFrame:
+    """Which slots of each host's shapes are ``chosen``. A share gets its wrapper once, first."""
 
+    def choose(rows: Iterable[dict]) -> Iterator[dict]:
+        for _, share in groupby(rows, itemgetter(*_SHARE)):
+            wrapper = None
+            for row in share:
+                term = wrappers.loads(row["wrapper"])
+                if row["shape"] is None:
+                    wrapper = term
+                else:
+                    yield dict(row, chosen=article_slots(term, wrapper or term))
 
-def _pages_seen(match: _Match) -> int:
-    """On how many of the host's pages the busiest place in an element has held text."""
-    return max(map(_pages_seen, match.parts), default=match.usual.pages)
+    sent = skeletons.select(_SHARE).distinct().join(host_wrappers, ["host", "layout"])
+    both = skeletons.unionByName(sent, allowMissingColumns=True).repartition(*_SHARE)
+    return written_table(_mapped(both.sortWithinPartitions(*_SHARE, "shape"), choose, _CHOICES))
 
 
-def _prose(match: _Match, pages: int, keep_fixed_title: bool) -> Iterator[int]:
-    """The numbers of the blocks in an element, without the template's own text and its menus.
+def _mapped(rows: DataFrame, step: Callable[..., Iterator[dict]], schema: pa.Schema) -> DataFrame:
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(step(rows_of(batches)), schema, lambda row: len(row["wrapper"]))
 
-    Running text that only a few of the ``pages`` have belongs to them, even if it is the same.
-    """
-    tag = match.term.tag
-    for part in match.parts:
-        if part.term.tag != TEXT:
-            yield from _prose(part, pages, keep_fixed_title)
-            continue
-        rare = tag in FLOW and part.usual.pages < _TEMPLATE_PAGE_SHARE * pages
-        own = not part.usual.is_template_text or rare or keep_fixed_title and tag == "h1"
-        if own and (not part.usual.is_mostly_links or tag == "p" or tag in HEADINGS):
-            yield from part.term.blocks
-
-
-def _weight(match: _Match) -> float:
-    return match.weight
+    return rows.mapInArrow(on_batches, from_arrow_schema(schema))

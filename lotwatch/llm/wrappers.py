@@ -1,54 +1,41 @@
-"""Union-free regular expressions that describe a host's pages.
+"""Union-free regular expressions that describe the pages of one host and layout.
 
 The approach is that of Crescenzi, Mecca and Merialdo (VLDB 2001). One page's token stream is the
 first wrapper, and each further stream is aligned with it. Tags that only one side has become
 optional, tags that come round again become a repeated group, and text that differs becomes a
 slot. There is no "or": a free mix of headings and paragraphs is ``(h2? p?)+``.
 
-Two wrappers align just as a wrapper and a page do, so a host's pages can be merged in any number
-of tasks and the results merged again.
+Two wrappers align just as a wrapper and a page do, so pages can be merged in any number of tasks
+and the results merged again. Nothing here recurses, so a page may be nested to any depth.
 """
 
 from __future__ import annotations
 
-import heapq
+import hashlib
 import json
 import zlib
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, fields
-from itertools import pairwise
-
-from lotwatch.llm.html_tokens import (
-    FURNITURE,
-    HINTED_FURNITURE,
-    LAYOUT,
-    PLAIN,
-    Open,
-    Text,
-    Token,
-    settled_hint,
-    tokens,
-)
-
-TEXT = "#text"
+from itertools import groupby
+from operator import attrgetter
 
-# The same text on so many different pages is part of the template, not of an article.
-TEMPLATE_WITNESSES = 3
+from lotwatch.llm.html_tokens import ARTICLE, FURNITURE, LAYOUT, PLAIN, Open, Text, tokens
 
-# Two sequences that are both longer than this are aligned piece by piece, to avoid quadratic work.
-_PIECE_TERMS = 64
+TEXT = "#text"
 
 _MENU_LINK_SHARE = 0.7
+SAMPLED_TEXTS = 6
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False, slots=True)
 class Term:
     """An element with the expression for its content, or a place for text.
 
-    ``loops`` are the ranges of ``parts`` that repeat. A place for text has held ``count`` blocks on
-    so many ``pages``. ``digest`` identifies the text as long as it was the same on all of them,
-    and ``witnesses`` tells a few different ones of those pages.
+    ``loops`` are the ranges of ``parts`` that repeat. A term occurred on so many ``pages``, and a
+    place has held ``count`` blocks of text. ``texts`` samples its different texts by keeping the
+    lowest digests, each with a digest of its page's headings, or None once these have differed.
     ``blocks`` is kept only for a single page: the numbers of its text blocks that fall here.
     """
 
@@ -57,13 +44,12 @@ class Term:
     role: str = PLAIN
     outline: str = ""
     optional: bool = False
-    loops: list[tuple[int, int]] = field(default_factory=list)
+    loops: list[list[int]] = field(default_factory=list)
     pages: int = 1
     count: int = 1
     chars: int = 0
     link_chars: int = 0
-    digest: int | None = None
-    witnesses: list[int] = field(default_factory=list)
+    texts: Sequence[Sequence[int | None]] = ()
     parts: list[Term] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
@@ -71,117 +57,160 @@ class Term:
     def key(self) -> tuple[str, str, str, str]:
         return self.tag, self.role, self.names, self.outline
 
-    @property
-    def is_template_text(self) -> bool:
-        return self.digest is not None and len(self.witnesses) >= TEMPLATE_WITNESSES
-
     @property
     def is_mostly_links(self) -> bool:
         return self.link_chars > _MENU_LINK_SHARE * self.chars
 
-    def walk(self) -> Iterator[Term]:
-        waiting = [self]
+    def walk(self, skips: Callable[[Term], bool] | None = None) -> list[Term]:
+        """This term and all inside it, in page order, without some elements and their content."""
+        found, waiting = [], [self]
         while waiting:
-            yield (term := waiting.pop())
-            waiting += term.parts
+            found.append(term := waiting.pop())
+            waiting += [p for p in term.parts[::-1] if not skips(p)] if skips else term.parts[::-1]
+        return found
 
     def __str__(self) -> str:
         """The expression, with #TEXT for a slot and #FIXED for text that has never differed."""
-        if self.tag == TEXT:
-            return ("#TEXT" if self.digest is None else "#FIXED") + "?" * self.optional
-        shown = list(map(str, self.parts))
-        for first, last in self.loops:
-            shown[first] = "(" + shown[first]
-            shown[last] += ")+"
-        opening = f"{self.tag}.{self.names}" if self.names else self.tag
-        return f"<{opening}>{' '.join(shown)}</{self.tag}>" + "?" * self.optional
+        shown = {}
+        for term in reversed(self.walk()):
+            inside = [shown.pop(part) for part in term.parts]
+            for first, last in term.loops:
+                inside[first] = "(" + inside[first]
+                inside[last] += ")+"
+            opening = f"{term.tag}.{term.names}" if term.names else term.tag
+            place = "#FIXED" if len(term.texts) == 1 else "#TEXT"
+            own = place if term.tag == TEXT else f"<{opening}>{' '.join(inside)}</{term.tag}>"
+            shown[term] = own + "?" * term.optional
+        return shown[self]
+
+
+_SAVED = attrgetter(*(each.name for each in fields(Term) if each.name not in ("parts", "blocks")))
+
+# What two terms must have in common to be paired, from the most alike to the least.
+_LIKENESSES = (
+    lambda term: term.key,
+    lambda term: (term.tag, term.role, term.names) if term.names else None,
+    lambda term: (term.tag, term.role, term.outline),
+    lambda term: (term.tag, term.role, *(part.key[:3] for part in term.parts[:1])),
+    lambda term: (term.tag, term.role),
+)
 
+_Merges = list[tuple[Term, Term]]
+_Pairing = tuple[int | None, int | None]
 
-_SAVED = [entry.name for entry in fields(Term) if entry.name not in ("parts", "blocks")]
 
+def is_furniture(term: Term) -> bool:
+    return term.role == FURNITURE
 
-def dumps(wrapper: Term) -> bytes:
-    """Compressed JSON, since a copy accompanies each of the host's pages into Python."""
 
-    def plain(term: Term) -> list:
-        return [*(getattr(term, name) for name in _SAVED), list(map(plain, term.parts))]
+def slots(page: Term) -> list[Term]:
+    """The places for text that may be part of an article, in a fixed order."""
+    return [term for term in page.walk(is_furniture) if term.tag == TEXT]
+
 
-    return zlib.compress(json.dumps(plain(wrapper), separators=(",", ":")).encode())
+def dumps(wrapper: Term) -> bytes:
+    terms = [(*_SAVED(term), len(term.parts)) for term in wrapper.walk()]
+    return zlib.compress(json.dumps(terms, separators=(",", ":")).encode())
 
 
 def loads(saved: bytes) -> Term:
-    def term(values: list) -> Term:
-        return Term(*values[:-1], list(map(term, values[-1])))
-
-    return term(json.loads(zlib.decompress(saved)))
+    built = []
+    for *values, size in reversed(json.loads(zlib.decompress(saved))):
+        built.append(Term(*values, [built.pop() for _ in range(size)]))
+    return built.pop()
 
 
 def page_expression(html: str) -> tuple[Term, list[str]]:
     """The wrapper of a single page, with its repeats folded, and the page's blocks of text."""
-    blocks: list[str] = []
-    root = _element(Open("body", "", PLAIN), tokens(html), blocks)
-    texts = [term for term in root.walk() if term.tag == TEXT]
-    for term in texts:
+    blocks, around = [], [root := Term("body")]
+    for token in tokens(html):
+        if isinstance(token, Text):
+            text, linked = token
+            place = Term(TEXT, chars=len(text), link_chars=linked, blocks=[len(blocks)])
+            around[-1].parts.append(place)
+            blocks.append(text)
+        elif isinstance(token, Open):
+            around.append(Term(*token))
+        elif (element := around.pop()).parts:
+            around[-1].parts.append(_closed(element))
+
+    def digest(place: Term) -> int:
+        return zlib.crc32("\n".join(sorted({blocks[number] for number in place.blocks})).encode())
+
+    headings = (term for term in _closed(root).walk(is_furniture) if term.tag in ("h1", "h2"))
+    story = sum(digest(heading.parts[0]) for heading in headings)
+    for term in root.walk():
         term.pages = 1
-        term.digest = zlib.crc32("\n".join(sorted({blocks[n] for n in term.blocks})).encode())
-    # A page is known by its two longest texts, of which one may be a long fixed notice. So copies
-    # of an article give a single witness, and cannot make its text pass for the template's.
-    longest = heapq.nlargest(2, _outside_furniture(root), key=lambda term: term.chars)
-    for term in texts:
-        term.witnesses = [sum(text.digest for text in longest)]
+        if term.tag == TEXT:
+            term.texts = [(digest(term), story)]
     return root, blocks
 
 
+def shape_of(page: Term) -> bytes:
+    """A digest of an expression without its texts. Pages of one shape merge alike in any order."""
+    terms = page.walk()
+    return _digest([(*term.key, term.optional, term.loops, len(term.parts)) for term in terms])
+
+
+def layout_of(page: Term) -> bytes:
+    """A digest of the boxes that a page is first divided into, and of how each of them begins."""
+    while len(page.parts) == 1 and page.parts[0].tag in LAYOUT and page.parts[0].role != ARTICLE:
+        page = page.parts[0]
+
+    def beginning(box: Term) -> list[str]:
+        path = [box.names]
+        while box.tag in LAYOUT and box.role == PLAIN:
+            path.append(box.tag)
+            box = box.parts[0]
+        return [*path, box.tag, box.role]
+
+    boxes = (beginning(part) for part in page.parts if part.tag in LAYOUT)
+    return _digest([kind for kind, _ in groupby(boxes)])
+
+
 def generalise(wrapper: Term, sample: Term) -> Term:
     """Widen ``wrapper`` so that it also matches what ``sample`` does. Both are used up."""
-    return _merge(wrapper, sample)
-
-
-def align(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int | None]]:
-    """Pair up two sequences in order so that the pairs are most alike; None marks a mismatch."""
-    if _same_keys(ours, theirs):
-        return [(at, at) for at in range(len(ours))]
-    if min(len(ours), len(theirs)) > _PIECE_TERMS:
-        return _align_in_pieces(ours, theirs)
-    best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in reversed(range(len(ours))):
-        for j in reversed(range(len(theirs))):
-            paired = best[i + 1][j + 1] + _likeness(ours[i], theirs[j])
-            best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-    pairs, i, j = [], 0, 0
-    while i < len(ours) and j < len(theirs):
-        likeness = _likeness(ours[i], theirs[j])
-        if likeness and best[i][j] == best[i + 1][j + 1] + likeness:
-            pairs.append((i, j))
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            pairs.append((i, None))
-            i += 1
-        else:
-            pairs.append((None, j))
-            j += 1
-    pairs += [(rest, None) for rest in range(i, len(ours))]
-    return pairs + [(None, rest) for rest in range(j, len(theirs))]
-
-
-def _align_in_pieces(ours: list[Term], theirs: list[Term]) -> list[tuple[int | None, int | None]]:
-    """Cut both sequences around the terms that they share, or else in half. Every term is kept."""
-    anchors = _shared_in_order([t.key for t in ours], [t.key for t in theirs])
-    anchors = anchors or _shared_in_order([t.key[:3] for t in ours], [t.key[:3] for t in theirs])
-    cuts = [(i + step, j + step) for i, j in anchors for step in (0, 1)]
-    cuts = cuts or [(len(ours) // 2, len(theirs) // 2)]
-    return [
-        (None if i is None else a + i, None if j is None else b + j)
-        for (a, b), (a_end, b_end) in pairwise([(0, 0), *cuts, (len(ours), len(theirs))])
-        for i, j in align(ours[a:a_end], theirs[b:b_end])
-    ]
-
-
-def _shared_in_order(ours: list[tuple], theirs: list[tuple]) -> list[tuple[int, int]]:
-    """The places of the longest chain of keys that both lists hold in the same order."""
-    places = {key: i for i, key in enumerate(ours)}
-    ends, before = [], {}
-    for j, key in enumerate(theirs):
+    _merge_all([(wrapper, sample)])
+    return wrapper
+
+
+def align(ours: Sequence[Term], theirs: Sequence[Term]) -> list[_Pairing]:
+    """Pair up two sequences in order; None marks a mismatch.
+
+    The longest chain of the most alike terms is paired first, and the gaps between them then by
+    ever weaker likeness. That takes about n log n steps, whatever the lengths.
+    """
+
+    def paired(left: range, right: range, level: int) -> Iterator[_Pairing]:
+        if level == len(_LIKENESSES) or not left or not right:
+            yield from [*((i, None) for i in left), *((None, j) for j in right)]
+            return
+        likeness, a, b = _LIKENESSES[level], 0, 0
+        keys = [likeness(ours[i]) for i in left], [likeness(theirs[j]) for j in right]
+        for i, j in _shared_in_order(*keys):
+            yield from paired(left[a:i], right[b:j], level + 1)
+            yield left[i], right[j]
+            a, b = i + 1, j + 1
+        yield from paired(left[a:], right[b:], level + 1)
+
+    return list(paired(range(len(ours)), range(len(theirs)), 0))
+
+
+def _shared_in_order(ours: list, theirs: list) -> list[tuple[int, int]]:
+    """The places of the longest chain of keys that both lists hold in the same order.
+
+    The n-th occurrence of a key matches only its n-th occurrence, and None matches nothing.
+    """
+
+    def numbered(keys: list) -> Iterator[tuple[tuple, int]]:
+        seen = Counter()
+        for place, key in enumerate(keys):
+            seen[key] += 1
+            if key:
+                yield (key, seen[key]), place
+
+    places, ends, before = dict(numbered(ours)), [], {}
+    for key, j in numbered(theirs):
         if key in places:
             length = bisect_left(ends, (places[key],))
             before[j] = ends[length - 1] if length else None
@@ -192,106 +221,90 @@ def _shared_in_order(ours: list[tuple], theirs: list[tuple]) -> list[tuple[int,
     return chain[::-1]
 
 
-def _same_keys(ours: list[Term], theirs: list[Term]) -> bool:
-    return [term.key for term in ours] == [term.key for term in theirs]
+def _digest(description: list) -> bytes:
+    return hashlib.blake2b(repr(description).encode(), digest_size=16).digest()
 
 
-def _likeness(a: Term, b: Term) -> int:
-    if (a.tag, a.role) != (b.tag, b.role):
-        return 0
-    shared = {part.key[:3] for part in a.parts} & {part.key[:3] for part in b.parts}
-    return 1 + len(shared) + 2 * (a.outline == b.outline) + 16 * (a.names == b.names != "")
+def _closed(element: Term) -> Term:
+    if element.tag in LAYOUT:
+        # Boxes that look alike from outside are told apart by what they hold.
+        held = {f"{p.tag}.{p.names}:{p.outline}:{p.is_mostly_links}" for p in element.parts}
+        element.outline = f"{zlib.crc32(' '.join(sorted(held)).encode()):x}"
+    if len(element.parts) > 1:
+        _merge_all(_fold_repeats(element, []))
+    return element
 
 
-def _element(opened: Open, stream: Iterator[Token], blocks: list[str]) -> Term:
-    """Read an element's content from the stream, up to its ``CLOSE``."""
-    parts = []
-    while token := next(stream, None):
-        if isinstance(token, Text):
-            text, linked = token
-            parts.append(Term(TEXT, chars=len(text), link_chars=linked, blocks=[len(blocks)]))
-            blocks.append(text)
-        elif (child := _element(token, stream, blocks)).parts:
-            parts.append(child)
-    term = Term(*opened, parts=parts)
-    if term.tag in LAYOUT:
-        # Boxes that look alike from outside are told apart by what they hold.
-        held = sorted({f"{p.tag}.{p.names}:{p.outline}:{p.is_mostly_links}" for p in parts})
-        term.outline = f"{zlib.crc32(' '.join(held).encode()):x}"
-    if term.role == HINTED_FURNITURE:
-        term.role = settled_hint({inner.tag for inner in term.walk()})
-    _fold_repeats(term, [])
-    return term
+def _merge_all(merges: _Merges) -> None:
+    """Carry out the merges in order, each with all that it leads to before the next."""
+    waiting = merges[::-1]
+    while waiting:
+        waiting += _merge(*waiting.pop())[::-1]
 
 
-def _merge(ours: Term, theirs: Term) -> Term:
+def _merge(ours: Term, theirs: Term) -> _Merges:
+    """Take another term into ours, and return the merges that their parts still need."""
     ours.optional |= theirs.optional
+    ours.pages += theirs.pages
     if ours.tag == TEXT:
-        ours.pages += theirs.pages
         ours.count += theirs.count
         ours.chars += theirs.chars
         ours.link_chars += theirs.link_chars
-        if ours.digest is None and theirs.digest is None:
+        if ours.texts:
+            ours.texts = _sampled(dict(ours.texts), theirs.texts)
+        else:
             ours.blocks += theirs.blocks
-        if ours.digest != theirs.digest:
-            ours.digest, ours.witnesses = None, []
-        elif ours.digest is not None:
-            ours.witnesses = sorted({*ours.witnesses, *theirs.witnesses})[:TEMPLATE_WITNESSES]
-        return ours
-
-    if ours.loops == theirs.loops and _same_keys(ours.parts, theirs.parts):
-        for pair in zip(ours.parts, theirs.parts):
-            _merge(*pair)
-        return ours
-
-    parts, our_places, their_places = [], {}, {}
+        return []
+
+    same_keys = [term.key for term in ours.parts] == [term.key for term in theirs.parts]
+    if same_keys and ours.loops == theirs.loops:
+        return list(zip(ours.parts, theirs.parts))
+
+    parts, merges, our_places, their_places = [], [], {}, {}
     for place, (i, j) in enumerate(align(ours.parts, theirs.parts)):
         our_places[i] = their_places[j] = place
+        parts.append(theirs.parts[j] if i is None else ours.parts[i])
         if i is None or j is None:
-            parts.append(theirs.parts[j] if i is None else ours.parts[i])
             parts[-1].optional = True
         else:
-            parts.append(_merge(ours.parts[i], theirs.parts[j]))
-    loops = [(our_places[first], our_places[last]) for first, last in ours.loops]
-    loops += [(their_places[first], their_places[last]) for first, last in theirs.loops]
+            merges.append((ours.parts[i], theirs.parts[j]))
+    loops = [[our_places[first], our_places[last]] for first, last in ours.loops]
+    loops += [[their_places[first], their_places[last]] for first, last in theirs.loops]
     ours.parts = parts
-    _fold_repeats(ours, loops)
-    return ours
+    return merges + _fold_repeats(ours, loops)
+
+
+def _sampled(stories: dict[int, int | None], more: Iterable[Sequence]) -> list[tuple]:
+    for digest, story in more:
+        stories[digest] = story if stories.get(digest, story) == story else None
+    return sorted(stories.items())[:SAMPLED_TEXTS]
 
 
-def _fold_repeats(term: Term, loops: list[tuple[int, int]]) -> None:
+def _fold_repeats(term: Term, loops: list[list[int]]) -> _Merges:
     """Turn each stretch of parts in which one comes round again into a repeated group."""
-    if len(term.parts) < 2:
-        term.loops = loops[:1]
-        return
     keys = [part.key for part in term.parts]
     last_of_key = {key: at for at, key in enumerate(keys)}
-    reach = [last_of_key[key] for key in keys]
+    reach, loops_from = [last_of_key[key] for key in keys], {}
     for first, last in loops:
         reach[first] = max(reach[first], last)
+        loops_from.setdefault(first, set()).add((first, last))
 
-    parts, term.loops, start = [], [], 0
+    parts, merges, term.loops, start = [], [], [], 0
     while start < len(keys):
-        body, at, end = {}, start, start
+        body, inner, at, end = {}, set(), start, start
         while at <= end:
             part, end = term.parts[at], max(end, reach[at])
-            body[keys[at]] = _merge(body[keys[at]], part) if keys[at] in body else part
+            if (earliest := body.setdefault(keys[at], part)) is not part:
+                merges.append((earliest, part))
+            inner.update(loops_from.get(at, ()))
             at += 1
-        inner = {loop for loop in loops if start <= loop[0] <= end}
         times = (at - start) // len(body)
         if len(body) > 1 and (inner - {(start, end)} or keys[start:at] != list(body) * times):
             for part in body.values():
                 part.optional = True
         if inner or len(body) < at - start:
-            term.loops.append((len(parts), len(parts) + len(body) - 1))
+            term.loops.append([len(parts), len(parts) + len(body) - 1])
         parts += body.values()
         start = at
     term.parts = parts
-
-
-def _outside_furniture(term: Term) -> Iterator[Term]:
-    for part in term.parts:
-        if part.tag == TEXT:
-            yield part
-        elif part.role != FURNITURE:
-            yield from _outside_furniture(part)
+    return merges

@@ -17,7 +17,7 @@ CLASHING = (
     "row hash word bits count label digest fingerprint cell part weight rank host wrapper a.b x`y "
     "_hash _line _words _match _meets _ticket _sender _cuts _slice _before _source _own _overlap "
     "_host _wrapper _score _salt _salts _key_hash found _earlier _hits _keys _path _rule _listed "
-    "_judged key entry chunk words phrase place rows cost"
+    "_judged _page _shape _chosen key entry chunk words phrase place rows cost"
 ).split()
 
 

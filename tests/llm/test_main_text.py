@@ -4,9 +4,11 @@ All pages here are made up, apart from those of the sample table.
 """
 
 import html
+import random
 import re
 from functools import reduce
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,7 +20,7 @@ from lotwatch.llm.tables import PAGES
 from tests.compare import assert_rows
 from tests.llm.corpus import assert_clashes_survive, prose, with_clashes
 from tests.llm.sites import STYLES, site_page
-from tests.rows import frame, load
+from tests.rows import arrow, frame, load
 
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>{0}</a><li><a href=/c>Contact</a></ul>"
 LEGAL = "Use of this site means that you accept its terms. " * 30
@@ -138,6 +140,18 @@ def test_a_heading_that_a_few_articles_share_is_not_the_templates():
     assert main_text.main_text(pages[0].encode(), wrapper_of(pages)) == f"{prose(0, 30)}\nSummary"
 
 
+def test_a_box_that_is_fixed_in_each_of_a_hosts_languages_is_the_templates():
+    boxes = ["Tell a friend", "Weitersagen", "Partager"] * 2
+    pages = [f"<h1>{n}</h1><p>{prose(n, 30)}</p><div>{box}</div>" for n, box in enumerate(boxes)]
+    assert main_text.main_text(pages[1].encode(), wrapper_of(pages)) == f"1\n{prose(1, 30)}"
+
+
+def test_a_fixed_heading_goes_with_the_box_that_it_announces():
+    tail = "<h4>Share this</h4><div class=share>Now</div><h3>Our motto</h3><div>Onward</div>"
+    pages = [f"<article><h1>{n}</h1><p>{prose(n, 30)}</p>{tail}</article>" for n in range(2)]
+    assert main_text.main_text(pages[0].encode(), wrapper_of(pages)) == f"0\n{prose(0, 30)}"
+
+
 def test_a_huge_wrapper_still_counts_every_page_and_learns_a_new_layout():
     varied = "text"
     for _ in range(3):
@@ -184,10 +198,104 @@ def test_unnamed_comments_that_outweigh_a_marked_article_are_left_out(layout):
     assert main_text.main_text(markup.encode(), None) == f"Title\n{prose(3, 40)}"
 
 
-def test_a_long_list_of_comments_with_ids_of_their_own_is_left_out():
-    remarks = "".join(f"<div id=k{n}x><b>Ann</b><p>{prose(n, 20)}</div>" for n in range(60))
-    markup = f"<h1>Title</h1><p>{prose(99, 40)}</p><div>{remarks}</div>"
-    assert main_text.main_text(markup.encode(), None) == f"Title\n{prose(99, 40)}"
+@pytest.mark.parametrize("comments", [1, 2, 48, 49, 600])
+@pytest.mark.parametrize(
+    "layout, own_id",
+    [
+        ("{post}<div>{remarks}</div>", "k{number}x"),
+        ("{post}<div><h3>Responses</h3>{remarks}</div>", "{letters}"),
+        ("{post}{remarks}", "c{number}"),
+        ("<article>{post}<section>{remarks}</section></article>", "c-{number}"),
+    ],
+)
+def test_any_number_of_comments_with_ids_of_their_own_is_left_out(comments, layout, own_id):
+    ids = (own_id.format(number=n, letters="q" * (n + 1)) for n in range(comments))
+    remarks = "".join(f"<div id={i}><b>Ann</b><p>{prose(n, 20)}</div>" for n, i in enumerate(ids))
+    markup = layout.format(post=f"<h1>Title</h1><p>{prose(999, 40)}</p>", remarks=remarks)
+    assert main_text.main_text(markup.encode(), None) == f"Title\n{prose(999, 40)}"
+
+
+# Markup for a title t and texts a, b and c, and the lines of its article.
+WHOLE_ARTICLES = {
+    "social post": ("<article class='post social'><h2>{t}</h2><p>{a}</article>", "{t}|{a}"),
+    "only social": ("<div class=social><h2>{t}</h2><p>{a}</div><div class=ad>{b}</div>", "{t}|{a}"),
+    "in a form": ("<form><div><h2>{t}</h2><p>{a}</div><div class=ad>{b}</div></form>", "{t}|{a}"),
+    "untitled in a form": ("<form><p>{a}<p>{b}</form>", "{a}|{b}"),
+    "comments open": ("<h1>{t}</h1><div class='post-body comments-open'><p>{a}</div>", "{t}|{a}"),
+    "related work": (
+        "<article><h1>{t}</h1><p>{a}<section id=related-work><h2>Related work</h2><p>{b}</section>"
+        "<div class=related-posts><p>{c}</div></article>",
+        "{t}|{a}|Related work|{b}",
+    ),
+    "in a sentence": (
+        "<h1>{t}</h1><p>{a} <span class=share-price>$5</span> <i class=menu>File</i> {b}",
+        "{t}|{a} $5 File {b}",
+    ),
+    "shared headings": (
+        "<div><h1>{t}</h1><p>{a}<h2>Ingredients</h2><ul><li>{b}</ul><h3>Method</h3><p>{c}</div>",
+        "{t}|{a}|Ingredients|{b}|Method|{c}",
+    ),
+    "shared labels": (
+        "<article><h1>{t}</h1><p>{a}<table><tr><th>Name<tr><td>{b}</table><dl><dt>Note<dd>{c}</dl>",
+        "{t}|{a}|Name|{b}|Note|{c}",
+    ),
+    "references": (
+        "<div><h1>{t}</h1><p>{a}<h2>Sources</h2><ol><li><a href=/>{b}</a><li><a href=/>{c}</a>",
+        "{t}|{a}|Sources|{b}|{c}",
+    ),
+    "title before the mark": ("<main><h1>{t}</h1><article><p>{a}</article></main>", "{t}|{a}"),
+    "linked title": ("<article><header><h2><a href=/>{t}</a></header><p>{a}</article>", "{t}|{a}"),
+    "body named social": ("<h1>{t}</h1><div class=social><p>{a}<p>{b}</div>", "{t}|{a}|{b}"),
+    "section on a menu": (
+        "<h1>{t}</h1><p>{a}<section id=menu><h2>The menu</h2><p>{b}</section><p>{c}",
+        "{t}|{a}|The menu|{b}|{c}",
+    ),
+    "boxed heading": (
+        "<article><h1>{t}</h1><p>{a}<div><h2>Ingredients</h2></div><ul><li>{b}</ul></article>",
+        "{t}|{a}|Ingredients|{b}",
+    ),
+    "short lead": (
+        "<h1>{t}</h1><p>{a}</p><div><div><p class=lead>{t}<p>{b}<p>{c}</div></div>",
+        "{t}|{a}|{t}|{b}|{c}",
+    ),
+    "nested list": (
+        "<h1>{t}</h1><p>{a}</p><div><ul><li>{t}<ul><li>{b}</ul></ul></div>",
+        "{t}|{a}|{t}|{b}",
+    ),
+    "section of references": (
+        "<article><h1>{t}</h1><p>{a}<section><h2>Sources</h2><ul><li><a href=/>{b}</a></section>",
+        "{t}|{a}|Sources|{b}",
+    ),
+}
+
+
+@pytest.mark.parametrize("host_pages", [1, 2, 3, 6])
+@pytest.mark.parametrize("markup, lines", WHOLE_ARTICLES.values(), ids=WHOLE_ARTICLES)
+def test_no_name_heading_or_link_costs_an_article_its_text(markup, lines, host_pages):
+    texts = [
+        {name: prose(10 * n + at, 40 if at else 4) for at, name in enumerate("tabc")}
+        for n in range(host_pages)
+    ]
+    pages = [f"<nav>{MENU.format('News')}</nav>{markup.format(**own)}" for own in texts]
+    for one, own in zip(pages, texts):
+        found = main_text.main_text(one.encode(), wrapper_of(pages))
+        assert found == lines.format(**own).replace("|", "\n")
+
+
+@pytest.mark.parametrize("copies", [2, 3, 9])
+@pytest.mark.parametrize("others", [0, 1])
+@pytest.mark.parametrize("words", [3, 40])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_copies_that_differ_only_outside_their_article_keep_it(copies, others, words, tag):
+    def visited(number, visit):
+        lines = [prose(number, 4), prose(number + 1, 60), prose(number + 2, 30)][: 3 - number // 10]
+        blocks = "".join(f"<{t}>{line}</{t}>" for t, line in zip(["h1", "p", "blockquote"], lines))
+        return f"<{tag}>{blocks}</{tag}><div>{prose(-visit, words)}</div>", "\n".join(lines)
+
+    pages = [visited(10 * (visit >= copies), visit + 50) for visit in range(copies + others)]
+    wrapper = wrapper_of(markup for markup, _ in pages)
+    for markup, article in pages:
+        assert main_text.main_text(markup.encode(), wrapper) == article
 
 
 def test_an_interview_inside_a_marked_article_is_not_taken_for_comments():
@@ -262,6 +370,39 @@ def test_hosts_get_their_own_wrappers_and_odd_pages_a_result(spark, at_scale):
     assert_clashes_survive(extracted)
 
 
+def test_hosts_with_three_layouts_give_their_articles_however_pages_are_dealt(spark, monkeypatch):
+    cases = [
+        (f"http://{style}{site // 3}.example/{site}/{number}", *site_page(style, site, number))
+        for style in ("opaque", "bare")
+        for site in range(100, 130)
+        for number in range(6)
+    ]
+    inferred = []
+    for tasks, open_shapes in ((1, 512), (5, 3)):
+        monkeypatch.setattr(main_text, "_OPEN_SHAPES", open_shapes)
+        dealt = random.Random(tasks).sample(cases, len(cases))
+        pages = frame(spark, PAGES, *(dict(url=url, html=markup) for url, markup, _ in dealt))
+        extracted = main_text.extract_main_text(pages.repartition(tasks))
+        assert_rows(extracted.select("url", "text"), [(url, text) for url, _, text in cases])
+        inferred.append(main_text.infer_wrappers(pages.repartition(tasks)))
+    assert_rows(*inferred)
+
+
+def test_the_query_leaves_out_what_only_a_wrapper_can_tell(spark, at_scale, tmp_path, capsys):
+    cases = [(f"http://a.example/{n}", *page("nameless", n)) for n in range(3)]
+    rows = [dict(url=url, html=markup) for url, markup, _ in cases]
+    pq.write_table(arrow(PAGES, rows), tmp_path / "pages.parquet")
+    found = queries.page_main_text(spark, str(tmp_path))
+    found.explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert exchanged and not any("html#" in columns for columns in exchanged)
+    assert_rows(found.select("url", "text"), [(url, text) for url, _, text in cases])
+
+    pages, unlearnt = frame(spark, PAGES, *rows), main_text.infer_wrappers(PAGES.empty(spark))
+    unaided = main_text.extract_main_text(pages, unlearnt)
+    assert not {row.text for row in unaided.collect()} & {text for *_, text in cases}
+
+
 def test_the_query_gives_the_blocks_of_each_sample_pages_article(spark, large_dir):
     def expected(row):
         article = re.search("(?s)<article>(.*)</article>", row["html"])[1]
