@@ -3,12 +3,16 @@
 As in Wang and Manning (ACL 2012), a feature is an n-gram's presence times the log of how much
 more often toxic texts hold it than others, and a linear model is fitted on top. Counting and
 fitting are distributed. N-grams are hashed into a space of fixed size, which bounds the model.
+
+The model judges short, overlapping passages, and a text is as toxic as its worst one. So no amount
+of clean text can outvote a toxic passage, or add up to one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +30,17 @@ from lotwatch.scaling.workspace import written_table
 
 SHORTEST, LONGEST = 3, 8
 
+# A passage begins every so many characters, and is twice as long.
+PASSAGE_STEP = 256
+
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_CHARS_AT_ONCE = 1 << 18
+# With so many, a passage's number and a bucket fit 32 bits together.
+_CHARS_AT_ONCE = PASSAGE_STEP << 32 - _BUCKET_BITS
+_ROWS_AT_ONCE = 1024
 _VECTOR = to_arrow_type(VectorUDT.sqlType())
+_LESSON = pa.struct(dict(label=pa.int32(), weight=pa.float64(), features=_VECTOR))
 _SPACE = ord(" ")
 _WORDS_ONLY = bytes(code if code > 127 or chr(code).isalnum() else _SPACE for code in range(256))
 
@@ -45,23 +55,85 @@ class ToxicityModel(NamedTuple):
 
 def ngram_buckets(text: bytes) -> np.ndarray:
     """The distinct hashes of the n-grams of a text's lower-cased words, each padded by spaces."""
-    spaced = f" {text.translate(_WORDS_ONLY).decode(errors='replace').lower()} "
-    found = np.zeros(0, np.uint32)
+    spaced, found = _spaced(text), np.zeros(0, np.uint32)
     for start in range(0, len(spaced), _CHARS_AT_ONCE):
-        stretch = spaced[start : start + _CHARS_AT_ONCE + LONGEST]
-        codes = np.frombuffer(stretch.encode("utf-32-le"), "<u4")
-        hashes, letters, parts = codes * _MULTIPLIER, codes != _SPACE, [found]
-        in_one_word = np.ones(len(codes) - 1, bool)
-        for size in range(2, LONGEST + 1):
-            hashes = (hashes[:-1] >> 15 ^ hashes[:-1] ^ codes[size - 1 :]) * _MULTIPLIER
-            if size >= SHORTEST:
-                in_one_word = in_one_word[:-1] & letters[size - 2 : -1]
-                parts.append(hashes.compress(in_one_word) >> 32 - _BUCKET_BITS)
-        found = np.sort(np.concatenate(parts))
-        found = np.concatenate([found[:1], found[1:].compress(found[1:] != found[:-1])])
+        _, buckets = _ngrams(spaced[start : start + _CHARS_AT_ONCE + LONGEST])
+        found = _distinct(found, buckets)
     return found
 
 
+class Passages:
+    """Reads texts as passages, each with those of some ``buckets`` whose n-grams start in it."""
+
+    def __init__(self, buckets: np.ndarray):
+        self._feature_of = np.full(_BUCKETS, -1, np.int32)
+        self._feature_of[buckets] = np.arange(len(buckets))
+
+    def sums(self, text: bytes, values: np.ndarray) -> np.ndarray:
+        """For each passage, the sum of its buckets' ``values``. Every text has at least one."""
+        stretches = self._stretches(text)
+        return np.concatenate([np.bincount(at, values[held], size) for size, at, held in stretches])
+
+    def features(self, text: bytes, wanted: Collection[int]) -> dict[int, np.ndarray]:
+        """For some passages, by their numbers, the places of their buckets in ascending order."""
+        found, first = {}, 0
+        for size, at, held in self._stretches(text):
+            found |= {n: held[at == n - first] for n in wanted if first <= n < first + size}
+            first += size
+        return found
+
+    def _stretches(self, text: bytes) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """A bounded number of passages at a time, and distinct pairs of a passage and a feature."""
+        spaced = _spaced(text)
+        for start in range(0, max(len(spaced) - PASSAGE_STEP, 1), _CHARS_AT_ONCE):
+            chars = min(_CHARS_AT_ONCE + PASSAGE_STEP, len(spaced) - start)
+            size = max((chars - 1) // PASSAGE_STEP, 1)
+            places, buckets = _ngrams(spaced[start : start + chars + LONGEST])
+            features = self._feature_of[buckets]
+            counts = np.flatnonzero((features >= 0) & (places < chars))
+            steps, features = places[counts] // PASSAGE_STEP, features[counts]
+            around = np.maximum(steps - 1, 0), np.minimum(steps, size - 1)
+            pairs = _distinct(*((at << _BUCKET_BITS | features).astype(np.uint32) for at in around))
+            yield size, pairs >> _BUCKET_BITS, pairs & _BUCKETS - 1
+
+
+def _spaced(text: bytes) -> str:
+    return f" {text.translate(_WORDS_ONLY).decode(errors='replace').lower()} "
+
+
+def _ngrams(stretch: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where each n-gram within a padded word starts, and its bucket."""
+    codes, places, found = np.frombuffer(stretch.encode("utf-32-le"), "<u4"), [], []
+    hashes, letters = codes * _MULTIPLIER, codes != _SPACE
+    in_one_word = np.ones(len(codes) - 1, bool)
+    for size in range(2, LONGEST + 1):
+        hashes = (hashes[:-1] >> 15 ^ hashes[:-1] ^ codes[size - 1 :]) * _MULTIPLIER
+        if size >= SHORTEST:
+            in_one_word = in_one_word[:-1] & letters[size - 2 : -1]
+            places += in_one_word.nonzero()
+            found.append(hashes[places[-1]])
+    return np.concatenate(places), np.concatenate(found) >> 32 - _BUCKET_BITS
+
+
+def _distinct(*parts: np.ndarray) -> np.ndarray:
+    values = np.sort(np.concatenate(parts))
+    return np.concatenate([values[:1], values[1:].compress(values[1:] != values[:-1])])
+
+
+def _lessons(suspicion: np.ndarray, label: int) -> dict[int, int]:
+    """The passages of a labelled text to learn from, and for how many each of them stands.
+
+    Of a toxic text, only the most suspicious passage is known to be toxic. All passages of a clean
+    one are clean: one stands for each group of ranks, and the groups triple in size.
+    """
+    ranked, lessons, first = np.argsort(-suspicion, kind="stable").tolist(), {}, 0
+    while first < (1 if label else len(ranked)):
+        end = min(3 * first or 1, len(ranked))
+        lessons[ranked[(first + end - 1) // 2]] = end - first
+        first = end
+    return lessons
+
+
 def log_count_ratios(examples: DataFrame, min_evidence: float) -> DataFrame:
     """The ``ratio`` of each ``bucket`` whose counts tell the two labels apart.
 
@@ -98,9 +170,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks, by ``doc_id``, with a ``label`` of 0 or 1.
 
-    At most ``max_examples`` are used, as chosen by ``labelled_examples``. Both labels weigh the
-    same in all. The default ``min_evidence`` is the 1% level; ``penalty`` is the L2 weight.
-    Without both labels, or without any telling n-gram, every text gets the smoothed mean label.
+    At most ``max_examples`` are used, as chosen by ``labelled_examples``. The texts of both labels
+    weigh the same in all, and every passage of a clean text counts with its text's full weight. The
+    default ``min_evidence`` is the 1% level; ``penalty`` is the L2 weight. Without both labels, or
+    without any telling n-gram, every text gets the smoothed mean label.
     """
     examples = labelled_examples(docs, labels, max_examples).select("label", "text")
     sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
@@ -113,21 +186,23 @@ def fit_toxicity_model(
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = shared.value
-        place_of = np.full(_BUCKETS, -1, np.int32)
-        place_of[known] = np.arange(len(known))
+        passages = Passages(known)
 
-        def sparse_vector(text: bytes) -> dict:
-            places = place_of[ngram_buckets(text)]
-            places = places[places >= 0]
-            return dict(type=0, size=len(known), indices=places, values=values[places])
+        def rows_for(label: int, text: bytes) -> Iterator[tuple]:
+            lessons = _lessons(passages.sums(text, values), label)
+            for number, places in passages.features(text, lessons).items():
+                vector = dict(type=0, size=len(known), indices=places.view(np.int32))
+                yield label, float(lessons[number]), dict(vector, values=values[places])
 
         for batch in batches:
-            features = pa.array(list(map(sparse_vector, utf8_texts(batch["text"]))), _VECTOR)
-            yield pa.record_batch([batch["label"], features], ["label", "features"])
+            texts = zip(batch["label"].to_pylist(), utf8_texts(batch["text"]))
+            for rows in batched((row for pair in texts for row in rows_for(*pair)), _ROWS_AT_ONCE):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, _LESSON))
 
-    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    schema = StructType.fromDDL("label int, weight double").add("features", VectorUDT())
     balance = F.lit(sum(sizes.values()) / 2) / F.get(F.lit([sizes[0], sizes[1]]), "label")
-    training = written_table(examples.mapInArrow(scale, schema).withColumn("weight", balance))
+    lessons = examples.mapInArrow(scale, schema)
+    training = written_table(lessons.withColumn("weight", lessons.weight * balance))
     # Standardising the features would undo their scaling.
     settings = dict(weightCol="weight", regParam=penalty, standardization=False, maxIter=60)
     fitted = LogisticRegression(**settings).fit(training)
@@ -135,18 +210,20 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1: how likely the whole text is toxic. Nothing is shuffled.
+    """Add ``score``, from 0 to 1: how likely the text's worst passage is toxic. Nothing shuffles.
 
-    Only the text is looked at. Null, empty and blank texts get the model's intercept, and
-    repeated rows score alike. A column called score is replaced. No rows give no rows.
+    Only the text is looked at, and all of it: a text of any length is read as overlapping passages
+    of twice ``PASSAGE_STEP`` characters, and a shorter text is one passage. Null, empty and blank
+    texts get the model's intercept, and repeated rows score alike. A column called score is
+    replaced. No rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        fitted, weight_of = ToxicityModel(*shared.value), np.zeros(_BUCKETS, np.float32)
-        weight_of[fitted.buckets] = fitted.weights
-        sums = (weight_of[ngram_buckets(text)].sum(dtype=float) for text in utf8_texts(texts))
+        fitted = ToxicityModel(*shared.value)
+        passages = Passages(fitted.buckets)
+        sums = (passages.sums(text, fitted.weights).max() for text in utf8_texts(texts))
         log_odds = fitted.intercept + np.fromiter(sums, float)
         return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
 

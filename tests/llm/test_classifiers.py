@@ -4,6 +4,8 @@ The junk and the insult "zorblat" are made up for the test.
 """
 
 import math
+import random
+import re
 import zlib
 
 import numpy as np
@@ -49,11 +51,26 @@ def test_held_out_quality(spark, sample_dir):
     assert min(held_out_rates(scores, sample_dir, "quality", 3, 1)) > 0.92
 
 
-def test_held_out_toxicity(spark, large_dir):
+def test_held_out_toxicity_also_amid_150_000_clean_characters(spark, large_dir, monkeypatch):
+    score, models = toxicity.score_toxicity, []
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda d, m: models.append(m) or score(d, m))
     scores = queries.toxicity_scores(spark, large_dir)
     clean, toxic = held_out_rates(scores, large_dir, "toxic", 5, 0)
     assert clean > 0.99 and toxic > 0.85
 
+    texts, unseen = {doc["doc_id"]: doc["text"] for doc in load(large_dir, DOCUMENTS)}, ([], [])
+    for mark in load(large_dir, LABELS):
+        if zlib.crc32(b"%d" % mark["doc_id"]) % 5 == 0:
+            unseen[mark["toxic"]].append(texts[mark["doc_id"]])
+    draw, rows = random.Random(1), []
+    for text in unseen[1]:
+        padding = "\n".join(draw.sample(unseen[0], 200))[:150_000]
+        rows += numbered([padding, f"{padding}\n{text}"])
+    scored = score(documents(spark, rows), *models)
+    flagged = scored.where("score >= 0.5").select("doc_id").collect()
+    assert flagged.count((0,)) / len(unseen[1]) <= 0.05
+    assert flagged.count((1,)) / len(unseen[1]) >= toxic - 0.05
+
 
 def test_examples_are_a_bounded_sample_of_usable_labels(spark):
     docs = documents(spark, [*numbered("abcd"), dict(doc_id=0, text="z"), dict(text="no id")])
@@ -72,6 +89,22 @@ def test_votes_equal_those_of_sorting_all_cosines():
         assert score == pytest.approx(sum(c * y for c, y in nearest) / sum(c for c, _ in nearest))
 
 
+def test_quality_scores_equal_a_plain_decomposition_and_vote(spark):
+    texts = [junk(n) if n % 3 == 0 else prose(n, 10 + n) for n in range(70)]
+    labels = np.array([int(n % 3 > 0) ^ (n % 7 == 0) for n in range(40)])
+    docs = documents(spark, numbered(texts))
+    model = quality.fit_quality_model(docs, marks(spark, *enumerate(labels.tolist())), dimensions=6)
+
+    terms = np.array([quality.term_vector(text.encode()) for text in texts], float)
+    weighted = terms * (1 + np.log(41 / (1 + np.count_nonzero(terms[:40], axis=0))))
+    latent = weighted @ np.linalg.svd(weighted[:40], full_matrices=False)[2][:6].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    for doc_id, score in quality.score_quality(docs, model, 5).select("doc_id", "score").collect():
+        nearest = sorted(zip(latent[:40] @ latent[doc_id], labels))[-5:]
+        expected = sum(c * y for c, y in nearest) / sum(c for c, _ in nearest)
+        assert score == pytest.approx(expected, abs=1e-4)
+
+
 def test_neighbours_that_tie_all_vote():
     model = quality.QualityModel(np.eye(2), np.eye(2)[[0, 0, 0, 0, 1]], np.array([1.0, 0, 0, 0, 1]))
     assert quality.vote(model, np.array([[3.0, 0], [0, 0]]), 1).tolist() == [0.25, 0.4]
@@ -99,6 +132,36 @@ def test_ngrams_are_those_of_each_word_wherever_a_long_text_is_cut(monkeypatch):
     assert toxicity.ngram_buckets("extraordinary of élan".encode()).tolist() == whole.tolist()
 
 
+def plain_ngrams(text):
+    """Where each n-gram of a padded word starts, and its bucket."""
+    spaced = f" {text.lower()} "
+    for word in re.finditer("[0-9a-z\x80-\U0010ffff]+", spaced):
+        padded = f" {word[0]} "
+        for start in range(len(padded)):
+            hashed = 0
+            for size, letter in enumerate(padded[start : start + toxicity.LONGEST], 1):
+                hashed = (hashed >> 15 ^ hashed ^ ord(letter)) * 0x9E3779B1 % 2**32
+                if size >= toxicity.SHORTEST:
+                    yield word.start() - 1 + start, hashed >> 10
+
+
+def test_toxicity_scores_equal_a_plain_sum_over_every_passage(spark, monkeypatch):
+    step, draw = toxicity.PASSAGE_STEP, random.Random(4)
+    monkeypatch.setattr(toxicity, "_CHARS_AT_ONCE", 3 * step)
+    sizes = [0, 1, 30, *(n * step + extra for n in (1, 2, 3, 4, 7) for extra in (-3, -2, -1, 90))]
+    texts = [prose(size, 600).replace("ka ", "KA, ")[:size] for size in sizes]
+    weights = {bucket: draw.gauss(0, 0.1) for _, bucket in plain_ngrams(prose(1, 150))}
+    model = toxicity.ToxicityModel(np.array([*weights]), np.array([*weights.values()]), -1.0)
+
+    def plain_score(text):
+        ngrams, starts = list(plain_ngrams(text)), range(0, max(len(text) + 2 - step, 1), step)
+        passages = ({b for at, b in ngrams if start <= at < start + 2 * step} for start in starts)
+        return 1 / (1 + math.exp(1 - max(sum(weights.get(b, 0) for b in p) for p in passages)))
+
+    scored = toxicity.score_toxicity(documents(spark, numbered(texts)), model)
+    assert_rows(scored.select("doc_id", "score"), enumerate(map(plain_score, texts)))
+
+
 def test_ratios_compare_smoothed_counts(spark):
     rows = [(1, "a b"), (1, "a a c"), (0, "b"), (0, "b"), (0, "b"), (0, "c")]
     ratios = toxicity.log_count_ratios(spark.createDataFrame(rows, "label int, text string"), 0)
