@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -28,6 +29,9 @@ from lotwatch.scaling.workspace import written_table
 # Bounds what is broadcast at once: this much item text makes an automaton of about 40 MB.
 MAX_ITEM_BYTES = 4 << 20
 
+# Bounds a task's memory, at about 320 MB: so many automata share one read of the texts.
+AUTOMATA_PER_SCAN = 8
+
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMALISED = bytes(code if _WORD.match(chr(code)) else 32 for code in range(256)).lower()
 
@@ -52,16 +56,19 @@ def find_overlap(
     max_item_bytes: int = MAX_ITEM_BYTES,
     result: str = "overlap",
     text: Column | str = "text",
+    automata_per_scan: int = AUTOMATA_PER_SCAN,
 ) -> DataFrame:
     """Add a struct column that tells what each whole ``text`` shares with the ``items``.
 
     A match counts once it is ``window_words`` long or covers ``item_coverage`` of an item's
     words. The fields are ``n_words``; ``n_hit``, the words inside such matches;
-    ``longest_match``, 0 without any; the matched ``item_ids``, distinct and sorted as strings;
-    and ``spans``, the hit stretches in words and in code points, from 0 with exclusive ends.
+    ``longest_match``, 0 without any, where one below ``window_words`` counts as just the words
+    that it had to cover; the matched ``item_ids``, distinct and sorted as strings; and ``spans``,
+    the hit stretches in words and in code points, from 0 with exclusive ends.
 
-    Items beyond ``max_item_bytes`` get further automata, with the same hits. Each of these reads
-    the texts once more, but stores only its hits, by the SHA-256 of their text.
+    Items beyond ``max_item_bytes`` get further automata, which changes no field. For every
+    ``automata_per_scan`` the texts are read once more, and only the hits are stored, by the
+    SHA-256 of their text.
 
     Null and empty texts have no words, and such items match nothing. An item with a null id hits
     but is not listed; repeated items count once. Each row of ``docs`` is judged alone, whatever
@@ -77,22 +84,25 @@ def find_overlap(
         automaton = suffix_automaton.build((_words(item.text) for item in part), window)
         return docs.sparkSession.sparkContext.broadcast((tuple(automaton), [i.id for i in part]))
 
-    automata = map(shared_automaton, _parts(items, max_item_bytes))
+    scans = batched(map(shared_automaton, _parts(items, max_item_bytes)), automata_per_scan)
     nothing = F.lit(None).cast(from_arrow_type(pa.list_(_OVERLAP)))
-    shared, hits = next(automata), []
-    for following in automata:
-        scanned = docs.select(text, _scanner(shared)(text, nothing)).toDF("text", "found")
-        found = scanned.where("found.n_hit > 0").selectExpr("sha2(text, 256) AS digest", "found")
-        hits.append(written_table(found.distinct()))
-        shared.unpersist()
-        shared = following
+    automata, hits = next(scans), []
+    for following in scans:
+        overlap = _scanner(automata, window_words)(text, nothing)
+        found = docs.select(text, overlap).toDF("text", "found").where("found.n_hit > 0")
+        by_digest = found.selectExpr("sha2(text, 256) AS digest", "found")
+        hits.append(written_table(by_digest.distinct()))
+        for shared in automata:
+            shared.unpersist()
+        automata = following
+    last_scan = _scanner(automata, window_words)
     if not hits:
-        return docs.withColumn(result, _scanner(shared)(text, nothing))
+        return docs.withColumn(result, last_scan(text, nothing))
 
     earlier = spare_name(docs, "_earlier")
     by_text = reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_list("found"))
     known = sparse_join(docs, by_text.toDF("digest", earlier), F.sha2(text, 256), "left")
-    return known.withColumn(result, _scanner(shared)(text, earlier)).drop(earlier)
+    return known.withColumn(result, last_scan(text, earlier)).drop(earlier)
 
 
 def decontaminate(
@@ -135,18 +145,19 @@ def _parts(items: DataFrame, max_bytes: int) -> Iterator[list[Row]]:
     yield part
 
 
-def _scanner(shared: Broadcast) -> Callable[..., Column]:
-    """A function of the text and of what earlier automata found, which adds this one's finds."""
+def _scanner(automata: Sequence[Broadcast], window_words: int) -> Callable[..., Column]:
+    """A function of the text and of what earlier scans found, which adds these automata's finds."""
 
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        automaton, ids = SuffixAutomaton(*shared.value[0]), shared.value[1]
+        loaded = [(SuffixAutomaton(*shared.value[0]), shared.value[1]) for shared in automata]
         overlaps = []
         for text, known in zip(utf8_texts(texts), earlier.to_pylist()):
             words = _words(text)
-            overlap, found = dict(_CLEAN, n_words=len(words)), automaton.match(words)
-            if found.spans or known:
-                ranges, longest = list(found.spans), found.longest
-                item_ids = {ids[item] for item in found.items} - {None}
+            matches = [(automaton.match(words, window_words), ids) for automaton, ids in loaded]
+            overlap = dict(_CLEAN, n_words=len(words))
+            if (ranges := [span for found, _ in matches for span in found.spans]) or known:
+                longest = max(found.longest for found, _ in matches)
+                item_ids = {ids[item] for found, ids in matches for item in found.items} - {None}
                 for other in known or ():
                     ranges += [(span["first_word"], span["end_word"]) for span in other["spans"]]
                     longest = max(longest, other["longest_match"])

@@ -47,8 +47,12 @@ class SuffixAutomaton(NamedTuple):
     items_from: array
     mark_items: array
 
-    def match(self, words: Sequence[bytes]) -> Matches:
-        """Find every occurrence of a window."""
+    def match(self, words: Sequence[bytes], longest_window: int) -> Matches:
+        """Find every occurrence of a window. No item has a longer one than ``longest_window``.
+
+        A shorter run counts only as far as it is a window, since the rest of it may come from an
+        item that it does not hit. So no result depends on which items share an automaton.
+        """
         spans, fired, longest = [], set(), 0
         # An unknown word leads back to the root, so too short a run of known ones is skipped.
         known = bytes(map(self.vocabulary.__contains__, words))
@@ -57,10 +61,10 @@ class SuffixAutomaton(NamedTuple):
             for end, (state, matched) in enumerate(steps, run.start() + 1):
                 mark = self.first_mark[state]
                 while mark != _NONE:
-                    if self.mark_length[mark] <= matched:
+                    if (window := self.mark_length[mark]) <= matched:
                         fired.add(mark)
-                        longest = max(longest, matched)
-                        add_span(spans, end - self.mark_length[mark], end)
+                        longest = max(longest, matched if matched >= longest_window else window)
+                        add_span(spans, end - window, end)
                     mark = self.next_mark[mark]
         listed = (self.mark_items[self.items_from[m] : self.items_from[m + 1]] for m in fired)
         return Matches(spans, set().union(*listed), longest)

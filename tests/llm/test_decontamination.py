@@ -70,10 +70,27 @@ def test_the_automaton_equals_brute_force(items, half, limit, coverage):
         return min(limit, math.ceil(coverage * length))
 
     text = (*half, b"unknown", *half[::-1], *half)
-    found = suffix_automaton.build(items, window).match(text)
+    found = suffix_automaton.build(items, window).match(text, limit)
     hit = [word for start, end in found.spans for word in range(start, end)]
     assert (set(hit), found.items) == plain_hits(enumerate(items), window)(text)
     assert hit == sorted(set(hit))
+    apart = (suffix_automaton.build([item], window).match(text, limit) for item in items)
+    assert found.longest == max((own.longest for own in apart), default=0)
+
+
+def test_no_field_depends_on_how_items_are_dealt_to_automata_and_scans(spark, monkeypatch):
+    stored = Mock(wraps=written_table)
+    monkeypatch.setattr(decontamination, "written_table", stored)
+    items = frame(spark, BENCHMARK, ITEMS[0], dict(item_id=7, text="five six seven"))
+    docs = documents(spark, numbered(["one two three four five six seven", LONG]))
+    one, shared, separate = (
+        decontamination.find_overlap(docs, items, max_item_bytes=size, automata_per_scan=count)
+        for size, count in ((1000, 1), (1, 2), (1, 1))
+    )
+    assert stored.call_count == 1
+    assert_rows(one.select("overlap.longest_match"), [(3,), (12,)])
+    assert_rows(shared, one)
+    assert_rows(separate, one)
 
 
 @pytest.mark.parametrize("max_item_bytes", [1000, 100], ids=["one automaton", "several"])
@@ -95,7 +112,8 @@ def test_further_automata_store_each_hit_once_and_no_text(spark, at_scale, monke
 
     monkeypatch.setattr(decontamination, "written_table", watched)
     rows, items = ODD_ROWS + numbered(TEXTS * 20), frame(spark, BENCHMARK, *ITEMS)
-    found = decontamination.find_overlap(documents(spark, rows), items, max_item_bytes=70)
+    docs = documents(spark, rows)
+    found = decontamination.find_overlap(docs, items, max_item_bytes=70, automata_per_scan=1)
     fields = found.selectExpr("doc_id", "overlap.*").collect()
     assert_rows([(*row[:3], row.item_ids) for row in fields], plain_overlap(rows, ITEMS))
     assert stored and all("text" not in hits.columns and hits.count() < 4 for hits in stored)
