@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import count
@@ -63,20 +64,22 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             continue
         if not version.startswith(b"WARC/"):
             raise BrokenArchive(f"expected a record, found {version[:40]!r}")
-        headers = _fields(_head_lines(stream, _MAX_HEAD_BYTES))
+        headers = _fields(_head_lines(stream, math.inf))
         if not headers.get("content-length", "").isdecimal():
             raise BrokenArchive(f"record {headers.get('warc-record-id')} has no length")
         length, http_head = int(headers["content-length"]), b""
         if headers.get("content-type", "").lower().startswith("application/http"):
-            http_head = b"".join(_head_lines(stream, min(length, _MAX_HEAD_BYTES)))
+            http_head = b"".join(_head_lines(stream, length))
         yield from _chunks(stream, headers, http_head, length - len(http_head), chunk_bytes)
 
 
-def _head_lines(stream: BinaryIO, limit: int) -> Iterator[bytes]:
-    """The lines up to and including the next empty one, but no more than ``limit`` bytes."""
-    while line := stream.readline(limit):
+def _head_lines(stream: BinaryIO, block_bytes: float) -> Iterator[bytes]:
+    """The lines up to and including the next empty one, or up to the end of their block."""
+    size = 0
+    while line := stream.readline(min(block_bytes, _MAX_HEAD_BYTES + 1) - size):
+        if (size := size + len(line)) > _MAX_HEAD_BYTES:
+            raise BrokenArchive(f"a head is longer than {_MAX_HEAD_BYTES} bytes")
         yield line
-        limit -= len(line)
         if line in (b"\r\n", b"\n"):
             return
 

@@ -9,7 +9,7 @@ import tracemalloc
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.llm import queries, warc
+from lotwatch.llm import queries, warc, warc_format
 from lotwatch.llm.tables import PAGES
 from lotwatch.llm.warc_format import BrokenArchive, read_records, write_record
 from tests.compare import assert_rows
@@ -137,3 +137,16 @@ def test_pages_come_back_from_chunks_that_cut_through_characters(spark, at_scale
     revisits = chunks.where("headers['warc-type'] = 'revisit'")
     assert_rows(warc.archived_pages(revisits).drop("url"), [(1, None), (3, None)])
     assert warc.archived_pages(chunks.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("head", ["warc", "http"])
+def test_an_overlong_head_is_refused_and_not_read_as_payload(monkeypatch, head):
+    # The record is made up.
+    padding = dict(warc=b"", http=b"") | {head: b"X-Padding: " + b"x" * 300 + b"\r\n"}
+    block = b"HTTP/1.1 200 OK\r\n%b\r\nbody" % padding["http"]
+    fields = b"Content-Type: application/http\r\nContent-Length: %d\r\n" % len(block)
+    record = b"WARC/1.1\r\n%b%b\r\n%b" % (fields, padding["warc"], block)
+    assert next(read_records(io.BytesIO(record), 999))["data"] == b"body"
+    monkeypatch.setattr(warc_format, "_MAX_HEAD_BYTES", 200)
+    with pytest.raises(BrokenArchive, match="head is longer"):
+        next(read_records(io.BytesIO(record), 999))
