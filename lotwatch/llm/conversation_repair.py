@@ -48,7 +48,8 @@ _LETTERS = """array_join(transform(rows, row -> CASE
 
 # For each repaired turn of an audit, the row that it comes from, or -1 for an inserted one.
 _SOURCES = """flatten(transform(regexp_extract_all(audit, 'I*[DKR]|I+', 0), (edits, at) -> concat(
-    array_repeat(-1, length(btrim(edits, 'DKR'))), array_repeat(at, length(btrim(edits, 'ID'))))))"""
+    array_repeat(-1, length(btrim(edits, 'DKR'))),
+    array_repeat(at, length(btrim(edits, 'ID'))))))"""
 
 # A sound conversation of ``total`` turns ends with the assistant, which settles all its roles.
 _DUE_ROLES = """transform(sources, (_, n) -> CASE
@@ -60,7 +61,7 @@ _TURNS = f"""zip_with(transform(sources, at -> get(rows, at)), {_DUE_ROLES}, (ro
     if(row.speaker = left(due, 1), row.role, due) AS role,
     nvl(row.text, '') AS text,
     row.turn AS original_turn,
-    CASE WHEN row IS NULL THEN 'I' WHEN row.speaker = left(due, 1) THEN 'K' ELSE 'R' END AS edit))"""
+    if(row IS NULL, 'I', if(row.speaker = left(due, 1), 'K', 'R')) AS edit))"""
 
 
 def repair_conversations(
@@ -218,7 +219,8 @@ def _gathered(marked: DataFrame, *keys: str) -> DataFrame:
 def _applied(parts: DataFrame, is_whole: bool) -> DataFrame:
     """Carry out each part's ``audit``, which gives turns from ``offset`` on, out of ``total``."""
     legal = "|".join(f"{first}(?={second})" for first, second in LEGAL_PAIRS)
-    described = parts.selectExpr("*", f"{_SOURCES} sources", "array_join(rows.speaker, '') speakers")
+    speakers = "array_join(rows.speaker, '')"
+    described = parts.selectExpr("*", f"{_SOURCES} AS sources", f"{speakers} AS speakers")
     return described.selectExpr(
         *("conv_id", "part", f"{is_whole} AS is_whole", "offset", f"{_TURNS} AS turns"),
         *("cost", "audit", "speakers", *_FAULTS),

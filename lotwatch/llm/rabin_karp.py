@@ -57,7 +57,7 @@ def lines_of(text: bytes | pa.Buffer | np.ndarray) -> pa.Array:
 
 
 class Ngrams:
-    """The n-grams that start in a chunk's own words, numbered from 0. None crosses a piece's end."""
+    """The n-grams that start in a chunk's own words and lie in one piece, numbered from 0."""
 
     def __init__(self, text: bytes, own_words: int, max_words: int):
         self._codes = np.frombuffer(text, np.uint8)

@@ -21,7 +21,7 @@ ALLOW, BLOCK = "allow", "block"
 
 
 class UrlList(NamedTuple):
-    """Rules and blocked pages. ``shapes`` are the rules' numbers of host labels and path lengths."""
+    """Rules and blocked pages. A rule's shape is its number of host labels and path length."""
 
     rules: FilteredList
     shapes: list[list[int]]

@@ -37,7 +37,8 @@ def cheapest(rows, rerole=3, delete=4, insert=3, truncated=3):
             edits += [("R", rerole + flaw, [(role, rows[at][1])]) for role in ("user", "assistant")]
             edits += [("K", flaw, [rows[at]])] * bool(rows[at][0])
         for edit, price, added in edits:
-            heapq.heappush(queue, (cost + price, audit + edit, at + (edit != "I"), (*turns, *added)))
+            next_row = at + (edit != "I")
+            heapq.heappush(queue, (cost + price, audit + edit, next_row, (*turns, *added)))
 
 
 def in_order(rows):

@@ -67,7 +67,8 @@ def test_chunks_hold_every_ngram_once_under_one_fingerprint(text, size, max_word
     ids=["one chunk", "small chunks and colliding fingerprints"],
 )
 def test_counts_and_ranks_equal_brute_force(spark, at_scale, max_words, sizes):
-    draw, words = random.Random(2), "New York new york the of \uff21 \U0001f697 É é a, b. c\n".split(" ")
+    draw = random.Random(2)
+    words = "New York new york the of \uff21 \U0001f697 É é a, b. c\n".split(" ")
     rows = ODD_ROWS + [dict(lang="xx", text="ha " * 300), dict(lang="rare", text="once only")]
     for lang in draw.choices(["en", "en", "de", "", "und", None], k=300):
         rows.append(dict(lang=lang, text=" ".join(draw.choices(words, k=draw.randint(0, 40)))))

@@ -1,8 +1,10 @@
 """Sources reach their targets without any document being repeated too often."""
 
+import struct
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from lotwatch.llm import mixing
@@ -44,6 +46,19 @@ def test_copies_average_to_the_rate_however_rows_are_partitioned(spark):
         assert set(counts) == copies and sum(counts) == pytest.approx(target, rel=0.03)
 
 
+def test_copies_equal_a_plain_draw_for_each_document(spark):
+    rows = [dict(doc_id=n - 50, source="ab"[n % 4 > 0], text="w w") for n in range(400)]
+    docs, expected = documents(spark, rows), []
+    for row in rows:
+        hashed = 42
+        for value in (b"mix", struct.pack("<i", 7), struct.pack("<q", row["doc_id"])):
+            hashed = xxhash.xxh64_intdigest(value, hashed)
+        whole, fraction = divmod({"a": 480 / 200, "b": 320 / 600}[row["source"]], 1)
+        expected += [(row["doc_id"],)] * (int(whole) + ((hashed >> 11) / 2**53 < fraction))
+    rates = mixing.source_rates(docs, mixing.named_weights({"a": 3, "b": 2}))
+    assert_rows(mixing.mix_sources(docs, rates, seed=7).select("doc_id"), expected)
+
+
 def test_odd_rows_are_copied_whole(spark, at_scale):
     docs = documents(spark, ODD_ROWS).withColumns(dict.fromkeys(["size", "copies"], F.lit("own")))
     rates = mixing.source_rates(docs, mixing.repeating_weights([1]), budget=2, max_rate=2)

@@ -1,12 +1,15 @@
 """Each stage's decisions show in the shards. The corpus and its flaws are made up."""
 
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from lotwatch.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from lotwatch.scaling.workspace import written_table
+from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.rows import arrow
 
@@ -43,6 +46,38 @@ def test_every_stage_removes_its_own_flaws_and_nothing_else(spark, tmp_path):
     assert len(sizes) == 16 and max(sizes) - min(sizes) <= 1
 
 
+@pytest.mark.parametrize("good", [0, 3], ids=["mostly junk", "mostly good"])
+def test_blank_texts_share_the_fate_of_most_examples(spark, tmp_path, good):
+    labels = [dict(doc_id=n, quality=int(n < good)) for n in range(4)]
+    blank = ODD_ROWS[:3]
+    docs = documents(spark, blank + numbered(prose(n, 30) for n in range(4)))
+    kept = corpus_pipeline.keep_good_quality(spark, docs, data_folder(tmp_path, labels=labels))
+    assert_rows(kept.where("doc_id < 0"), documents(spark, blank if good else []))
+
+
+def test_what_each_stage_does_with_odd_rows(spark, tmp_path):
+    docs, folder = documents(spark, ODD_ROWS), data_folder(tmp_path)
+    stages = {name: partial(stage, spark, sf_dir=folder) for name, stage in corpus_pipeline.STAGES}
+    assert_rows(stages["quality"](docs), docs)
+    assert_rows(stages["decontamination"](docs), docs)
+    data_folder(tmp_path, benchmark=[dict(item_id=1, text="Word"), dict(item_id=2)])
+    assert_rows(stages["decontamination"](docs), docs.where("text IS DISTINCT FROM 'word'"))
+
+    repeats = "doc_id IN (-9, -8, -20)"
+    assert_rows(stages["near_duplicates"](docs), docs.where(f"({repeats}) IS NOT TRUE"))
+    twice = docs.where("doc_id = -20")
+    assert_rows(stages["near_duplicates"](twice), twice)
+
+    wordless = documents(spark, [dict(doc_id=1, source="wordless", text=" ")])
+    unnamed = docs.where("source IS NULL")
+    assert_rows(stages["mixing"](unnamed.union(wordless)), unnamed)
+    assert stages["mixing"](docs).where("doc_id = -20").count() == 6
+
+    sharded = stages["sharding"](docs.selectExpr("*", "'own' AS shard", "'own' AS slot"))
+    assert_rows(sharded.drop("shard", "slot"), docs)
+    assert sharded.where("shard BETWEEN 0 AND 15 AND slot = 0").count() == len(ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     shards = corpus_pipeline.run(spark, data_folder(tmp_path))
     assert shards.columns == [*DOCUMENTS.columns, "shard", "slot"] and shards.isEmpty()
