@@ -55,7 +55,9 @@ _FEATURES = {
     "stored": "later.is_stored",
     "unpriced": _UNPRICED,
     "price_step": f"if({_UNPRICED}, 0, {_STEP})",
-    "dealer_price_step": f"int(earlier.dealer = later.dealer) * if({_UNPRICED}, {_BLIND_STEP}, {_STEP})",
+    "dealer_price_step": (
+        f"if(earlier.dealer = later.dealer, if({_UNPRICED}, {_BLIND_STEP}, {_STEP}), 0)"
+    ),
 }
 
 
@@ -77,9 +79,9 @@ class HandoverModel(NamedTuple):
         return self._sum({name: ends[self.weights[name] > 0] for name, ends in ranges.items()})
 
     def with_promising_lanes(self, traits: DataFrame, seeking: DataFrame, odds: float) -> DataFrame:
-        """Give ends ``with_partner_turns`` the ``price_lanes`` in which a partner may reach ``odds``.
+        """Give ends ``with_partner_turns`` the ``price_lanes`` where a pair may reach ``odds``.
 
-        No such partner is missed under the first signature that it shares. Where none can exist,
+        No such pair is missed under the first signature that it shares. Where none can exist,
         an end gets no lane.
         """
         weights, same_dealer = self.weights, self.weights["dealer_price_step"]

@@ -44,7 +44,7 @@ def unswapped(export: DataFrame) -> DataFrame:
 
 def recovered_titles(listings: DataFrame, cards: DataFrame) -> DataFrame:
     """For each vin without a title, the first ``card_title`` that a card of its ad has shown."""
-    untitled = listings.where("title IS NULL AND listing_id IS NOT NULL").select("vin", "listing_id")
+    untitled = listings.where("title IS NULL").select("vin", "listing_id").dropna()
     shown = possible_matches(cards.where("title <> ''"), untitled, ["listing_id"])
     first = summarise(shown, ["listing_id"], card_title="min(struct(obs_date, seq, title)).title")
     return lookup(untitled, first, ["listing_id"], "inner").select("vin", "card_title")

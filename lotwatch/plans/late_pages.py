@@ -69,13 +69,14 @@ def replay(draft: Draft, late: ParsedPages, rates: Mapping[str, float]) -> None:
     others_prices = checkpoint(prices.join(logged_by_crawl, VIN_DAY, "left_anti"))
     start = written_table(journal.rewound(old.listings, entries))
     new = _run_again(draft, concerned, start, others_prices, rates)
+    retirement, entry = ["vin", "retired_on"], ["vin", "obs_date", "step"]
     run_together(
         draft.spark,
         partial(_exchange_listings, draft, old.listings, new.listings),
         partial(_exchange, draft, PRICE_HISTORY, VIN_DAY, old.prices, new.prices),
-        partial(_exchange, draft, RETIREMENTS, RETIREMENTS.columns, old.retirements, new.retirements),
+        partial(_exchange, draft, RETIREMENTS, retirement, old.retirements, new.retirements),
         partial(_exchange, draft, CARD_OUTCOMES, AD_DAY, old.outcomes, new.outcomes),
-        partial(_exchange, draft, JOURNAL, ["vin", "obs_date", "step"], old.journal, new.journal),
+        partial(_exchange, draft, JOURNAL, entry, old.journal, new.journal),
     )
 
 

@@ -51,8 +51,8 @@ def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             return written_table(reached)
         reached = reached.union(frontier)
     labels = connected_components(edges)
-    entered = written_table(labels.join(reached, "node", "left_semi").select("component").distinct())
-    members = salted_join(labels, entered, ["component"], "left_semi", ["node"])
+    entered = labels.join(reached, "node", "left_semi").select("component").distinct()
+    members = salted_join(labels, written_table(entered), ["component"], "left_semi", ["node"])
     return written_table(members.select("node").union(reached).distinct())
 
 

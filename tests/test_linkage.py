@@ -57,12 +57,13 @@ def traits_of(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def half_vinless(spark, sample_dir):
-    """Traits of which half lack their vehicle, the model that they give, and all their handovers."""
+    """Traits of which half lack their vehicle, a model for them, and all their handovers."""
     traits = traits_of(spark, sample_dir)
     model = handover_odds.fit(handover_odds.examples(traits, 7, 8))
     traits = written_table(traits.withColumn("vehicle", F.expr("if(ad > 0, vehicle, NULL)")))
     shared = " OR ".join(f"earlier.{name} = later.{name}" for name in handovers.SIGNATURES)
-    earlier, later = (traits.selectExpr(f"ad {s}_ad", f"struct(*) {s}") for s in ("earlier", "later"))
+    earlier = traits.selectExpr("ad AS earlier_ad", "struct(*) AS earlier")
+    later = traits.selectExpr("ad AS later_ad", "struct(*) AS later")
     every = (
         earlier.join(later, F.expr(shared))
         .where("later.first_turn - earlier.last_turn BETWEEN 0 AND 7")

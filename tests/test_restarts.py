@@ -42,7 +42,8 @@ def assert_store_equals(store, market, data_dir):
 
 def test_a_backfill_resumes_at_the_day_on_which_it_stopped(spark, store, small_dir):
     pages = [read_table(spark, small_dir, table) for table in (RESULT_PAGES, DETAIL_PAGES)]
-    with stopped_after(Draft, "append", lambda draft, *_: str(june(9)) in draft.days(PRICE_HISTORY)):
+    second_day = str(june(9))
+    with stopped_after(Draft, "append", lambda draft, *_: second_day in draft.days(PRICE_HISTORY)):
         daily.crawl_backfill(store.root, *pages, SITE_ROOT)
     assert daily.crawl_backfill(store.root, *pages, SITE_ROOT) == [june(9), june(10)]
 
