@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.llm.phrase_counts import PhraseCounts
 from lotwatch.scaling.joins import lookup, salted_join
+from lotwatch.scaling.ordering import number_rows
 
 # Decimals keep the products exact where they pass 64 bits.
 _WEAKEST_CUT = """array_min(zip_with(firsts, rests, (first, rest) -> struct(
@@ -56,10 +57,8 @@ def score_collocations(counts: PhraseCounts, absorbed_percent: int = 50) -> Data
 def top_collocations(scored: DataFrame, top: int) -> DataFrame:
     """Each language's first ``top`` phrases with their ``rank``: by score, count and then bytes.
 
-    A language is first ranked in as many shares as there are tasks, so no task sorts all of it.
+    The ranks are worked out in sorted blocks, so no task gets all phrases of a language.
     """
-    shares = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for share in ([F.pmod(F.xxhash64("phrase"), F.lit(shares))], []):
-        best = Window.partitionBy("lang", *share).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        scored = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
-    return scored.selectExpr("lang", "bigint(rank) AS rank", "phrase", "a", "l", "r", "n", "score")
+    descending = scored.withColumn("order", F.expr("array(-score, -a)"))
+    ranked = number_rows(descending, ["lang"], ["order", "phrase"], "rank")
+    return ranked.where(F.col("rank") <= top).select("lang", "rank", *scored.columns[1:])

@@ -42,8 +42,8 @@ _PHRASES = pa.schema(dict(lang=pa.string(), phrase=_BYTES, count=_LONG))
 
 _CHUNKS_HELD = 4
 _ROWS_HELD = 100_000
-_PHRASES_HELD = 1_000_000
-_BUCKETS_PER_TASK = 8
+_PHRASES_HELD = 500_000
+_BUCKETS_PER_TASK = 2
 
 
 class Sizes(NamedTuple):
@@ -54,7 +54,7 @@ class Sizes(NamedTuple):
     apart.
     """
 
-    chunk_bytes: int = 4 << 20
+    chunk_bytes: int = 2 << 20
     bucket_ngrams: int = 4 << 20
     fingerprint_bits: int = 32
 
@@ -85,11 +85,11 @@ def count_phrases(
     chunks = checkpoint(chunks.withColumn("chunk", F.monotonically_increasing_id()))
     totals = written_table(chunks.groupBy("lang").agg(F.sum("words").alias("words")))
 
-    words = totals.agg(F.sum("words")).first()[0] or 0
-    steps = replace(steps, bucket_bits=(words * max_words // sizes.bucket_ngrams).bit_length())
+    buckets = (totals.agg(F.sum("words")).first()[0] or 0) * max_words // sizes.bucket_ngrams
+    steps = replace(steps, bucket_bits=buckets.bit_length())
     cores = docs.sparkSession.sparkContext.defaultParallelism
     # Spark would size these tasks by their packed bytes, which hide most of the work.
-    tasks = max(cores, (1 << steps.bucket_bits) // _BUCKETS_PER_TASK)
+    tasks = max(cores, buckets // _BUCKETS_PER_TASK)
 
     def frequent_pointers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return batches_of(steps.pointers(rows_of(batches)), _POINTERS, lambda row: len(row["mask"]))
@@ -214,11 +214,8 @@ class _Steps:
     def _verified(self, chunk: dict) -> pa.Table:
         ngrams, keys = self._keyed(chunk)
         ordered = np.sort(keys)
-        slots = [
-            pointer["slot"] + np.flatnonzero(np.unpackbits(np.frombuffer(pointer["mask"], np.uint8)))
-            for pointer in chunk["pointers"]
-        ]
-        wanted = ordered[_run_bounds(ordered)[np.concatenate(slots)]]
+        slots = np.concatenate(list(map(_slots_of, chunk["pointers"])))
+        wanted = ordered[_run_bounds(ordered)[slots]]
         groups = pc.index_in(keys, pa.array(wanted)).fill_null(-1).to_numpy()
         pointed_at = np.flatnonzero(groups >= 0)
         shown, counts = ngrams.verified_counts(pointed_at, groups[pointed_at])
@@ -275,6 +272,10 @@ def _pointer(row: dict, mask: np.ndarray) -> dict:
     return dict(chunk=row["chunk"], slot=row["slot"], mask=np.packbits(mask).tobytes())
 
 
+def _slots_of(pointer: dict) -> np.ndarray:
+    return pointer["slot"] + np.flatnonzero(np.unpackbits(np.frombuffer(pointer["mask"], np.uint8)))
+
+
 def _run_bounds(ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values starts, and where the last one ends."""
     return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True])
