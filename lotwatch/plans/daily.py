@@ -19,7 +19,7 @@ from lotwatch.operators.crawl_day import CARD_OUTCOMES, RETIREMENTS, UNRESOLVED_
 from lotwatch.operators.crawls import Crawl, FetchLog, StoredPages
 from lotwatch.operators.journal import JOURNAL
 from lotwatch.plans import late_pages, parsed_pages
-from lotwatch.plans.market_store import current_cleaned, open_store
+from lotwatch.plans.market_store import current_cleaned, open_store, write_listings
 from lotwatch.plans.parsed_pages import ParsedPages
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day
@@ -75,7 +75,7 @@ def _apply_due_day(store: Store, day: str) -> None:
         )
         run_together(
             store.spark,
-            lambda: draft.upsert(LISTINGS, effects.listings),
+            lambda: write_listings(draft, effects.listings),
             lambda: draft.append(PRICE_HISTORY, effects.prices),
             lambda: draft.append(RETIREMENTS, effects.retirements),
             lambda: draft.append(CARD_OUTCOMES, effects.outcomes),
@@ -181,7 +181,7 @@ def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) ->
         found, logged = verification.verified_prices(checks), draft.read(PRICE_HISTORY, [day])
         run_together(
             draft.spark,
-            lambda: draft.upsert(LISTINGS, judged),
+            lambda: write_listings(draft, judged),
             lambda: draft.append(PRICE_HISTORY, history.without_logged_days(found, logged)),
         )
     added = draft.last_written(PRICE_HISTORY).selectExpr("vin", "price AS logged_price")

@@ -17,12 +17,14 @@ from lotwatch.scaling.bloom import possible_matches
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day, rows_per_day
 from lotwatch.scaling.workspace import checkpoint
+from lotwatch.sources import files
 from lotwatch.sources.store import Draft, Snapshot, Store
 from lotwatch.sources.tables import CLEANED_LISTINGS, LISTINGS, PRICE_HISTORY, Table, table_path
 
 BASE_TABLES = (LISTINGS, PRICE_HISTORY)
 
 _OWN_RULES = "own title rules"
+_CHEAP_UPDATE_BYTES = 64 << 20
 
 
 def open_store(spark: SparkSession, store_dir: str) -> Store:
@@ -59,10 +61,23 @@ def load_store(store_dir: str, listings: DataFrame, price_history: DataFrame) ->
     return store
 
 
+def write_listings(draft: Draft, changed: DataFrame) -> None:
+    """Store new and changed listings, and leave the others where they are.
+
+    Every read has to merge such updates in. So once they outweigh the table beneath them, the two
+    are first rewritten as one.
+    """
+    folder = files.join(draft.root, LISTINGS.name)
+    sizes = [files.size(draft.spark, folder, segment) for segment in draft.segments(LISTINGS)]
+    if sum(sizes[1:]) > max([_CHEAP_UPDATE_BYTES, *sizes[:1]]):
+        draft.merge_segments(LISTINGS)
+    draft.upsert(LISTINGS, changed)
+
+
 def _merge_listings(draft: Draft, records: DataFrame, order: Sequence[str] = FEED_ORDER) -> None:
     seen = checkpoint(merge.sightings(records, order))
     stored = possible_matches(draft.read(LISTINGS), seen, ["vin"])
-    draft.upsert(LISTINGS, merge.sighted_listings(stored, seen))
+    write_listings(draft, merge.sighted_listings(stored, seen))
 
 
 def _log_prices(draft: Draft, records: DataFrame, order: Sequence[str] = FEED_ORDER) -> None:
@@ -106,7 +121,7 @@ def save_records(store_dir: str, listing_records: DataFrame) -> None:
 def _verify_listings(draft: Draft, verifications: DataFrame) -> None:
     judged = checkpoint(verification.verdicts(verifications))
     stored = possible_matches(draft.read(LISTINGS), judged, ["vin"])
-    draft.upsert(LISTINGS, verification.judged_listings(stored, judged))
+    write_listings(draft, verification.judged_listings(stored, judged))
 
 
 def save_verifications(store_dir: str, verifications: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def size(spark: SparkSession, folder: str, name: str) -> int:
+    """The bytes of a file or of a whole folder. A ``name`` that is a full path stands alone."""
+    system, located = _locate(spark, name if ":" in name else join(folder, name))
+    return system.getContentSummary(located).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and root, so that it means the same to every later reader."""
     system, located = _locate(spark, path)

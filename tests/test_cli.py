@@ -4,10 +4,13 @@ import csv
 import shlex
 from unittest.mock import MagicMock, create_autospec
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotwatch import cli
 from lotwatch.plans.market_store import attach_store
+from tests import odd_market
+from tests.rows import arrow
 
 
 @pytest.fixture
@@ -64,7 +67,15 @@ def test_edited_title_rules_reach_the_cleaned_table_and_live_alerts(spark, run,
         assert not stored.read(stored.table(name)).where("model LIKE 'My %'").isEmpty()
 
 
-RUN_IN_FULL_ABOVE = {"stream", "show", "query", "unused-folders"}
+def test_an_old_trackers_export_is_imported_from_its_folder(run, tmp_path):
+    # The listing is made up, and damaged on purpose.
+    export = arrow(cli.LEGACY_LISTINGS, [dict(vin="V1", title="30000", price="2025 Kia LX")])
+    pq.write_table(export, f"{odd_market.write(tmp_path, {})}/legacy_listings.parquet")
+    assert "|   true|    1|" in run("import-legacy --store {tmp}/store --data {tmp}")
+    assert "|2025 Kia LX|30000|" in run("show cleaned_listings --store {tmp}/store")
+
+
+RUN_IN_FULL_ABOVE = {"stream", "show", "query", "unused-folders", "import-legacy"}
 
 
 @pytest.mark.parametrize("name", sorted(cli.COMMANDS.keys() - RUN_IN_FULL_ABOVE))

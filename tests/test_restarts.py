@@ -85,6 +85,17 @@ def test_verifying_a_day_again_changes_nothing(spark, store, small_dir):
     assert_store_equals(store, market, small_dir)
 
 
+def test_updates_are_merged_in_once_they_outweigh_the_listings(spark, store, monkeypatch):
+    monkeypatch.setattr(market_store, "_CHEAP_UPDATE_BYTES", 0)
+    listings, segments = store.read(LISTINGS), []
+    for changed in (listings.limit(1), listings, listings, listings):
+        with store.commit() as draft:
+            market_store.write_listings(draft, changed)
+        segments.append(len(draft.segments(LISTINGS)))
+    assert segments[:2] == [2, 3] and 2 in segments[2:]
+    assert_rows(store.read(LISTINGS), listings)
+
+
 def test_prices_are_appended_once(spark, store, small_dir):
     observations, before = read_table(spark, small_dir, OBSERVATIONS), store.read(PRICE_HISTORY)
     with stopped_after(Draft, "append", lambda *_: True):
