@@ -10,6 +10,8 @@ from pathlib import Path
 from pyspark import TaskContext
 
 from lotwatch.llm import exact_dedup, mixing, sharding, simhash, warc
+from lotwatch.llm.conversation_repair import repair_conversations, repair_report
+from lotwatch.llm.phrase_counts import Sizes, count_phrases
 from lotwatch.scaling.workspace import scratch_folder
 from lotwatch.session import build_session
 from tests.compare import assert_rows
@@ -36,6 +38,15 @@ def archived(docs):
     return records.selectExpr("record_id", "headers['warc-type']", "payload_digest")
 
 
+def repaired(docs):
+    turns = docs.selectExpr("doc_id % 2 AS conv_id", "doc_id AS turn", "'user' AS role", "text")
+    return repair_report(repair_conversations(turns, part_bytes=2000))
+
+
+def counted(docs):
+    return count_phrases(docs.withColumnRenamed("source", "lang"), 3, 2, Sizes(40, 100)).phrases
+
+
 JOBS = {
     "shards": lambda docs: sharding.shuffle_into_shards(docs, 3),
     "copies": exact_dedup.drop_exact_duplicates,
@@ -44,6 +55,8 @@ JOBS = {
         docs, mixing.source_rates(docs, mixing.named_weights({"0": 3}, 1))
     ),
     "archives": archived,
+    "repairs": repaired,
+    "phrases": counted,
 }
 
 
