@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
