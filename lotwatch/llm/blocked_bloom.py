@@ -104,7 +104,7 @@ class FilteredList(NamedTuple):
         """
         hits = spare_name(rows, "_hits")
         probed, has_hits = rows.withColumn(hits, self.possible_hits(keys)), F.size(hits) > 0
-        asked = written_table(probed.select(hits).distinct().where(has_hits).toDF("hits"))
+        asked = written_table(probed.select(hits).distinct().toDF("hits"))
         each = asked.selectExpr("hits", "explode(hits) AS key")
         wanted = each.select("key").distinct().hint("shuffle_hash")
         true_hits = lookup(each, self.entries.join(wanted, "key"), ["key"], "inner", ["hits"])

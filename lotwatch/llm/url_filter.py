@@ -92,11 +92,11 @@ def _judged(pages: DataFrame, url_list: UrlList, result: str) -> DataFrame:
         return _rule_key(suffix, F.left(path, shape[1]))
 
     url, shapes = F.col("url"), F.from_json(F.lit(str(url_list.shapes)), "array<array<int>>")
+    spread_by = [name for name in ("page_id", "url") if name in pages.columns]
     rows = pages.withColumns({host: host_of(url), path: path_of(url)})
     rows = rows.withColumn(keys, F.array_distinct(F.transform(shapes, shortened)))
-    rows = url_list.rules.greatest_entry(rows, F.col(keys), rule, ["url"])
+    rows = url_list.rules.greatest_entry(rows, F.col(keys), rule, spread_by)
     rows = rows.withColumn(keys, F.array_compact(F.array(canonical_url(url))))
-    spread_by = [name for name in ("page_id", "url") if name in pages.columns]
     rows = url_list.pages.greatest_entry(rows, F.col(keys), listed, spread_by)
     verdict = F.coalesce(F.col(rule)["verdict"], F.col(listed), F.lit(ALLOW))
     outcome = F.struct(F.col(rule)["rule"].alias("rule"), verdict.alias("verdict"))
