@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
-from itertools import dropwhile, takewhile
+from itertools import dropwhile, pairwise, takewhile
 from operator import attrgetter
 
 from lotwatch.llm import wrappers
@@ -206,15 +206,17 @@ def _named_around_article(whole: _Box, plain: _Box) -> Iterator[Term]:
         if part.weight <= plain.weight or _lists_records(part):
             return False
         if not plain.is_running or plain.is_caption:
-            is_awaited = plain.rank < _UNTITLED and not plain.has_paragraph
+            is_awaited = lacks_body and is_beside_title
             return part.is_complete or part.is_running and (is_awaited or part.tag in _HOLDERS)
         has_the_title = not plain.is_complete or part.rank < plain.rank
         stands_out = part.rank == 1 or part.tag in _HOLDERS or part.weight > 3 * plain.weight
         return part.is_complete and has_the_title and stands_out
 
-    box = whole
+    lacks_body = plain.rank < _UNTITLED and not plain.has_paragraph
+    box, is_beside_title = whole, plain.marked is None
     while holders := list(filter(may_hold_it, box.parts)):
         box = max(holders, key=attrgetter("holds_main", "is_complete", "weight"))
+        is_beside_title = is_beside_title or box.term is plain.marked.term
         if box.term.role == NAMED:
             if not box.holds_main and not outdoes_the_rest(box):
                 return
@@ -253,6 +255,8 @@ def _heaviest(box: _Box) -> _Box:
         rivals = [p for p in box.parts if p.term.role != HINTED and not _lists_records(p)]
         needed = sum(map(_weight, rivals)) / 4
         if body := next((p for p in boxed if p.has_paragraph and p.weight >= needed), None):
+            if _is_only_a_lead(body, rivals):
+                break
             heaviest = body
         elif titled or heaviest.weight < _MAIN_SHARE * box.weight:
             break
@@ -262,6 +266,13 @@ def _heaviest(box: _Box) -> _Box:
     return box
 
 
+def _is_only_a_lead(titled: _Box, rivals: list[_Box]) -> bool:
+    """Whether a title and a single paragraph are followed at once by a box of more prose."""
+    following = (after for before, after in pairwise(rivals) if before is titled)
+    bodies = (box for box in following if box.is_running and not box.parts[0].is_heading)
+    return not titled.term.loops and any(box.weight > titled.weight for box in bodies)
+
+
 def _with_title(article: _Box, page: _Box) -> _Box:
     """Give an article without a title of its own the changing one that stands before it."""
     before = takewhile(lambda box: box.term is not article.term, page.walk())

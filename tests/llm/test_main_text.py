@@ -258,6 +258,8 @@ WHOLE_ARTICLES = {
         "<h1>{t}</h1><p>{a}</p><div><div><p class=lead>{t}<p>{b}<p>{c}</div></div>",
         "{t}|{a}|{t}|{b}|{c}",
     ),
+    "lead box": ("<div><h1>{t}</h1><p>{a}</div><div><p>{b}<p>{c}</div>", "{t}|{a}|{b}|{c}"),
+    "title alone": ("<article><h1>{t}</h1></article><div class=comments><p>{a}</div>", "{t}"),
     "nested list": (
         "<h1>{t}</h1><p>{a}</p><div><ul><li>{t}<ul><li>{b}</ul></ul></div>",
         "{t}|{a}|{t}|{b}",
