@@ -2,7 +2,7 @@
 
 A listing changes in steps: on a crawl day, or between two crawl runs through some other job.
 The journal holds the listing as it was before each step, which is enough to go back to any day.
-Crawl days can then be run again. Other jobs cannot, so their edits are kept and applied anew.
+Crawl days and jobs whose input was kept can then run again. The edits of others are applied anew.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from lotwatch.sources.tables import BOOLEAN, DATE, LISTINGS, LONG, STRING, Table
 _VALUES = [name for name in LISTINGS.columns if name != "vin"]
 _LISTING = StructType([LISTINGS.schema[name] for name in _VALUES])
 
-# The step of a crawl day itself. The edits that follow it have higher ones.
+# The step of a crawl day itself. The jobs that follow it have higher ones.
 CRAWL_STEP = 0
 
 # ``before`` is null for a vehicle that was not stored. A crawl day changes no stored vehicle's
@@ -32,7 +32,7 @@ JOURNAL = Table(
     partition_by=("obs_date",),
 )
 
-# What other jobs did to the listings while ``obs_date`` was the newest crawl day.
+# What jobs that keep no input did to the listings while ``obs_date`` was the newest crawl day.
 OUTSIDE_EDITS = Table(
     "outside_edits",
     dict(vin=STRING, step=LONG, before=_LISTING, after=_LISTING, obs_date=DATE),

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import TitleRules
-from lotwatch.operators import crawl_day, history, verification
+from lotwatch.operators import crawl_day, history, journal, pages, verification
 from lotwatch.operators.crawl_day import CARD_OUTCOMES, RETIREMENTS, UNRESOLVED_CARDS
 from lotwatch.operators.crawls import Crawl, FetchLog, StoredPages
 from lotwatch.operators.journal import JOURNAL
-from lotwatch.plans import late_pages, parsed_pages
+from lotwatch.plans import between_crawls, late_pages, parsed_pages
+from lotwatch.plans.between_crawls import CHECKED_PAGES, FINISHED_DAYS
 from lotwatch.plans.market_store import current_cleaned, open_store, write_listings
 from lotwatch.plans.parsed_pages import ParsedPages
 from lotwatch.scaling.concurrency import run_together
@@ -27,8 +28,7 @@ from lotwatch.scaling.workspace import checkpoint
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY
 
-# Both notes give days with their shipping rates. Every due day is later than all finished ones.
-_FINISHED = "finished crawl days"
+# The note that gives the days still to run, with their shipping rates. All follow the finished.
 _DUE = "due crawl days"
 
 
@@ -39,11 +39,11 @@ def _receive(store: Store, crawl: Crawl, shipping_rate: float, only_day: date |
     """
     delivered = parsed_pages.deliveries(crawl, only_day)
     with store.commit() as draft:
-        finished, due = draft.notes.get(_FINISHED, {}), draft.notes.get(_DUE, {})
+        finished, due = draft.notes.get(FINISHED_DAYS, {}), draft.notes.get(_DUE, {})
         newest = max(finished, default="")
         opened = {day for day in delivered if only_day or delivered[day].opens_day} - set(finished)
         skipped = {day: shipping_rate for day in sorted(opened) if day < newest}
-        draft.notes[_FINISHED] = rates = finished | skipped
+        draft.notes[FINISHED_DAYS] = rates = finished | skipped
         draft.notes[_DUE] = due | {day: shipping_rate for day in sorted(opened) if day > newest}
 
         grown = finished.keys() & parsed_pages.take_in(draft, crawl, delivered)
@@ -54,15 +54,15 @@ def _receive(store: Store, crawl: Crawl, shipping_rate: float, only_day: date |
             late = late.union(parsed_pages.just_taken_in(draft).on(grown))
         since = min(late.days(), default=str(date.max))
         if again := {day: rate for day, rate in rates.items() if day >= since}:
-            late_pages.record_outside_edits(store, draft, newest)
+            between_crawls.record_outside_edits(draft)
             late_pages.replay(draft, late, again)
     return sorted(again)
 
 
 def _apply_due_day(store: Store, day: str) -> None:
     with store.commit() as draft:
-        finished = draft.notes[_FINISHED]
-        late_pages.record_outside_edits(store, draft, max(finished, default=None))
+        finished = draft.notes[FINISHED_DAYS]
+        between_crawls.record_outside_edits(draft)
         finished[day] = draft.notes[_DUE].pop(day)
         parsed = ParsedPages.stored(draft, [day])
         effects = crawl_day.crawl_day(
@@ -168,16 +168,40 @@ def current_unresolved_cards(spark: SparkSession, store_dir: str) -> DataFrame:
     return draft.read(UNRESOLVED_CARDS)
 
 
+def listings_as_of(spark: SparkSession, store_dir: str, day: date) -> DataFrame:
+    """The listings as they stood before any crawl day later than ``day`` ran.
+
+    Late pages count on their own day, so this can differ from what the store held at the time.
+    It is worked out from the journal of the later days, and needs none of the store's old folders.
+    """
+    store = Store(spark, store_dir)
+    market = store.snapshot()
+    later = [other for other in market.notes.get(FINISHED_DAYS, ()) if other > str(day)]
+    if not later:
+        return market.read(LISTINGS)
+    journalled = store.snapshot(between_crawls.journalled_version(market))
+    return journal.rewound(journalled.read(LISTINGS), journalled.read(JOURNAL, later))
+
+
 def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) -> DataFrame:
     """Run only the verification of a day. Returns each stale vin's outcome and logged price.
 
     A listing that got an answer is no longer stale, so running the day again can only settle
-    those whose page was missing the first time.
+    those whose page was missing the first time. Once a crawl has run on the store, what all the
+    day's pages say is kept, for the vehicles that a late page may yet bring.
     """
     with open_store(detail_pages.sparkSession, store_dir).commit() as draft:
         listings = draft.read(LISTINGS)
-        checks = checkpoint(verification.check_stale_listings(listings, detail_pages, day))
-        judged = verification.judged_listings(listings, verification.verdicts(checks))
+        stale = verification.stale_listings(listings, day)
+        fetched = detail_pages.where(f"obs_date = DATE '{day}'")
+        if between_crawls.newest_crawl_day(draft):
+            details = checkpoint(pages.first_fetches(pages.detail_specs(fetched)))
+        else:
+            details = pages.wanted_details(fetched, stale.select("url"))
+        checks = checkpoint(verification.verification_outcomes(stale, details, day))
+        verdicts, given = verification.verdicts(checks), between_crawls.checked_pages(details)
+        between_crawls.keep_input(draft, CHECKED_PAGES, given, verdicts)
+        judged = verification.judged_listings(listings, verdicts)
         found, logged = verification.verified_prices(checks), draft.read(PRICE_HISTORY, [day])
         run_together(
             draft.spark,

@@ -3,12 +3,12 @@
 A crawl day looks a vehicle up by an ad's listing id or through a url, and in no other way. So a
 late page can change only the vehicles that ids and urls tie to it, directly or through others.
 Just those are taken back to the day before the page's and run through all days since, with the
-edits of other jobs in their places. The rows that come out differently are then exchanged.
+work of other jobs in its place. The rows that come out differently are then exchanged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -19,34 +19,20 @@ from pyspark.sql import functions as F
 from lotwatch.operators import journal
 from lotwatch.operators.cards import AD_DAY
 from lotwatch.operators.crawl_day import CARD_OUTCOMES, RETIREMENTS, DayEffects, crawl_day
-from lotwatch.operators.history import VIN_DAY
+from lotwatch.operators.history import VIN_DAY, without_logged_days
 from lotwatch.operators.journal import CRAWL_STEP, JOURNAL, OUTSIDE_EDITS
 from lotwatch.operators.pages import FETCH
+from lotwatch.plans import between_crawls
+from lotwatch.plans.between_crawls import FEED_SIGHTINGS, PAGE_SIGHTINGS, JobEffects
 from lotwatch.plans.parsed_pages import ParsedPages
 from lotwatch.scaling.components import reachable
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day, rows_per_day
 from lotwatch.scaling.workspace import checkpoint, written_table
-from lotwatch.sources.store import PINS, Draft, Store
+from lotwatch.sources.store import Draft
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, Table
 
-# The version that the last crawl run left, which the next one compares the listings with.
-_PIN = "crawl"
-
-
-def record_outside_edits(store: Store, draft: Draft, newest_day: str | None) -> None:
-    """Note what other jobs did to the listings since the crawl, then at ``newest_day``, last ran.
-
-    Every commit in which the crawl changes the listings must begin with this.
-    """
-    pins = draft.notes.setdefault(PINS, {})
-    last_run, pins[_PIN] = pins.get(_PIN), draft.version
-    if not newest_day or draft.changed_at(LISTINGS) <= last_run:
-        return
-    edits = journal.differences(store.snapshot(last_run).read(LISTINGS), draft.read(LISTINGS))
-    placed = edits.selectExpr("*", f"{draft.version} AS step", f"DATE '{newest_day}' AS obs_date")
-    draft.append(OUTSIDE_EDITS, placed)
-    draft.append(JOURNAL, JOURNAL.conform(draft.last_written(OUTSIDE_EDITS)))
+_STEP = ["obs_date", "step"]
 
 
 def replay(draft: Draft, late: ParsedPages, rates: Mapping[str, float]) -> None:
@@ -109,6 +95,9 @@ class _Concerned:
             .union(edited.select("vin", "before.listing_id", "before.url"))
             .union(edits.select("vin", "after.listing_id", "after.url"))
         )
+        for job, seen in between_crawls.kept_inputs(draft, days).items():
+            if job in (FEED_SIGHTINGS, PAGE_SIGHTINGS):
+                forms = forms.union(seen.select("vin", "oldest.listing_id", "oldest.url"))
         ties = (
             _ties(forms, "vin", "listing_id")
             .union(_ties(forms, "vin", "url"))
@@ -121,15 +110,15 @@ class _Concerned:
         return cls(reachable(ties, ads.union(late.details.select(_node("url"))).toDF("node")))
 
     def ads(self, rows: DataFrame) -> DataFrame:
-        return self._having("listing_id", rows)
+        return self.having("listing_id", rows)
 
     def pages(self, rows: DataFrame) -> DataFrame:
-        return self._having("url", rows)
+        return self.having("url", rows)
 
     def vehicles(self, rows: DataFrame) -> DataFrame:
-        return self._having("vin", rows)
+        return self.having("vin", rows)
 
-    def _having(self, name: str, rows: DataFrame) -> DataFrame:
+    def having(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.join(self.nodes, _node(name) == F.col("node"), "left_semi")
 
 
@@ -140,17 +129,18 @@ def _run_again(
     logged: DataFrame,
     rates: Mapping[str, float],
 ) -> DayEffects:
-    """All the concerned ``listings`` after the days and the edits between, and all rows added."""
+    """All the concerned ``listings`` after the days and the jobs between, and all rows added."""
     parsed = ParsedPages.stored(draft, rates)
     with_cards = concerned.ads(parsed.cards()).select("obs_date")
     with_pages = concerned.pages(parsed.details).select("obs_date")
     edits = checkpoint(concerned.vehicles(draft.read(OUTSIDE_EDITS, rates)))
     steps = with_cards.union(with_pages).withColumn("step", F.lit(CRAWL_STEP))
-    steps = steps.union(edits.select("obs_date", "step")).distinct()
+    steps = steps.union(edits.select(_STEP)).distinct()
+    repeatable = _repeatable_steps(draft, concerned, list(rates))
 
     tables = PRICE_HISTORY, RETIREMENTS, CARD_OUTCOMES, JOURNAL
     added = prices, retirements, outcomes, entries = [[t.empty(draft.spark)] for t in tables]
-    for day, step in sorted(steps.collect()):
+    for day, step in sorted([*steps.collect(), *repeatable]):
         if step == CRAWL_STEP:
             effects = _run_day(draft, concerned, listings, logged, day, rates[str(day)])
             prices.append(effects.prices)
@@ -159,6 +149,17 @@ def _run_again(
             entries.append(effects.journal)
             untouched = listings.join(effects.journal, "vin", "left_anti")
             listings = written_table(untouched.unionByName(effects.listings))
+        elif (day, step) in repeatable:
+            touched, offers = map(written_table, repeatable[day, step](listings))
+            if dates := list(map(str, rows_per_day(offers, "date"))):
+                settled = concerned.vehicles(draft.read(PRICE_HISTORY, set(dates) - set(rates)))
+                taken = reduce(DataFrame.unionByName, [settled, logged, *prices])
+                prices.append(written_table(without_logged_days(offers, taken)))
+                logged = logged.unionByName(prices[-1])
+            of_step = touched.selectExpr("vin", f"{step} AS step", f"DATE '{day}' AS obs_date")
+            entries.append(journal.edit_entries(listings, of_step))
+            untouched = listings.join(touched, "vin", "left_anti")
+            listings = written_table(untouched.unionByName(touched))
         else:
             of_step = edits.where(F.col("step") == step)
             entries.append(journal.edit_entries(listings, of_step))
@@ -166,6 +167,19 @@ def _run_again(
     return DayEffects(listings, *(reduce(DataFrame.unionByName, parts) for parts in added))
 
 
+def _repeatable_steps(
+    draft: Draft, concerned: _Concerned, days: Sequence[str]
+) -> dict[tuple[date, int], Callable[[DataFrame], JobEffects]]:
+    """By day and step, the jobs whose input concerns the replay, as functions of the listings."""
+    steps = {}
+    for job, inputs in between_crawls.kept_inputs(draft, days).items():
+        inputs = written_table(concerned.having(job.key, inputs))
+        for day, step in inputs.select(_STEP).distinct().collect():
+            given = inputs.where(F.col("step") == step).drop(*_STEP)
+            steps[day, step] = partial(job.run, given)
+    return steps
+
+
 def _run_day(
     draft: Draft,
     concerned: _Concerned,

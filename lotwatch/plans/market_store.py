@@ -1,7 +1,8 @@
 """Creating the market store and bringing backlogs of records into it.
 
 Each job is one commit. It can be stopped at any point and run again. Saving records or
-verifications shuffles and writes only the listings that they name.
+verifications shuffles and writes only the listings that they name, and keeps its input for the
+replay of late pages.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.functions.titles import DEFAULT_RULES, TitleRules
 from lotwatch.operators import cleaning, history, merge, quality, verification
 from lotwatch.operators.cards import FEED_ORDER, PAGE_ORDER
+from lotwatch.plans import between_crawls
+from lotwatch.plans.between_crawls import FEED_SIGHTINGS, PAGE_SIGHTINGS, VERDICTS
 from lotwatch.scaling.bloom import possible_matches
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day, rows_per_day
@@ -76,6 +79,8 @@ def write_listings(draft: Draft, changed: DataFrame) -> None:
 
 def _merge_listings(draft: Draft, records: DataFrame, order: Sequence[str] = FEED_ORDER) -> None:
     seen = checkpoint(merge.sightings(records, order))
+    job = FEED_SIGHTINGS if order == FEED_ORDER else PAGE_SIGHTINGS
+    between_crawls.keep_input(draft, job, seen, seen)
     stored = possible_matches(draft.read(LISTINGS), seen, ["vin"])
     write_listings(draft, merge.sighted_listings(stored, seen))
 
@@ -118,8 +123,10 @@ def save_records(store_dir: str, listing_records: DataFrame) -> None:
     _save_both(store_dir, listing_records, PAGE_ORDER)
 
 
-def _verify_listings(draft: Draft, verifications: DataFrame) -> None:
+def _verify_listings(draft: Draft, verifications: DataFrame, waiting_prices: DataFrame) -> None:
     judged = checkpoint(verification.verdicts(verifications))
+    given = between_crawls.with_waiting_prices(judged, waiting_prices)
+    between_crawls.keep_input(draft, VERDICTS, given, judged)
     stored = possible_matches(draft.read(LISTINGS), judged, ["vin"])
     write_listings(draft, verification.judged_listings(stored, judged))
 
@@ -127,7 +134,7 @@ def _verify_listings(draft: Draft, verifications: DataFrame) -> None:
 def save_verifications(store_dir: str, verifications: DataFrame) -> DataFrame:
     """Apply verification results to the stored listings, and return the listings as written."""
     with open_store(verifications.sparkSession, store_dir).commit() as draft:
-        _verify_listings(draft, verifications)
+        _verify_listings(draft, verifications, PRICE_HISTORY.empty(draft.spark))
     return draft.read(LISTINGS)
 
 
@@ -139,12 +146,15 @@ def save_verified_prices(store_dir: str, verifications: DataFrame) -> DataFrame:
     """
     with open_store(verifications.sparkSession, store_dir).commit() as draft:
         found = verification.verified_prices(verifications)
-        prices = history.daily_prices(found).join(draft.read(LISTINGS), "vin", "left_semi")
+        prices, waiting = (
+            history.daily_prices(found).join(draft.read(LISTINGS), "vin", how)
+            for how in ("left_semi", "left_anti")
+        )
         logged = draft.read(PRICE_HISTORY, rows_per_day(found, "date"))
         new = gathered_by_day(history.without_logged_days(prices, logged), "date")
         run_together(
             draft.spark,
-            lambda: _verify_listings(draft, verifications),
+            lambda: _verify_listings(draft, verifications, waiting),
             lambda: draft.append(PRICE_HISTORY, new),
         )
     return draft.last_written(PRICE_HISTORY)

@@ -260,6 +260,20 @@ class Market:
                 self.prices[vin, day] = check["logged_price"] = specs["price"]
         return checks
 
+    def save_checks(self, checks: list[dict], log_prices: bool) -> None:
+        seen_before = {vin: row["last_seen"] or date.min for vin, row in self.listings.items()}
+        for check in sorted(checks, key=lambda check: (check["obs_date"], check["seq"])):
+            vin, day, price = check["vin"], check["obs_date"], check["price"]
+            row = self.listings.get(vin)
+            if row and check["outcome"] == "unlisted":
+                row["status"] = "inactive"
+            elif row and check["outcome"] == "listed":
+                row["last_seen"] = max(row["last_seen"] or day, day)
+                if price and day >= seen_before[vin]:
+                    row["price"] = price
+                if price and log_prices:
+                    self.prices.setdefault((vin, day), price)
+
     def run_day(self, day: date, result_pages: list[dict], detail_pages: list[dict]) -> None:
         searches = [page for page in result_pages if page["obs_date"] == day]
         made = records(searches, detail_pages, list(self.listings.values()))

@@ -197,6 +197,69 @@ def a_relisting_and_a_retirement_by_other_jobs_survive_a_replay(lot):
     assert_rows(logged, expected)
 
 
+def saved_checks_reach_the_vehicles_that_late_pages_bring(lot, log_prices):
+    def checked(seq, day, vin, price=None, outcome="listed"):
+        return dict(seq=seq, obs_date=june(day), vin=vin, outcome=outcome, price=price)
+
+    lot.start_with([listing("S1", "stored"), listing("S2", "sold")])
+    first = [search(1, 1, a=101, b=201), detail(2, 1, "sold", "S2", unlisted=True)]
+    late = [detail(3, 1, "a", "A1", 101), detail(4, 1, "b", "B1", 201)]
+    late.append(search(5, 1, page=2, stored=450, sold=460, b=1))
+    last = [search(6, 3, b=203, c=303), detail(7, 3, "c", "C1", 303)]
+    checks = [checked(1, 2, "A1", outcome="unlisted"), checked(2, 2, "S2", outcome="unlisted")]
+    checks += [checked(3, 1, "B1", 191), checked(4, 2, "B1", 192), checked(5, 2, "B1", 182)]
+    checks += [checked(6, 3, "B1", 193), checked(7, 2, "S1"), checked(8, 2, "C1", 292)]
+    save = market_store.save_verified_prices if log_prices else market_store.save_verifications
+
+    lot.deliver(*first)
+    save(lot.store.root, lot.rows(VERIFICATIONS, *checks, *checks))
+    lot.deliver(*last)
+    lot.deliver(*late[:2])
+    lot.deliver(*late)
+
+    lot.expect(*first, *late)
+    lot.plain.save_checks(checks, log_prices)
+    then = daily.listings_as_of(lot.spark, lot.store.root, june(2))
+    assert_rows(then, as_tuples(lot.plain.listings.values(), LISTINGS.columns))
+    lot.expect(*last)
+    retired = [vin for vin, row in lot.plain.listings.items() if row["status"] == "inactive"]
+    assert sorted(retired) == ["A1", "S2"] and lot.plain.listings["S1"]["price"] == 450
+    assert lot.plain.prices["B1", june(3)] == (193 if log_prices else 203)
+    lot.check()
+
+
+def a_verification_on_its_own_reaches_the_vehicles_that_late_pages_bring(lot):
+    lot.start_with([listing("S1", "stored")])
+    first = search(1, 1, a=101, b=201)
+    late = [detail(2, 1, "a", "A1", 101), detail(3, 1, "b", "B1", 201)]
+    late.append(search(4, 1, page=2, stored=450))
+    fetched = [detail(5, 2, "a", "A1", unlisted=True), detail(6, 2, "stored", "S1")]
+    fetched += [detail(7, 2, "b", "B1", 192), detail(8, 2, "b", "B1", 182)]
+
+    lot.deliver(first)
+    daily.verify_stale_listings(lot.store.root, june(2), lot.rows(DETAIL_PAGES, *fetched))
+    lot.deliver(*late)
+
+    lot.expect(first, *late)
+    lot.plain.verify(june(2), fetched)
+    # Only crawl days write retirements.
+    assert lot.plain.retired.pop() == ("A1", june(2)) and lot.plain.prices["B1", june(2)] == 192
+    lot.check()
+
+
+def a_record_that_changed_nothing_at_the_time_still_has_the_last_word(lot):
+    lot.start_with([listing("S1", "stored")])
+    first = search(1, 1, stored=490, twin=480)
+    late = detail(2, 1, "twin", "S1", 480)
+    record = dict(seq=1, obs_date=june(1), vin="S1", listing_id="stored", price=490)
+    lot.deliver(first)
+    market_store.save_listings(lot.store.root, lot.rows(OBSERVATIONS, record))
+    lot.deliver(late)
+    lot.expect(first, late)
+    lot.plain.save(record)
+    lot.check()
+
+
 def only_the_vehicles_concerned_are_written(lot):
     def vins_written(table, job, *given):
         folder = Path(lot.store.root, table.name)
@@ -235,6 +298,10 @@ STORIES = [
     told(a_skipped_day_takes_its_place_and_its_early_detail_pages_count),
     told(an_earlier_attempt_that_comes_late_takes_back_what_a_later_one_gave, "fetch log"),
     told(a_relisting_and_a_retirement_by_other_jobs_survive_a_replay),
+    told(saved_checks_reach_the_vehicles_that_late_pages_bring, log_prices=True),
+    told(saved_checks_reach_the_vehicles_that_late_pages_bring, "fetch log", log_prices=False),
+    told(a_verification_on_its_own_reaches_the_vehicles_that_late_pages_bring, "daily run"),
+    told(a_record_that_changed_nothing_at_the_time_still_has_the_last_word),
     told(only_the_vehicles_concerned_are_written),
 ]
 
