@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import TitleRules
+from lotwatch.operators import crawl_day
 from lotwatch.operators.cards import LISTING_RECORDS
 from lotwatch.operators.legacy import LEGACY_LISTINGS
 from lotwatch.operators.reports import format_report
@@ -160,6 +161,21 @@ def unresolved_cards(spark: SparkSession, args: Namespace) -> None:
     _deliver(daily.current_unresolved_cards(spark, args.store), args)
 
 
+@command("--store", "--readable", "--to", "--format")
+def missing_pages(spark: SparkSession, args: Namespace) -> None:
+    """Show the detail pages that unresolved cards wait for, the most rewarding first."""
+    _stored(spark, args.store, tables.LISTINGS.name)
+    missing = crawl_day.missing_pages(daily.current_unresolved_cards(spark, args.store))
+    _deliver(missing.orderBy(missing.cards_released.desc(), "obs_date", "url"), args)
+
+
+@command("--store", "--day", "--readable", "--to", "--format")
+def listings_as_of(spark: SparkSession, args: Namespace) -> None:
+    """Show the listings as they stood at the end of a past day, late pages included."""
+    _stored(spark, args.store, tables.LISTINGS.name)
+    _deliver(daily.listings_as_of(spark, args.store, args.day), args)
+
+
 @command("--store", "--data", "--day")
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Check the listings not seen on a day against their detail pages."""

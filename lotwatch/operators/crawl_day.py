@@ -129,3 +129,21 @@ def unresolved_cards(outcomes: DataFrame) -> DataFrame:
             *_CARD, "reason", f"next_record.{day} AS identified_on", "next_record.vin AS later_vin"
         )
     )
+
+
+def missing_pages(unresolved: DataFrame) -> DataFrame:
+    """The detail pages that ``unresolved_cards`` wait for, with what delivering each would release.
+
+    A page that shows a vin releases the cards of its ``ads`` on its day, and their unresolved cards
+    of all later days, up to ``last_card_on``. Each page is counted as if it alone came.
+    """
+    ad, day = AD_DAY
+    from_then_on = Window.partitionBy(ad).orderBy(F.desc(day))
+    ahead = {"cards": F.count("*").over(from_then_on), "last": F.max(day).over(from_then_on)}
+    return (
+        unresolved.withColumns(ahead)
+        .where("reason = 'no_page'")
+        .groupBy(FETCH)
+        .agg(F.count("*"), F.sum("cards"), F.max("last"))
+        .toDF(*FETCH, "ads", "cards_released", "last_card_on")
+    )

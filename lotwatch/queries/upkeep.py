@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.titles import TitleRules
-from lotwatch.operators import history, merge, quality
+from lotwatch.operators import crawl_day, history, merge, quality
 from lotwatch.operators.selection import Selection
 from lotwatch.plans import daily, market_store, publish
 from lotwatch.queries import inputs
@@ -171,6 +171,20 @@ def unresolved_cards(spark: SparkSession, data_dir: str, site_root: str = SITE_R
     return daily.unresolved_cards(store.root, *_pages(spark, data_dir), site_root)
 
 
+def missing_pages(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:
+    """The detail pages that the crawl days lacked, and how many cards each would release."""
+    return crawl_day.missing_pages(unresolved_cards(spark, data_dir, site_root))
+
+
+def listings_as_of(
+    spark: SparkSession, data_dir: str, day: date = CRAWL_DAY, site_root: str = SITE_ROOT
+) -> DataFrame:
+    """The listings at the end of a past day, out of a store that has run all crawl days."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
+    daily.crawl_backfill(store.root, *_pages(spark, data_dir), site_root)
+    return daily.listings_as_of(spark, store.root, day)
+
+
 def crawl_from_fetch_log(
     spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT
 ) -> DataFrame:

@@ -103,6 +103,32 @@ def test_crawl_backfill(result, data_dir):
     assert_same(result, market.with_history_totals())
 
 
+@pytest.mark.parametrize("query", [upkeep.listings_as_of])
+def test_listings_as_of(result, data_dir):
+    market, (searches, details) = stored_market(data_dir), pages(data_dir)
+    days = sorted({page["obs_date"] for page in searches})
+    assert days[-1] > CRAWL_DAY
+    for day in days[: days.index(CRAWL_DAY) + 1]:
+        market.run_day(day, searches, details)
+    assert_same(result, market.listings.values())
+
+
+@pytest.mark.parametrize("query", [upkeep.missing_pages])
+def test_missing_pages(result, data_dir):
+    market, (searches, details) = stored_market(data_dir), pages(data_dir)
+    for day in sorted({page["obs_date"] for page in searches}):
+        market.run_day(day, searches, details)
+    ads, expected = defaultdict(set), []
+    for card in market.unresolved:
+        if card["reason"] == "no_page":
+            ads[card["url"], card["obs_date"]].add(card["listing_id"])
+    for (url, day), waiting in ads.items():
+        days = [card["obs_date"] for card in market.unresolved if card["listing_id"] in waiting]
+        expected.append((url, day, len(waiting), sum(other >= day for other in days), max(days)))
+    assert expected
+    assert_rows(result.rows, expected)
+
+
 @pytest.mark.parametrize("query", [upkeep.unresolved_cards])
 def test_unresolved_cards(result, data_dir):
     market, (searches, details) = stored_market(data_dir), pages(data_dir)
