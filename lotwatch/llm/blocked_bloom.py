@@ -67,19 +67,16 @@ def might_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (words[block] & bits).all(axis=1)
 
 
-class FilteredList(NamedTuple):
-    """A stored table of distinct ``key`` strings with their ``entry``, and the keys' filter."""
+class BlockedFilter(NamedTuple):
+    """The broadcast filter of a set of strings."""
 
-    entries: DataFrame
     words: Broadcast
 
     @classmethod
-    def of(cls, entries: DataFrame, size: FilterSize = FilterSize()) -> FilteredList:
-        """Null keys are left out. Of several entries for a key, the greatest counts."""
-        named = entries.where("key IS NOT NULL")
-        stored = written_table(named.groupBy("key").agg(F.max("entry").alias("entry")))
-        words = build_filter(stored.select(F.xxhash64("key")), size.blocks(stored.count()))
-        return cls(stored, stored.sparkSession.sparkContext.broadcast(words))
+    def of(cls, keys: DataFrame, size: FilterSize = FilterSize()) -> BlockedFilter:
+        """From a table of distinct ``key`` strings, which is read twice."""
+        words = build_filter(keys.select(F.xxhash64("key")), size.blocks(keys.count()))
+        return cls(keys.sparkSession.sparkContext.broadcast(words))
 
     def possible_hits(self, keys: Column) -> Column:
         """Those of an array of keys that pass the filter. Only their hashes go to Python."""
@@ -93,6 +90,20 @@ class FilteredList(NamedTuple):
         passed = probe(F.transform(keys, lambda key: F.xxhash64(key)))
         return F.array_compact(F.zip_with(passed, keys, lambda passes, key: F.when(passes, key)))
 
+
+class FilteredList(NamedTuple):
+    """A stored table of distinct ``key`` strings with their ``entry``, and the keys' filter."""
+
+    entries: DataFrame
+    keys: BlockedFilter
+
+    @classmethod
+    def of(cls, entries: DataFrame, size: FilterSize = FilterSize()) -> FilteredList:
+        """Null keys are left out. Of several entries for a key, the greatest counts."""
+        named = entries.where("key IS NOT NULL")
+        stored = written_table(named.groupBy("key").agg(F.max("entry").alias("entry")))
+        return cls(stored, BlockedFilter.of(stored, size))
+
     def greatest_entry(
         self, rows: DataFrame, keys: Column, result: str, spread_by: Sequence[str]
     ) -> DataFrame:
@@ -103,7 +114,7 @@ class FilteredList(NamedTuple):
         possible hit are, and those of a hot key are dealt out by their ``spread_by`` columns.
         """
         hits = spare_name(rows, "_hits")
-        probed, has_hits = rows.withColumn(hits, self.possible_hits(keys)), F.size(hits) > 0
+        probed, has_hits = rows.withColumn(hits, self.keys.possible_hits(keys)), F.size(hits) > 0
         asked = written_table(probed.select(hits).distinct().toDF("hits"))
         each = asked.selectExpr("hits", "explode(hits) AS key")
         wanted = each.select("key").distinct().hint("shuffle_hash")

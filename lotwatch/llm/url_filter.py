@@ -4,6 +4,9 @@ A url list holds rules, each for a host with its subdomains and the start of a p
 blocked pages. A url is spelt out as the few keys under which the list could name it: its canonical
 form, and its host's suffixes with its path's prefixes. Blocked Bloom filters turn most of those
 away in the scan, and an exact hash join decides the rest.
+
+The suffixes are tried alone first, and only those that may have a rule are combined with prefixes.
+So a url of an unlisted host costs a probe per label, however varied the rules' paths are.
 """
 
 from __future__ import annotations
@@ -14,18 +17,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import spare_name
-from lotwatch.llm.blocked_bloom import FilteredList, FilterSize
+from lotwatch.llm.blocked_bloom import BlockedFilter, FilteredList, FilterSize
 from lotwatch.llm.urls import canonical_url, host_of, lower_ascii, path_of
+from lotwatch.scaling.workspace import written_table
 
 ALLOW, BLOCK = "allow", "block"
 
 
 class UrlList(NamedTuple):
-    """Rules and blocked pages. A rule's shape is its number of host labels and path length."""
+    """Blocked pages and rules, with the rules' hosts and the sizes of their hosts and paths."""
 
-    rules: FilteredList
-    shapes: list[list[int]]
     pages: FilteredList
+    rules: FilteredList
+    hosts: BlockedFilter
+    label_counts: list[int]
+    path_lengths: list[int]
 
 
 def compile_url_list(
@@ -46,12 +52,13 @@ def compile_url_list(
         "verdict",
         F.concat(host, path).alias("rule"),
     )
-    shapes = usable.select(F.array(F.size(F.split(host, r"\.")), F.length(path))).distinct()
+    sizes = F.size(F.split(host, r"\.")), F.length(path)
     pages = blocked_pages.select(canonical_url(F.col("url")), F.lit(BLOCK))
     return UrlList(
-        FilteredList.of(usable.select(_rule_key(host, path), entry).toDF("key", "entry"), size),
-        sorted(shape for (shape,) in shapes.collect()),
         FilteredList.of(pages.toDF("key", "entry"), size),
+        FilteredList.of(usable.select(_rule_key(host, path), entry).toDF("key", "entry"), size),
+        BlockedFilter.of(written_table(usable.select(host.alias("key")).distinct()), size),
+        *map(sorted, usable.select(*map(F.collect_set, sizes)).first()),
     )
 
 
@@ -82,19 +89,29 @@ def _rule_key(host: Column, path: Column) -> Column:
     return F.concat_ws("#", host, path)
 
 
+def _numbers(values: list[int]) -> Column:
+    return F.from_json(F.lit(str(values)), "array<int>")
+
+
 def _judged(pages: DataFrame, url_list: UrlList, result: str) -> DataFrame:
     names = host, path, keys, rule, listed = [
         spare_name(pages, wish) for wish in ("_host", "_path", "_keys", "_rule", "_listed")
     ]
 
-    def shortened(shape: Column) -> Column:
-        suffix = F.call_function("substring_index", F.col(host), F.lit("."), -shape[0])
-        return _rule_key(suffix, F.left(path, shape[1]))
+    def suffix_of(labels: Column) -> Column:
+        return F.call_function("substring_index", F.col(host), F.lit("."), -labels)
+
+    def with_prefixes(suffix: Column) -> Column:
+        lengths = F.filter(_numbers(url_list.path_lengths), lambda size: size <= F.length(path))
+        return F.transform(lengths, lambda size: _rule_key(suffix, F.left(path, size)))
 
-    url, shapes = F.col("url"), F.from_json(F.lit(str(url_list.shapes)), "array<array<int>>")
+    url, suffixes = F.col("url"), F.transform(_numbers(url_list.label_counts), suffix_of)
     spread_by = [name for name in ("page_id", "url") if name in pages.columns]
     rows = pages.withColumns({host: host_of(url), path: path_of(url)})
-    rows = rows.withColumn(keys, F.array_distinct(F.transform(shapes, shortened)))
+    with_rules = url_list.hosts.possible_hits(F.array_distinct(suffixes))
+    rule_keys = F.flatten(F.transform(with_rules, with_prefixes))
+    # Spark fails if it inlines these into the next probe. Exploding an array of one prevents that.
+    rows = rows.withColumn(keys, F.explode(F.array(rule_keys)))
     rows = url_list.rules.greatest_entry(rows, F.col(keys), rule, spread_by)
     rows = rows.withColumn(keys, F.array_compact(F.array(canonical_url(url))))
     rows = url_list.pages.greatest_entry(rows, F.col(keys), listed, spread_by)

@@ -41,7 +41,9 @@ def canonical_url(url: Column) -> Column:
     """
     host = F.regexp_replace(host_of(url), _HOST_TRIMMINGS, "")
     segments = F.split(_with_plain_escapes(path_of(url)), "/")
-    path = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), _descend), "/")
+    # An array of one lets the segments be computed once and used twice.
+    steps = F.array(F.array_remove(F.array_remove(segments, ""), "."))
+    path = F.array_join(F.transform(steps, _resolved)[0], "/")
     parameters = F.split(_with_plain_escapes(_part(url, 3)), "&")
     telling = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.array_sort(telling), "&"), F.lit(""))
@@ -52,10 +54,15 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.nvl(url, F.lit("")), _PARTS, group)
 
 
+def _resolved(segments: Column) -> Column:
+    """Walking a path copies it at every step, so only one that goes up is walked."""
+    walked = F.aggregate(segments, F.array().cast("array<string>"), _descend)
+    return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+
+
 def _descend(path: Column, segment: Column) -> Column:
     parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
-    moved = F.when(segment == "..", parent).when(segment.isin("", "."), path)
-    return moved.otherwise(F.array_append(path, segment))
+    return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
 
 
 def _with_plain_escapes(text: Column) -> Column:

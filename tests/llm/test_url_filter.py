@@ -34,6 +34,7 @@ ODD_URLS = [
     *(None, "", "net/", "://", "http://net", "http://NET/", "http://a.net:80/", "http://anet/"),
     *("http://a.net?/x", "http://a.net#/x", "x?to=http://a.net/http://b.org/", "http://a\n.net/\n"),
     *("http://ÄB.net/é", "http://a.net/" + "x" * 200_000, "http://" + "a." * 20_000 + "net/"),
+    "http://trap.example" + "/again" * 100_000,
 ]
 
 
