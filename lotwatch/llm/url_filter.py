@@ -23,6 +23,11 @@ from lotwatch.scaling.workspace import written_table
 
 ALLOW, BLOCK = "allow", "block"
 
+# A verdict or a hosts file's dead-end address, then a host and the start of a path, then a comment.
+_RULE_LINE = r"""(?x) \A \uFEFF? \s*+
+    (?: (?: (allow|block) | 0\.0\.0\.0 | 127\.0\.0\.1 ) (?:\s++|\z) )?+
+    (?: \*?\. )? ([^\s/?\#!*|^]++) (?<!:) (/[^\s?\#]*+)? (?: \s++ \#.* | \s* ) \z"""
+
 
 class UrlList(NamedTuple):
     """Blocked pages and rules, with the rules' hosts and the sizes of their hosts and paths."""
@@ -34,6 +39,23 @@ class UrlList(NamedTuple):
     path_lengths: list[int]
 
 
+def parse_rules(lines: DataFrame) -> DataFrame:
+    """Read ``host``, ``path`` and ``verdict`` from the ``value`` of each line of a text list.
+
+    A line is "allow example.net/en/", "block example.net", or without a verdict, which blocks. The
+    lines of a hosts file, as in "0.0.0.0 ads.example", block too. A leading "*." or "." is left
+    out. Null and blank lines and comments after # or ! give no row. Any other line comes back with
+    a null host, so that it can be reported; ``compile_url_list`` ignores it.
+    """
+    verdict, host, path = (F.regexp_extract("value", _RULE_LINE, group) for group in (1, 2, 3))
+    return lines.where(~F.col("value").rlike(r"\A\uFEFF?\s*+([#!]|\z)")).select(
+        F.nullif(host, F.lit("")).alias("host"),
+        path.alias("path"),
+        F.when(verdict == ALLOW, ALLOW).otherwise(BLOCK).alias("verdict"),
+        F.col("value").alias("line"),
+    )
+
+
 def compile_url_list(
     rules: DataFrame, blocked_pages: DataFrame, size: FilterSize = FilterSize()
 ) -> UrlList:

@@ -114,6 +114,25 @@ def test_pages_stay_where_they_are_while_the_answers_fit_a_broadcast(spark, caps
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
+def test_rules_are_read_from_the_lines_of_common_lists(spark):
+    understood = {
+        "allow example.net/en/": ("example.net", "/en/", "allow"),
+        "\ufeff block\tnet/  # all of it": ("net", "/", "block"),
+        "0.0.0.0 ads.example": ("ads.example", "", "block"),
+        "127.0.0.1\tÄ.example\r": ("Ä.example", "", "block"),
+        "127.0.0.10/x": ("127.0.0.10", "/x", "block"),
+        "*.spam.example": ("spam.example", "", "block"),
+        "allowed.example": ("allowed.example", "", "block"),
+    }
+    malformed = ["allow", "allow ", "permit a.net", "a.net/?q=1", "a.*.net", "/path", "a.net b.net"]
+    malformed += ["http://a.net/x", "||a.net^"]
+    texts = [*understood, *malformed, None, "", "  ", "# note", " ! note"]
+    lines = frame(spark, Table("lines", dict(value=STRING)), *(dict(value=text) for text in texts))
+    rules = {row.line: row[:3] for row in url_filter.parse_rules(lines).collect()}
+    assert {line: rule for line, rule in rules.items() if rule[0]} == understood
+    assert rules.keys() - understood.keys() == set(malformed)
+
+
 def test_an_empty_list_and_no_pages(spark):
     url_list = compiled(spark, [], [])
     assert url_filter.judge_urls(PAGES.empty(spark), url_list).collect() == []
