@@ -3,9 +3,9 @@
 A late page changes what such a job would have met: it may bring the very vehicle that a check
 found sold. So the jobs that save records or verify listings keep their input, reduced to one row
 per vin or url, and a replay runs them again. Of any other job only the edits are known, from
-comparing the listings before and after.
+comparing the listings before and after; a stream also keeps the checks that met no vehicle.
 
-Both are filed under the newest crawl day, with the store's version as their step. A store that no
+All are filed under the newest crawl day, with the store's version as their step. A store that no
 crawl has run on keeps nothing.
 """
 
@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.operators import journal, merge, verification
+from lotwatch.operators import history, journal, merge, verification
 from lotwatch.operators.journal import JOURNAL, OUTSIDE_EDITS
 from lotwatch.sources.store import PINS, Draft, Snapshot, Store
 from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY, Table
@@ -109,12 +109,21 @@ def keep_input(draft: Draft, job: RepeatableJob, given: DataFrame, vins: DataFra
     if not newest_crawl_day(draft):
         return
     record_outside_edits(draft)
-    kept = _filed(given, draft, draft.version)
-    draft.append(Table.like(job.table, kept.schema, partition_by=["obs_date"]), kept)
+    _append_input(draft, job, given)
     found = journal.rows_before(draft.read(LISTINGS), vins.select("vin"))
     draft.append(JOURNAL, JOURNAL.conform(_filed(found, draft, draft.version)))
 
 
+def keep_unmatched_checks(
+    draft: Draft, checks: DataFrame, matched: DataFrame, logs_prices: bool
+) -> None:
+    """Keep a stream's ``checks`` of other vins than the ``matched``, since they leave no edit."""
+    if newest_crawl_day(draft):
+        unmatched = verification.verdicts(checks).join(matched, "vin", "left_anti")
+        found = verification.verified_prices(checks.where(F.lit(logs_prices)))
+        _append_input(draft, VERDICTS, with_waiting_prices(unmatched, history.daily_prices(found)))
+
+
 def kept_inputs(market: Snapshot, days: Iterable[str]) -> dict[RepeatableJob, DataFrame]:
     """What each kind of job was given after the crawl ``days``, with ``obs_date`` and ``step``."""
     return {
@@ -124,6 +133,11 @@ def kept_inputs(market: Snapshot, days: Iterable[str]) -> dict[RepeatableJob, Da
     }
 
 
+def _append_input(draft: Draft, job: RepeatableJob, given: DataFrame) -> None:
+    kept = _filed(given, draft, draft.version)
+    draft.append(Table.like(job.table, kept.schema, partition_by=["obs_date"]), kept)
+
+
 def _filed(rows: DataFrame, market: Snapshot, step: int) -> DataFrame:
     day = newest_crawl_day(market)
     return rows.selectExpr("*", f"{step}L AS step", f"DATE '{day}' AS obs_date")

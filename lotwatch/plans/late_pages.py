@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,11 +137,11 @@ def _run_again(
     edits = checkpoint(concerned.vehicles(draft.read(OUTSIDE_EDITS, rates)))
     steps = with_cards.union(with_pages).withColumn("step", F.lit(CRAWL_STEP))
     steps = steps.union(edits.select(_STEP)).distinct()
-    repeatable = _repeatable_steps(draft, concerned, list(rates))
+    steps = [(*step, None) for step in steps.collect()] + _kept_jobs(draft, concerned, list(rates))
 
     tables = PRICE_HISTORY, RETIREMENTS, CARD_OUTCOMES, JOURNAL
     added = prices, retirements, outcomes, entries = [[t.empty(draft.spark)] for t in tables]
-    for day, step in sorted([*steps.collect(), *repeatable]):
+    for day, step, job in sorted(steps, key=itemgetter(0, 1)):
         if step == CRAWL_STEP:
             effects = _run_day(draft, concerned, listings, logged, day, rates[str(day)])
             prices.append(effects.prices)
@@ -149,8 +150,8 @@ def _run_again(
             entries.append(effects.journal)
             untouched = listings.join(effects.journal, "vin", "left_anti")
             listings = written_table(untouched.unionByName(effects.listings))
-        elif (day, step) in repeatable:
-            touched, offers = map(written_table, repeatable[day, step](listings))
+        elif job:
+            touched, offers = map(written_table, job(listings))
             if dates := list(map(str, rows_per_day(offers, "date"))):
                 settled = concerned.vehicles(draft.read(PRICE_HISTORY, set(dates) - set(rates)))
                 taken = reduce(DataFrame.unionByName, [settled, logged, *prices])
@@ -167,16 +168,16 @@ def _run_again(
     return DayEffects(listings, *(reduce(DataFrame.unionByName, parts) for parts in added))
 
 
-def _repeatable_steps(
+def _kept_jobs(
     draft: Draft, concerned: _Concerned, days: Sequence[str]
-) -> dict[tuple[date, int], Callable[[DataFrame], JobEffects]]:
-    """By day and step, the jobs whose input concerns the replay, as functions of the listings."""
-    steps = {}
+) -> list[tuple[date, int, Callable[[DataFrame], JobEffects]]]:
+    """Each job whose input concerns the replay: its day, step and effect on the listings."""
+    steps = []
     for job, inputs in between_crawls.kept_inputs(draft, days).items():
         inputs = written_table(concerned.having(job.key, inputs))
         for day, step in inputs.select(_STEP).distinct().collect():
             given = inputs.where(F.col("step") == step).drop(*_STEP)
-            steps[day, step] = partial(job.run, given)
+            steps.append((day, step, partial(job.run, given)))
     return steps
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from lotwatch.operators import history, merge, verification
 from lotwatch.operators.history import VIN_DAY
+from lotwatch.plans.between_crawls import keep_unmatched_checks
 from lotwatch.plans.market_store import BASE_TABLES, open_store
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day, rows_per_day
@@ -133,6 +134,8 @@ def stream_verifications(
         judged = _verdicts(batch, "verdicts", batch.rows).withColumns(fresh)
         stored = batch.baseline.read_keys(LISTINGS, judged)
         batch.draft.upsert(LISTINGS, verification.judged_listings(stored, judged))
+        written = batch.draft.last_written(LISTINGS)
+        keep_unmatched_checks(batch.draft, batch.rows, written, logs_prices=False)
 
     store = open_store(verifications.sparkSession, store_dir)
     return commit_batches(verifications, store, "verdicts", apply, every, "append", [LISTINGS])
@@ -212,6 +215,7 @@ def stream_market_store(
             lambda: best_offers(records, checks, known),
         )
         _log_both_feeds(batch, offers, known, listings)
+        keep_unmatched_checks(batch.draft, checks, listings, logs_prices=True)
 
     store = open_store(observations.sparkSession, store_dir)
     both = (

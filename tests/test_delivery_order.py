@@ -25,7 +25,9 @@ from lotwatch.sources.tables import (
     PRICE_HISTORY,
     RESULT_PAGES,
     VERIFICATIONS,
+    stream_table,
 )
+from lotwatch.streaming.listings import stream_market_store, stream_verifications
 from tests import odd_market, plain_crawl
 from tests.compare import assert_rows
 from tests.rows import as_tuples, frame, june
@@ -228,6 +230,29 @@ def saved_checks_reach_the_vehicles_that_late_pages_bring(lot, log_prices):
     lot.check()
 
 
+def streamed_checks_reach_the_vehicles_that_late_pages_bring(lot, start, feeds):
+    lot.start_with([listing("S1", "stored")])
+    first = search(1, 1, a=101, b=201)
+    late = [detail(2, 1, "a", "A1", 101), detail(3, 1, "b", "B1", 201)]
+    late.append(search(4, 1, page=2, stored=450))
+    checks = [
+        dict(seq=1, obs_date=june(2), vin="A1", outcome="unlisted", price=None),
+        dict(seq=2, obs_date=june(2), vin="S1", outcome="unlisted", price=None),
+        dict(seq=3, obs_date=june(2), vin="B1", outcome="listed", price=192),
+    ]
+    (lot.folder / "feeds").mkdir()
+    folder = odd_market.write(lot.folder / "feeds", dict(verifications=checks))
+
+    lot.deliver(first)
+    arriving = (stream_table(lot.spark, folder, feed) for feed in feeds)
+    start(*arriving, lot.store.root).awaitTermination()
+    lot.deliver(*late)
+
+    lot.expect(first, *late)
+    lot.plain.save_checks(checks, log_prices=start is stream_market_store)
+    lot.check()
+
+
 def a_verification_on_its_own_reaches_the_vehicles_that_late_pages_bring(lot):
     lot.start_with([listing("S1", "stored")])
     first = search(1, 1, a=101, b=201)
@@ -300,6 +325,17 @@ STORIES = [
     told(a_relisting_and_a_retirement_by_other_jobs_survive_a_replay),
     told(saved_checks_reach_the_vehicles_that_late_pages_bring, log_prices=True),
     told(saved_checks_reach_the_vehicles_that_late_pages_bring, "fetch log", log_prices=False),
+    told(
+        streamed_checks_reach_the_vehicles_that_late_pages_bring,
+        start=stream_verifications,
+        feeds=[VERIFICATIONS],
+    ),
+    told(
+        streamed_checks_reach_the_vehicles_that_late_pages_bring,
+        "daily run",
+        start=stream_market_store,
+        feeds=[OBSERVATIONS, VERIFICATIONS],
+    ),
     told(a_verification_on_its_own_reaches_the_vehicles_that_late_pages_bring, "daily run"),
     told(a_record_that_changed_nothing_at_the_time_still_has_the_last_word),
     told(only_the_vehicles_concerned_are_written),
