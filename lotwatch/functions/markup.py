@@ -98,7 +98,10 @@ def _read_tag(tag: str) -> tuple[str, dict[str, str], str | None]:
 
 
 class Finder:
-    """Finds the elements that match any of some named selectors, in document order."""
+    """Finds the elements that match any of some named selectors, in document order.
+
+    What a card leaves open begins no selector for the cards inside it.
+    """
 
     def __init__(self, selectors: Mapping[str, str]):
         self._roles = {
@@ -120,6 +123,7 @@ class Finder:
         pieces, read_tag, enter = _MARKUP.split(html), self._read_tag, self._enter
         found, open_elements, awaited = [], [], defaultdict(int)
         begun, parent, page_end = _OUTSIDE, 0, len(pieces)
+        outer_card, around_cards = None, _OUTSIDE
         for position in range(1, page_end, 2):
             tag = pieces[position]
             if tag is None:
@@ -140,6 +144,10 @@ class Finder:
                 end = page_end if end_tag else position
                 matches = [Match(role, attributes, pieces, parent, position, end) for role in roles]
                 found += matches
+                if "card" in roles and matches[0].attribute(_CARD_ID):
+                    if not outer_card or outer_card.end < position:
+                        outer_card, around_cards = matches[0], begun
+                    inside, _ = enter(around_cards, name, attributes["class"])
             if end_tag:
                 open_elements.append((end_tag, begun, parent, matches))
                 awaited[end_tag] += 1

@@ -23,12 +23,15 @@ class Element:
                 yield child
                 yield from child.descendants()
 
-    def matches(self, steps: list[str]) -> bool:
+    def matches(self, steps: list[str], card: Element | None = None) -> bool:
+        """With a ``card``, the elements of other cards match no step."""
         tag, _, token = steps[-1].partition(".")
         if self.tag != tag or (token and token not in self.attributes.get("class", "").split()):
             return False
+        if card and self.innermost_card() not in (card, None):
+            return False
         above = self.parent
-        while steps[:-1] and above and not above.matches(steps[:-1]):
+        while steps[:-1] and above and not above.matches(steps[:-1], card):
             above = above.parent
         return above is not None
 
@@ -53,8 +56,8 @@ class Element:
 
     def field(self, selector: str, attribute: str | None = None) -> str | None:
         """Like ``first`` for a card, without the elements and text of the cards inside it."""
-        for element in self.select(selector):
-            if element.innermost_card() is self:
+        for element in self.descendants():
+            if element.matches(selector.split(), self):
                 own = (text for holder, text in element.texts() if holder.innermost_card() is self)
                 return element.attributes.get(attribute) if attribute else "".join(own).strip()
         return None

@@ -97,6 +97,15 @@ def test_an_unclosed_field_holds_no_text_of_another_card(field, opening):
     assert [found.get(field) for found in cards(resumed)] == ["123", None, None, None]
 
 
+def test_an_unclosed_dealer_box_makes_no_dealer_of_the_next_cards_badge():
+    box, badge = '<div class="dealer-name">', "<strong>Great deal</strong>"
+    inner = card(badge, "b") + card(f"{badge}{box}<strong>Own</strong></div>", "c")
+    found = cards(card(f"{box}{inner}<strong>Outer</strong>"))
+    assert [each.get("dealer") for each in found] == ["Outer", None, "Own"]
+    shared = cards(box + card("<strong>A</strong>" + card("<strong>B</strong>", "b")))
+    assert [each["dealer"] for each in shared] == ["A", "B"]
+
+
 def test_a_box_without_an_id_is_no_card_and_keeps_no_text_to_itself():
     assert cards(card(f'<h2 class="title">A{card("B", "")}C'))[0]["title"] == "ABC"
 
@@ -156,7 +165,7 @@ def test_one_pass_finds_what_a_full_tree_does(html):
 CARD_PIECES = [
     *(card("", listing_id).removesuffix("</div>") for listing_id in ("a", "b", "")),
     *OPEN_FIELDS.values(),
-    *("</div>", "</span>", "</h2>", "x", " y", "&amp;"),
+    *('<div class="dealer-name">', "<strong>", "</div>", "</span>", "</h2>", "x", " y", "&amp;"),
 ]
 
 
