@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import TitleRules
-from lotwatch.operators import crawl_day, history, journal, pages, verification
+from lotwatch.operators import crawl_day, history, journal, pages, revisions, verification
 from lotwatch.operators.crawl_day import CARD_OUTCOMES, RETIREMENTS, UNRESOLVED_CARDS
 from lotwatch.operators.crawls import Crawl, FetchLog, StoredPages
 from lotwatch.operators.journal import JOURNAL
@@ -83,9 +83,10 @@ def _apply_due_day(store: Store, day: str) -> None:
         )
 
 
-def _run_days(
+def run_days(
     store: Store, crawl: Crawl, shipping_rate: float, only_day: date | None = None
 ) -> list[date]:
+    """Take in a delivery and return the days run or redone. The cleaned table stays as it is."""
     redone = _receive(store, crawl, shipping_rate, only_day)
     due = sorted(day for day in store.snapshot().notes[_DUE] if day <= str(only_day or date.max))
     for day in due:
@@ -107,7 +108,7 @@ def daily_run(
     If later days have already run, they are brought into line from what the store kept of them.
     """
     store = open_store(result_pages.sparkSession, store_dir)
-    _run_days(store, StoredPages(result_pages, detail_pages, site_root), shipping_rate, day)
+    run_days(store, StoredPages(result_pages, detail_pages, site_root), shipping_rate, day)
     return current_cleaned(store.spark, store_dir, rules)
 
 
@@ -125,7 +126,7 @@ def crawl_backfill(
     cleaned table, so it is rebuilt once, at the end.
     """
     store = open_store(result_pages.sparkSession, store_dir)
-    applied = _run_days(store, StoredPages(result_pages, detail_pages, site_root), shipping_rate)
+    applied = run_days(store, StoredPages(result_pages, detail_pages, site_root), shipping_rate)
     current_cleaned(store.spark, store_dir, rules)
     return applied
 
@@ -139,7 +140,7 @@ def crawl_from_fetch_log(
 ) -> list[date]:
     """Like ``crawl_backfill`` for every day of the fetch log, even one without search pages."""
     store = open_store(fetch_log.sparkSession, store_dir)
-    applied = _run_days(store, FetchLog(fetch_log, site_root), shipping_rate)
+    applied = run_days(store, FetchLog(fetch_log, site_root), shipping_rate)
     current_cleaned(store.spark, store_dir, rules)
     return applied
 
@@ -183,6 +184,15 @@ def listings_as_of(spark: SparkSession, store_dir: str, day: date) -> DataFrame:
     return journal.rewound(journalled.read(LISTINGS), journalled.read(JOURNAL, later))
 
 
+def price_revisions(spark: SparkSession, store_dir: str, since_version: int = 0) -> DataFrame:
+    """The daily prices that late pages have added, corrected or removed since a store version.
+
+    A reader passes the greatest ``version`` that it has had, and so gets each revision once.
+    """
+    revised = Store(spark, store_dir).read(revisions.PRICE_REVISIONS)
+    return revisions.net_revisions(revised.where(revised["version"] > since_version))
+
+
 def verify_stale_listings(store_dir: str, day: date, detail_pages: DataFrame) -> DataFrame:
     """Run only the verification of a day. Returns each stale vin's outcome and logged price.
 

@@ -23,6 +23,7 @@ from lotwatch.operators.crawl_day import CARD_OUTCOMES, RETIREMENTS, DayEffects,
 from lotwatch.operators.history import VIN_DAY, without_logged_days
 from lotwatch.operators.journal import CRAWL_STEP, JOURNAL, OUTSIDE_EDITS
 from lotwatch.operators.pages import FETCH
+from lotwatch.operators.revisions import PRICE_REVISIONS, revised_prices
 from lotwatch.plans import between_crawls
 from lotwatch.plans.between_crawls import FEED_SIGHTINGS, PAGE_SIGHTINGS, JobEffects
 from lotwatch.plans.parsed_pages import ParsedPages
@@ -60,7 +61,7 @@ def replay(draft: Draft, late: ParsedPages, rates: Mapping[str, float]) -> None:
     run_together(
         draft.spark,
         partial(_exchange_listings, draft, old.listings, new.listings),
-        partial(_exchange, draft, PRICE_HISTORY, VIN_DAY, old.prices, new.prices),
+        partial(_exchange_prices, draft, old.prices, new.prices, days[-1]),
         partial(_exchange, draft, RETIREMENTS, retirement, old.retirements, new.retirements),
         partial(_exchange, draft, CARD_OUTCOMES, AD_DAY, old.outcomes, new.outcomes),
         partial(_exchange, draft, JOURNAL, entry, old.journal, new.journal),
@@ -197,13 +198,23 @@ def _run_day(
 
 def _exchange(
     draft: Draft, table: Table, key: Sequence[str], old: DataFrame, new: DataFrame
-) -> None:
-    """Put ``new`` rows in place of ``old`` ones. Only days that lose a row are rewritten."""
+) -> DataFrame:
+    """Put ``new`` rows in place of ``old`` ones, and return the ``_changes``.
+
+    Only days that lose a row are rewritten.
+    """
     (day,), changes = table.partition_by, _changes(table, old, new)
     gone = changes.where("is_gone")
     if days := list(rows_per_day(gone, day)):
         draft.replace_days(table, days, draft.read(table, days).join(gone, list(key), "left_anti"))
     draft.append(table, gathered_by_day(changes.where("NOT is_gone"), day))
+    return changes
+
+
+def _exchange_prices(draft: Draft, old: DataFrame, new: DataFrame, newest_day: str) -> None:
+    revised = revised_prices(_exchange(draft, PRICE_HISTORY, VIN_DAY, old, new))
+    filing = f"{draft.version}L AS version", f"DATE '{newest_day}' AS obs_date"
+    draft.append(PRICE_REVISIONS, revised.selectExpr("*", *filing))
 
 
 def _exchange_listings(draft: Draft, old: DataFrame, new: DataFrame) -> None:

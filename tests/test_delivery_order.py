@@ -285,6 +285,23 @@ def a_record_that_changed_nothing_at_the_time_still_has_the_last_word(lot):
     lot.check()
 
 
+def revisions_tell_each_reader_what_changed_since_its_version(lot):
+    def revised(since):
+        return daily.price_revisions(lot.spark, lot.store.root, since).drop("version")
+
+    lot.start_with([listing(vin, vin.lower()) for vin in "ABCD"])
+    lot.deliver(search(30, 1, a=10, b=20, d=40), search(31, 2, a=9))
+    assert_rows(revised(0), [])
+    lot.deliver(search(20, 1, a=11, c=30, d=40))
+    added, removed = ("C", june(1), "added", None, 30), ("B", june(1), "removed", 20, None)
+    assert_rows(revised(0), [("A", june(1), "corrected", 10, 11), added, removed])
+    read_up_to = daily.price_revisions(lot.spark, lot.store.root).first().version
+    lot.deliver(search(10, 1, a=10, b=21, c=30, d=40))
+    taken_back = [("A", june(1), "corrected", 11, 10), ("B", june(1), "added", None, 21)]
+    assert_rows(revised(read_up_to), taken_back)
+    assert_rows(revised(0), [("B", june(1), "corrected", 20, 21), added])
+
+
 def only_the_vehicles_concerned_are_written(lot):
     def vins_written(table, job, *given):
         folder = Path(lot.store.root, table.name)
@@ -338,6 +355,7 @@ STORIES = [
     ),
     told(a_verification_on_its_own_reaches_the_vehicles_that_late_pages_bring, "daily run"),
     told(a_record_that_changed_nothing_at_the_time_still_has_the_last_word),
+    told(revisions_tell_each_reader_what_changed_since_its_version, "fetch log"),
     told(only_the_vehicles_concerned_are_written),
 ]
 
