@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators.history import with_history_totals
 from lotwatch.queries import inputs
+from lotwatch.queries.defaults import SITE_ROOT
 from lotwatch.scaling.workspace import scratch_folder
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import (
     CARDS,
+    DETAIL_PAGES,
     FETCH_LOG,
     JOB_EVENTS,
     LISTINGS,
@@ -19,7 +21,15 @@ from lotwatch.sources.tables import (
     VERIFICATIONS,
     stream_table,
 )
-from lotwatch.streaming import alerts, cards, crawler, listings, progress
+from lotwatch.streaming import alerts, cards, crawl, crawler, listings, progress
+
+
+def stream_crawl(spark: SparkSession, data_dir: str, site_root: str = SITE_ROOT) -> DataFrame:
+    """The listings after streaming in the search and detail pages, with their history totals."""
+    store = inputs.trial_store(spark, data_dir, LISTINGS, PRICE_HISTORY)
+    feeds = (stream_table(spark, data_dir, feed) for feed in (RESULT_PAGES, DETAIL_PAGES))
+    crawl.stream_crawl(*feeds, store.root, site_root=site_root).awaitTermination()
+    return with_history_totals(store.read(LISTINGS), store.read(PRICE_HISTORY))
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

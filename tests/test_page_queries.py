@@ -95,7 +95,7 @@ def test_daily_run(result, data_dir, tmp_path):
     assert_rows(result.rows, expected)
 
 
-@pytest.mark.parametrize("query", [upkeep.crawl_backfill])
+@pytest.mark.parametrize("query", [upkeep.crawl_backfill, live.stream_crawl])
 def test_crawl_backfill(result, data_dir):
     market, (searches, details) = stored_market(data_dir), pages(data_dir)
     for day in sorted({page["obs_date"] for page in searches}):
