@@ -31,6 +31,10 @@ from lotwatch.operators.handovers import (
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.workspace import checkpoint, written_table
 
+MAX_GAP = 7
+MIN_CONFIDENCE = 0.65
+SAMPLED_CROWD = 8
+
 
 def summarise_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:
     """One row per listing id and vin shown, with its days, description and outer prices.
@@ -115,9 +119,9 @@ def with_confidence(pairs: DataFrame, model: HandoverModel) -> DataFrame:
 def link_vinless_ads(
     listings: DataFrame,
     observations: DataFrame,
-    max_gap: int = 7,
-    min_confidence: float = 0.65,
-    sampled_crowd: int = 8,
+    max_gap: int = MAX_GAP,
+    min_confidence: float = MIN_CONFIDENCE,
+    sampled_crowd: int = SAMPLED_CROWD,
 ) -> DataFrame:
     """Every ad without a real vin, with the vehicle it most likely shows, if one stands out.
 
@@ -126,10 +130,16 @@ def link_vinless_ads(
     handover may take ``max_gap`` crawl days. ``sampled_crowd`` bounds what the model learns from:
     among how many ads of a signature, on average, each ad meets its counterexamples.
     """
+    return link_ads(summarise_ads(listings, observations), max_gap, min_confidence, sampled_crowd)
+
+
+def link_ads(
+    ads: DataFrame, max_gap: int, min_confidence: float, sampled_crowd: int = SAMPLED_CROWD
+) -> DataFrame:
+    """Like ``link_vinless_ads``, for ready ``summarise_ads``."""
     if not 0 < min_confidence < 1:
         raise ValueError("min_confidence must lie between 0 and 1")
-    ads, min_odds = summarise_ads(listings, observations), min_confidence / (1 - min_confidence)
-    traits = ad_traits(ads)
+    traits, min_odds = ad_traits(ads), min_confidence / (1 - min_confidence)
     model = handover_odds.fit(handover_odds.examples(traits, max_gap, sampled_crowd))
     strong = promising_handovers(traits, model, max_gap, min_odds).where(model.odds() >= min_odds)
     pairs = with_confidence(with_their_rivals(traits, strong, max_gap), model)
