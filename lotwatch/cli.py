@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.fields import SHIPPING_DOLLARS_PER_MILE
 from lotwatch.functions.titles import TitleRules
-from lotwatch.operators import crawl_day
+from lotwatch.operators import crawl_day, link_audit, linkage
 from lotwatch.operators.cards import LISTING_RECORDS
 from lotwatch.operators.legacy import LEGACY_LISTINGS
 from lotwatch.operators.reports import format_report
@@ -25,10 +25,12 @@ from lotwatch.session import build_session
 from lotwatch.sources import tables
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import read_table, stream_table
-from lotwatch.streaming import alerts, cards, crawler, listings, progress
+from lotwatch.streaming import alerts, cards, crawl, crawler, listings, progress
 
 # Each stream's job, the feeds that it follows, and the stored table that it is judged against.
 STREAMS = {
+    "crawl": (crawl.stream_crawl, [tables.RESULT_PAGES, tables.DETAIL_PAGES], None),
+    "crawl-from-log": (crawl.stream_fetch_log, [tables.FETCH_LOG], None),
     "market": (listings.stream_market_store, [tables.OBSERVATIONS, tables.VERIFICATIONS], None),
     "upsert": (listings.stream_upsert, [tables.OBSERVATIONS], None),
     "verifications": (listings.stream_verifications, [tables.VERIFICATIONS], None),
@@ -69,6 +71,9 @@ OPTIONS = {
     "--log-prices": dict(action="store_true", help="also log the prices found in the history"),
     "--market": dict(help="store with the listings or history to judge by; default: --store"),
     "--every": dict(help="keep running, with a batch every so often, such as '5 minutes'"),
+    "--since": dict(type=int, default=0, help="the last version whose revisions you have"),
+    "--max-gap": dict(type=int, default=linkage.MAX_GAP, help="crawl days between two linked ads"),
+    "--confidence": dict(type=float, default=linkage.MIN_CONFIDENCE, help="the least for a link"),
     "--keep": dict(type=int, default=2, help="number of newest versions to keep readable"),
     "--to": dict(help="new folder to write all rows to, instead of printing the first ones"),
     "--format": dict(choices=["parquet", "csv", "json"], default="parquet", help="for --to"),
@@ -176,6 +181,13 @@ def listings_as_of(spark: SparkSession, args: Namespace) -> None:
     _deliver(daily.listings_as_of(spark, args.store, args.day), args)
 
 
+@command("--store", "--since", "--readable", "--to", "--format")
+def price_revisions(spark: SparkSession, args: Namespace) -> None:
+    """Show the daily prices that late pages have added, corrected or removed."""
+    _stored(spark, args.store, tables.LISTINGS.name)
+    _deliver(daily.price_revisions(spark, args.store, args.since), args)
+
+
 @command("--store", "--data", "--day")
 def verify(spark: SparkSession, args: Namespace) -> None:
     """Check the listings not seen on a day against their detail pages."""
@@ -211,6 +223,15 @@ def follow_relisted(spark: SparkSession, args: Namespace) -> None:
     print("Vehicles moved:", followed.where("moved").count())
 
 
+@command("--store", "--data", "--max-gap", "--confidence")
+def audit_links(spark: SparkSession, args: Namespace) -> None:
+    """Hide a tenth of the real vins, link their ads, and count hits and each cause of a miss."""
+    stored = _stored(spark, args.store, tables.LISTINGS.name)
+    records = read_table(spark, args.data, tables.OBSERVATIONS)
+    audited = link_audit.audit_links(stored, records, args.max_gap, args.confidence)
+    audited.groupBy("outcome").count().orderBy("outcome").show()
+
+
 @command("--store", "--rules")
 def refresh_cleaned(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the cleaned table that the reports read. Given rules stay in effect."""
@@ -297,15 +318,19 @@ def learn_agents(spark: SparkSession, args: Namespace) -> None:
     lists.groupBy("list_name").count().show()
 
 
-@command("stream", "--store", "--data", "--market", "--every", "--rules")
+@command(
+    *("stream", "--store", "--data", "--market", "--every"),
+    *("--rules", "--site-root", "--shipping-rate"),
+)
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Take in what is new in a feed, resuming where the last run stopped."""
     start, feeds, yardstick = STREAMS[args.stream]
-    market, extras = args.market or args.store, {}
+    market, wanted = args.market or args.store, inspect.signature(start).parameters
+    extras = {name: vars(args)[name] for name in ("site_root", "shipping_rate") if name in wanted}
     given = [stream_table(spark, args.data, feed) for feed in feeds]
     if yardstick:
         given.append(_stored(spark, market, yardstick.name))
-    if "rules" in inspect.signature(start).parameters:
+    if "rules" in wanted:
         extras["rules"] = args.rules or market_store.title_rules(Store(spark, market).snapshot())
     start(*given, args.store, args.every, **extras).awaitTermination()
 

@@ -85,7 +85,7 @@ def test_each_command_calls_its_job_in_a_way_that_it_accepts(
     with attach_store(spark, str(tmp_path), small_dir).commit() as draft:
         draft.create(cli.LISTING_RECORDS)
     jobs = MagicMock()
-    for module in ("agents", "daily", "ingest", "legacy_import", "market_store", "publish"):
+    for module in "agents daily ingest legacy_import link_audit market_store publish".split():
         stand_in = create_autospec(getattr(cli, module))
         stand_in.BASE_TABLES = cli.tables.LISTINGS, cli.tables.PRICE_HISTORY
         jobs.attach_mock(stand_in, module)
