@@ -132,11 +132,12 @@ def _judged(pages: DataFrame, url_list: UrlList, result: str) -> DataFrame:
     rows = pages.withColumns({host: host_of(url), path: path_of(url)})
     with_rules = url_list.hosts.possible_hits(F.array_distinct(suffixes))
     rule_keys = F.flatten(F.transform(with_rules, with_prefixes))
-    # Spark fails if it inlines these into the next probe. Exploding an array of one prevents that.
-    rows = rows.withColumn(keys, F.explode(F.array(rule_keys)))
-    rows = url_list.rules.greatest_entry(rows, F.col(keys), rule, spread_by)
-    rows = rows.withColumn(keys, F.array_compact(F.array(canonical_url(url))))
-    rows = url_list.pages.greatest_entry(rows, F.col(keys), listed, spread_by)
+    page_keys = F.array_compact(F.array(canonical_url(url)))
+    lookups = (url_list.rules, rule_keys, rule), (url_list.pages, page_keys, listed)
+    for entries, wanted, answer in lookups:
+        # Spark fails if it inlines the keys into the probe. Exploding an array of one stops it.
+        rows = rows.withColumn(keys, F.explode(F.array(wanted)))
+        rows = entries.greatest_entry(rows, F.col(keys), answer, spread_by)
     verdict = F.coalesce(F.col(rule)["verdict"], F.col(listed), F.lit(ALLOW))
     outcome = F.struct(F.col(rule)["rule"].alias("rule"), verdict.alias("verdict"))
     return rows.withColumn(result, outcome).drop(*names)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -41,9 +42,8 @@ def canonical_url(url: Column) -> Column:
     """
     host = F.regexp_replace(host_of(url), _HOST_TRIMMINGS, "")
     segments = F.split(_with_plain_escapes(path_of(url)), "/")
-    # An array of one lets the segments be computed once and used twice.
-    steps = F.array(F.array_remove(F.array_remove(segments, ""), "."))
-    path = F.array_join(F.transform(steps, _resolved)[0], "/")
+    steps = F.array_remove(F.array_remove(segments, ""), ".")
+    path = F.array_join(_once(steps, _resolved), "/")
     parameters = F.split(_with_plain_escapes(_part(url, 3)), "&")
     telling = F.filter(parameters, lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
     query = F.nullif(F.array_join(F.array_sort(telling), "&"), F.lit(""))
@@ -54,15 +54,36 @@ def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.nvl(url, F.lit("")), _PARTS, group)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """An array of one lets a value be computed once and used many times."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _resolved(segments: Column) -> Column:
-    """Walking a path copies it at every step, so only one that goes up is walked."""
-    walked = F.aggregate(segments, F.array().cast("array<string>"), _descend)
-    return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+    """Drop each .. with the segment that it undoes.
+
+    Walking the path would copy it at every step. Instead, its steps are sorted by the depth that
+    they enter or leave, which follows from how many of each kind come before them. A segment stays
+    if it is the last step of its depth.
+    """
 
+    def moves(is_up: bool, depth: Callable[[Column, Column], Column]) -> Column:
+        steps = F.transform(segments, lambda name, at: F.struct(at.alias("at"), name.alias("name")))
+        return F.transform(
+            F.filter(steps, lambda step: (step["name"] == "..") == is_up),
+            lambda step, n: F.struct(depth(step["at"], n).alias("depth"), step.alias("step")),
+        )
+
+    def last_of_each_depth(ordered: Column) -> Column:
+        return F.filter(
+            ordered, lambda move, n: ~move["depth"].eqNullSafe(F.get(ordered, n + 1)["depth"])
+        )
 
-def _descend(path: Column, segment: Column) -> Column:
-    parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
-    return F.when(segment == "..", parent).otherwise(F.array_append(path, segment))
+    entered = moves(False, lambda at, downs: 2 * downs + 1 - at)
+    left = moves(True, lambda at, ups: at - 2 * ups)
+    lasts = _once(F.sort_array(F.concat(entered, left)), last_of_each_depth)
+    kept = F.array_remove(lasts["step"]["name"], "..")
+    return F.when(F.array_contains(segments, ".."), kept).otherwise(segments)
 
 
 def _with_plain_escapes(text: Column) -> Column:

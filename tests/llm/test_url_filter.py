@@ -2,6 +2,9 @@
 
 import random
 import re
+import time
+from itertools import product
+from posixpath import normpath
 
 import numpy as np
 import pytest
@@ -66,6 +69,21 @@ def test_spellings_of_a_page_have_one_canonical_form(spark):
     assert_rows(pages.select("url", urls.canonical_url(pages.url)), expected)
 
 
+def test_every_short_path_is_resolved_as_a_walk_resolves_it(spark):
+    shapes = (steps for size in range(8) for steps in product(["{}", "..", "."], repeat=size))
+    paths = ["/" + "/".join(steps).format(*"gfedcba") for steps in shapes]
+    pages = pages_at(spark, (f"http://a.example{path}" for path in paths))
+    expected = [(number, f"a.example{normpath(path)}") for number, path in enumerate(paths)]
+    assert_rows(pages.select("page_id", urls.canonical_url(pages.url)), expected)
+
+
+def test_a_crawler_trap_that_goes_up_again_does_not_stall_its_task(spark):
+    pages = pages_at(spark, ["http://trap.example" + "/again" * 100_000 + "/.." * 99_998])
+    began = time.monotonic()
+    assert pages.select(urls.canonical_url(pages.url)).first()[0] == "trap.example/again/again"
+    assert time.monotonic() - began < 30
+
+
 def test_the_filter_passes_all_its_keys_and_few_others_within_its_bound(spark):
     hashes = spark.range(60_000).select(F.xxhash64("id"))
     listed, others = np.split(hashes.toArrow().column(0).to_numpy(), [10_000])
