@@ -23,6 +23,18 @@ _FOLDED = bytes.maketrans(b"\t.,;:!?\v\f\r", b" " + b"\n" * 9).lower()
 _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xD6E8FEB86659FD93)
 
+# The polynomial is summed over this many bytes at a time, so that one table of powers serves all.
+_BLOCK_BYTES = 1 << 15
+
+
+def _power(exponent: int) -> np.uint64:
+    return np.uint64(pow(_BASE, exponent, 1 << 64))
+
+
+# The base to the powers 1, 2, 3 and so on, and to the powers 0, -1, -2.
+_POWERS = np.cumprod(np.full(_BLOCK_BYTES, _power(1)))
+_INVERSES = np.cumprod(np.full(_BLOCK_BYTES, _power(-1))) * _power(1)
+
 
 def normalised(text: bytes) -> bytes:
     """Lower-case A to Z, and part words at blanks and pieces at .,;:!? and line breaks."""
@@ -51,7 +63,11 @@ def cut(text: bytes, size: int, max_words: int) -> Iterator[tuple[bytes, int]]:
 
 def lines_of(text: bytes | pa.Buffer | np.ndarray) -> pa.Array:
     """The lines of a text, each with its line feed, without copying them."""
-    offsets = np.r_[0, np.flatnonzero(np.frombuffer(text, np.uint8) == _END) + 1]
+    return _stretches(text, np.flatnonzero(np.frombuffer(text, np.uint8) == _END))
+
+
+def _stretches(text: bytes | pa.Buffer | np.ndarray, last_bytes: np.ndarray) -> pa.Array:
+    offsets = np.r_[0, last_bytes + 1]
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
@@ -72,15 +88,9 @@ class Ngrams:
 
     def fingerprints(self, seed: int) -> np.ndarray:
         """A 64-bit hash of each n-gram's bytes, the same in every chunk."""
-        powers = np.full(len(self._codes), _BASE, np.uint64)
-        np.cumprod(powers, out=powers)
-        prefix = np.zeros(len(powers) + 1, np.uint64)
-        np.multiply(powers, self._codes, out=prefix[1:])
-        np.cumsum(prefix, out=prefix)
-        # The base to the power of minus a word's place, which moves a stretch from there to 0.
-        shifts = powers[::-1][self._starts] * np.uint64(pow(_BASE, -len(powers), 1 << 64))
-        hashes = prefix[self._ends][self._last]
-        hashes -= prefix[self._starts][self._first]
+        before, through, shifts = self._prefixes()
+        hashes = through[self._last]
+        hashes -= before[self._first]
         hashes *= shifts[self._first]
         hashes ^= (hashes >> 32) ^ np.uint64(seed)
         hashes *= _MIXER
@@ -108,9 +118,28 @@ class Ngrams:
 
     def spelt(self, ngrams: np.ndarray) -> pa.Array:
         """The text of some n-grams, each ended by a line feed."""
-        starts = self._starts[self._first[ngrams]]
-        sizes = self._ends[self._last[ngrams]] + 1 - starts
-        ends = np.cumsum(sizes)
-        text = self._codes[np.repeat(starts + sizes - ends, sizes) + np.arange(sizes.sum())]
-        text[ends - 1] = _END
+        first, sizes = self._first[ngrams], self._last[ngrams] + 1 - self._first[ngrams]
+        wanted = np.repeat(first + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        words = _stretches(self._codes, self._ends).take(wanted)
+        text = np.frombuffer(words.buffers()[2], np.uint8).copy()
+        text[np.cumsum(self._ends[self._last[ngrams]] + 1 - self._starts[first]) - 1] = _END
         return lines_of(text)
+
+    def _prefixes(self) -> np.ndarray:
+        """Per word, the polynomial of the bytes before it and through it, and its shift.
+
+        The shift is the base to the power of minus the word's place, which moves a stretch from
+        there to 0. Nothing is kept per byte, so a word of any length takes no more memory.
+        """
+        before, through, shifts = found = np.empty((3, len(self._ends)), np.uint64)
+        prefix = np.zeros(_BLOCK_BYTES + 1, np.uint64)
+        for offset in range(0, len(self._codes), _BLOCK_BYTES):
+            block, span = self._codes[offset:][:_BLOCK_BYTES], (offset, offset + _BLOCK_BYTES)
+            prefix[0] = prefix[-1]
+            prefix[1:][: len(block)] = _POWERS[: len(block)] * _power(offset) * block
+            np.cumsum(prefix, out=prefix)
+            starting, ending = (slice(*at.searchsorted(span)) for at in (self._starts, self._ends))
+            places = self._starts[starting] - offset
+            before[starting], shifts[starting] = prefix[places], _INVERSES[places] * _power(-offset)
+            through[ending] = prefix[self._ends[ending] - offset]
+        return found

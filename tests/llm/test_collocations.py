@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,20 @@ def test_chunks_hold_every_ngram_once_under_one_fingerprint(text, size, max_word
     assert counts == verified == plain_counts(text, max_words)
 
 
+def test_a_huge_word_takes_little_memory_and_has_one_fingerprint_wherever_it_stands():
+    blob = b"x" * 4_000_000
+    text = rabin_karp.normalised(b" ".join([b"a", blob, b"a", blob, blob[:-1] + b"y"]))
+    tracemalloc.start()
+    ngrams = rabin_karp.Ngrams(text, 5, 2)
+    hashes, spelt = ngrams.fingerprints(7), ngrams.spelt(np.array([5]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * len(text)
+    assert hashes[1] == hashes[3] != hashes[4] and hashes[5] == hashes[7] != hashes[6]
+    assert spelt.to_pylist() == [b"a " + blob + b"\n"]
+    assert len(ngrams.spelt(np.arange(0))) == 0
+
+
 @pytest.mark.parametrize(
     "max_words, sizes",
     [(3, Sizes()), (4, Sizes(chunk_bytes=9000, bucket_ngrams=40_000, fingerprint_bits=10))],
