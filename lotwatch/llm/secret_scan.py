@@ -28,12 +28,14 @@ class SecretRule:
 
     The secret is the match, or else the numbered ``group``, with which the match must end. A
     secret of under ``min_length`` characters is dropped, but its match still uses up the text.
+    With a ``length_group``, it is that group that must be so long.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    length_group: int | None = None
 
 
 BASE_RULES = (
@@ -41,8 +43,8 @@ BASE_RULES = (
         "assign",
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
-        group=2,
         min_length=12,
+        length_group=2,
     ),
     SecretRule("access", "AKIA[A-Z0-9]{14,}"),
     SecretRule("hex", "[0-9a-f]{16,}"),
@@ -181,13 +183,19 @@ def _spans(rule: SecretRule, rank: int) -> Column:
         fields = dict(start=start, rank=F.lit(rank), end=end, kind=F.lit(rule.kind))
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    def if_long_enough(found: Column, measured: Column) -> Column:
+        return F.when(F.length(measured) >= rule.min_length, found)
+
     def located(matches: Column) -> Column:
+        def texts(group: int) -> Column:
+            return F.regexp_extract_all("text", pattern, group) if group else matches
+
         gaps = F.slice(F.split("text", pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        secrets = F.regexp_extract_all("text", pattern, rule.group) if rule.group else matches
-        spans = F.zip_with(secrets, _once(strides.cast("array<bigint>"), _running_sums), span)
-        long_enough = F.filter(spans, lambda one: one["end"] - one["start"] >= rule.min_length)
-        return F.when(F.size(matches) > 0, long_enough)
+        ends = _once(strides.cast("array<bigint>"), _running_sums)
+        measured = texts(rule.group if rule.length_group is None else rule.length_group)
+        spans = F.zip_with(F.zip_with(texts(rule.group), ends, span), measured, if_long_enough)
+        return F.when(F.size(matches) > 0, F.filter(spans, lambda one: one.isNotNull()))
 
     return _once(F.regexp_extract_all("text", pattern, 0), located)
 

@@ -46,7 +46,7 @@ def plain_secrets(text, rules=PLAIN_RULES):
         (match.start(rule.group), rank, match.end(rule.group), rule.kind)
         for rank, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
+        if len(match[rule.length_group or rule.group]) >= rule.min_length
     )
     return [(kind, start, end) for start, _, end, kind in found]
 
@@ -100,6 +100,22 @@ def test_spans_equal_those_of_a_full_scan(spark, at_scale):
     assert_clashes_survive(found)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_must_be_long(spark):
+    texts = ["\U0001f697 Token = '0123456789abcdef'", "password=elevenchars", "APIKEY:twelve_chars"]
+    found = secret_scan.find_secrets(documents(spark, numbered(texts))).orderBy("doc_id")
+    assert [list(map(tuple, row.secrets)) for row in found.collect()] == [
+        [("assign", 2, 27), ("hex", 11, 27)],
+        [],
+        [("assign", 0, 19)],
+    ]
+
+
+def test_a_rule_may_report_just_a_group(spark):
+    rules = [SecretRule("pin", "pin=([0-9]+)", group=1, min_length=4)]
+    found = secret_scan.find_secrets(documents(spark, numbered(["pin=123 pin=1234"])), rules)
+    assert list(map(tuple, found.first().secrets)) == [("pin", 12, 16)]
+
+
 def test_a_stored_index_serves_many_later_rules(spark):
     rules = [SecretRule(f"key {n}", f"k{n}-{n}y[0-9]+") for n in range(10, 30)]
     docs = documents(spark, numbered(["k10-10y1 k29-29y22", "k29-28y1"]))
