@@ -18,7 +18,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.operators.handovers import SIGNATURES, TRAITS, ad_ends, handovers, with_partner_turns
+from lotwatch.operators.handovers import SIGNATURES, TRAITS, ad_ends, handovers_in_narrow_lanes
 from lotwatch.scaling.workspace import checkpoint, written_table
 
 # Prices whose logarithms differ by this much are as unlike as any.
@@ -143,9 +143,7 @@ def examples(traits: DataFrame, max_gap: int, sampled_crowd: int) -> DataFrame:
 
     ends = ad_ends(traits.where("vehicle IS NOT NULL"))
     ends = ends.withColumn("lanes", F.expr(f"array(vehicle, pmod(ad, {lanes('crowd')}))"))
-    pairs = handovers(
-        traits, with_partner_turns(ends.where("is_earlier"), max_gap), ends.where("NOT is_earlier")
-    )
+    pairs = handovers_in_narrow_lanes(traits, ends, max_gap)
     crowds = (f"WHEN earlier.{name} = later.{name} THEN later.{name}_ads" for name in SIGNATURES)
     first_shared = lanes(f"CASE {' '.join(crowds)} END")
     labelled = pairs.withColumn("label", F.expr("double(earlier.vehicle = later.vehicle)"))

@@ -8,6 +8,7 @@ a lane as well are paired.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from math import isqrt
 
@@ -16,9 +17,10 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.dealers import DEALER_KEY
 from lotwatch.operators.grouping import summarise
+from lotwatch.scaling.bloom import BloomFilter
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.joins import lookup
-from lotwatch.scaling.sizes import measure, rows_per_task
+from lotwatch.scaling.sizes import Measured, measure, rows_per_task
 from lotwatch.scaling.workspace import written_table
 
 # The values whose agreement counts for more, the fewer ads have them. Here trim stands for year,
@@ -95,49 +97,73 @@ def handovers(traits: DataFrame, seeking: DataFrame, offered: DataFrame) -> Data
     ``offered`` holds ``ad_ends``, and ``seeking`` those ``with_partner_turns``. Both have an array
     of ``lanes``.
     """
+    sought = _in_blocks(seeking, ["is_earlier", "other_turn"], "ad AS seeker", "is_earlier")
+    partners = _in_blocks(offered, ["NOT is_earlier", "turn"], "ad AS partner")
+    seekers, block = measure(sought), F.col("block")
+    if not seekers.fits_broadcast:
+        _, partners = BloomFilter.of(seekers.rows, block).split(partners, block)
+    pairs = _pairs_in_blocks(seekers, partners).selectExpr(
+        "if(is_earlier, seeker, partner) AS earlier_ad", "if(is_earlier, partner, seeker) later_ad"
+    )
+    return _with_traits(traits, pairs)
+
 
-    def in_blocks(ends: DataFrame, seeker_is_earlier: str, turn: str, *kept: str) -> DataFrame:
-        block = f"xxhash64({seeker_is_earlier}, kind, signature, {turn}, lane) AS block"
-        each = ends.withColumn("lane", F.explode("lanes")).where("lane IS NOT NULL")
-        return each.selectExpr(block, *kept)
+def handovers_in_narrow_lanes(traits: DataFrame, ends: DataFrame, max_gap: int) -> DataFrame:
+    """All ``handovers`` among ``ad_ends`` whose ``lanes`` hold few ads each.
 
+    The turns are compared within a lane, so that no end is repeated for every gap.
+    """
     found = _pairs_in_blocks(
-        in_blocks(seeking, "is_earlier", "other_turn", "ad AS seeker", "is_earlier"),
-        in_blocks(offered, "NOT is_earlier", "turn", "ad AS partner"),
+        measure(_in_blocks(ends.where("is_earlier"), [], "ad AS seeker", "turn AS ended")),
+        _in_blocks(ends.where("NOT is_earlier"), [], "ad AS partner", "turn AS began"),
     )
-    pairs = found.selectExpr(
-        "if(is_earlier, seeker, partner) AS earlier_ad", "if(is_earlier, partner, seeker) later_ad"
-    ).distinct()
+    in_time = found.where(f"began - ended BETWEEN 0 AND {max_gap}")
+    return _with_traits(traits, in_time.selectExpr("seeker AS earlier_ad", "partner AS later_ad"))
+
+
+def _in_blocks(ends: DataFrame, shared: Sequence[str], *kept: str) -> DataFrame:
+    """Each end in each of its lanes, with a ``block`` for its signature, lane and ``shared``."""
+    each = ends.withColumn("lane", F.explode("lanes")).where("lane IS NOT NULL")
+    block = ", ".join(["kind", "signature", "lane", *shared])
+    return each.selectExpr(f"xxhash64({block}) AS block", *kept)
+
+
+def _with_traits(traits: DataFrame, found: DataFrame) -> DataFrame:
+    pairs = found.distinct()
     for side in ("earlier", "later"):
-        pairs = pairs.join(traits.selectExpr(f"ad {side}_ad", f"struct(*) {side}"), f"{side}_ad")
+        # Traits take ten times their files' size in memory, which Spark's broadcasts overlook.
+        described = traits.selectExpr(f"ad {side}_ad", f"struct(*) {side}").hint("merge")
+        pairs = pairs.join(described, f"{side}_ad")
     # Two ads that were both seen on just one day each follow the other, but make a single pair.
     is_distinct = "earlier.first_turn IS DISTINCT FROM later.last_turn OR earlier_ad < later_ad"
     return pairs.where(is_distinct).where("(earlier.msrp = later.msrp) IS NOT FALSE")
 
 
-def _pairs_in_blocks(seekers: DataFrame, partners: DataFrame) -> DataFrame:
+def _pairs_in_blocks(sought: Measured, partners: DataFrame) -> DataFrame:
     """Every ``seeker`` with every ``partner`` of the same ``block``.
 
     Unless the seekers fit a broadcast, a crowded block is cut, by the ads' hashes, into tiles of
     about one task's share of pairs. Each pair lies in exactly one tile.
     """
-    spark, (seekers, fits_broadcast) = seekers.sparkSession, measure(seekers)
+    spark, (seekers, fits_broadcast) = partners.sparkSession, sought
     if fits_broadcast:
         return partners.join(F.broadcast(seekers), "block")
     edge = isqrt(rows_per_task(spark))
     counts = {f"{side}_tiles": f"ceil(count({side}) / {edge})" for side in ("seeker", "partner")}
     both = seekers.unionByName(partners, allowMissingColumns=True)
-    grids = measure(summarise(both, ["block"], **counts).where("seeker_tiles * partner_tiles > 0"))
+    is_crowded = "greatest(seeker_tiles, partner_tiles) > 1"
+    grids = measure(summarise(both, ["block"], **counts).where(is_crowded))
     tile = ["block", "seeker_tile", "partner_tile"]
     # Left to itself, Spark would size the tasks by the few ads and not by their many pairs.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(ads: DataFrame, side: str, other: str) -> DataFrame:
-        placed = lookup(ads, grids, ["block"], "inner", [side]).selectExpr(
+        gridded = lookup(ads, grids, ["block"], "left", [side]).fillna(1, list(counts))
+        placed = gridded.where(f"{other}_tiles > 0").selectExpr(
             *ads.columns,
             f"pmod({side}, {side}_tiles) AS {side}_tile",
             f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
         )
-        return placed.repartition(tasks, *tile)
+        return placed.repartition(tasks, *tile).hint("merge")
 
     return tiled(seekers, "seeker", "partner").join(tiled(partners, "partner", "seeker"), tile)

@@ -22,7 +22,7 @@ MAX_HOT_KEYS = 10_000
 
 def salted_join(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     how: str,
     spread_by: Sequence[str],
@@ -37,7 +37,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if estimate_fits_broadcast(table):
+    table, fits = table if isinstance(table, Measured) else (table, estimate_fits_broadcast(table))
+    if fits:
         return rows.join(F.broadcast(table), list(on), how)
     share = rows_per_task(rows.sparkSession)
     key_hash = F.xxhash64(*on)
@@ -77,7 +78,7 @@ def lookup(
     summary = table if isinstance(table, Measured) else measure(table)
     if summary.fits_broadcast:
         return rows.join(F.broadcast(summary.rows), list(on), how)
-    return salted_join(rows, summary.rows, on, how, spread_by)
+    return salted_join(rows, summary, on, how, spread_by)
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -38,12 +38,19 @@ class Measured(NamedTuple):
 def measure(rows: DataFrame) -> Measured:
     """Compute ``rows`` now and check their size against the session's broadcast limit.
 
-    The planner takes an aggregate to be about as large as its input. Where that would rule out a
-    broadcast, the bytes are counted.
+    The bytes are counted, as the planner takes an aggregate or an explode to be about as large as
+    its compressed input. Where it would broadcast rows that are too large, they carry a hint.
     """
-    saved, limit = checkpoint(rows), _broadcast_limit(rows.sparkSession)
-    fits = limit >= 0 and (estimate_fits_broadcast(saved) or _counted_bytes(saved) <= limit)
-    return Measured(saved, fits)
+    saved = checkpoint(rows)
+    if fits_broadcast(saved):
+        return Measured(saved, True)
+    return Measured(saved.hint("merge") if estimate_fits_broadcast(saved) else saved, False)
+
+
+def fits_broadcast(saved: DataFrame) -> bool:
+    """Whether stored rows are within the broadcast limit, by a pass that counts their bytes."""
+    limit = _broadcast_limit(saved.sparkSession)
+    return limit >= 0 and _counted_bytes(saved) <= limit
 
 
 def _counted_bytes(rows: DataFrame) -> int:

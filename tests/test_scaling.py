@@ -135,3 +135,15 @@ def test_a_cluster_never_gets_a_temporary_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_DIR):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_exploded_rows_are_not_broadcast_on_the_size_of_their_input(spark, capsys):
+    exploded = spark.range(10).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS key")
+    rows = spark.range(50_000).selectExpr("id", "id AS key")
+    with configured(spark, {BROADCAST_LIMIT: "64k"}):
+        assert not measure(exploded).fits_broadcast
+        assert measure(exploded.where("key < 100")).fits_broadcast
+        joined = lookup(rows, exploded, ["key"], "inner", ["id"])
+        joined.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert joined.count() == 10_000
