@@ -28,6 +28,7 @@ from lotwatch.operators.handovers import (
     number,
     with_partner_turns,
 )
+from lotwatch.scaling.bloom import possible_matches
 from lotwatch.scaling.joins import lookup
 from lotwatch.scaling.workspace import checkpoint, written_table
 
@@ -175,5 +176,7 @@ def recovered_prices(
     """The daily prices of linked ads, for the days on which their vehicle has none of its own."""
     observed = observations.where("price IS NOT NULL").selectExpr("vin", "obs_date AS date")
     priced_days = price_history.select(history.VIN_DAY).union(observed)
-    prices = history.observed_prices(relinked_observations(observations, links))
-    return history.without_logged_days(prices, priced_days)
+    prices = written_table(history.observed_prices(relinked_observations(observations, links)))
+    # The priced days of the whole market can look small enough to broadcast, going by their files.
+    taken = possible_matches(priced_days, prices, history.VIN_DAY).distinct()
+    return lookup(prices, taken, history.VIN_DAY, "left_anti").select(prices.columns)

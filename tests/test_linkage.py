@@ -1,6 +1,7 @@
 """Linking ads without a real vin to their vehicles. The small cases are made up."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from lotwatch.operators import handovers, linkage
 from lotwatch.scaling.workspace import written_table
 from lotwatch.sources.tables import LISTINGS, OBSERVATIONS, PRICE_HISTORY, read_table
 from tests.compare import assert_rows, connect
+from tests.conftest import configured
 from tests.rows import frame, june
 
 NEW_ADS_OF_REAL_VEHICLES = """
@@ -168,3 +170,18 @@ def test_only_days_without_a_price_of_the_vehicles_own_are_recovered(spark):
     links = spark.sql("SELECT 'vinless' AS listing_id, '' AS shown_vin, 'REAL-1' AS linked_vin")
     recovered = linkage.recovered_prices(observed(spark, rows), logged, links)
     assert_rows(recovered.drop("id"), [("REAL-1", june(3), 29_997), ("REAL-1", june(4), 29_996)])
+
+
+def test_recovering_prices_does_not_broadcast_the_markets_priced_days(spark, capsys):
+    days = spark.range(20_000).selectExpr(
+        "concat('REAL-', id div 100) AS vin", "date_sub(DATE '2025-06-01', int(id % 100)) AS date"
+    )
+    logged = written_table(days.coalesce(1))
+    seen = written_table(observed(spark, [ad("vinless", None, 1, day) for day in (1, 2)]))
+    links = spark.sql("SELECT 'vinless' AS listing_id, '' AS shown_vin, 'REAL-1' AS linked_vin")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        recovered = linkage.recovered_prices(seen, logged, links)
+        assert [row[1:] for row in recovered.collect()] == [("REAL-1", june(2), 29_998)]
+        recovered.explain("formatted")
+    sent = re.findall(r"BroadcastQueryStage .*rowCount=([^)]+)", capsys.readouterr().out)
+    assert max(map(float, sent), default=0) <= 2
