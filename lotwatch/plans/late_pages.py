@@ -26,7 +26,9 @@ from lotwatch.operators.pages import FETCH
 from lotwatch.operators.revisions import PRICE_REVISIONS, revised_prices
 from lotwatch.plans import between_crawls
 from lotwatch.plans.between_crawls import FEED_SIGHTINGS, PAGE_SIGHTINGS, JobEffects
+from lotwatch.plans.market_store import write_listings
 from lotwatch.plans.parsed_pages import ParsedPages
+from lotwatch.scaling.bloom import KeySet, without_keys
 from lotwatch.scaling.components import reachable
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day, rows_per_day
@@ -78,14 +80,14 @@ def _ties(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _linked_ads(searches: DataFrame) -> DataFrame:
-    return searches.selectExpr("inline(cards)").selectExpr("listing_id", "href AS url")
+    return searches.selectExpr("inline(arrays_zip(cards.listing_id, cards.href)) (listing_id, url)")
 
 
 @dataclass(frozen=True)
 class _Concerned:
     """Ads, urls and vehicles whose course depends on one another and on nothing else."""
 
-    nodes: DataFrame
+    nodes: KeySet
 
     @classmethod
     def by(cls, late: ParsedPages, draft: Draft, days: Sequence[str]) -> _Concerned:
@@ -107,9 +109,13 @@ class _Concerned:
             .union(_ties(parsed.details.where("vin <> ''"), "url", "vin"))
         )
         # A late attempt may be an earlier one than the page that was accepted so far.
-        displaced = parsed.searches.where("is_attempt").join(late.searches, FETCH, "left_semi")
-        ads = _linked_ads(late.searches.unionByName(displaced)).select(_node("listing_id"))
-        return cls(reachable(ties, ads.union(late.details.select(_node("url"))).toDF("node")))
+        shown = *FETCH, "cards.listing_id AS ids"
+        attempts = parsed.searches.where("is_attempt").selectExpr(*shown)
+        displaced = attempts.join(late.searches, FETCH, "left_semi")
+        pages = late.searches.selectExpr(*shown).unionByName(displaced)
+        ads = pages.selectExpr("explode(ids) AS listing_id").select(_node("listing_id"))
+        seeds = ads.union(late.details.select(_node("url"))).toDF("node")
+        return cls(KeySet.of(reachable(ties, seeds)))
 
     def ads(self, rows: DataFrame) -> DataFrame:
         return self.having("listing_id", rows)
@@ -121,7 +127,7 @@ class _Concerned:
         return self.having("vin", rows)
 
     def having(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.join(self.nodes, _node(name) == F.col("node"), "left_semi")
+        return self.nodes.matching(rows, _node(name))
 
 
 def _run_again(
@@ -206,7 +212,7 @@ def _exchange(
     (day,), changes = table.partition_by, _changes(table, old, new)
     gone = changes.where("is_gone")
     if days := list(rows_per_day(gone, day)):
-        draft.replace_days(table, days, draft.read(table, days).join(gone, list(key), "left_anti"))
+        draft.replace_days(table, days, without_keys(draft.read(table, days), gone, key))
     draft.append(table, gathered_by_day(changes.where("NOT is_gone"), day))
     return changes
 
@@ -219,10 +225,10 @@ def _exchange_prices(draft: Draft, old: DataFrame, new: DataFrame, newest_day: s
 
 def _exchange_listings(draft: Draft, old: DataFrame, new: DataFrame) -> None:
     # Only a page that overrules the one from which a vehicle was learnt can remove a listing.
-    vanished = old.join(new, "vin", "left_anti").select("vin")
+    vanished = written_table(old.join(new, "vin", "left_anti").select("vin"))
     if not vanished.isEmpty():
-        draft.replace(LISTINGS, draft.read(LISTINGS).join(vanished, "vin", "left_anti"))
-    draft.upsert(LISTINGS, _changes(LISTINGS, old, new).where("NOT is_gone"))
+        draft.replace(LISTINGS, without_keys(draft.read(LISTINGS), vanished, ["vin"]))
+    write_listings(draft, _changes(LISTINGS, old, new).where("NOT is_gone"))
 
 
 def _changes(table: Table, old: DataFrame, new: DataFrame) -> DataFrame:

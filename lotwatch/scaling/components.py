@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.scaling.bloom import KeySet
 from lotwatch.scaling.joins import salted_join
 from lotwatch.scaling.workspace import written_table
 
@@ -38,14 +39,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def reachable(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``node`` of the ``seeds``, and all that the edges ``a``-``b`` tie to one, once.
 
-    The search first widens step by step, which shuffles no edge as long as few nodes are reached.
+    The search first widens step by step, which shuffles hardly any edge that it does not follow.
     Only if it runs into long chains are the components of the whole graph worked out.
     """
     edges = written_table(_simple(edges))
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     reached = frontier = written_table(seeds.select("node").dropna().distinct())
     for _ in range(_STEPS_BEFORE_CONTRACTING):
-        beyond = arcs.join(frontier, "node", "left_semi").selectExpr("neighbour AS node")
+        beyond = KeySet.of(frontier).matching(arcs, F.col("node")).selectExpr("neighbour AS node")
         frontier = written_table(beyond.join(reached, "node", "left_anti").distinct())
         if frontier.isEmpty():
             return written_table(reached)

@@ -7,6 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# For up to this many days, a file per task and day costs less than a shuffle of all rows.
+_FEW_DAYS = 31
+
 
 def days_of(rows: DataFrame, day: str) -> Column:
     """The distinct values of a date column, as a scalar subquery that gives an array."""
@@ -27,9 +30,10 @@ def rows_per_day(rows: DataFrame, day: str) -> dict[date, int]:
     return dict(sorted(rows.groupBy(day).count().collect()))
 
 
-def gathered_by_day(rows: DataFrame, day: str) -> DataFrame:
+def gathered_by_day(rows: DataFrame, day: str, days: int | None = None) -> DataFrame:
     """Arrange rows of many days for writing, so that not every task writes a file for every day.
 
     Unlike a repartition, this lets Spark split a large day over as many tasks as its size needs.
+    If the number of ``days`` is known to be small, the rows stay in their tasks.
     """
-    return rows.hint("rebalance", day)
+    return rows if days is not None and days <= _FEW_DAYS else rows.hint("rebalance", day)

@@ -17,7 +17,7 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
@@ -25,7 +25,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def estimate_fits_broadcast(table: DataFrame) -> bool:
     """Spark's own check: the size that it derives from the input files, against the limit."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _broadcast_limit(table.sparkSession)
+    return estimate <= broadcast_limit(table.sparkSession)
 
 
 class Measured(NamedTuple):
@@ -49,7 +49,7 @@ def measure(rows: DataFrame) -> Measured:
 
 def fits_broadcast(saved: DataFrame) -> bool:
     """Whether stored rows are within the broadcast limit, by a pass that counts their bytes."""
-    limit = _broadcast_limit(saved.sparkSession)
+    limit = broadcast_limit(saved.sparkSession)
     return limit >= 0 and _counted_bytes(saved) <= limit
 
 

@@ -1,0 +1,39 @@
+"""Large updates and replays leave the rows that they do not touch out of every shuffle."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from lotwatch.plans import market_store
+from lotwatch.scaling import bloom
+from lotwatch.sources.store import Store
+from lotwatch.sources.tables import LISTINGS
+from tests.compare import assert_rows
+from tests.conftest import configured
+
+
+def test_listings_are_read_without_a_shuffle_after_a_bulk_update(spark, at_scale, tmp_path, capsys):
+    def listings(first, last, price):
+        described = "string(id) AS vin", "sha2(string(id), 512) AS title", f"{price} AS price"
+        return LISTINGS.conform(spark.range(first, last, numPartitions=2).selectExpr(*described))
+
+    store = Store(spark, str(tmp_path))
+    with store.commit() as draft:
+        draft.replace(LISTINGS, listings(0, 20_000, 1))
+        repeated = listings(10_000, 10_001, 2)
+        market_store.write_listings(draft, listings(10_000, 25_000, 2).union(repeated))
+    stored = store.read(LISTINGS)
+    stored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    expected = [(str(n), 1 if n < 10_000 else 2) for n in range(25_000)]
+    assert sorted(map(tuple, stored.select("vin", "price").collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("settings", [{}, {bloom.MAX_BYTES: "8"}], ids=["roomy", "overfull"])
+def test_filtered_joins_are_exact_with_null_and_repeated_keys(spark, at_scale, settings):
+    rows = spark.range(300).selectExpr("id", "nullif(id % 70, 3) AS key")
+    keys = spark.range(0, 60, 2).selectExpr("nullif(id, 2) AS key")
+    with configured(spark, settings):
+        matching = bloom.KeySet.of(keys).matching(rows, F.col("key"))
+        others = bloom.without_keys(rows, keys.union(keys), ["key"])
+    assert_rows(matching, rows.join(keys, "key", "left_semi").select(rows.columns))
+    assert_rows(others, rows.join(keys, "key", "left_anti").select(rows.columns))
