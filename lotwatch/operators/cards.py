@@ -47,12 +47,14 @@ def distance_and_shipping(
     return located.withColumn("shipping_cost", fields.shipping_cost(F.col("distance"), rate))
 
 
-def dedupe_local_first(cards: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
-    """One whole card per ad and day: a local one if there is any, and the earliest of those."""
-    values = F.struct(*(name for name in cards.columns if name not in AD_DAY))
+def dedupe_local_first(
+    cards: DataFrame, order: Sequence[str] = FEED_ORDER, per: Sequence[str] = AD_DAY
+) -> DataFrame:
+    """One whole card ``per`` ad and day: a local one if there is any, and the earliest of those."""
+    values = F.struct(*(name for name in cards.columns if name not in per))
     preference = F.struct(F.expr("search_scope IS DISTINCT FROM 'local'"), *order)
-    chosen = cards.groupBy(AD_DAY).agg(F.min_by(values, preference).alias("card"))
-    return chosen.select(*AD_DAY, "card.*").selectExpr(*cards.columns)
+    chosen = cards.groupBy(*per).agg(F.min_by(values, preference).alias("card"))
+    return chosen.select(*per, "card.*").selectExpr(*cards.columns)
 
 
 def known_ads(listings: DataFrame) -> DataFrame:
@@ -102,13 +104,14 @@ def assemble_new_listings(
     return distance_and_shipping(typed, rate).selectExpr(*PAGE_ORDER, "obs_date", *AD_FIELDS)
 
 
-def daily_ads(cards: DataFrame, listings: DataFrame) -> DataFrame:
+def daily_ads(cards: DataFrame, listings: DataFrame, of_one_day: bool = False) -> DataFrame:
     """The chosen page card of each ad and day, with the ``vin`` if the ad is stored.
 
     An ad has just one row per day by the time of the join, so that has no hot key. The result is
-    checkpointed, or known and new ads would each parse the pages again.
+    checkpointed, or known and new ads would each parse the pages again. Cards ``of_one_day`` are
+    chosen and joined in a single shuffle.
     """
-    chosen = dedupe_local_first(cards, PAGE_ORDER)
+    chosen = dedupe_local_first(cards, PAGE_ORDER, ["listing_id"] if of_one_day else AD_DAY)
     return checkpoint(chosen.join(known_ads(listings), "listing_id", "left"))
 
 

@@ -85,11 +85,24 @@ def latest_prices(history: DataFrame) -> DataFrame:
 
 
 def with_history_totals(listings: DataFrame, history: DataFrame) -> DataFrame:
-    """Add ``history_days`` and ``last_logged_price`` to each listing."""
+    """Add ``history_days`` and ``last_logged_price`` to each listing.
+
+    A vin's days are gathered as bits, 64 to a row, so that the history is shuffled only once.
+    """
+    days = history.selectExpr(
+        *VIN_DAY, "id", "if(id IS NULL OR date IS NULL, NULL, price) AS price"
+    )
     totals = (
-        daily_prices(history)
+        days.groupBy("vin", F.expr("shiftright(unix_date(date), 6)"))
+        .agg(
+            F.expr("bit_or(shiftleft(1L, nvl(unix_date(date), 0))) AS days"),
+            F.expr(f"{NEWEST_LOGGED} AS newest"),
+        )
         .groupBy("vin")
-        .agg(F.expr("count(*) AS history_days"), F.expr("max_by(price, date) AS last_logged_price"))
+        .agg(
+            F.expr("sum(bit_count(days)) AS history_days"),
+            F.expr("max(newest).price AS last_logged_price"),
+        )
     )
     return listings.join(totals, "vin", "left").fillna({"history_days": 0})
 

@@ -72,10 +72,11 @@ def rows_before(listings: DataFrame, vins: DataFrame) -> DataFrame:
 def crawl_entries(found: DataFrame, prices: DataFrame, day: date) -> DataFrame:
     """The journal of a crawl day, from its ``rows_before`` and the prices that it logged."""
     moving = ", ".join(f"{'NULL' if v in DESCRIPTION else f'before.{v}'} AS {v}" for v in _VALUES)
-    entries = found.join(prices.selectExpr("vin", "true AS logged"), "vin", "left").selectExpr(
+    moved = found.selectExpr("vin", f"if(before IS NULL, NULL, struct({moving})) AS before")
+    entries = moved.join(prices.selectExpr("vin", "true AS logged"), "vin", "left").selectExpr(
         "vin",
         f"{CRAWL_STEP} AS step",
-        f"if(before IS NULL, NULL, struct({moving})) AS before",
+        "before",
         "logged IS TRUE AS logged",
         f"DATE '{day}' AS obs_date",
     )

@@ -61,8 +61,9 @@ def _beside_stored(listings: DataFrame, seen: DataFrame, how: str) -> DataFrame:
     return listings.withColumn("is_stored", F.lit(True)).join(seen, "vin", how)
 
 
-def _merged(joined: DataFrame) -> DataFrame:
-    return joined.selectExpr(*(f"{_MERGED[name]} AS {name}" for name in LISTINGS.columns))
+def merged(joined: DataFrame, *kept: str) -> DataFrame:
+    """The listings that come of rows with a listing, ``is_stored`` and the vin's ``sightings``."""
+    return joined.selectExpr(*(f"{_MERGED[name]} AS {name}" for name in LISTINGS.columns), *kept)
 
 
 def upsert_listings(
@@ -74,12 +75,12 @@ def upsert_listings(
     changes its price and the dates on which it was seen; an observation from before its
     ``last_seen`` never changes the price.
     """
-    return _merged(_beside_stored(listings, sightings(observations, order), "full"))
+    return merged(_beside_stored(listings, sightings(observations, order), "full"))
 
 
 def sighted_listings(listings: DataFrame, seen: DataFrame, how: str = "right") -> DataFrame:
     """Like ``upsert_listings`` for ready ``sightings``; by default only the vins seen."""
-    return _merged(_beside_stored(listings, seen, how))
+    return merged(_beside_stored(listings, seen, how))
 
 
 def follow_relisted_ads(listings: DataFrame, observations: DataFrame) -> DataFrame:

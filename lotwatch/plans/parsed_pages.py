@@ -113,7 +113,7 @@ def take_in(draft: Draft, crawl: Crawl, delivered: Mapping[str, Delivery]) -> li
         if last.keys() & days:
             bodies = possible_matches(bodies, bodies.select(key).join(known, key, "left_anti"), key)
         parsed = parse(bodies).withColumn("is_attempt", is_attempt).join(known, key, "left_anti")
-        draft.append(table, gathered_by_day(parsed, "obs_date") if len(days) > 1 else parsed)
+        draft.append(table, gathered_by_day(parsed, "obs_date", len(days)))
 
     def parse_searches(bodies: DataFrame) -> DataFrame:
         return pages.with_whole_links(pages.parse_result_pages(bodies), crawl.site_root)

@@ -1,0 +1,38 @@
+"""A crawl day moves each description once, and history totals hold over any span of days."""
+
+from lotwatch.operators.crawl_day import crawl_day
+from lotwatch.operators.history import with_history_totals
+from lotwatch.plans.parsed_pages import PARSED_DETAILS, PARSED_SEARCHES, ParsedPages
+from lotwatch.sources.tables import LISTINGS, PRICE_HISTORY
+from tests.compare import assert_rows
+from tests.rows import frame, june
+
+
+def test_a_days_listings_are_written_without_another_shuffle(spark, at_scale, capsys):
+    stored = dict(title="Van", price=9, last_seen=june(0), status="active")
+    listings = frame(spark, LISTINGS, *(dict(stored, vin=v, listing_id=v, url=v) for v in "abc"))
+    fetched = dict(obs_date=june(1), seq=1, is_attempt=False)
+    cards = [dict(listing_id="a", price_text="$8"), dict(listing_id="d", href="d", title="Car")]
+    details = dict(url="b", unlisted=True), dict(url="d", vin="d", price=7, unlisted=False)
+    parsed = ParsedPages(
+        frame(spark, PARSED_SEARCHES, dict(fetched, cards=cards)),
+        frame(spark, PARSED_DETAILS, *(fetched | page for page in details)),
+    )
+    day = crawl_day(listings, PRICE_HISTORY.empty(spark), parsed.cards(), parsed.details, june(1))
+    assert_rows(
+        day.listings.select("vin", "title", "price", "status"),
+        [("a", "Van", 8, "active"), ("b", "Van", 9, "inactive"), ("d", "Car", 7, "active")],
+    )
+    day.listings.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_history_totals_count_each_day_once_and_take_the_newest_days_first_price(spark):
+    rows = [dict(id=n, vin="a", date=june(n % 200), price=n) for n in range(400)]
+    rows.append(dict(id=400, vin="undated", price=1))
+    listings = frame(spark, LISTINGS, *(dict(vin=vin) for vin in ("a", "undated", "unlogged")))
+    totals = with_history_totals(listings, frame(spark, PRICE_HISTORY, *rows))
+    assert_rows(
+        totals.select("vin", "history_days", "last_logged_price"),
+        [("a", 200, 199), ("undated", 1, None), ("unlogged", 0, None)],
+    )
