@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators import pages
 from lotwatch.operators.crawls import Crawl
-from lotwatch.scaling.bloom import possible_matches
+from lotwatch.scaling.bloom import possible_matches, without_keys
 from lotwatch.scaling.concurrency import run_together
 from lotwatch.scaling.days import gathered_by_day, rows_per_day
+from lotwatch.scaling.sizes import estimate_fits_broadcast
+from lotwatch.scaling.workspace import written_table
 from lotwatch.sources.store import Draft, Snapshot
 from lotwatch.sources.tables import BOOLEAN, DATE, LONG, STRING, Table
 
@@ -50,6 +52,16 @@ PARSED_DETAILS = Table(
 _LAST_DELIVERY = "last delivery of each day"
 
 
+def _first_attempts(attempts: DataFrame) -> DataFrame:
+    """The ``first_fetches`` of stored search pages. Of many pages, just the keys are compared."""
+    if estimate_fits_broadcast(attempts):
+        return pages.first_fetches(attempts)
+    key, numbered = [*pages.FETCH, "seq"], attempts.where("seq IS NOT NULL")
+    firsts = numbered.groupBy(pages.FETCH).agg(F.min("seq").alias("seq"))
+    repeats = written_table(numbered.select(key).join(firsts.hint("merge"), key, "left_anti"))
+    return without_keys(numbered, repeats, key)
+
+
 class ParsedPages(NamedTuple):
     """Rows of ``PARSED_SEARCHES`` and of ``PARSED_DETAILS``."""
 
@@ -74,7 +86,7 @@ class ParsedPages(NamedTuple):
 
     def cards(self) -> DataFrame:
         """The cards that count: of the attempts at one url on one day, only the first has any."""
-        accepted = pages.first_fetches(self.searches.where("is_attempt"))
+        accepted = _first_attempts(self.searches.where("is_attempt"))
         return pages.cards_of(self.searches.where("NOT is_attempt").unionByName(accepted), "")
 
     def first_details(self) -> DataFrame:

@@ -1,0 +1,21 @@
+"""Of the stored attempts at a search page, only the first of a day gives cards."""
+
+from lotwatch.plans.parsed_pages import PARSED_DETAILS, PARSED_SEARCHES, ParsedPages
+from lotwatch.scaling.workspace import written_table
+from tests.compare import assert_rows
+from tests.conftest import configured
+from tests.rows import frame, june
+from tests.test_physical_plans import shuffles
+
+
+def test_first_attempts_are_chosen_without_shuffling_their_cards(spark, capsys):
+    def page(seq, day, is_attempt=True):
+        cards = [dict(listing_id=f"ad {seq}")]
+        return dict(seq=seq, url="search", obs_date=june(day), is_attempt=is_attempt, cards=cards)
+
+    searches = frame(spark, PARSED_SEARCHES, page(2, 1), page(1, 1), page(3, 2), page(4, 1, False))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        cards = ParsedPages(written_table(searches), PARSED_DETAILS.empty(spark)).cards()
+        cards.explain("formatted")
+    assert shuffles(capsys.readouterr().out) == []
+    assert_rows(cards.select("listing_id"), [("ad 1",), ("ad 3",), ("ad 4",)])
