@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.columns import spare_name
-from lotwatch.scaling.sizes import fits_broadcast, measure
-from lotwatch.scaling.workspace import checkpoint, written_table
+from lotwatch.scaling.sizes import measure
+from lotwatch.scaling.workspace import checkpoint
 
 # The setting that bounds a filter, and so its broadcast. Two bytes per key let about 1% of
 # strangers through, and half a byte about 15%. That costs time and changes no result.
@@ -114,50 +114,9 @@ def sparse_join(rows: DataFrame, table: DataFrame, key: Column, how: str) -> Dat
     if how not in ("left", "left_anti"):
         raise ValueError(f"a {how} join keeps no unmatched rows")
     match = spare_name(rows, "_match")
-    small, fits = measure(table.toDF(match, *table.columns[1:]))
-    if fits:
+    small, fits_broadcast = measure(table.toDF(match, *table.columns[1:]))
+    if fits_broadcast:
         return rows.join(F.broadcast(small), key == F.col(match), how).drop(match)
     absent, possible = BloomFilter.of(small, F.xxhash64(match)).split(rows, F.xxhash64(key))
     joined = possible.join(small, key == F.col(match), how).drop(match)
     return joined.unionByName(absent, allowMissingColumns=True)
-
-
-class KeySet(NamedTuple):
-    """Keys by which any number of tables can be cut, with a filter if too many to broadcast."""
-
-    keys: DataFrame
-    sieve: BloomFilter | None
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> KeySet:
-        """``keys`` is a stored table of one column, in which no value repeats."""
-        if fits_broadcast(keys):
-            return cls(keys, None)
-        return cls(keys, BloomFilter.of(keys, F.xxhash64(*keys.columns)))
-
-    def matching(self, rows: DataFrame, key: Column) -> DataFrame:
-        """Exactly the ``rows`` whose ``key`` is in the set. Hardly any other row is shuffled."""
-        match = spare_name(rows, "_match")
-        keys, is_match = self.keys.toDF(match), key == F.col(match)
-        if self.sieve is None:
-            return rows.join(F.broadcast(keys), is_match, "left_semi")
-        _, possible = self.sieve.split(rows, F.xxhash64(key))
-        # Spark would move a semi join below the filter, and so shuffle every row.
-        return possible.join(keys.hint("merge"), is_match).drop(match)
-
-
-def without_keys(rows: DataFrame, gone: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A ``left_anti`` join of two stored tables that leaves wide ``rows`` where they are.
-
-    If the keys of ``gone`` are too many to broadcast, a Bloom filter clears most rows that stay.
-    The few that it suspects wrongly are found by their keys alone, and fetched in another scan.
-    """
-    keys, hashed, packed = gone.select(*on), F.xxhash64(*on), F.struct(*on)
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), list(on), "left_anti").select(*rows.columns)
-    absent, possible = BloomFilter.of(keys, hashed).split(rows, hashed)
-    mark = spare_name(keys, "_is_gone")
-    marked = keys.withColumn(mark, F.lit(True)).hint("merge")
-    cleared = possible.select(*on).join(marked, list(on), "left").where(F.isnull(mark))
-    staying = KeySet.of(written_table(cleared.select(packed.alias("key")).distinct()))
-    return absent.unionByName(staying.matching(rows, packed))
