stream_market_store: work out each step of a batch only once

Symptom: A batch read its feeds more than once, and compared its prices with the listings and the stored history again for every use.
Evidence: On 0.10 GB of input it read 11.2 million rows in 17 Parquet scans and ran 32 exchanges. Three passes raced to fill the batch's cache, the listings just written were scanned three times and the old history twice.
Fix: One pass fills the cache before the others start. Only verified prices are looked up in the listings, once, and the prices to log are kept for both of their uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1851 -> 1336 s, shuffle 6.95 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 21.91 -> 15.16 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 7625 -> 6800 s, shuffle 44.14 -> 31.85 GB, spill 8.17 -> 4.15 GB, read 123.23 -> 83.50 GB, longest task 31 -> 50 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1352 -> 1451 s, shuffle 6.54 -> 4.84 GB, spill 0.33 -> 0.00 GB, read 21.21 -> 14.87 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -73,20 +73,24 @@ def _verdicts(batch: Batch, name: str, checks: DataFrame) -> DataFrame:
 
 def _best_offers(offers: DataFrame) -> DataFrame:
     """One price per vin and day: an observed before a ``verified`` one, then the lowest id."""
-    best = offers.groupBy(VIN_DAY).agg(F.expr("min(struct(verified, id, price)) AS best"))
+    best = offers.groupBy(VIN_DAY).agg(F.expr("min(struct(verified, id, price, listed)) AS best"))
     return checkpoint(best.select(*VIN_DAY, "best.*"))
 
 
-def _log_prices(batch: Batch, offers: DataFrame, beats_logged: str) -> DataFrame:
+def _log_prices(
+    batch: Batch, offers: DataFrame, beats_logged: str, read_again: bool = False
+) -> DataFrame:
     """Log the offers, one per vin and day, whose day the baseline lacks. Returns those logged.
 
     An offer takes the place of a price that the stream logged earlier if ``beats_logged`` holds.
-    That is rare, and then the day is rewritten, so the history never holds a day twice.
+    That is rare, and then the day is rewritten, so the history never holds a day twice. With
+    ``read_again``, using the returned rows never repeats the comparison with the history.
     """
     draft, days = batch.draft, list(rows_per_day(offers, "date"))
     settled = batch.baseline.read(PRICE_HISTORY, days).select(VIN_DAY).distinct()
     winners = offers.join(settled, VIN_DAY, "left_anti")
     if draft.changed_at(PRICE_HISTORY) <= batch.baseline.version:
+        winners = checkpoint(winners) if read_again else winners
         draft.append(PRICE_HISTORY, gathered_by_day(winners, "date"))
         return winners
 
@@ -143,12 +147,13 @@ def stream_verifications(
 
 def _merge_both_feeds(batch: Batch, records: DataFrame, checks: DataFrame) -> DataFrame:
     """Write the batch's listings as all records, and then all verifications, so far leave them."""
-    seen, judged = run_together(
+    # This pass runs alone: passes that start before the batch is cached each read the feeds.
+    seen = _sightings(batch, "market_sightings", records)
+    judged, stored = run_together(
         batch.draft.spark,
-        lambda: _sightings(batch, "market_sightings", records),
         lambda: _verdicts(batch, "market_verdicts", checks),
+        lambda: checkpoint(batch.baseline.read_keys(LISTINGS, batch.rows.select("vin").distinct())),
     )
-    stored = checkpoint(batch.baseline.read_keys(LISTINGS, batch.rows.select("vin").distinct()))
     # What was found out about a vehicle that the baseline lacks has never been applied to it.
     fresh = {
         row: F.when(F.col("is_stored"), _unless_in_baseline(batch, row)).otherwise(F.col(row))
@@ -161,20 +166,21 @@ def _merge_both_feeds(batch: Batch, records: DataFrame, checks: DataFrame) -> Da
     return batch.draft.last_written(LISTINGS)
 
 
-def _log_both_feeds(batch: Batch, offers: DataFrame, known: DataFrame, listings: DataFrame) -> None:
-    """Log the offers of listed vehicles, and bring their ``known`` verified prices up to date."""
+def _log_both_feeds(batch: Batch, offers: DataFrame, known: DataFrame) -> None:
+    """Log the offers that are ``listed``, and bring the ``known`` verified prices up to date."""
     marked = known.selectExpr("vin", "explode(logged_days) AS date", "true AS was_verified")
-    eligible = offers.join(listings, "vin", "left_semi").join(marked, VIN_DAY, "left")
+    eligible = offers.where("listed").join(marked, VIN_DAY, "left")
     beats_logged = "if(verified = (was_verified IS TRUE), id < logged_id, NOT verified)"
     outcomes = (
-        _log_prices(batch, eligible, beats_logged)
+        _log_prices(batch, eligible, beats_logged, read_again=True)
+        .where("verified OR was_verified")
         .groupBy("vin")
         .agg(
             F.expr("collect_list(date) FILTER (WHERE verified) AS gained"),
             F.expr("collect_list(date) FILTER (WHERE NOT verified) AS lost"),
         )
     )
-    unlisted = offers.join(listings, "vin", "left_anti")
+    unlisted = offers.where("NOT listed")
     waiting = unlisted.groupBy("vin").agg(F.expr("collect_list(struct(id, date, price)) waiting"))
     logged_days = """array_except(
         array_union(nvl(logged_days, array()), nvl(gained, array())), nvl(lost, array()))"""
@@ -197,24 +203,26 @@ def stream_market_store(
     first record waits for it, and an observed price replaces a verified one of the same day.
     """
 
-    def best_offers(records: DataFrame, checks: DataFrame, known: DataFrame) -> DataFrame:
+    def best_offers(
+        records: DataFrame, checks: DataFrame, known: DataFrame, listings: DataFrame
+    ) -> DataFrame:
         priced = records.where("price IS NOT NULL")
         observed = priced.selectExpr("seq AS id", "vin", "obs_date AS date", "price")
         waiting = known.selectExpr("vin", "inline(waiting)")
         verified = verification.verified_prices(checks).unionByName(waiting)
+        # A record lists its vehicle, so only verified prices have to be looked up.
+        looked_up = verified.join(listings.selectExpr("vin", "true AS found"), "vin", "left")
         return _best_offers(
-            observed.selectExpr("*", "false AS verified").union(verified.selectExpr("*", "true"))
+            observed.selectExpr("*", "false AS verified", "true AS listed").union(
+                looked_up.selectExpr(*observed.columns, "true", "found IS NOT NULL")
+            )
         )
 
     def apply(batch: Batch) -> None:
         records, checks = batch.rows.where("is_record"), batch.rows.where("NOT is_record")
         known = checkpoint(batch.touched(VERIFIED_PRICES))
-        listings, offers = run_together(
-            store.spark,
-            lambda: _merge_both_feeds(batch, records, checks),
-            lambda: best_offers(records, checks, known),
-        )
-        _log_both_feeds(batch, offers, known, listings)
+        listings = _merge_both_feeds(batch, records, checks)
+        _log_both_feeds(batch, best_offers(records, checks, known, listings), known)
         keep_unmatched_checks(batch.draft, checks, listings, logs_prices=True)
 
     store = open_store(observations.sparkSession, store_dir)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lotwatch.operators import history, pages
-from lotwatch.queries import crawl, extraction, market, prices, shopping, upkeep
+from lotwatch.queries import crawl, extraction, live, market, prices, shopping, upkeep
 from lotwatch.scaling.ordering import number_rows
 from lotwatch.sources.store import Store
 from lotwatch.sources.tables import DETAIL_PAGES, OBSERVATIONS, PRICE_HISTORY
@@ -89,6 +89,15 @@ def test_pages_that_nobody_needs_are_not_parsed(spark, small_dir, monkeypatch, j
     assert 0 < len(parsed) < 0.75 * of_those_days
 
 
+def test_a_batch_of_both_feeds_reads_the_history_and_its_own_listings_once(
+    spark, at_scale, small_dir, executed_plans
+):
+    live.stream_market_store(spark, small_dir)
+    scans = re.findall(r"^Location: .*", "".join(executed_plans), re.MULTILINE)
+    assert sum("price_history.parquet" in scan for scan in scans) == 1
+    assert sum("/listings/segment=" in scan for scan in scans) == 1
+
+
 def test_numbering_rows_shuffles_them_once(spark, plan):
     rows = spark.range(1000).selectExpr("id % 3 AS key", "id", "string(id) AS payload")
     text = plan(number_rows(rows, ["key"], ["id"], "place"))

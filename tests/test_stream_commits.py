@@ -19,7 +19,12 @@ from lotwatch.sources.tables import (
     stream_table,
 )
 from lotwatch.streaming.cards import SEEN_LISTINGS, stream_seen_listings
-from lotwatch.streaming.listings import stream_upsert, stream_verifications
+from lotwatch.streaming.listings import (
+    read_market_store,
+    stream_market_store,
+    stream_upsert,
+    stream_verifications,
+)
 from lotwatch.streaming.progress import read_job_progress, stream_job_progress
 from tests.compare import assert_rows
 from tests.failures import stopped_after
@@ -92,6 +97,26 @@ def test_merging_segments_does_not_freeze_a_record_that_came_too_early(spark, st
     assert_rows(store.read(PRICE_HISTORY), [(1, "a", june(2), 100), (3, "a", june(3), 80)])
 
 
+def test_both_feeds_cope_with_nulls_repeats_and_empty_batches(spark, store, tmp_path):
+    def deliver_both(records, checks):
+        feeds = OBSERVATIONS, VERIFICATIONS
+        for feed, rows in zip(feeds, (records, checks)):
+            arrivals = tmp_path / f"{feed.name}.parquet"
+            arrivals.mkdir(exist_ok=True)
+            pq.write_table(arrow(feed, rows), arrivals / f"{uuid.uuid4().hex}.parquet")
+        streams = (stream_table(spark, str(tmp_path), feed) for feed in feeds)
+        stream_market_store(*streams, store.root).awaitTermination()
+        totals = "vin", "price", "history_days", "last_logged_price", "verified_days"
+        return read_market_store(spark, store.root).select(*totals)
+
+    records = [record(1, 100) | dict(vin=vin) for vin in ("a", "a", "", None)]
+    checks = [record(2, 90, outcome="listed") | dict(vin=vin) for vin in ("a", "a", "b", "", None)]
+    assert_rows(deliver_both(records, checks), [("a", 90, 2, 90, 1)])
+    assert_rows(deliver_both([], []), [("a", 90, 2, 90, 1)])
+    late = [record(2, 95), record(1, None) | dict(seq=7, vin="b")]
+    assert_rows(deliver_both(late, []), [("a", 90, 2, 95, 0), ("b", 90, 1, 90, 1)])
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(deliver, tmp_path):
     deliver(stream_seen_listings, CARDS, record(1, None))
     shutil.rmtree(tmp_path / "store" / "_streams")
