stream_upsert: hold less of a batch in memory while merging it

Symptom: The tasks that reduce a batch to one row per vehicle sorted every record at full width, while the cached batch took the memory that those sorts need before they spill.
Evidence: On 0.09 GB of input such a task held 168 MB, the most of any stage, although a price-only record fills just a few of its fields. The cache grows with the batch and took 235 MB for a 58 MB feed.
Fix: The sort holds each field once and a single null for the details that a record lacks. The stream reads its feed for each pass instead of caching it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1120 -> 891 s, shuffle 4.18 -> 4.18 GB, spill 0.70 -> 0.00 GB, read 7.32 -> 2.22 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 5132 -> 3879 s, shuffle 26.36 -> 26.35 GB, spill 6.55 -> 0.00 GB, read 45.94 -> 13.37 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 1104 -> 1102 s, shuffle 3.68 -> 3.68 GB, spill 0.40 -> 0.00 GB, read 7.23 -> 2.14 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 638 -> 537 MB.

@@ -19,6 +19,10 @@ HAS_VIN = "vin <> ''"
 # Fixed by a vehicle's first record. Later records only move its price and its dates.
 DESCRIPTION = [name for name in AD_FIELDS if name not in ("vin", "price")]
 
+# The price-only record of a known ad gives these two fields of the description, and no details.
+_BASICS = ["listing_id", "search_scope"]
+_DETAILS = [name for name in DESCRIPTION if name not in _BASICS]
+
 # What belongs to an ad rather than to the vehicle, and so changes when the vehicle is relisted.
 _OF_THE_AD = "listing_id url image_url dealer location distance shipping_cost search_scope".split()
 
@@ -39,9 +43,23 @@ def valid_observations(observations: DataFrame) -> DataFrame:
     return OBSERVATIONS.conform(observations).where(HAS_VIN)
 
 
-def sightings(observations: DataFrame, order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Per vin, its ``oldest`` and ``newest`` observation by day and then ``order``."""
+def sightings(
+    observations: DataFrame, order: Sequence[str] = ("seq",), slim: bool = False
+) -> DataFrame:
+    """Per vin, its ``oldest`` and ``newest`` observation by day and then ``order``.
+
+    A task sorts all its records to combine them. With ``slim`` that sort holds each field once,
+    and a single null for the details that a price-only record lacks. The result is the same.
+    """
     when = ", ".join(["obs_date", *order])
+    if slim:
+        is_bare = " AND ".join(f"{name} IS NULL" for name in _DETAILS)
+        details = f"if({is_bare}, NULL, struct({', '.join(_DETAILS)})) AS details"
+        records = observations.where(HAS_VIN).selectExpr(
+            "vin", "obs_date", *order, "price", *_BASICS, details
+        )
+        described = ", ".join(f"details.{n} AS {n}" if n in _DETAILS else n for n in DESCRIPTION)
+        return combine_sightings(records, f"struct({when}, {described})", f"struct({when}, price)")
     each = observations.where(HAS_VIN).selectExpr(
         "vin",
         f"struct({when}, {', '.join(DESCRIPTION)}) AS oldest",
@@ -50,10 +68,15 @@ def sightings(observations: DataFrame, order: Sequence[str] = ("seq",)) -> DataF
     return combine_sightings(each)
 
 
-def combine_sightings(parts: DataFrame) -> DataFrame:
-    """Reduce the sightings of several batches to those of the batches taken together."""
+def combine_sightings(
+    parts: DataFrame, oldest: str = "oldest", newest: str = "newest"
+) -> DataFrame:
+    """Reduce the sightings of several batches to those of the batches taken together.
+
+    ``oldest`` and ``newest`` are the SQL expressions that give a part's two observations.
+    """
     return parts.groupBy("vin").agg(
-        F.min("oldest").alias("oldest"), F.max("newest").alias("newest")
+        F.min(F.expr(oldest)).alias("oldest"), F.max(F.expr(newest)).alias("newest")
     )
 
 

@@ -62,7 +62,8 @@ def _unless_in_baseline(batch: Batch, row: str) -> Column:
 
 
 def _sightings(batch: Batch, name: str, records: DataFrame) -> DataFrame:
-    seen = _remembered(batch, name, merge.sightings(records), ["newest"], merge.combine_sightings)
+    news = merge.sightings(records, slim=True)
+    seen = _remembered(batch, name, news, ["newest"], merge.combine_sightings)
     return seen.withColumn("newest", _unless_in_baseline(batch, "newest"))
 
 
@@ -125,7 +126,10 @@ def stream_upsert(
 
     store = open_store(observations.sparkSession, store_dir)
     records = merge.valid_observations(observations)
-    return commit_batches(records, store, "observations", apply, every, "append", BASE_TABLES)
+    # Cached records take several times the room of their files, which the merge needs to sort.
+    return commit_batches(
+        records, store, "observations", apply, every, "append", BASE_TABLES, cached=False
+    )
 
 
 def stream_verifications(

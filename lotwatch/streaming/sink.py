@@ -46,12 +46,16 @@ def commit_batches(
     every: str | None = None,
     output_mode: str = "append",
     baseline_tables: Sequence[Table] = (),
+    cached: bool = True,
 ) -> StreamingQuery:
     """Start a stream that gives each batch to ``apply`` and commits what that writes.
 
     The batch number goes into the same commit as the data. After a stop between that commit and
     Spark's own, Spark offers the batch again and it is recognised. The stream's checkpoint lies
     inside the store, so the two are moved or restored together.
+
+    Appended rows are ``cached`` while their batch lasts. A job that passes over them only a few
+    times can do without, and leave the executors' memory to its sorts.
     """
     note = f"stream {name}"
 
@@ -71,9 +75,9 @@ def commit_batches(
             draft.notes[note] = dict(query=query, batch=number, version=draft.version)
 
     def commit_rows(rows: DataFrame, number: int) -> None:
-        # A job looks at its batch several times, but the feed's files are read only once.
+        # A job looks at its batch several times; the cache saves reading the feed's files again.
         try:
-            commit(rows.persist(), number)
+            commit(rows.persist() if cached else rows, number)
         finally:
             rows.unpersist()
 

@@ -98,6 +98,16 @@ def test_a_batch_of_both_feeds_reads_the_history_and_its_own_listings_once(
     assert sum("/listings/segment=" in scan for scan in scans) == 1
 
 
+def test_a_batch_of_records_is_neither_cached_nor_sorted_at_full_width(
+    spark, small_dir, executed_plans
+):
+    live.stream_upsert(spark, small_dir)
+    assert "InMemoryRelation" not in "".join(executed_plans)
+    (merging,) = (text for text in executed_plans if "partial_min(struct(obs_date" in text)
+    first_sort = re.search(r"^\(\d+\) Sort\n(Input .*)\n", merging, re.MULTILINE)[1]
+    assert "details#" in first_sort and "title#" not in first_sort
+
+
 def test_numbering_rows_shuffles_them_once(spark, plan):
     rows = spark.range(1000).selectExpr("id % 3 AS key", "id", "string(id) AS payload")
     text = plan(number_rows(rows, ["key"], ["id"], "place"))

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from lotwatch.operators.merge import DESCRIPTION, sightings
 from lotwatch.plans.market_store import follow_relisted_ads, merge_segments, save_listings
 from lotwatch.sources.store import Draft, Store
 from lotwatch.sources.tables import (
@@ -117,6 +118,22 @@ def test_both_feeds_cope_with_nulls_repeats_and_empty_batches(spark, store, tmp_
     assert_rows(deliver_both(late, []), [("a", 90, 2, 95, 0), ("b", 90, 1, 90, 1)])
 
 
+def test_slim_sightings_are_the_same_for_bare_partial_and_repeated_records(spark):
+    samples = dict(string="text", bigint=0, double=0.0, date=june(1))
+    one_field_each = [
+        record(1, None) | {"vin": name, name: samples[OBSERVATIONS.types[name].simpleString()]}
+        for name in DESCRIPTION
+    ]
+    bare_first = [record(1, 100), record(1, 100), record(2, None, title="later")]
+    rivals = [record(1, 90, title=title) | dict(vin="b") for title in ("x", None, "")]
+    odd = [record(1, 80) | dict(vin=vin) for vin in ("", None)] + [dict(vin="c")]
+    for rows in ([], one_field_each + bare_first + rivals + odd):
+        records = frame(spark, OBSERVATIONS, *rows)
+        slim, full = sightings(records, slim=True), sightings(records)
+        assert slim.schema == full.schema
+        assert set(slim.collect()) == set(full.collect())
+
+
 def test_a_lost_checkpoint_is_an_error_rather_than_skipped_batches(deliver, tmp_path):
     deliver(stream_seen_listings, CARDS, record(1, None))
     shutil.rmtree(tmp_path / "store" / "_streams")
