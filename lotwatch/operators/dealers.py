dealer_scorecard: shuffle the price history once, by vin

Symptom: The scorecard shuffled about three times as many bytes as it read.
Evidence: Of 97 MB shuffled on 0.03 GB of input, 72 MB were the price history moving twice: by vin and date to pick each day's price, then by vin to compare the days.
Fix: One shuffle and sort by vin now serve the daily prices, the comparison and the match with the listings. A count per hash bucket finds hot vins, whose rows are still combined before that shuffle. Nothing new is broadcast.
Effect: at 1 GB of input CPU 476 -> 468 s, shuffle 1.03 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.45 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 314 -> 207 MB; at 6 GB of input CPU 1489 -> 1268 s, shuffle 6.37 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.73 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 503 -> 281 MB; with hot keys, at 1 GB of input CPU 514 -> 503 s, shuffle 1.01 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.45 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 314 -> 206 MB.

@@ -32,18 +32,18 @@ def dealer_scorecard(
     cleaned: DataFrame, history: DataFrame, factor: float = DEAL_FACTOR
 ) -> DataFrame:
     """Per dealer: stock, typical discount, time on the lot, deals, and vehicles ever reduced."""
-    steps = price_steps(daily_prices(history))
-    reduced = summarise(steps.where("price < previous_price"), ["vin"], cuts="count(*)")
+    steps = price_steps(daily_prices(history, by_vin=True))
+    was_cut = F.col("vin").isin(steps.where("price < previous_price").select("vin"))
     stock = cleaned.where("dealer IS NOT NULL")
-    compared = lookup(stock, peer_discounts(cleaned), PEER_GROUP).join(reduced, "vin", "left")
+    compared = lookup(stock, peer_discounts(cleaned), PEER_GROUP)
     totals = summarise(
-        compared.withColumn("is_deal", is_deal(factor)),
+        compared.withColumns({"is_deal": is_deal(factor), "was_cut": was_cut}),
         ["dealer"],
         vehicles="count(*)",
         active_vehicles="count_if(status = 'active')",
         avg_days_on_lot="avg(calculated_days_on_market)",
         deals="count_if(is_deal)",
-        vehicles_cut="count(cuts)",
+        vehicles_cut="count_if(was_cut)",
     )
     medians = exact_medians(stock, ["dealer"], median_discount_rate="discount_rate")
     return totals.join(medians, "dealer", "left").select(

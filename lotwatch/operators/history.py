@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwatch.scaling.days import on_days_of
+from lotwatch.scaling.sizes import may_be_hot
 from lotwatch.sources.tables import PRICE_HISTORY
 
 VIN_DAY = ["vin", "date"]
@@ -24,8 +25,18 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("vin").orderBy("date")
 
 
-def daily_prices(history: DataFrame) -> DataFrame:
-    """One history row per vin and date: the one with the lowest id."""
+def daily_prices(history: DataFrame, by_vin: bool = False) -> DataFrame:
+    """One history row per vin and date: the one with the lowest id.
+
+    With ``by_vin`` the one shuffle is by vin alone, and so also serves later windows and joins by
+    vin. It combines no rows, so those of hot vins are first reduced to their daily prices.
+    """
+    if by_vin:
+        rows, hot = history.select(PRICE_HISTORY.columns), may_be_hot(history, "vin")
+        gathered = rows.where(~hot).union(daily_prices(rows.where(hot))).repartition("vin")
+        # The minimum of a struct is found by sorting, and windows by vin need the same sort.
+        lowest = F.expr("min(if(id IS NULL, NULL, struct(id, price))) AS lowest")
+        return gathered.groupBy(VIN_DAY).agg(lowest).select("lowest.id", *VIN_DAY, "lowest.price")
     first = history.groupBy(VIN_DAY).agg(
         F.expr("min(id) AS id"), F.expr("min_by(price, id) AS price")
     )

@@ -4,19 +4,37 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
 from lotwatch.scaling.workspace import checkpoint
 
 ROWS_PER_TASK = "spark.lotwatch.rowsPerTask"
 
+# With several buckets to a task, few other rows share the bucket of a hot key.
+_BUCKETS_PER_TASK = 16
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """The number of rows of one key that a single task may be given."""
     return int(spark.conf.get(ROWS_PER_TASK, "100000"))
 
 
+def may_be_hot(rows: DataFrame, key: str) -> Column:
+    """A condition that holds for the rows of keys too frequent for one task, and for few others.
+
+    It takes a pass over the key column, now. Rows are counted per hash bucket rather than per key,
+    so that the counts do not grow with the number of keys.
+    """
+    spark = rows.sparkSession
+    buckets = _BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    most = sum(counts.values()) / buckets + rows_per_task(spark)
+    return bucket.isin([number for number, count in counts.items() if count > most])
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,14 +1,16 @@
 """Properties of the physical plans that small tables would never reveal by being slow."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from lotwatch.operators import history, pages
+from lotwatch.operators import dealers, history, pages
 from lotwatch.queries import crawl, extraction, live, market, prices, shopping, upkeep
 from lotwatch.scaling.ordering import number_rows
+from lotwatch.scaling.sizes import may_be_hot
 from lotwatch.sources.store import Store
-from lotwatch.sources.tables import DETAIL_PAGES, OBSERVATIONS, PRICE_HISTORY
+from lotwatch.sources.tables import CLEANED_LISTINGS, DETAIL_PAGES, OBSERVATIONS, PRICE_HISTORY
 from tests.compare import assert_rows
 from tests.conftest import AT_SCALE, configured
 from tests.rows import frame, june, load
@@ -108,6 +110,57 @@ def test_a_batch_of_records_is_neither_cached_nor_sorted_at_full_width(
     assert "details#" in first_sort and "title#" not in first_sort
 
 
+def test_the_dealer_scorecard_shuffles_the_history_once(spark, sample_dir, plan):
+    text = plan(shopping.dealer_scorecard(spark, sample_dir))
+    assert sum("date#" in columns for columns in shuffles(text)) == 1
+
+
+def test_cut_vehicles_are_counted_per_listing_without_a_broadcast(spark, at_scale, plan):
+    stock = [("twice", "a"), ("twice", "a"), ("overruled", "a"), (None, "b"), ("unlogged", "b")]
+    courses = {"twice": (90, 80, 70), "overruled": (90, None, 80), None: (90, 80), "gone": (2, 1)}
+    logged = [
+        dict(id=day, vin=vin, date=june(day), price=price)
+        for vin, course in courses.items()
+        for day, price in enumerate(course, 1)
+    ]
+    logged_again = dict(id=9, vin="overruled", date=june(2), price=10)
+    scorecard = dealers.dealer_scorecard(
+        frame(spark, CLEANED_LISTINGS, *(dict(vin=vin, dealer=dealer) for vin, dealer in stock)),
+        frame(spark, PRICE_HISTORY, *logged, logged_again),
+    )
+    assert "SortMergeJoin ExistenceJoin" in plan(scorecard)
+    assert_rows(scorecard.select("dealer", "vehicles", "vehicles_cut"), [("a", 3, 2), ("b", 2, 0)])
+
+
+def test_only_hot_vins_are_reduced_before_the_shuffle_by_vin(spark, at_scale, plan):
+    logged = "if(id < 300, 'hot', string(id)) AS vin", "DATE '2025-06-01' AS date", "id AS price"
+    rows = spark.range(400).selectExpr("id", *logged)
+    hot = rows.where(may_be_hot(rows, "vin"))
+    assert hot.where("vin = 'hot'").count() == 300 and hot.count() < 310
+    assert len(shuffles(plan(history.daily_prices(rows, by_vin=True)))) == 2
+    few_enough_for_one_task = rows.where("id >= 395")
+    assert len(shuffles(plan(history.daily_prices(few_enough_for_one_task, by_vin=True)))) == 1
+
+
+@pytest.mark.parametrize("copies", [0, 1, 20], ids=["empty", "even", "hot"])
+def test_daily_prices_by_vin_are_the_same_for_nulls_and_repeats(spark, at_scale, copies):
+    prices = {None: 5, 3: 70, 2: None, 1: 90}
+    rows = [
+        dict(id=number, vin=vin, date=day, price=prices[number])
+        for vin, day, numbers in [
+            ("a", june(1), (3, 1, 1, None)),
+            ("b", None, (3, 2)),
+            ("", june(2), (None,)),
+            (None, june(1), (3, 1)),
+        ]
+        for number in numbers
+    ]
+    logged = frame(spark, PRICE_HISTORY, *rows * copies)
+    by_vin, plain = history.daily_prices(logged, by_vin=True), history.daily_prices(logged)
+    assert by_vin.dtypes == plain.dtypes
+    assert Counter(by_vin.collect()) == Counter(plain.collect())
+
+
 def test_numbering_rows_shuffles_them_once(spark, plan):
     rows = spark.range(1000).selectExpr("id % 3 AS key", "id", "string(id) AS payload")
     text = plan(number_rows(rows, ["key"], ["id"], "place"))
